@@ -2,9 +2,9 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from forecourt.sources import files
 
@@ -29,6 +29,18 @@ def csv_read_options() -> dict[str, str]:
     }
 
 
+def _without_exponent(field: StructField) -> Column:
+    """A column as it should be printed. Spark's writer would print small numbers like ``3.0E-5``."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, DecimalType):
+        return column.try_cast("string")
+    if isinstance(field.dataType, DoubleType):
+        # As many places as the smallest double needs, less the zeros at the end.
+        in_full = F.regexp_replace(F.format_string("%.340f", column), r"(?<=[0-9])0+\z", "")
+        return F.when(column.cast("string").contains("E"), in_full).otherwise(column.cast("string"))
+    return column
+
+
 def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
     """Write a new folder of CSV files with a header, ISO dates and decimals without an exponent.
 
@@ -38,9 +50,7 @@ def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    # Unlike the CSV writer and the non-ANSI cast, try_cast never prints a small decimal as 0E-17.
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    printed = rows.withColumns({name: F.col(name).try_cast("string") for name in decimals})
+    printed = rows.select(*[_without_exponent(field).alias(field.name) for field in rows.schema])
     draft = files.draft_of(folder)
     printed.write.save(draft, format="csv", partitionBy=split_by, **_DIALECT)
     files.rename(spark, draft, folder)
