@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 NUMBER_SCALE = 13
 NUMBER = f"decimal(28,{NUMBER_SCALE})"
 
-_WELL_FORMED = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-# Spark's cast gives up on extreme exponents, even where the number plainly comes to zero.
-_VANISHING = r"\A[+-]?[0.]++[eE]|[eE]-0*+[0-9]{7}"
+_DIGITS = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)"
+_ORDINARY = rf"\A{_DIGITS}([eE][+-]?0*[0-9]{{1,4}})?\z"
+# Spark's cast gives up on extreme exponents, also where the number comes to zero, as in 0e99 or 1e-99999.
+_VANISHING = rf"\A(?=[^1-9]*[eE]|.*[eE]-0*+[0-9]{{5}}){_DIGITS}[eE][+-]?[0-9]++\z"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -17,8 +18,8 @@ def parse_number(text: Column | str) -> Column:
     Only spaces may surround the number. A plain cast would also let tabs and non-ASCII digits through.
     """
     trimmed = F.trim(text)
-    number = F.when(trimmed.rlike(_VANISHING), "0").otherwise(trimmed).try_cast(NUMBER)
-    return F.when(trimmed.rlike(_WELL_FORMED), number)
+    number = F.when(trimmed.rlike(_ORDINARY), trimmed.try_cast(NUMBER))
+    return F.coalesce(number, F.when(trimmed.rlike(_VANISHING), 0))
 
 
 def is_malformed(text: str, parsed: str) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LABEL = "yyyy MMMM"
-_YEAR_MONTH = r"\A([0-9]{4})([0-9]{2})\z"
-_MONTH_YEAR = r"\A *([0-9]{1,2})[^0-9]+([0-9]{4}) *\z"
+_YEAR_MONTH = r"\A(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z"
+_MONTH_YEAR = r"\A *(0?[1-9]|1[0-2])[^0-9]+(?!0000)[0-9]{4} *\z"
 
 
 def month_start(day: Column | str = "calendardate") -> Column:
@@ -30,18 +30,14 @@ def parse_month_label(text: Column | str) -> Column:
 
 def parse_year_month(text: Column | str) -> Column:
     """The month of an objective, written exactly like ``202304``, or null."""
-    return _parse_month(text, _YEAR_MONTH, year_group=1, month_group=2)
+    year, month = F.substring(text, 1, 4).try_cast("int"), F.substring(text, 5, 2).try_cast("int")
+    return F.when(F.rlike(text, F.lit(_YEAR_MONTH)), F.make_date(year, month, F.lit(1)))
 
 
 def parse_month_year(text: Column | str) -> Column:
     """The month of a penetration score, written like ``04 2023``, ``4 2023`` or ``04/2023``, or null."""
-    return _parse_month(text, _MONTH_YEAR, year_group=2, month_group=1)
-
-
-def _parse_month(text: Column | str, pattern: str, year_group: int, month_group: int) -> Column:
-    year = F.regexp_extract(text, pattern, year_group).try_cast("int")
-    month = F.regexp_extract(text, pattern, month_group).try_cast("int")
-    return F.when((year >= 1) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    year, month = F.substring(F.rtrim(text), -4, 4), F.regexp_extract(text, _MONTH_YEAR, 1)
+    return F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
 
 
 def arrived_on_time(closing_day: int) -> Column:

@@ -27,7 +27,8 @@ _MIN_SIGNIFICANCE = 3.0
 def clues(catalog: DataFrame) -> DataFrame:
     """Each product's distinct clues: all words of its descriptions, all character pairs of its number."""
     number = F.upper(F.trim("part_number"))
-    words = F.regexp_extract_all(F.lower(F.coalesce("part_description", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    description = F.upper(F.coalesce("part_description", F.lit("")))
+    words = F.regexp_extract_all(description, F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(number) - 1, F.lit(1))),
         lambda position: F.concat_ws(":", position, F.substring(number, position, 2)),

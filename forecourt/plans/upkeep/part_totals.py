@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans.base.sales import line_totals, sale_lines, sums_of
+from forecourt.operators.incremental import add_totals
+from forecourt.plans.base.sales import line_totals, sale_lines
 from forecourt.sources.inputs import Inputs
-from forecourt.sources.store import Months, Store, Table, Update
+from forecourt.sources.store import Store, Table
 from forecourt.sources.workspace import materialize, scratch_scope
 
 PART_TOTALS = Table(
@@ -16,15 +17,6 @@ PART_TOTALS = Table(
 )
 
 _KEYS = ["dealer", "part_number", "month_start"]
-_TOTALS = ["lines", "total_sales", "total_units"]
-
-
-def add_to_part_totals(update: Update, additions: DataFrame, months: Months) -> None:
-    """Add totals of new lines, all of them dated in ``months``, to the table. Only these months are written."""
-    merged = additions.select(*_KEYS, *_TOTALS)
-    if update.has(PART_TOTALS):
-        merged = update.read(PART_TOTALS, months).unionByName(merged).groupBy(*_KEYS).agg(*sums_of(*_TOTALS))
-    update.replace_months(PART_TOTALS, merged, months)
 
 
 def catch_up(store: Store, ledger: DataFrame, first_batch_before: str) -> None:
@@ -46,14 +38,15 @@ def catch_up(store: Store, ledger: DataFrame, first_batch_before: str) -> None:
             sale_lines(ledger).groupBy(batch, *_KEYS).agg(*line_totals(), F.max(received).alias("received_at")),
             partition_by=["batch"],
         )
-        # One row per month of receipt.
+        # One row per month of receipt. The struct keeps the null month, which a set would drop.
         outstanding = additions.groupBy("batch").agg(
             F.max(received).cast("string").alias("through"),
             F.collect_set(F.struct(F.col("month_start").cast("string"))).alias("months"),
         )
         for number, through, months in sorted(outstanding.collect()):
             with store.update(position=through) as update:
-                add_to_part_totals(update, additions.where(F.col("batch") == number), [m[0] for m in months])
+                new = additions.where(F.col("batch") == number)
+                add_totals(update, PART_TOTALS, new, _KEYS, [month for (month,) in months])
 
 
 def refresh_part_totals(

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These take effect only when the session starts.
+_START_UP = {
+    # Noting the Python call site of every column expression costs more than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A payout alone needs more generated classes than the default hundred, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later operator another shuffle.
@@ -21,7 +28,7 @@ _TUNING = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Settings from ``config`` or ``spark-submit`` win over the tuning here."""
-    builder = SparkSession.builder.appName("forecourt").config(map=dict(config or {}))
+    builder = SparkSession.builder.appName("forecourt").config(map={**_START_UP, **(config or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in _TUNING.items():

@@ -65,15 +65,13 @@ class Snapshot:
 class Update(Snapshot):
     """Changes in the making. Only the update itself can read them until it is committed."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.parts[table.name] = self._write(table, rows)
-
     def append(self, table: Table, rows: DataFrame) -> None:
         self.parts[table.name] = self.parts.get(table.name, []) + self._write(table, rows)
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Months) -> None:
-        """Put ``rows`` in the place of some months; the files of the others stay as they are."""
-        kept = [part for part in self.parts.get(table.name, []) if _month_of(part) not in months]
+    def replace(self, table: Table, rows: DataFrame, months: Months | None = None) -> None:
+        """Put ``rows`` in the place of a table, or of some months while the others' files stay as they are."""
+        parts = self.parts.get(table.name, [])
+        kept = [] if months is None else [part for part in parts if _month_of(part) not in months]
         self.parts[table.name] = kept + self._write(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
@@ -124,6 +122,10 @@ class Store:
         }
         files.write_text(self.spark, f"{self.folder}/_commits/{commit['number']:010}.json", json.dumps(commit))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered."""
+        self.save(table, self.read(table).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for housekeeping to clear while no job is running."""
         return [

@@ -4,4 +4,7 @@ Each job works through the files that are there, then returns its table. Started
 ``output_dir`` it goes on with the files that were added since; with a ``Pace`` that has an interval it
 keeps running. Sales can arrive months late and must still count, so there are no watermarks, and neither
 the order of delivery nor the cut into batches changes a result.
+
+Spark turns adaptive execution off for a stream that keeps state, and with it the splitting of hot join
+keys. The jobs that join therefore join inside each batch, and keep their running sums in their tables.
 """

@@ -63,7 +63,7 @@ def stream_objective_alerts(
         earlier = lookup(update.read(ARRIVALS, months), touched, DEALER_MONTH, "left_semi")
         untouched = lookup(update.read(ALERTS, months), touched, DEALER_MONTH, "left_anti")
         reached = tiers_reached(earlier.unionByName(new), targets, programme)
-        update.replace_months(ALERTS, untouched.unionByName(reached), months)
+        update.replace(ALERTS, untouched.unionByName(reached), months)
         update.append(ARRIVALS, new)
 
     run_stream(inputs.stream("sales_ledger", pace.files_per_batch), store, fold, pace)

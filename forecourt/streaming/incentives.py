@@ -1,12 +1,13 @@
 """Rankings and payouts that follow the sales as they come in.
 
-Spark's stream state keeps the sums per dealer and month, so no line is read twice. Any change can reorder
-a month's ranking, so after each batch the months it touched are ranked anew from these sums.
+Each batch is added to stored sums per dealer and month, so no line is read twice. Any change can reorder a
+month's ranking, so the months that a batch touched are then ranked anew from these sums.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.incremental import add_totals
 from forecourt.plans.base.catalog import part_weights
 from forecourt.plans.base.eligibility import monthly_eligibility
 from forecourt.plans.base.payout import payout_rows
@@ -14,9 +15,9 @@ from forecourt.plans.base.sales import DEALER_MONTH, SPLIT_SCHEMA, split_by_weig
 from forecourt.plans.reports.rankings import top_tire_sellers
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
-from forecourt.sources.store import Store, Table, Update
+from forecourt.sources.store import Months, Store, Table, Update, months_of
 from forecourt.sources.workspace import materialize
-from forecourt.streaming.runner import CATCH_UP, Pace, run_stream, upsert
+from forecourt.streaming.runner import CATCH_UP, Pace, run_stream
 
 RUNNING_SPLIT = Table("running_split", SPLIT_SCHEMA, by_month=True)
 ACCRUALS = Table(
@@ -29,6 +30,14 @@ LEADERBOARD = Table(
 )
 
 
+def _add_to_split(update: Update, lines: DataFrame, weights: DataFrame) -> Months:
+    """Add a batch of sale lines to the running sums, and return the months that changed."""
+    additions = materialize(split_by_weights(lines, weights), update.spark)
+    months = months_of(additions)
+    add_totals(update, RUNNING_SPLIT, additions, DEALER_MONTH, months)
+    return months
+
+
 def accruals(payout: DataFrame) -> DataFrame:
     """What each dealer is owed for each month."""
     by_dealer_month = payout.groupBy(F.col("dealer").alias("dealer_number"), "month_start")
@@ -48,13 +57,12 @@ def stream_payout_accrual(
     weights = materialize(part_weights(inputs.catalog, programme))
     eligibility = materialize(monthly_eligibility(inputs.penetration, inputs.register, programme))
 
-    def fold(update: Update, changed: DataFrame) -> None:
-        months = upsert(update, RUNNING_SPLIT, changed, DEALER_MONTH)
+    def fold(update: Update, lines: DataFrame) -> None:
+        months = _add_to_split(update, lines, weights)
         payout = payout_rows(update.read(RUNNING_SPLIT, months), eligibility, inputs.objectives, programme)
-        update.replace_months(ACCRUALS, accruals(payout), months)
+        update.replace(ACCRUALS, accruals(payout), months)
 
-    split = split_by_weights(inputs.stream("sales_ledger", pace.files_per_batch), weights)
-    run_stream(split, store, fold, pace, output_mode="update")
+    run_stream(inputs.stream("sales_ledger", pace.files_per_batch).drop("received_at"), store, fold, pace)
     return store.read(ACCRUALS)
 
 
@@ -70,10 +78,9 @@ def stream_tire_leaderboard(
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     tires = materialize(part_weights(inputs.catalog, programme).where(F.col("tire_weight").isNotNull()))
 
-    def fold(update: Update, changed: DataFrame) -> None:
-        months = upsert(update, RUNNING_SPLIT, changed, DEALER_MONTH)
-        update.replace_months(LEADERBOARD, top_tire_sellers(update.read(RUNNING_SPLIT, months), programme), months)
+    def fold(update: Update, lines: DataFrame) -> None:
+        months = _add_to_split(update, lines, tires)
+        update.replace(LEADERBOARD, top_tire_sellers(update.read(RUNNING_SPLIT, months), programme), months)
 
-    split = split_by_weights(inputs.stream("sales_ledger", pace.files_per_batch), tires)
-    run_stream(split, store, fold, pace, output_mode="update")
+    run_stream(inputs.stream("sales_ledger", pace.files_per_batch).drop("received_at"), store, fold, pace)
     return store.read(LEADERBOARD)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import sum_value_where
 from forecourt.functions.periods import arrived_on_time
-from forecourt.plans.base.sales import DEALER_MONTH, sale_lines, sums_of
+from forecourt.operators.incremental import add_totals
+from forecourt.plans.base.sales import DEALER_MONTH, sale_lines
 from forecourt.plans.loading.extract import is_quarantined, load_new_records
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
@@ -29,11 +30,6 @@ LATE_LINES = Table("late_adjustments", SCHEMAS["sales_ledger"])
 UNDATED_LINES = Table("undated_lines", SCHEMAS["sales_ledger"])
 
 
-def _added_up(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    figures = [name for name in stored.columns if name not in keys]
-    return stored.unionByName(new).groupBy(*keys).agg(*sums_of(*figures))
-
-
 def receipts(records: DataFrame) -> DataFrame:
     """Per file, what became of its parsed records."""
     loaded = F.col("status") == "loaded"
@@ -67,8 +63,7 @@ def stream_load_sales_extract(
     """Load raw sales uploads exactly once as they arrive, quarantine bad lines and keep a receipt per file."""
 
     def fold(update: Update, extract: DataFrame) -> None:
-        new = receipts(load_new_records(update, extract))
-        update.replace(RECEIPTS, _added_up(update.read(RECEIPTS), new, ["file_name"]))
+        add_totals(update, RECEIPTS, receipts(load_new_records(update, extract)), ["file_name"])
 
     store = Store(spark, output_dir)
     run_stream(Inputs(spark, input_dir).stream("sales_extract", pace.files_per_batch), store, fold, pace)
@@ -90,9 +85,7 @@ def stream_month_close(
 
     def fold(update: Update, lines: DataFrame) -> None:
         new = materialize(totals_at_close(lines, programme), spark)
-        months = months_of(new)
-        totals = _added_up(update.read(CLOSED_MONTHS, months), new, DEALER_MONTH)
-        update.replace_months(CLOSED_MONTHS, totals, months)
+        add_totals(update, CLOSED_MONTHS, new, DEALER_MONTH, months_of(new))
 
         exceptions = materialize(lines.where(~arrived_on_time(programme.closing_day).eqNullSafe(True)), spark)
         update.append(LATE_LINES, exceptions.where(F.col("calendardate").isNotNull()))

@@ -1,12 +1,11 @@
 """Running a stream into a store, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from forecourt.operators.joins import lookup
-from forecourt.sources.store import Months, Store, Table, Update, months_of
+from forecourt.sources.store import Store, Update
 from forecourt.sources.workspace import materialize, scratch_scope
 
 
@@ -58,11 +57,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def upsert(update: Update, table: Table, changed: DataFrame, keys: Sequence[str]) -> Months:
-    """Put ``changed`` in the place of the stored rows with the same keys, and return the months rewritten."""
-    months = months_of(changed)
-    kept = lookup(update.read(table, months), changed.select(*keys), keys, "left_anti", nulls_match=True)
-    update.replace_months(table, kept.unionByName(changed), months)
-    return months

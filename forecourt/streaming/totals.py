@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.incremental import add_totals, upsert
 from forecourt.plans.base.dealers import home_regions, with_region
 from forecourt.plans.base.sales import DEALER_MONTH, line_totals, sale_lines, sums_of
 from forecourt.plans.reports.totals import dealer_totals
 from forecourt.sources.inputs import Inputs
-from forecourt.sources.store import Store, Table, Update
+from forecourt.sources.store import Store, Table, Update, months_of
 from forecourt.sources.workspace import materialize
-from forecourt.streaming.runner import CATCH_UP, Pace, run_stream, upsert
+from forecourt.streaming.runner import CATCH_UP, Pace, run_stream
 
 DEALER_TOTALS = Table(
     "dealer_totals",
@@ -21,18 +22,14 @@ REGION_PERIODS = Table(
 )
 
 
-def weekly_sales(ledger: DataFrame, regions: DataFrame) -> DataFrame:
-    """Lines and sales per region and week, which goes by its ``monday``."""
-    dated = sale_lines(ledger).where(F.col("calendardate").isNotNull())
-    monday = F.date_sub("calendardate", F.weekday("calendardate")).alias("monday")
-    return with_region(dated, regions).groupBy("region", monday).agg(*line_totals())
-
+def sliding_sales(ledger: DataFrame, regions: DataFrame, weeks: int = 4) -> DataFrame:
+    """Lines and sales per region and period of ``weeks`` weeks, of which one starts every Monday.
 
-def sliding_periods(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Add up weeks to periods of ``weeks`` weeks, one starting every Monday.
-
-    Sliding over weeks rather than over lines touches each line once, not once for every period it is in.
+    Sliding over weekly sums touches each line once, rather than once for every period it falls into.
     """
+    dated = sale_lines(ledger).where(F.col("calendardate").isNotNull())
+    monday = F.date_sub("calendardate", F.weekday("calendardate")).alias("monday")
+    weekly = with_region(dated, regions).groupBy("region", monday).agg(*line_totals())
     starts = F.sequence(F.date_sub("monday", 7 * (weeks - 1)), "monday", F.expr("INTERVAL 7 DAYS"))
     return (
         weekly.withColumn("from_period", F.explode(starts))
@@ -48,7 +45,7 @@ def stream_dealer_totals(
     """Keep each dealer's monthly sales and units current as sale lines stream in."""
 
     def fold(update: Update, changed: DataFrame) -> None:
-        upsert(update, DEALER_TOTALS, changed, DEALER_MONTH)
+        upsert(update, DEALER_TOTALS, changed, DEALER_MONTH, months_of(changed))
 
     store = Store(spark, output_dir)
     lines = Inputs(spark, input_dir).stream("sales_ledger", pace.files_per_batch)
@@ -60,12 +57,13 @@ def stream_region_sliding_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, weeks: int = 4
 ) -> DataFrame:
     """Keep each region's sales over the last four weeks current, week by week."""
-
-    def fold(update: Update, weekly: DataFrame) -> None:
-        update.replace(REGION_PERIODS, sliding_periods(weekly, weeks))
-
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    lines = inputs.stream("sales_ledger", pace.files_per_batch)
     regions = materialize(home_regions(inputs.register))
-    run_stream(weekly_sales(lines, regions), store, fold, pace, output_mode="complete")
+
+    def fold(update: Update, lines: DataFrame) -> None:
+        periods = sliding_sales(lines, regions, weeks)
+        add_totals(update, REGION_PERIODS, periods, ["region", "from_period", "to_period"])
+
+    ledger = inputs.stream("sales_ledger", pace.files_per_batch)
+    run_stream(ledger.drop("part_number", "received_at"), store, fold, pace)
     return store.read(REGION_PERIODS)

@@ -82,6 +82,10 @@ def test_an_update_shows_all_its_changes_or_none(spark, tmp_path):
     assert (bag(store.read(NUMBERS)), store.position) == (Counter([(1,), (3,)]), 5)
     assert [bag(spark.read.parquet(folder)) for folder in store.unused_folders()] == [Counter([(2,)])]
 
+    store.compact(NUMBERS)
+    assert (bag(store.read(NUMBERS)), store.position) == (Counter([(1,), (3,)]), 5)
+    assert len(store.read(NUMBERS).inputFiles()) == 1
+
 
 def test_the_later_of_two_overlapping_updates_is_refused(spark, tmp_path):
     store = Store(spark, tmp_path)
@@ -95,7 +99,7 @@ def test_months_are_replaced_one_by_one(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.save(MONTHLY, frame(spark, [("2023-01-01", 1), ("2023-02-01", 2), (None, 3)], MONTHLY.schema))
     with store.update() as update:
-        update.replace_months(MONTHLY, frame(spark, [(None, 4)], MONTHLY.schema), [None, "2023-02-01"])
+        update.replace(MONTHLY, frame(spark, [(None, 4)], MONTHLY.schema), [None, "2023-02-01"])
     assert bag(store.read(MONTHLY), "n") == Counter([(1,), (4,)])
     assert bag(store.snapshot().read(MONTHLY, [None])) == Counter([(None, 4)])
 
