@@ -64,7 +64,7 @@ def commission(sales: Column, objective: Column, programme: Programme = STANDARD
     tier = tier_number(sales, objective, programme)
     gross = sales.cast(MONEY) * F.element_at(F.lit(of_sales), tier)
     exempt = objective.cast(NUMBER) * F.element_at(F.lit(of_objective), tier)
-    return gross.cast(_TERM) - exempt.cast(_TERM)
+    return (gross.cast(_TERM) - exempt.cast(_TERM)).cast(_TERM)
 
 
 def tire_step(units: Column, objectives: Sequence[Column], programme: Programme = STANDARD) -> Column:

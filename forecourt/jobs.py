@@ -1,26 +1,23 @@
 """Every job, by name."""
 
-from forecourt.plans.analysis.dealers import (
-    growth_price_volume_split,
-    rolling_dealer_sales,
-    top_parts_by_dealer,
-)
+from forecourt.plans.analysis.dealers import growth_price_volume_split, rolling_dealer_sales, top_parts_by_dealer
 from forecourt.plans.analysis.products import part_abc_classes, part_relative_growth, superseded_part_sales
-from forecourt.plans.analysis.progress import daily_objective_pace, eligibility_streaks, tier_transitions
+from forecourt.plans.analysis.progress import (
+    daily_objective_pace,
+    eligibility_streaks,
+    next_tier_gaps,
+    tier_transitions,
+)
 from forecourt.plans.analysis.regions import region_sales_as_of, sales_cube
 from forecourt.plans.audits.catalog_gaps import catalog_fanout_audit, unclassified_part_sales
 from forecourt.plans.audits.conduct import month_end_loading_audit, sales_after_termination
 from forecourt.plans.audits.double_counting import resent_upload_audit, twin_dealer_month_audit
-from forecourt.plans.audits.keys import input_key_audit
+from forecourt.plans.audits.keys import input_key_audit, unknown_dealer_sales
 from forecourt.plans.audits.lines import match_returns_to_sales, unit_price_outliers
 from forecourt.plans.base.catalog import consolidate_catalog
 from forecourt.plans.base.sales import dealer_month_split
 from forecourt.plans.estimates.samples import audit_sample
-from forecourt.plans.estimates.sketches import (
-    approx_distinct_parts,
-    approx_frequent_parts,
-    approx_line_value_quantiles,
-)
+from forecourt.plans.estimates.sketches import approx_distinct_parts, approx_frequent_parts, approx_line_value_quantiles
 from forecourt.plans.loading.extract import load_sales_extract
 from forecourt.plans.loading.history import dealer_region_history
 from forecourt.plans.loading.merges import merge_entity_changes, merge_objective_revisions
@@ -37,19 +34,16 @@ from forecourt.plans.payouts.allocation import allocate_incentive_to_parts
 from forecourt.plans.payouts.planning import budget_capped_payout, program_cost_scenarios
 from forecourt.plans.payouts.statements import corrected_payout, payout_statements
 from forecourt.plans.payouts.summaries import bonus_winner_differences, payout_funnel, payout_rollup
-from forecourt.plans.payouts.true_ups import late_sales_true_up, objective_revision_true_up
-from forecourt.plans.reports.attainment import (
-    parts_incentive_report,
-    parts_tier_report,
-    tire_incentive_report,
+from forecourt.plans.payouts.true_ups import (
+    late_sales_true_up,
+    objective_revision_true_up,
+    register_change_true_up,
+    resent_upload_true_up,
 )
+from forecourt.plans.reports.attainment import parts_incentive_report, parts_tier_report, tire_incentive_report
 from forecourt.plans.reports.eligibility import eligibility_report
 from forecourt.plans.reports.growth import relative_growth_all_months, relative_growth_report
-from forecourt.plans.reports.incentives import (
-    capped_incentive_totals,
-    incentive_totals_report,
-    total_incentive_report,
-)
+from forecourt.plans.reports.incentives import capped_incentive_totals, incentive_totals_report, total_incentive_report
 from forecourt.plans.reports.publishing import publish_all_reports
 from forecourt.plans.reports.rankings import top_dealer_bonus_report, top_tire_bonus_report
 from forecourt.plans.reports.totals import (
@@ -97,7 +91,9 @@ JOBS = {
         payout_funnel,
         bonus_winner_differences,
         late_sales_true_up,
+        resent_upload_true_up,
         objective_revision_true_up,
+        register_change_true_up,
         load_sales_extract,
         dealer_region_history,
         merge_entity_changes,
@@ -113,6 +109,7 @@ JOBS = {
         month_end_loading_audit,
         resent_upload_audit,
         twin_dealer_month_audit,
+        unknown_dealer_sales,
         input_key_audit,
         unit_price_outliers,
         match_returns_to_sales,
@@ -123,6 +120,7 @@ JOBS = {
         part_relative_growth,
         superseded_part_sales,
         daily_objective_pace,
+        next_tier_gaps,
         tier_transitions,
         eligibility_streaks,
         sales_cube,

@@ -3,7 +3,8 @@
 The search is a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set
 sorted from its rarest item to its commonest, two sets that must share ``k`` items meet well before their
 last ``k``. So the join skips each set's commonest items, which would pair nearly everyone with everyone,
-and still misses no pair. Equal sets are searched as one.
+and still misses no pair. Equal sets are searched as one. Only among different sets that consist largely of
+the same common items does the work grow with the square of their number.
 """
 
 from fractions import Fraction
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.duplicates import copied_groups
 from forecourt.operators.joins import lookup, with_group_totals
-from forecourt.operators.ranking import top_rows, with_place
+from forecourt.operators.ranking import running_totals, top_rows
 from forecourt.sources.workspace import materialize
 
 # A candidate pair must show this share of its required overlap among its rarer items.
-_EVIDENCE = Fraction(1, 8)
-# The sets that hold one item are joined in tiles of about this many, so that a common item takes many tasks.
-_TILE_SETS = 2000
+_EVIDENCE = Fraction(1, 3)
+# An item in more sets than this is crowded. Its sets are joined in tiles of this many, each a task's work.
+_TILE_SETS = 1000
 
 
 def most_similar(members: DataFrame, threshold: float, n: int, min_items: int = 1) -> DataFrame:
@@ -55,8 +56,8 @@ def _times_rounded_up(count: Column, share: Fraction) -> Column:
 def _similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of a ``small`` set and a ``large`` one that reach the threshold, with their similarity."""
     counted = with_group_totals(members, ["item"], holders=F.count("*"))
-    # `remaining` counts an item and all the commoner ones of its set.
-    ordered = materialize(with_place(counted, ["id"], [F.desc("holders"), "item"], "remaining"))
+    commonest_first, crowded = [F.desc("holders"), "item"], (F.col("holders") > _TILE_SETS).cast("int")
+    ordered = materialize(running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded))
     candidates = materialize(_candidates(ordered, threshold))
 
     of_small = candidates.join(ordered.selectExpr("id AS small", "item"), "small")
@@ -71,30 +72,37 @@ def _similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share enough rare items to be able to reach the threshold."""
+    """The pairs that could reach the threshold if they also shared all the items that the join skipped."""
 
     def overlap_needed(sizes: Column) -> Column:
         return _times_rounded_up(sizes, threshold / (1 + threshold))
 
-    def early_enough(remaining: Column, overlap: Column) -> Column:
-        """Whether an item can be among the first shared ones, with room for all the others after it."""
-        return remaining > overlap - _times_rounded_up(overlap, _EVIDENCE)
+    def usually_skipped(overlap: Column) -> Column:
+        return overlap - _times_rounded_up(overlap, _EVIDENCE)
+
+    def side(name: str, least_overlap: Column, tile: Column) -> DataFrame:
+        # Crowded items are costly to join, so they are skipped too, as far as no pair can be missed by it.
+        skipped = F.greatest(usually_skipped(least_overlap), F.least("group_crowded", least_overlap - 1))
+        return (
+            ordered.withColumns({"position": F.col("running_items"), "skipped": skipped})
+            .where("position > skipped")
+            .select("item", tile.alias("tile"), F.struct("size", "id", "position", "skipped").alias(name))
+        )
+
+    size, tiles = F.col("size"), F.ceil(F.col("holders") / _TILE_SETS)
+    small = side("a", overlap_needed(size * 2), F.explode(F.sequence(F.lit(0), tiles - 1)))
+    large = side("b", _times_rounded_up(size, threshold), F.pmod(F.xxhash64("id"), tiles))
 
-    size, remaining, tiles = F.col("size"), F.col("remaining"), F.ceil(F.col("holders") / _TILE_SETS)
-    entry = F.struct("size", "id", "remaining")
-    small = ordered.where(early_enough(remaining, overlap_needed(size * 2))).select(
-        "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), entry.alias("a")
-    )
-    large = ordered.where(early_enough(remaining, _times_rounded_up(size, threshold))).select(
-        "item", F.pmod(F.xxhash64("id"), tiles).alias("tile"), entry.alias("b")
-    )
     sizes = F.col("a.size") + F.col("b.size")
+    skipped = F.greatest(usually_skipped(overlap_needed(sizes)), "a.skipped", "b.skipped")
     return (
         small.join(large, ["item", "tile"])
-        .where((F.col("a") < F.col("b")) & (F.col("a.size") >= overlap_needed(sizes)))
-        .where(early_enough(F.least("a.remaining", "b.remaining"), overlap_needed(sizes)))
-        .groupBy(F.col("a.id").alias("small"), F.col("b.id").alias("large"), sizes.alias("sizes"))
+        .where((F.col("a") < F.col("b")) & (F.col("a.id") != F.col("b.id")))
+        .where((F.col("a.size") >= overlap_needed(sizes)) & (F.least("a.position", "b.position") > skipped))
+        .select(F.col("a.id"), F.col("b.id"), sizes, skipped)
+        .toDF("small", "large", "sizes", "skipped")
+        .groupBy("small", "large", "sizes", "skipped")
         .count()
-        .where(F.col("count") >= _times_rounded_up(overlap_needed(F.col("sizes")), _EVIDENCE))
-        .drop("count")
+        .where(F.col("count") + F.col("skipped") >= overlap_needed(F.col("sizes")))
+        .select("small", "large", "sizes")
     )

@@ -57,9 +57,10 @@ def price_volume_split(ledger: DataFrame) -> DataFrame:
     years, the volume effect is the change in units at last year's price, and the rest is the price effect.
     """
     # A year goes by its first month, so that it pairs with the year before like any month.
+    year = F.trunc("calendardate", "year").alias("month_start")
     sold = (
         ledger.dropna(subset=["dealernumber", "part_number", "calendardate", "value", "units"])
-        .groupBy(F.col("dealernumber").alias("dealer"), "part_number", F.trunc("calendardate", "year").alias("month_start"))
+        .groupBy(F.col("dealernumber").alias("dealer"), "part_number", year)
         .agg(sum_value().alias("sales"), F.sum("units").alias("units"))
         .where((F.col("sales") > 0) & (F.col("units") > 0))
     )

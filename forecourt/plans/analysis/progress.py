@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import MONEY, or_zero, ratio
-from forecourt.functions.rules import attainment_tier
+from forecourt.functions.money import MONEY, PAYOUT, from_cents, or_zero, ratio
+from forecourt.functions.rules import attainment_tier, commission, tier_number
 from forecourt.operators.timeline import with_run
 from forecourt.plans.base.eligibility import eligibility_label, monthly_eligibility
 from forecourt.plans.base.objectives import sales_targets
@@ -54,6 +54,30 @@ def daily_pace(
     )
 
 
+def gaps_to_next_tier(split: DataFrame, objectives: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """For each dealer-month below tier 4: the least extra sales for a higher tier, and what they would pay."""
+    sales, needed, objective = F.col("non_tire_sales"), F.col("sales_needed"), F.col("objective")
+    entry, stretch = (objective * F.lit(share) for share in (programme.entry_threshold, programme.stretch_threshold))
+    # The first whole cent of tiers 2, 3 and 4. The last begins only above its threshold.
+    starts = [F.ceil(entry, 2), F.ceil(objective, 2), F.floor(stretch, 2) + from_cents(F.lit(1))]
+    gain = commission(needed, objective, programme) - commission(sales, objective, programme)
+    return (
+        sales_targets(objectives)
+        .join(split, DEALER_MONTH, "left")
+        .withColumn("non_tire_sales", or_zero(sales))
+        .withColumn("sales_needed", F.get(F.array(*starts), tier_number(sales, objective, programme) - 1))
+        .where(needed.isNotNull())
+        .select(
+            *DEALER_MONTH,
+            sales,
+            attainment_tier(sales, objective, programme).alias("tier_level"),
+            attainment_tier(needed, objective, programme).alias("next_tier"),
+            (needed - sales).cast(MONEY).alias("sales_gap"),
+            gain.cast(PAYOUT).alias("extra_incentive"),
+        )
+    )
+
+
 def transitions(tiers: DataFrame) -> DataFrame:
     """Per month, how many dealers came from each tier into each tier; ``None`` stands for no tier.
 
@@ -101,6 +125,13 @@ def daily_objective_pace(spark: SparkSession, input_dir: str, *, programme: Prog
     return daily_pace(inputs.ledger, inputs.catalog, inputs.objectives, programme)
 
 
+def next_tier_gaps(spark: SparkSession, input_dir: str, *, programme: Programme = STANDARD) -> DataFrame:
+    """Show how far each dealer is from its next tier, and how much more commission reaching it would pay."""
+    inputs = Inputs(spark, input_dir)
+    split = split_sales(inputs.ledger, inputs.catalog, programme)
+    return gaps_to_next_tier(split, inputs.objectives, programme)
+
+
 def tier_transitions(spark: SparkSession, input_dir: str, *, programme: Programme = STANDARD) -> DataFrame:
     """Count how dealers move between attainment tiers from one month to the next."""
     inputs = Inputs(spark, input_dir)

@@ -38,7 +38,8 @@ def cube(ledger: DataFrame, catalog: DataFrame, register: DataFrame) -> DataFram
         .agg(*totals)
     )
     cell = ["region", "category", "sales_month"]
-    per_region = with_region(per_dealer, home_regions(register)).groupBy(*cell).agg(*totals, F.count("dealer").alias("dealers"))
+    located = with_region(per_dealer, home_regions(register))
+    per_region = located.groupBy(*cell).agg(*totals, F.count("dealer").alias("dealers"))
     return conform(per_region.groupingSets([cell, cell[1:]], *cell).agg(*totals, *sums_of("dealers")), _CUBE)
 
 

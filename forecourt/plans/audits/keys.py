@@ -7,7 +7,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import with_flag
+from forecourt.operators.joins import lookup, with_flag
+from forecourt.plans.base.dealers import listings
+from forecourt.plans.base.sales import line_totals, sale_lines
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 
@@ -94,6 +96,27 @@ def summarise_findings(tables: dict[str, DataFrame], findings: DataFrame) -> Dat
     return summary.fillna({"failed_rows": 0}).select("table_name", "check_name", "failed_rows", "total_rows")
 
 
+def sales_of_unknown_dealers(ledger: DataFrame, register: DataFrame) -> DataFrame:
+    """The sellers that the register lacks, each with a listed number that differs only in its padding."""
+    known = listings(register).select("dealer").distinct()
+    sellers = (
+        sale_lines(ledger)
+        .where(F.col("dealer").isNotNull())
+        .groupBy("dealer")
+        .agg(*line_totals(), F.max("calendardate").alias("last_sale"))
+        .join(known, "dealer", "left_anti")
+    )
+    unpadded = F.ltrim(F.trim("dealer"), F.lit("0")).alias("unpadded")
+    intended = known.groupBy(unpadded).agg(F.min("dealer").alias("suggested_dealer"))
+    return lookup(sellers.select("*", unpadded), intended, ["unpadded"], "left").drop("unpadded")
+
+
+def unknown_dealer_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List sales that earn nothing because their dealer number is not registered, with a likely owner."""
+    inputs = Inputs(spark, input_dir)
+    return sales_of_unknown_dealers(inputs.ledger, inputs.register)
+
+
 def input_key_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the keys of the five inputs before a payout: store the offenders, and count them per check."""
     tables = keyed_tables(Inputs(spark, input_dir))

@@ -1 +1 @@
-"""Statistical models that help to set objectives, pick peers, find risks and judge the programme."""
+"""Statistical models that help to set objectives, pick peers, find risks and assess the programme."""

@@ -39,6 +39,7 @@ def behaviour(
 
     at_month_end = F.datediff(F.last_day("calendardate"), "calendardate") < 3
     comparable = priced & F.col("price").isNotNull()
+    charged, usual = F.sum(F.when(comparable, value)), F.sum(F.when(comparable, units * F.col("price")))
     months = (
         lookup(sale_lines(ledger).dropna(subset=DEALER_MONTH), products, ["part_number"], "left")
         .groupBy(*DEALER_MONTH)
@@ -46,7 +47,7 @@ def behaviour(
             F.count("*").alias("lines"),
             share_of_sales(at_month_end).alias("month_end_share"),
             F.try_divide(F.sum(F.greatest(-value, F.lit(0.0))), F.sum(F.abs(value))).alias("return_share"),
-            F.log(F.sum(F.when(comparable, value)) / F.sum(F.when(comparable, units * F.col("price")))).alias("price_level"),
+            F.log(charged / usual).alias("price_level"),
             share_of_sales(F.col("tire_weight").isNotNull()).alias("tire_share"),
             F.round(F.sum(value * F.col("non_tire_weight")), 2).alias("non_tire_sales"),
         )

@@ -50,15 +50,16 @@ def forecast(totals: DataFrame, first_month: str, months: int = 3, memory: float
     history = materialize(fill_months(known, ["dealer"]).select("dealer", age.alias("age"), season, sales))
 
     relative = F.try_divide("sales", F.avg("sales").over(Window.partitionBy("dealer")))
-    # One made-up average month keeps the index positive.
+    # Counting one average month extra keeps the index positive.
     index = ((or_zero(F.sum("relative")) + 1) / (F.count("relative") + 1)).alias("index")
     seasons = history.withColumn("relative", relative).groupBy("season").agg(index)
 
     weight = F.pow(F.lit(memory), "age")
+    level = F.try_divide(F.sum(weight * F.col("sales")), F.sum(weight * F.col("index")))
     levels = (
         lookup(history, seasons, ["season"])
         .groupBy("dealer")
-        .agg(F.try_divide(F.sum(weight * F.col("sales")), F.sum(weight * F.col("index"))).alias("level"), F.min("age").alias("age"))
+        .agg(level.alias("level"), F.min("age").alias("age"))
         .where(F.col("age") == 1)
         .withColumn("month_start", F.explode(F.array(*[F.add_months(origin, n) for n in range(months)])))
         .select(*DEALER_MONTH, season, "level")

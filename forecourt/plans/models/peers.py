@@ -33,7 +33,8 @@ def closest_peers(
 def _best_sellers_for(ranges: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """For each dealer, enough of the most widely sold products for ``places`` of them to be new to it."""
     first, last = F.col("first"), F.col("count") + places
-    blocks = ranges.groupBy("dealer").count().withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANK_BLOCK))))
+    sizes = ranges.groupBy("dealer").count()
+    blocks = sizes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANK_BLOCK))))
     ranks = F.explode(F.sequence(first, F.least(first + _RANK_BLOCK - 1, last))).alias("rank")
     # Stored, because Spark would take the list for as small as it was before it was unrolled.
     wanted = materialize(blocks.hint("rebalance").select("dealer", ranks))

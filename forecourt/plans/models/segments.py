@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import or_zero
 from forecourt.operators.joins import lookup
 from forecourt.plans.base.catalog import with_category
 from forecourt.sources.inputs import Inputs
@@ -23,12 +24,13 @@ _ATTEMPTS = 3
 
 def category_mix(ledger: DataFrame, catalog: DataFrame, min_lines: int) -> DataFrame:
     """Per dealer with enough ``lines``, a map ``mix`` from each category it sells to its number of lines."""
+    mix = F.map_from_entries(F.collect_list(F.struct("category", "count")))
     return (
         with_category(ledger.where(F.col("dealernumber").isNotNull()), catalog)
         .groupBy(F.col("dealernumber").alias("dealer"), "category")
         .count()
         .groupBy("dealer")
-        .agg(F.sum("count").alias("lines"), F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("mix"))
+        .agg(F.sum("count").alias("lines"), mix.alias("mix"))
         .where(F.col("lines") >= min_lines)
     )
 
@@ -63,7 +65,7 @@ def segment_by_mix(mix: DataFrame, segments: int = 5, seed: int = 1) -> tuple[Da
     if not categories:
         return spark.createDataFrame([], SEGMENTED), spark.createDataFrame([], SEGMENT_PROFILES.schema)
 
-    shares = F.transform(F.lit(categories), lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("lines"))
+    shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("mix", name)) / F.col("lines"))
     points = mix.select("dealer", "lines", shares.alias("profile")).withColumn("features", array_to_vector("profile"))
     assigned = _best_clustering(points, segments, seed).setPredictionCol("segment").transform(points)
     assigned = materialize(assigned.drop("features"))

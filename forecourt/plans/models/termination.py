@@ -43,7 +43,11 @@ def dealer_years(ledger: DataFrame, register: DataFrame, penetration: DataFrame)
         parsed_scores(penetration)
         .dropna(subset=["month_start", "score"])
         .groupBy("dealer", year)
-        .agg(F.lit(1.0).alias("scored"), lately.alias("penetration"), (lately - F.avg(score)).alias("penetration_trend"))
+        .agg(
+            F.lit(1.0).alias("scored"),
+            lately.alias("penetration"),
+            (lately - F.avg(score)).alias("penetration_trend"),
+        )
     )
     last_year = F.year("terminationdate")
     return (

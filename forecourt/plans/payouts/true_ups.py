@@ -4,16 +4,18 @@ Both the payout that was ``paid`` and the one that is ``due`` are ranked in full
 figures did not change can still gain or lose a bonus.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import or_zero
 from forecourt.functions.periods import arrived_on_time
+from forecourt.operators.joins import with_flag
+from forecourt.plans.audits.double_counting import resent_uploads
 from forecourt.plans.base.catalog import part_weights
 from forecourt.plans.base.eligibility import monthly_eligibility
 from forecourt.plans.base.payout import payout_rows
 from forecourt.plans.base.sales import DEALER_MONTH, split_by_weights, split_sales, sums_of
-from forecourt.plans.loading.merges import OBJECTIVE_REVISIONS
+from forecourt.plans.loading.merges import ENTITY_CHANGES, OBJECTIVE_REVISIONS
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
@@ -23,14 +25,22 @@ _ADJUSTMENT = (
     "adjustment decimal(38,17)"
 )
 LATE_SALES_ADJUSTMENTS = Table("late_sales_adjustments", _ADJUSTMENT)
+RESENT_UPLOAD_ADJUSTMENTS = Table("resent_upload_adjustments", _ADJUSTMENT)
 REVISION_ADJUSTMENTS = Table("objective_revision_adjustments", _ADJUSTMENT)
+REGISTER_ADJUSTMENTS = Table("register_change_adjustments", _ADJUSTMENT)
 
 
-def adjustments(payout: DataFrame) -> DataFrame:
-    """The dealer-months whose payout differs between the rows with ``version`` ``paid`` and ``due``."""
+def adjustments(
+    split: DataFrame, eligibility: DataFrame, objectives: DataFrame, programme: Programme = STANDARD
+) -> DataFrame:
+    """The dealer-months whose payout differs between two states of the facts.
+
+    The inputs are those of ``payout_rows``. One of them has a column ``version``, ``paid`` or ``due``.
+    """
     amount, is_due = F.col("total_incentive"), F.col("version") == "due"
     return (
-        payout.groupBy(F.col("dealer").alias("dealer_number"), "month_start")
+        payout_rows(split, eligibility, objectives, programme, variants=["version"])
+        .groupBy(F.col("dealer").alias("dealer_number"), "month_start")
         .agg(
             or_zero(F.sum(F.when(~is_due, amount))).alias("paid"),
             or_zero(F.sum(F.when(is_due, amount))).alias("due"),
@@ -41,35 +51,46 @@ def adjustments(payout: DataFrame) -> DataFrame:
     )
 
 
-def split_at_close_and_now(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
-    """Sales in two versions from one pass: ``paid`` has the lines that beat the month's close, ``due`` all."""
-    on_time = arrived_on_time(programme.closing_day).alias("on_time")
-    versions = F.when(F.col("on_time"), F.lit(["paid", "due"])).otherwise(F.lit(["due"]))
+def _versions(paid: DataFrame, due: DataFrame) -> DataFrame:
+    return paid.withColumn("version", F.lit("paid")).union(due.select(*paid.columns, F.lit("due")))
+
+
+def _split_versions(
+    ledger: DataFrame, catalog: DataFrame, programme: Programme, paid: Column, due: Column
+) -> DataFrame:
+    """Both versions of the sales from one pass; ``paid`` and ``due`` say which lines belong to each."""
+    versions = F.array_compact(F.array(F.when(F.col("paid"), "paid"), F.when(F.col("due"), "due")))
     return (
-        split_by_weights(ledger, part_weights(catalog, programme), on_time)
+        split_by_weights(ledger, part_weights(catalog, programme), paid.alias("paid"), due.alias("due"))
         .withColumn("version", F.explode(versions))
         .groupBy(*DEALER_MONTH, "version")
         .agg(*sums_of("non_tire_sales", "tire_units"))
     )
 
 
-def objectives_before_and_after(objectives: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Objectives in two versions: ``paid`` as they are, and ``due`` with the revisions merged in."""
-    revised = OBJECTIVE_REVISIONS.merge(objectives, revisions).drop("revision_id")
-    return objectives.withColumn("version", F.lit("paid")).unionByName(
-        revised.withColumn("version", F.lit("due"))
-    )
-
-
 def late_sales_true_up(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, programme: Programme = STANDARD
 ) -> DataFrame:
     """Store the adjustments caused by sales that arrived after their month was closed and paid."""
     inputs = Inputs(spark, input_dir)
-    split = split_at_close_and_now(inputs.ledger, inputs.catalog, programme)
+    on_time = arrived_on_time(programme.closing_day)
+    split = _split_versions(inputs.ledger, inputs.catalog, programme, paid=on_time, due=F.lit(True))
+    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    changes = adjustments(split, eligibility, inputs.objectives, programme)
+    return Store(spark, output_dir).save(LATE_SALES_ADJUSTMENTS, changes)
+
+
+def resent_upload_true_up(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, programme: Programme = STANDARD
+) -> DataFrame:
+    """Store the adjustments that follow from counting every upload once, however often it was sent."""
+    inputs = Inputs(spark, input_dir)
+    copies = resent_uploads(inputs.ledger).withColumnRenamed("dealer", "dealernumber")
+    lines = with_flag(inputs.ledger, "resent", copies, ["dealernumber", "received_at"])
+    split = _split_versions(lines, inputs.catalog, programme, paid=F.lit(True), due=~F.col("resent"))
     eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
-    payout = payout_rows(split, eligibility, inputs.objectives, programme, variants=["version"])
-    return Store(spark, output_dir).save(LATE_SALES_ADJUSTMENTS, adjustments(payout))
+    changes = adjustments(split, eligibility, inputs.objectives, programme)
+    return Store(spark, output_dir).save(RESENT_UPLOAD_ADJUSTMENTS, changes)
 
 
 def objective_revision_true_up(
@@ -79,6 +100,24 @@ def objective_revision_true_up(
     inputs = Inputs(spark, input_dir)
     split = split_sales(inputs.ledger, inputs.catalog, programme)
     eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
-    objectives = objectives_before_and_after(inputs.objectives, inputs.read("objective_revisions"))
-    payout = payout_rows(split, eligibility, objectives, programme, variants=["version"])
-    return Store(spark, output_dir).save(REVISION_ADJUSTMENTS, adjustments(payout))
+    revised = OBJECTIVE_REVISIONS.merge(inputs.objectives, inputs.read("objective_revisions"))
+    changes = adjustments(split, eligibility, _versions(paid=inputs.objectives, due=revised), programme)
+    return Store(spark, output_dir).save(REVISION_ADJUSTMENTS, changes)
+
+
+def register_change_true_up(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, programme: Programme = STANDARD
+) -> DataFrame:
+    """Store the adjustments that merging the pending changes into the dealer register would cause.
+
+    The payout reads the register as it stands, so a move or a termination reaches back into every month.
+    """
+    inputs = Inputs(spark, input_dir)
+    split = split_sales(inputs.ledger, inputs.catalog, programme)
+    merged = ENTITY_CHANGES.merge(inputs.register, inputs.read("entity_changes"))
+    eligibility = _versions(
+        paid=monthly_eligibility(inputs.penetration, inputs.register, programme),
+        due=monthly_eligibility(inputs.penetration, merged, programme),
+    )
+    changes = adjustments(split, eligibility, inputs.objectives, programme)
+    return Store(spark, output_dir).save(REGISTER_ADJUSTMENTS, changes)

@@ -21,13 +21,16 @@ def register_table(inputs: Inputs, table: str, database: str) -> None:
     """Make an input's files known as the external table ``database.table``. No data is copied."""
     spark, name = inputs.spark, f"{database}.{table}"
     path, file_format = inputs.find(table)
-    if spark.catalog.tableExists(name):
-        # Dropping an external table forgets its name and leaves its files; a managed one would lose them.
-        if _describe(spark, name)["Type"] != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; choose another database")
-        spark.sql(f"DROP TABLE {name}")
-    schema = StructType.fromDDL(SCHEMAS[table])
-    spark.catalog.createTable(name, files.qualified(spark, path), file_format, schema, **read_options(file_format))
+    path = files.qualified(spark, path)
+    if not spark.catalog.tableExists(name):
+        schema = StructType.fromDDL(SCHEMAS[table])
+        spark.catalog.createTable(name, path, file_format, schema, **read_options(file_format))
+        return
+    existing = _describe(spark, name)
+    if (existing["Type"], existing.get("Provider")) != ("EXTERNAL", file_format):
+        raise ValueError(f"{name} is not an external table of {file_format} files; choose another database")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+    spark.catalog.refreshTable(name)
 
 
 def analyse_table(spark: SparkSession, database: str, table: str) -> list[tuple]:

@@ -108,11 +108,11 @@ def _ledger(chance: random.Random) -> list[tuple]:
         if day and day.day > 26 and value == "100":
             back = timedelta(days=pick([4, 10, 11, 12]))
             lines.append((dealer, part, day + back, pick(["-60", "-100", "-150"]), -1, received + back))
-    # Extreme amounts, a resent upload, a dealer's lines filed under another number, and plain repeats.
+    # Extreme amounts, resent uploads, a dealer's lines filed under another number, and plain repeats.
     extreme = ("9999999999999999.99", 2147483647, datetime(2023, 1, 20))
     lines += [("007", part, date(2023, 1, 15), *extreme) for part in PARTS[:12]]
-    lines += [(*line[:5], line[5] + timedelta(minutes=5)) for line in lines if line[0] == "009"]
-    lines += [(twin, *line[1:]) for line in lines if line[0] == "011" for twin in ("twin", "triplet")]
+    lines += [(*line[:5], line[5] + timedelta(minutes=5)) for line in lines if line[0] in DEALERS[8:11]]
+    lines += [(twin, *line[1:]) for line in lines if line[0] == "011" for twin in ("twin", "11 ")]
     lines += [line for line in lines if line[0] == "005"][:100]
     chance.shuffle(lines)
     return lines

@@ -149,7 +149,7 @@ def test_quotients_of_wide_whole_numbers(check):
 def test_sums_of_values_pass_64_bits_and_skip_nulls(spark):
     values = ["9999999999999999.99"] * 50 + ["-0.01", "-1234567890123.45", None]
     lines = frame(spark, [(value,) for value in values], "value decimal(18,2)")
-    sums = lines.agg(money.sum_value(), money.sum_value(3), money.sum_value(F.lit(None)), money.sum_value_where(F.lit(False)))
+    sums = lines.agg(*map(money.sum_value, [1, 3, F.lit(None)]), money.sum_value_where(F.lit(False)))
     exact = sum(Decimal(value) for value in values if value)
     assert tuple(sums.first()) == (exact, exact * 3, None, 0)
 

@@ -101,8 +101,13 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
 
 
 def test_region_history_joins_equal_states_and_breaks_at_a_delete(spark):
-    steps = [(2, "upsert", "South"), (3, "upsert", "East"), (3, "upsert", None), (4, "delete", None), (5, "upsert", None)]
-    changes = [(n, date(2023, month, 1), kind, "A", None, region, None) for n, (month, kind, region) in enumerate(steps)]
+    changes = [
+        (1, "2023-02-01", "upsert", "A", None, "South", None),
+        (2, "2023-03-01", "upsert", "A", None, "East", None),
+        (3, "2023-03-01", "upsert", "A", None, None, None),
+        (4, "2023-04-01", "delete", "A", None, None, None),
+        (5, "2023-05-01", "upsert", "A", None, None, None),
+    ]
     register = frame(spark, [("A", None, "North", None), ("A", None, "South", None)], "dealer_entity")
     assert bag(region_periods(register, frame(spark, changes, "entity_changes"))) == Counter(
         [

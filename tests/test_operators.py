@@ -40,7 +40,8 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     table = frame(spark, [("a", 1), (None, 2)], "key string, found int")
     assert bag(lookup(rows, table, ["key"], "left")) == Counter([("a", 1), ("", None), (None, None)])
     assert bag(lookup(rows, table, ["key"], nulls_match=True)) == Counter([("a", 1), (None, 2)])
-    assert bag(with_flag(rows, "known", table.union(table), ["key"])) == Counter([("a", True), ("", False), (None, False)])
+    flagged = with_flag(rows, "known", table.union(table), ["key"])
+    assert bag(flagged) == Counter([("a", True), ("", False), (None, False)])
 
 
 def test_group_totals(spark, skewed):
@@ -85,10 +86,16 @@ def test_apportioned_shares_add_up_and_favour_large_remainders(spark):
 
 
 def test_the_prior_year_is_exactly_twelve_months_back(spark):
-    months = [("2020-04-01", 1), ("2022-04-01", 2), ("2023-04-01", None), ("2023-05-01", 4), ("2024-04-01", 5), (None, 6)]
-    rows = frame(spark, [("a", *month) for month in months], "key string, month_start date, sales int")
-    expected = [(1, False, None), (2, False, None), (None, True, 2), (4, False, None), (5, True, None), (6, False, None)]
-    assert bag(with_prior_year(rows, ["key"], before="sales"), "sales", "has_prior", "before") == Counter(expected)
+    expected = [
+        ("a", date(2020, 4, 1), 1, False, None),
+        ("a", date(2022, 4, 1), 2, False, None),
+        ("a", date(2023, 4, 1), None, True, 2),
+        ("a", date(2023, 5, 1), 4, False, None),
+        ("a", date(2024, 4, 1), 5, True, None),
+        ("a", None, 6, False, None),
+    ]
+    rows = frame(spark, [row[:3] for row in expected], "key string, month_start date, sales int")
+    assert bag(with_prior_year(rows, ["key"], before="sales")) == Counter(expected)
 
 
 def test_missing_months_are_filled(spark):
@@ -129,12 +136,15 @@ def test_chains_that_are_long_merge_and_loop(spark):
     assert bag(chain_ends(frame(spark, list(links.items()), "node string, target string"))) == Counter(expected)
 
 
-def test_copied_groups_survive_equal_fingerprints(spark):
-    # Lines that come in pairs cancel out of the fingerprint, so all but the last of these groups look alike.
+@pytest.mark.parametrize("fingerprints_collide", [False, True])
+def test_copied_groups_are_exact(spark, monkeypatch, fingerprints_collide):
+    if fingerprints_collide:
+        monkeypatch.setattr(duplicates, "_fingerprint", lambda _: F.lit(0))
     contents = ["aabb", "ccdd", "bbaa", "aaaa", "dcdc", "cdcd", "aaaa", "eeee", "aab"]
     rows = [("s", number, item) for number, content in enumerate(contents) for item in content]
     rows += [("other", 9, item) for item in "aabb"] + [(None, number, None) for number in (1, 2)]
-    copies = duplicates.copied_groups(frame(spark, rows, "scope string, id int, item string"), ["scope"], "id", ["item"])
+    lines = frame(spark, rows, "scope string, id int, item string")
+    copies = duplicates.copied_groups(lines, ["scope"], "id", ["item"])
     assert bag(copies) == Counter([("s", 2, 0, 4), ("s", 4, 1, 4), ("s", 5, 1, 4), ("s", 6, 3, 4), (None, 2, 1, 1)])
 
 

@@ -51,7 +51,10 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, as_i
     numbers = spark.range(90_000, numPartitions=8)
     rows = numbers.select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key"))
     table = numbers.groupBy((F.col("id") % 4000).alias("key")).count()
-    joined = with_group_totals(rows, ["key"], n=F.count("*")) if how == "group totals" else lookup(rows, table, ["key"], how)
+    if how == "group totals":
+        joined = with_group_totals(rows, ["key"], size=F.count("*"))
+    else:
+        joined = lookup(rows, table, ["key"], how)
     assert "skew=true" in executed_plan(joined.agg(*map(F.max, joined.columns)))
 
 

@@ -12,6 +12,7 @@ from forecourt.jobs import JOBS
 from forecourt.plans.base.payout import payout_of
 from forecourt.plans.reports import publishing
 from forecourt.plans.reports.publishing import InputsChanged, publish_all_reports
+from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import SchemaMismatch
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
@@ -96,7 +97,7 @@ def test_rankings_are_ordered_as_returned_and_as_written(spark, messy_dir, tmp_p
     order = [(row[group] is None, row[group] or "", row[amount] is not None, -(row[amount] or 0)) for row in rows]
     assert order == sorted(order)
     files = sorted((tmp_path / name).glob("*.csv"))
-    assert [row for file in files for row in publishing.read_csv(spark, str(file), report.schema).collect()] == rows
+    assert [row for file in files for row in read_csv(spark, str(file), report.schema).collect()] == rows
 
 
 @pytest.mark.parametrize(
@@ -171,7 +172,7 @@ def test_publishing_goes_on_where_it_was_stopped(spark, tmp_path, monkeypatch):
     assert_matches_definition(publish_all_reports(spark, inputs, output), "publish_all_reports", inputs)
     assert written == [f"{output}/parts_tier_report"]
     for report in publishing._recipes(Inputs(spark, inputs), Programme()):
-        assert_matches_definition(publishing.read_csv(spark, f"{output}/{report.name}", report.schema), report.name, inputs)
+        assert_matches_definition(read_csv(spark, f"{output}/{report.name}", report.schema), report.name, inputs)
 
     add_file(inputs, "sales_ledger", [sale("A", "P1", "2017-04-02", 1)])
     with pytest.raises(InputsChanged):

@@ -61,7 +61,8 @@ def test_inputs_come_as_parquet_orc_or_csv(spark, messy_dir, tmp_path):
 
 
 def test_the_schema_check_names_every_problem(spark, tmp_path):
-    pq.write_table(pa.table({"dealer": [7], "month": ["04 2023"], "extra": [1]}), tmp_path / "dealer_penetration.parquet")
+    stored = pa.table({"dealer": [7], "month": ["04 2023"], "extra": [1]})
+    pq.write_table(stored, tmp_path / "dealer_penetration.parquet")
     with pytest.raises(SchemaMismatch, match="dealer is bigint, not string; dealer_penetration.penetration is missing"):
         Inputs(spark, tmp_path).check(["dealer_penetration"])
 
