@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -60,6 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output_dir" in parameters:
         options["output_dir"] = output_dir
 
+    logging.basicConfig()
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, input_dir, **options)
     if not output_dir:

@@ -35,6 +35,7 @@ def sum_value(times: Column | int = 1) -> Column:
 
     A line whose ``times`` is null is skipped. Spark sums wide decimals through ``BigDecimal``, which costs
     more than the rest of a ledger scan. Two 64-bit sums, of the high and low digits of the cents, do not.
+    Neither can overflow before a group has moved ninety thousand trillion dollars.
     """
     cents = line_cents()
     high = F.sum(F.call_function("div", cents, F.lit(_LOW_DIGITS)) * times)

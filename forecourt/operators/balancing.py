@@ -14,6 +14,14 @@ from forecourt.sources.workspace import materialize, materialize_counting
 # Sends the solver along with its tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Per table: its column factors, their last relative change, and the logarithms of its recent passes.
+_STATE = (
+    "table string, factors map<int,double>, change double, "
+    "solutions array<array<double>>, steps array<array<double>>"
+)
+_MEMORY = 5
+_NOISE = 1e-10
+
 
 class NotConverged(RuntimeError):
     """An iteration did not settle within its limit."""
@@ -38,13 +46,13 @@ def with_fitted(cells: DataFrame, tolerance: float = 1e-9, max_passes: int = 100
     # Rows that fill the same columns act as one, so the passes read far fewer rows than there are.
     shapes = materialize(stored.groupBy("table", "_columns", "column").agg(F.sum("amount").alias("amount")))
 
-    current = shapes.withColumn("factors", F.lit(None).cast("map<int,double>"))
+    state = cells.sparkSession.createDataFrame([], _STATE).limit(0)
     for _ in range(max_passes):
-        factors, moving = materialize_counting(_next_factors(current), F.col("change") > tolerance)
+        tables = _flows(lookup(shapes, state, ["table"], "left")).groupBy("table").cogroup(state.groupBy("table"))
+        state, moving = materialize_counting(tables.applyInPandas(_next_state, _STATE), F.col("change") > tolerance)
         if not moving:
             fitted = F.col("_total").cast("double") * _factor(F.col("column")) / _row_exposure()
-            return lookup(stored, factors, ["table"]).select(*cells.columns, fitted.alias("fitted"))
-        current = lookup(shapes, factors, ["table"])
+            return lookup(stored, state, ["table"]).select(*cells.columns, fitted.alias("fitted"))
     raise NotConverged(f"The column factors still moved by more than {tolerance} after {max_passes} passes")
 
 
@@ -56,27 +64,30 @@ def _row_exposure() -> Column:
     return F.aggregate("_columns", F.lit(0.0), lambda total, column: total + _factor(column))
 
 
-def _next_factors(shapes: DataFrame) -> DataFrame:
-    flows = (
-        shapes.select(
-            "table",
-            "column",
-            "_columns",
-            _factor(F.col("column")).alias("factor"),
-            (F.col("amount").cast("double") / _row_exposure()).alias("flow"),
-        )
+def _flows(shapes: DataFrame) -> DataFrame:
+    """How much each ``column`` of a table draws from each ``source`` column, at the present factors."""
+    return (
+        shapes.withColumn("flow", F.col("amount").cast("double") / _row_exposure())
         .withColumn("source", F.explode("_columns"))
-        .groupBy("table", "source", "column", "factor")
+        .groupBy("table", "source", "column")
         .agg(F.sum("flow").alias("flow"))
     )
-    return flows.groupBy("table").applyInPandas(_solve, "table string, factors map<int,double>, change double")
 
 
-def _solve(flows: pd.DataFrame) -> pd.DataFrame:
+def _next_state(flows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """Solve one table's flows, and extrapolate from the last few passes by Anderson's method."""
     rates = flows.pivot(index="source", columns="column", values="flow").fillna(0.0)
-    factors = pd.Series(stationary_distribution(rates.to_numpy()), index=rates.columns)
-    change = (factors / flows.groupby("column")["factor"].first() - 1).abs().max()
-    return pd.DataFrame({"table": [flows["table"].iloc[0]], "factors": [factors.to_dict()], "change": [change]})
+    solution = np.log(stationary_distribution(rates.to_numpy()))
+    solutions, steps = [solution], [solution]
+    for before in state.itertuples():
+        steps = [solution - np.log(rates.columns.map(before.factors).to_numpy())]
+        # Earlier passes are a guide only while the steps are shrinking, and are more than rounding noise.
+        if _NOISE < np.linalg.norm(steps[0]) < np.linalg.norm(before.steps[-1]):
+            solutions, steps = [*before.solutions[-_MEMORY:], solution], [*before.steps[-_MEMORY:], *steps]
+            mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
+            solution = solution - mix @ np.diff(solutions, axis=0)
+    factors = dict(zip(rates.columns, np.exp(solution)))
+    return pd.DataFrame([(flows["table"].iloc[0], factors, np.abs(steps[-1]).max(), solutions, steps)])
 
 
 def stationary_distribution(rates: np.ndarray) -> np.ndarray:

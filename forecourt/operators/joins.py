@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def lookup(
@@ -13,16 +14,26 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts the table while its size is under the threshold and
     shuffles it otherwise. Adaptive execution then splits the hot keys, but only if both sides come straight
-    from a shuffle, and a table that was just aggregated by the same key does not. Null-safe equality
-    partitions by other expressions than the bare key, which gives both sides the shuffle they need.
+    from a shuffle, and a table that was just aggregated by the same key does not. The conditions used here
+    partition by other expressions than the bare key, which gives both sides the shuffle they need.
     """
-    if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
     aliases = {key: f"_table_{key}" for key in on}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if not nulls_match:
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
+        if [side.schema[key].dataType for side in (rows, table) for key in on] == [StringType()] * 2:
+            condition = [_same_text(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _same_text(left: Column, right: Column) -> Column:
+    """Equality of two texts, put so that Spark joins on a 64-bit hash, which is up to twice as fast.
+
+    ``between`` confirms each match exactly; as an equality it would become part of the join key again.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
+
+
 def with_flag(
     rows: DataFrame, name: str, members: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:

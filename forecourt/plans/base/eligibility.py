@@ -13,7 +13,6 @@ from forecourt.operators.joins import lookup, with_group_totals
 from forecourt.plans.base.dealers import active_regions
 from forecourt.plans.base.sales import DEALER_MONTH
 from forecourt.programme import STANDARD, Programme
-from forecourt.sources.workspace import materialize
 
 _PARSED_FROM = {"month_start": "month", "score": "penetration"}
 
@@ -40,13 +39,13 @@ def scores_among_peers(penetration: DataFrame, active: DataFrame) -> DataFrame:
     as it was delivered. Malformed text fails the job on paired rows only. ``score`` and ``peer_total`` are
     scaled up to whole numbers, so that no sum or product of them is ever rounded.
     """
+    scores = parsed_scores(penetration).withColumn("score", (F.col("score") * 10**NUMBER_SCALE).cast(WHOLE))
+    # Inside the aggregate the check sees every pair, and no later filter can push it down to unpaired rows.
     checked = unless_malformed(F.col("score"), _PARSED_FROM)
-    paired = lookup(parsed_scores(penetration), active, ["dealer"])
-    paired = paired.withColumn("score", (checked * 10**NUMBER_SCALE).cast(WHOLE)).drop("penetration")
     return with_group_totals(
-        materialize(paired),
+        lookup(scores, active, ["dealer"]),
         ["dealer_region", "month"],
-        peer_total=F.sum(F.col("score") * F.col("listings")),
+        peer_total=F.sum(checked * F.col("listings")),
         peer_count=F.sum(F.when(F.col("score").isNotNull(), F.col("listings"))),
     )
 

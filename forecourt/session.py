@@ -17,6 +17,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Room for a catalogue of a few million products; Spark shuffles anything larger.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Where every shuffled piece of the smaller side is seen to fit, hash it instead of sorting the ledger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep one sketch per region or category and month in memory instead of sorting the sale lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Stream state grows with the dealer-months, so it belongs on disk rather than on the heap.

@@ -1,5 +1,6 @@
 """CSV that reads back exactly as it was written."""
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from forecourt.sources import files
 
+_log = logging.getLogger(__name__)
+
 # Quotes are doubled, as spreadsheets expect. A null is an empty field, and empty text is "".
 _DIALECT = {
     "header": "true",
@@ -54,6 +57,7 @@ def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None
     draft = files.draft_of(folder)
     printed.write.save(draft, format="csv", partitionBy=split_by, **_DIALECT)
     files.rename(spark, draft, folder)
+    _log.info("Published %s", folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

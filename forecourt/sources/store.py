@@ -5,6 +5,7 @@ each table. Readers therefore see all of an update or none of it, and nothing is
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from forecourt.sources import files
 from forecourt.sources.schemas import conform
 from forecourt.sources.workspace import output_folder
 
+_log = logging.getLogger(__name__)
+
 # The first days of months, as ISO text. None is the month of undated rows.
 Months = Sequence[str | None]
 
@@ -121,6 +124,7 @@ class Store:
             "parts": update.parts,
         }
         files.write_text(self.spark, f"{self.folder}/_commits/{commit['number']:010}.json", json.dumps(commit))
+        _log.info("Committed update %s to %s", commit["number"], self.folder)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered."""

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the folder that the cluster shares so that they outlive any executor."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.sources.files import TemporaryFolder
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,7 +32,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir`` or, without one, a new folder inside the shared folder."""
     if output_dir:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/forecourt-output/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/forecourt-output/{uuid.uuid4().hex}"
+    _log.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(

@@ -41,7 +41,10 @@ def add_file(folder: str | Path, table: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file to an input table."""
     location = Path(folder, f"{table}.parquet")
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), location / f"{len(list(location.iterdir())):03}.parquet")
+    name = f"{len(list(location.iterdir())):03}.parquet"
+    # Hidden until it is complete, as a running stream needs it to be.
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), location / f"_{name}")
+    (location / f"_{name}").rename(location / name)
 
 
 def write_tables(folder: str | Path, **rows: Sequence[tuple]) -> str:

@@ -44,6 +44,12 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert bag(flagged) == Counter([("a", True), ("", False), (None, False)])
 
 
+def test_lookup_does_not_trust_equal_hashes(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    rows, table = frame(spark, [("a",), ("b",)], "key string"), frame(spark, [("a", 1)], "key string, found int")
+    assert bag(lookup(rows, table, ["key"], "left")) == Counter([("a", 1), ("b", None)])
+
+
 def test_group_totals(spark, skewed):
     sizes = Counter(key for key, _, _ in skewed)
     result = with_group_totals(frame(spark, skewed, SKEWED), ["key"], size=F.count("*"))

@@ -47,10 +47,11 @@ def as_if_large(configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "group totals"])
-def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, as_if_large, how):
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, as_if_large, how, key_type):
     numbers = spark.range(90_000, numPartitions=8)
-    rows = numbers.select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key"))
-    table = numbers.groupBy((F.col("id") % 4000).alias("key")).count()
+    rows = numbers.selectExpr("id", f"CAST(IF(id % 3 = 0, 0, id % 5000) AS {key_type}) AS key")
+    table = numbers.groupBy((F.col("id") % 4000).cast(key_type).alias("key")).count()
     if how == "group totals":
         joined = with_group_totals(rows, ["key"], size=F.count("*"))
     else:

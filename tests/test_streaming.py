@@ -1,6 +1,8 @@
 """The streams, under shuffled delivery, several batches, a crash and a replayed batch."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from forecourt.streaming.incentives import stream_payout_accrual, stream_tire_le
 from forecourt.streaming.intake import CLOSED_MONTHS, LATE_LINES, RECEIPTS, UNDATED_LINES
 from forecourt.streaming.runner import Pace
 from forecourt.streaming.spells import stream_upload_sessions
+from forecourt.streaming.totals import stream_dealer_totals
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
 from tests.messy_tables import messy_tables
@@ -79,6 +82,24 @@ def test_late_and_undated_lines_are_kept_one_by_one(after_rough_delivery):
     assert store.read(UNDATED_LINES).count() == sum(line[2] is None for line in TABLES["sales_ledger"]) > 0
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
+    folder, store = write_tables(tmp_path, **SMALL_NETWORK), Store(spark, tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_dealer_totals, spark, folder, store.folder, pace=Pace(interval="1 second"))
+
+        def wait_for_batch(number):
+            deadline = time.monotonic() + 120
+            while store.position != number and not job.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+
+        wait_for_batch(0)
+        add_file(folder, "sales_ledger", [sale("A", "P1", "2017-04-02", 7)])
+        wait_for_batch(1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_matches_definition(job.result(), "stream_dealer_totals", folder)
+
+
 def test_a_return_pushes_a_dealer_off_the_leaderboard(spark, tmp_path):
     folder, terms = write_tables(tmp_path, **SMALL_NETWORK), Programme(top_tire_places=2)
 
