@@ -9,6 +9,8 @@ from pathlib import Path
 from forecourt.jobs import JOBS
 from forecourt.programme import Programme
 from forecourt.session import build_session
+from forecourt.sources.inputs import Inputs
+from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.store import Store, Table
 from forecourt.streaming.runner import Pace
 
@@ -64,6 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session()
+    inputs = Inputs(spark, input_dir)
+    inputs.check(filter(inputs.has, SCHEMAS))
     result = job(spark, input_dir, **options)
     if not output_dir:
         result.show()

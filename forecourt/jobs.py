@@ -64,8 +64,6 @@ from forecourt.streaming.totals import stream_dealer_totals, stream_region_slidi
 JOBS = {
     job.__name__: job
     for job in (
-        consolidate_catalog,
-        dealer_month_split,
         parts_tier_report,
         parts_incentive_report,
         tire_incentive_report,
@@ -82,6 +80,8 @@ JOBS = {
         part_units_report,
         dealer_sales_report,
         dealer_units_report,
+        consolidate_catalog,
+        dealer_month_split,
         allocate_incentive_to_parts,
         program_cost_scenarios,
         budget_capped_payout,

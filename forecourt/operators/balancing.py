@@ -19,6 +19,7 @@ _STATE = (
     "table string, factors map<int,double>, change double, "
     "solutions array<array<double>>, steps array<array<double>>"
 )
+# How many earlier passes an extrapolation draws on, and the step size below which they tell nothing.
 _MEMORY = 5
 _NOISE = 1e-10
 
@@ -79,7 +80,8 @@ def _next_state(flows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     rates = flows.pivot(index="source", columns="column", values="flow").fillna(0.0)
     solution = np.log(stationary_distribution(rates.to_numpy()))
     solutions, steps = [solution], [solution]
-    for before in state.itertuples():
+    if not state.empty:
+        before = state.iloc[0]
         steps = [solution - np.log(rates.columns.map(before.factors).to_numpy())]
         # Earlier passes are a guide only while the steps are shrinking, and are more than rounding noise.
         if _NOISE < np.linalg.norm(steps[0]) < np.linalg.norm(before.steps[-1]):

@@ -81,6 +81,7 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
         return overlap - _times_rounded_up(overlap, _EVIDENCE)
 
     def side(name: str, least_overlap: Column, tile: Column) -> DataFrame:
+        """The items by which a set enters the join, if any partner must share ``least_overlap`` with it."""
         # Crowded items are costly to join, so they are skipped too, as far as no pair can be missed by it.
         skipped = F.greatest(usually_skipped(least_overlap), F.least("group_crowded", least_overlap - 1))
         return (
@@ -97,7 +98,7 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     skipped = F.greatest(usually_skipped(overlap_needed(sizes)), "a.skipped", "b.skipped")
     return (
         small.join(large, ["item", "tile"])
-        .where((F.col("a") < F.col("b")) & (F.col("a.id") != F.col("b.id")))
+        .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
         .where((F.col("a.size") >= overlap_needed(sizes)) & (F.least("a.position", "b.position") > skipped))
         .select(F.col("a.id"), F.col("b.id"), sizes, skipped)
         .toDF("small", "large", "sizes", "skipped")

@@ -1,8 +1,9 @@
 """Distinct counts, quantiles and frequent products from sketches of a fixed size."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import from_cents, line_cents
@@ -12,7 +13,7 @@ from forecourt.plans.base.dealers import home_regions, with_region
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 
-PART_SKETCHES = Table("part_sketches", "region string, month_start date, lines bigint, parts binary")
+PART_SKETCHES = Table("part_sketches", "region string, month_start date, lines bigint, sketch binary")
 
 # 2^15 registers: at most 32 KB per sketch, and a standard error of 0.6%.
 _DISTINCT_PRECISION = 15
@@ -21,6 +22,18 @@ _QUANTILE_CAPACITY = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch overcounts by at most this many times the lines, divided by its counters.
 _OVERCOUNT_FACTOR = 3.5
+_MERGE_LANES = 512
+
+
+def _sketch_groups(lines: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Per group, its ``lines`` and a ``sketch``: ``build`` makes one from lines, ``merge`` one from sketches.
+
+    Every input partition yields a sketch per group. A large ledger has so many that one task could not
+    merge them, so they are merged in lanes first.
+    """
+    lanes = lines.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*by, "lane")
+    partial = lanes.agg(F.count("*").alias("lines"), build.alias("sketch"))
+    return partial.groupBy(*by).agg(F.sum("lines").alias("lines"), merge.alias("sketch"))
 
 
 def _regional_product_lines(ledger: DataFrame, register: DataFrame) -> DataFrame:
@@ -32,8 +45,8 @@ def sketch_parts(ledger: DataFrame, register: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the products sold, per region and month."""
     # Hashed first, because the sketch would ignore an empty product number.
     parts = F.hll_sketch_agg(F.xxhash64("part_number"), _DISTINCT_PRECISION)
-    by_month = _regional_product_lines(ledger, register).groupBy("region", month_start())
-    return by_month.agg(F.count("*").alias("lines"), parts.alias("parts"))
+    lines = _regional_product_lines(ledger, register).select("*", month_start())
+    return _sketch_groups(lines, ["region", "month_start"], parts, F.hll_union_agg("sketch"))
 
 
 def distinct_parts(sketches: DataFrame) -> DataFrame:
@@ -42,7 +55,7 @@ def distinct_parts(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupingSets([["region", "period"], ["period"]], "region", "period")
-        .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("parts")).alias("distinct_parts"))
+        .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_parts"))
     )
 
 
@@ -51,15 +64,15 @@ def line_value_quantiles(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The sketches hold whole cents, so every answer is a value that occurs, to the last digit.
     """
-    sketch = F.kll_sketch_agg_bigint(line_cents(), _QUANTILE_CAPACITY)
-    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_QUANTILES.values())))
-    values = [from_cents(F.col("cents")[n]).cast("decimal(18,2)").alias(name) for n, name in enumerate(_QUANTILES)]
-    return (
-        with_category(ledger.dropna(subset=["value", "calendardate"]), catalog)
-        .groupBy("category", month_start())
-        .agg(F.count("*").alias("lines"), quantiles.alias("cents"))
-        .select("category", "month_start", "lines", *values)
+    sketches = _sketch_groups(
+        with_category(ledger.dropna(subset=["value", "calendardate"]), catalog).select("*", month_start()),
+        ["category", "month_start"],
+        F.kll_sketch_agg_bigint(line_cents(), _QUANTILE_CAPACITY),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_CAPACITY),
     )
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(_QUANTILES.values())))
+    values = [from_cents(F.col("cents")[n]).cast("decimal(18,2)").alias(name) for n, name in enumerate(_QUANTILES)]
+    return sketches.withColumn("cents", quantiles).select("category", "month_start", "lines", *values)
 
 
 def frequent_parts(
@@ -74,12 +87,16 @@ def frequent_parts(
         raise ValueError("The shares must satisfy 0 < tolerance < min_share <= 1")
     most_that_qualify = math.ceil(1 / (min_share - tolerance))
     counters = max(most_that_qualify, math.ceil(_OVERCOUNT_FACTOR / (tolerance / 2)))
-    leaders = F.call_function("approx_top_k", F.col("part_number"), F.lit(most_that_qualify), F.lit(counters))
+    sketches = _sketch_groups(
+        _regional_product_lines(ledger, register).withColumn("sales_year", F.year("calendardate")),
+        ["region", "sales_year"],
+        F.expr(f"approx_top_k_accumulate(part_number, {counters})"),
+        F.expr(f"approx_top_k_combine(sketch, {counters})"),
+    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})"))
     return (
-        _regional_product_lines(ledger, register)
-        .groupBy("region", F.year("calendardate").alias("sales_year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("region_lines"))
-        .select("region", "sales_year", F.inline("leaders").alias("part_number", "estimated_lines"), "region_lines")
+        sketches.select("region", "sales_year", leaders.alias("part_number", "estimated_lines"), "lines")
+        .withColumnRenamed("lines", "region_lines")
         .where(F.col("estimated_lines") >= F.col("region_lines") * (min_share - tolerance / 2))
     )
 

@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.sources import files
 from forecourt.sources.csv_files import csv_read_options
-from forecourt.sources.schemas import SCHEMAS, conform
+from forecourt.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
 
 CATALOG_PREFIX = "catalog:"
 _FORMATS = ("parquet", "orc", "csv")
@@ -52,7 +53,7 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         if self.database:
-            return conform(self.spark.table(f"{self.database}.{table}"), SCHEMAS[table])
+            return _as_declared(self.spark.table(f"{self.database}.{table}"), table)
         path, file_format = self.find(table)
         return self.spark.read.load(path, file_format, SCHEMAS[table], **read_options(file_format))
 
@@ -64,7 +65,7 @@ class Inputs:
         # By default Spark ignores files that are a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if self.database:
-            return conform(reader.table(f"{self.database}.{table}"), SCHEMAS[table])
+            return _as_declared(reader.table(f"{self.database}.{table}"), table)
         _, file_format = self.find(table)
         # A stream's path must be a folder or a pattern. This pattern matches a single file as well.
         pattern = f"{self.location}/{{{table}.{file_format}}}"
@@ -96,9 +97,9 @@ class Inputs:
             stored = self._stored_types(table)
             for field in StructType.fromDDL(SCHEMAS[table]):
                 declared = field.dataType.simpleString()
-                if field.name not in stored:
+                if field.name not in (*stored, *OPTIONAL_COLUMNS.get(table, ())):
                     problems.append(f"{table}.{field.name} is missing")
-                elif stored[field.name] not in (declared, None):
+                elif stored.get(field.name) not in (declared, declared.removesuffix("_ntz"), None):
                     problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
         if problems:
             raise SchemaMismatch("; ".join(problems))
@@ -111,5 +112,10 @@ class Inputs:
         return dict.fromkeys(stored.columns) if file_format == "csv" else dict(stored.dtypes)
 
 
+def _as_declared(stored: DataFrame, table: str) -> DataFrame:
+    absent = [name for name in OPTIONAL_COLUMNS.get(table, ()) if name not in stored.columns]
+    return conform(stored.withColumns({name: F.lit(None) for name in absent}), SCHEMAS[table])
+
+
 def read_options(file_format: str) -> dict[str, str]:
     return csv_read_options() if file_format == "csv" else {}

@@ -27,6 +27,8 @@ SCHEMAS = {
 
 # The five tables that a payout is computed from.
 PAYOUT_INPUTS = ("sales_ledger", "part_catalog", "dealer_entity", "dealer_objectives", "dealer_penetration")
+# Columns of these five that no report uses, and that an installation may therefore do without.
+OPTIONAL_COLUMNS = {"sales_ledger": ("received_at",), "part_catalog": ("part_description", "superseded_by")}
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -94,6 +94,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
+        self._last_seen = 0
 
     @property
     def position(self) -> int | str | None:
@@ -123,7 +124,7 @@ class Store:
             "position": last["position"] if position is None else position,
             "parts": update.parts,
         }
-        files.write_text(self.spark, f"{self.folder}/_commits/{commit['number']:010}.json", json.dumps(commit))
+        files.write_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit))
         _log.info("Committed update %s to %s", commit["number"], self.folder)
 
     def compact(self, table: Table) -> None:
@@ -140,10 +141,20 @@ class Store:
         ]
 
     def _last_commit(self) -> dict:
-        commits = files.children(self.spark, f"{self.folder}/_commits")
-        if not commits:
+        # A stream piles up commits, so they are listed only once; after that the next number is tried.
+        number = self._last_seen
+        if not number:
+            listed = files.children(self.spark, f"{self.folder}/_commits")
+            number = int(listed[-1].removesuffix(".json")) if listed else 0
+        while files.exists(self.spark, self._commit_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        if not number:
             return {"number": 0, "position": None, "parts": {}}
-        return json.loads(files.read_text(self.spark, f"{self.folder}/_commits/{commits[-1]}"))
+        return json.loads(files.read_text(self.spark, self._commit_path(number)))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010}.json"
 
 
 def _month_of(part: str) -> str | None:

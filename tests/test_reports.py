@@ -14,6 +14,7 @@ from forecourt.plans.reports import publishing
 from forecourt.plans.reports.publishing import InputsChanged, publish_all_reports
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import SchemaMismatch
+from forecourt.sources.schemas import OPTIONAL_COLUMNS, PAYOUT_INPUTS
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
 from tests.small_network import SMALL_NETWORK
@@ -179,6 +180,20 @@ def test_publishing_goes_on_where_it_was_stopped(spark, tmp_path, monkeypatch):
         publish_all_reports(spark, inputs, output)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_reports_need_none_of_the_optional_columns(spark, small_dir, tmp_path, in_catalog):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lean")
+    for table in PAYOUT_INPUTS:
+        writer = Inputs(spark, small_dir).read(table).drop(*OPTIONAL_COLUMNS.get(table, ())).write
+        if in_catalog:
+            writer.saveAsTable(f"lean.{table}")
+        else:
+            writer.parquet(f"{tmp_path}/{table}.parquet")
+    location = "catalog:lean" if in_catalog else tmp_path
+    Inputs(spark, location).check(PAYOUT_INPUTS)
+    assert_matches_definition(JOBS["total_incentive_report"](spark, location), "total_incentive_report", small_dir)
+
+
 def test_publishing_checks_the_inputs_before_it_writes(spark, tmp_path):
     for name, rows in SMALL_NETWORK.items():
         if name != "dealer_penetration":
