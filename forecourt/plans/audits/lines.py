@@ -45,13 +45,13 @@ def returns_with_sales(ledger: DataFrame, max_days: int = 90) -> DataFrame:
     item = ["dealernumber", "part_number"]
     returns = materialize(ledger.where(F.col("units") < 0).select(*_LINE))
     return_days = returns.select(*item, "calendardate").dropna().distinct()
-    # Few products are ever returned, so dropping the others first spares the shuffles most lines.
     sale_days = (
-        lookup(ledger.where(F.col("units") > 0), returns.select(*item).distinct(), item, "left_semi")
-        .where(F.col("calendardate").isNotNull())
+        ledger.where((F.col("units") > 0) & F.col("calendardate").isNotNull())
         .groupBy(*item, F.col("calendardate").alias("sale_date"))
         .agg(F.sum("units").alias("sold_units"))
     )
+    # A dealer gets few of its products back, so most sales need not be put in date order.
+    sale_days = lookup(sale_days, returns.select(*item).distinct(), item, "left_semi")
     matches = (
         as_of(return_days, sale_days, item, day="calendardate", since="sale_date")
         .where(F.datediff("calendardate", "sale_date") <= max_days)
