@@ -40,7 +40,12 @@ def parse_month_year(text: Column | str) -> Column:
     return F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
 
 
+def received_at() -> Column:
+    """The time a sale line arrived. The reports do without it; a job that needs it fails on a line with none."""
+    return F.coalesce("received_at", F.raise_error("A sale line has no received_at")).alias("received_at")
+
+
 def arrived_on_time(closing_day: int) -> Column:
     """Whether a sale line was received before its own month closed; null for an undated line."""
     close = F.date_add(F.last_day("calendardate"), closing_day)
-    return F.col("received_at") < close.cast("timestamp_ntz")
+    return received_at() < close.cast("timestamp_ntz")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.periods import received_at
 from forecourt.operators.incremental import add_totals
 from forecourt.plans.base.sales import line_totals, sale_lines
 from forecourt.sources.inputs import Inputs
@@ -29,7 +30,7 @@ def catch_up(store: Store, ledger: DataFrame, first_batch_before: str) -> None:
     received = F.col("received_at")
     if seen_through := store.position:
         ledger = ledger.where(received > F.lit(seen_through).cast("timestamp_ntz"))
-    is_later = received >= F.lit(first_batch_before).cast("timestamp_ntz")
+    is_later = received_at() >= F.lit(first_batch_before).cast("timestamp_ntz")
     batch = F.when(is_later, F.year(received) * 100 + F.month(received)).otherwise(0).alias("batch")
 
     with scratch_scope():

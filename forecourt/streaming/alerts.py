@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.periods import received_at
 from forecourt.functions.rules import tier_label, tier_number
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import running_totals
@@ -57,7 +58,7 @@ def stream_objective_alerts(
     targets = materialize(sales_targets(inputs.objectives))
 
     def fold(update: Update, lines: DataFrame) -> None:
-        new = split_by_weights(lines, weights, "received_at").select(*DEALER_MONTH, "received_at", "non_tire_sales")
+        new = split_by_weights(lines, weights, received_at()).select(*DEALER_MONTH, "received_at", "non_tire_sales")
         new = materialize(new.dropna(), spark)
         months, touched = months_of(new), new.select(*DEALER_MONTH).distinct()
         earlier = lookup(update.read(ARRIVALS, months), touched, DEALER_MONTH, "left_semi")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forecourt.sources import files
 from forecourt.sources.store import Store, Update
 from forecourt.sources.workspace import materialize, scratch_scope
 
@@ -34,6 +35,9 @@ def run_stream(
     The tables and the number of the batch are committed together. Spark delivers a batch again if it was
     stopped before it could note the batch as done, and such a batch is recognised by its number.
     """
+    checkpoint = f"{store.folder}/_stream"
+    if store.position is not None and not files.exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so nothing tells which files the tables hold already")
 
     def apply(batch: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -48,7 +52,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_stream")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()

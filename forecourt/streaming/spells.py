@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.periods import month_start
+from forecourt.functions.periods import month_start, received_at
 from forecourt.operators.joins import with_flag
 from forecourt.plans.base.sales import sums_of
 from forecourt.sources.inputs import Inputs
@@ -65,7 +65,7 @@ def stream_upload_sessions(
     def fold(update: Update, lines: DataFrame) -> None:
         upload = ["dealer", "received_at"]
         sent = lines.withColumnRenamed("dealernumber", "dealer").where(F.col("dealer").isNotNull())
-        uploads = sent.groupBy(*upload).agg(F.count("*").alias("lines"))
+        uploads = sent.groupBy("dealer", received_at()).agg(F.count("*").alias("lines"))
         uploads = materialize(uploads.select("*", month_start(F.col("received_at").cast("date"))), spark)
         uploads = with_flag(uploads, "seen", update.read(SEEN_UPLOADS, months_of(uploads)), upload)
         moments = uploads.select(

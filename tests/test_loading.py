@@ -7,12 +7,14 @@ from decimal import Decimal
 import pytest
 
 from forecourt import Inputs, Store
+from forecourt.jobs import JOBS
 from forecourt.operators.changes import ChangeFeed
 from forecourt.plans.loading import extract, monthly_feeds
 from forecourt.plans.loading.history import region_periods
 from forecourt.plans.loading.merges import MERGED_OBJECTIVES, MERGED_REGISTER, merge_entity_changes
-from tests.builders import add_file, bag, frame, write_tables
+from tests.builders import add_file, bag, frame, run_together, write_tables
 from tests.comparison import assert_matches_definition
+from tests.small_network import SMALL_NETWORK
 
 RECEIVED = datetime(2025, 1, 5, 10)
 
@@ -100,6 +102,16 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     assert merge_entity_changes(spark, folder, store.folder).isEmpty()
 
 
+def test_jobs_that_need_arrival_times_fail_without_them(spark, tmp_path):
+    ledger = [(*line[:5], None) for line in SMALL_NETWORK["sales_ledger"]]
+    folder = write_tables(tmp_path, **SMALL_NETWORK | {"sales_ledger": ledger})
+    batch = ["late_sales_true_up", "resent_upload_audit", "refresh_part_totals"]
+    streams = ["stream_month_close", "stream_objective_alerts", "stream_upload_sessions"]
+    for run in run_together(lambda name: JOBS[name](spark, folder), batch + streams).values():
+        with pytest.raises(Exception, match="has no received_at"):
+            run.result()
+
+
 def test_region_history_joins_equal_states_and_breaks_at_a_delete(spark):
     changes = [
         (1, "2023-02-01", "upsert", "A", None, "South", None),

@@ -100,6 +100,13 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path)
     assert_matches_definition(job.result(), "stream_dealer_totals", folder)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, small_dir, tmp_path):
+    with Store(spark, tmp_path).update(position=0):
+        pass
+    with pytest.raises(FileNotFoundError, match="_stream is gone"):
+        stream_dealer_totals(spark, small_dir, tmp_path)
+
+
 def test_a_return_pushes_a_dealer_off_the_leaderboard(spark, tmp_path):
     folder, terms = write_tables(tmp_path, **SMALL_NETWORK), Programme(top_tire_places=2)
 
