@@ -11,12 +11,16 @@ from pyspark.sql.types import DataType
 _SLICE_BYTES = 1 << 20
 
 
-def slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
-    """The columns of a batch as Python lists, about a megabyte at a time."""
+def row_ranges(*columns: pa.Array) -> Iterator[slice]:
+    """The rows of a batch, about a megabyte at a time."""
     rows = len(columns[0])
     step = max(1, rows * _SLICE_BYTES // max(1, sum(column.nbytes for column in columns)))
-    for start in range(0, rows, step):
-        yield [column.slice(start, step).to_pylist() for column in columns]
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
+    """The columns of a batch as Python lists, for one of the :func:`row_ranges` after the other."""
+    return ([column[rows].to_pylist() for column in columns] for rows in row_ranges(*columns))
 
 
 def batched(function: Callable, returns: str, *arguments: Column) -> Column:

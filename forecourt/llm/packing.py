@@ -6,10 +6,8 @@ keeps a few windows at many levels, so that later pieces often fit exactly.
 """
 
 import math
-import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,60 +16,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from forecourt.llm.batches import slices
 from forecourt.llm.corpus import spare_name, text_bytes
+from forecourt.llm.encoding import ID, Encoder, WordEncoder
 
-_ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()})
-_REMEMBERED_WORDS = 600_000
 _NO_WINDOW = 1 << 30
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """A tokenizer file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
-    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
-
-
-class _Encoder:
-    """Turns texts into little-endian 32-bit ids."""
-
-    def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        """Encode only the words that are new. When memory is full, the latest, and so the rarest, are forgotten."""
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self.whole(new)))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        return encoded
-
-
 def _tokenize(
     definition: Broadcast, capacity: int, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition.value)
-    encode, end = encoder.by_word if by_word else encoder.whole, np.array(end_id, _ID).tobytes()
+    encoder, end = (WordEncoder if by_word else Encoder)(definition.value), np.array(end_id, ID).tobytes()
     for batch in batches:
-        for doc_ids, texts in slices(batch.columns):
+        doc_ids = iter(batch["doc_id"].to_pylist())
+        for encoded in encoder.encode(batch["content"]):
             pieces = []
-            for doc_id, encoded in zip(doc_ids, encode(texts)):
-                ids = np.frombuffer(encoded + end, _ID)
+            for text_ids, doc_id in zip(encoded.to_pylist(), doc_ids):
+                ids = np.frombuffer(text_ids + end, ID)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
@@ -84,8 +47,8 @@ def tokenize_pieces(
     """Each document's token ids, followed by ``end_id``, cut only where they exceed ``capacity``.
 
     A piece has just ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as little-endian 32-bit numbers.
-    A null or empty text gives the end id alone, and repeated rows give their pieces again. ``by_word`` encodes each
-    distinct word once, which is several times faster; it is right only for tokenizers that drop white space.
+    A null or empty text gives the end id alone, and repeated rows give their pieces again. ``by_word`` gives the
+    same ids many times faster, for the tokenizers that suit a :class:`WordEncoder`.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
@@ -172,6 +135,6 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), pieces)
     missing = F.when(F.bit_count("tokens") > 1, capacity - F.col("tokens")).otherwise(0).cast("int")
     digits = F.array_join(F.transform("pieces.ids", F.hex), "")
-    padding = F.repeat(F.lit(np.array(pad_id, _ID).tobytes().hex()), missing)
+    padding = F.repeat(F.lit(np.array(pad_id, ID).tobytes().hex()), missing)
     ids = F.unhex(F.concat(digits, padding))
     return sequences.select("sequence_id", "tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))

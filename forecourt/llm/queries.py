@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.classifier import QualityModel, score_documents, train_classifier
 from forecourt.llm.corpus import read_documents, read_labels
+from forecourt.llm.encoding import tokenizer_path
 from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.lines import apply_bitmaps, keep_bitmaps
 from forecourt.llm.mixing import cycled_weights, document_sizes, draw_mix, source_targets
-from forecourt.llm.packing import lanes_for, pack_pieces, tokenize_pieces, tokenizer_path
+from forecourt.llm.packing import lanes_for, pack_pieces, tokenize_pieces
 from forecourt.llm.rules import BASE_POLICY, WEB_POLICY, apply_policy, rule_ledger
 from forecourt.llm.simhash import SimHash, near_duplicate_groups
 from forecourt.llm.suffix_array import remove_repeated_bytes

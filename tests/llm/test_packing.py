@@ -8,7 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from forecourt.llm.corpus import read_documents
-from forecourt.llm.packing import SumOfSquares, assemble_sequences, pack_pieces, tokenize_pieces, tokenizer_path
+from forecourt.llm.encoding import tokenizer_path
+from forecourt.llm.packing import SumOfSquares, assemble_sequences, pack_pieces, tokenize_pieces
 from forecourt.llm.queries import packed_pieces
 from tests.llm.samples import in_any_order, read_rows
 
