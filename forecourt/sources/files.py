@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,11 +31,31 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A short text that changes when files under a path are added, removed or resized."""
+def signature(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes with the full names, the sizes or the modification times of some files."""
+    if not paths:
+        return "0 files"
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, digest = spark.read.load(list(paths), "binaryFile").agg(F.count("*"), digest).first()
+    return f"{count} files, digest {digest}"
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names in the first Parquet file at a path, read without starting a job; None if there is none."""
     file_system, located = _locate(spark, path)
-    content = file_system.getContentSummary(located)
-    return f"{content.getFileCount()} files, {content.getLength()} bytes"
+    entries = file_system.listStatusIterator(located)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            parquet = spark._jvm.org.apache.parquet.hadoop
+            file = parquet.util.HadoopInputFile.fromStatus(entry, file_system.getConf())
+            reader = parquet.ParquetFileReader.open(file)
+            try:
+                schema = reader.getFileMetaData().getSchema()
+                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+            finally:
+                reader.close()
+    return None
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -72,15 +94,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-class TemporaryFolder:
-    """A new folder with a unique name inside ``parent``. It goes when closed, or when the session ends."""
+class OwnFolder:
+    """A new folder with a unique name inside ``parent``. Only through this object is anything ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4()}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._located = _locate(spark, self.path)
         self._file_system.mkdirs(self._located)
-        self._file_system.deleteOnExit(self._located)
 
     def close(self) -> None:
         self._file_system.delete(self._located, True)
         self._file_system.cancelDeleteOnExit(self._located)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes when closed, or when the session ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._file_system.deleteOnExit(self._located)

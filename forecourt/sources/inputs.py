@@ -1,6 +1,7 @@
 """The input tables of a job."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,17 @@ from pyspark.sql.types import StructType
 from forecourt.sources import files
 from forecourt.sources.csv_files import csv_read_options
 from forecourt.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
+from forecourt.sources.store import Snapshot, Store, Table
 
 CATALOG_PREFIX = "catalog:"
+STORE_PREFIX = "store:"
 _FORMATS = ("parquet", "orc", "csv")
+# The stored tables that can stand in for an input.
+_STORED_AS = {
+    "sales_ledger": "clustered_ledger",
+    "dealer_entity": "merged_register",
+    "dealer_objectives": "merged_objectives",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -23,11 +32,22 @@ class Inputs:
 
     The location is either a folder with one file or subfolder per table, named like
     ``sales_ledger.parquet`` (or ``.orc``, or ``.csv``), or ``catalog:`` and the name of a database.
+
+    ``store:FOLDER,`` may come before it, also several times. The clustered ledger, the merged register and the
+    merged objectives that jobs have stored in such a folder then take the place of the original tables.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._stored: dict[str, Snapshot] = {}
+        while self.location.startswith(STORE_PREFIX):
+            folder, _, self.location = self.location.removeprefix(STORE_PREFIX).partition(",")
+            snapshot = Store(spark, folder).snapshot()
+            offered = {table: snapshot for table, name in _STORED_AS.items() if name in snapshot.parts}
+            if not offered:
+                raise FileNotFoundError(f"No stored ledger, register or objectives in {folder}")
+            self._stored = offered | self._stored
         in_catalog = self.location.startswith(CATALOG_PREFIX)
         self.database = self.location.removeprefix(CATALOG_PREFIX) if in_catalog else None
 
@@ -52,9 +72,16 @@ class Inputs:
         return self.read("dealer_penetration")
 
     def read(self, table: str) -> DataFrame:
+        """A table with its declared schema. A missing column is an error, unless it is optional."""
+        if table in self._stored:
+            return self._stored[table].read(Table(_STORED_AS[table], SCHEMAS[table]))
         if self.database:
             return _as_declared(self.spark.table(f"{self.database}.{table}"), table)
         path, file_format = self.find(table)
+        # One file's footer is the quick way to see that all is well.
+        names = files.parquet_columns(self.spark, path) if file_format == "parquet" else None
+        if not {column.split()[0] for column in SCHEMAS[table].split(", ")} <= set(names or ()):
+            self.check([table])
         return self.spark.read.load(path, file_format, SCHEMAS[table], **read_options(file_format))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,12 +99,16 @@ class Inputs:
         return reader.load(pattern, file_format, SCHEMAS[table], **read_options(file_format))
 
     def has(self, table: str) -> bool:
+        if table in self._stored:
+            return True
         if self.database:
             return self.spark.catalog.tableExists(f"{self.database}.{table}")
         return any(files.exists(self.spark, f"{self.location}/{table}.{name}") for name in _FORMATS)
 
     def find(self, table: str) -> tuple[str, str]:
         """The path and the file format of a table in a folder."""
+        if table in self._stored:
+            raise ValueError(f"This job needs {table} as plain files, not as a stored table")
         for file_format in _FORMATS:
             path = f"{self.location}/{table}.{file_format}"
             if files.exists(self.spark, path):
@@ -86,12 +117,10 @@ class Inputs:
 
     def signature(self, table: str) -> str:
         """A short text that tells one state of a table's files from another."""
-        if self.database:
-            return f"{len(self.read(table).inputFiles())} files"
-        return files.signature(self.spark, self.find(table)[0])
+        return files.signature(self.spark, [unquote(file) for file in self.read(table).inputFiles()])
 
     def check(self, tables: Iterable[str]) -> None:
-        """Compare stored and declared schemas. Reading alone would fill a missing column with nulls."""
+        """Compare stored and declared schemas. Spark's readers would fill a missing column with nulls."""
         problems = []
         for table in tables:
             stored = self._stored_types(table)
@@ -105,6 +134,8 @@ class Inputs:
             raise SchemaMismatch("; ".join(problems))
 
     def _stored_types(self, table: str) -> dict[str, str | None]:
+        if table in self._stored:
+            return dict(self.read(table).dtypes)
         if self.database:
             return dict(self.spark.table(f"{self.database}.{table}").dtypes)
         path, file_format = self.find(table)

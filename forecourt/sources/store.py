@@ -2,14 +2,17 @@
 
 A write always goes to a new folder. A small JSON file, written last, lists the folders that now make up
 each table. Readers therefore see all of an update or none of it, and nothing is ever overwritten.
+
+A job that keeps updating a table, as a stream does, removes its own writes one update after they went out of use.
+It never removes those of another run.
 """
 
 import json
 import logging
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ _log = logging.getLogger(__name__)
 
 # The first days of months, as ISO text. None is the month of undated rows.
 Months = Sequence[str | None]
+Position = int | str | list | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +57,10 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return bool(self.parts.get(table.name))
 
+    def months(self, table: Table) -> Months:
+        """The months that a table by month holds."""
+        return list(dict.fromkeys(map(_month_of, self.parts.get(table.name, []))))
+
     def read(self, table: Table, months: Months | None = None) -> DataFrame:
         """The rows of a table, or of some of its months. A table that was never written is empty."""
         parts = self.parts.get(table.name, [])
@@ -68,6 +76,10 @@ class Snapshot:
 class Update(Snapshot):
     """Changes in the making. Only the update itself can read them until it is committed."""
 
+    def __init__(self, spark: SparkSession, folder: str, parts: dict[str, list[str]]):
+        super().__init__(spark, folder, dict(parts))
+        self.writes: list[files.OwnFolder] = []
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self.parts[table.name] = self.parts.get(table.name, []) + self._write(table, rows)
 
@@ -78,14 +90,14 @@ class Update(Snapshot):
         self.parts[table.name] = kept + self._write(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        part = f"write={uuid.uuid4()}"
-        path = f"{self.folder}/{table.name}/{part}"
+        write = files.OwnFolder(self.spark, f"{self.folder}/{table.name}", prefix="write=")
+        self.writes.append(write)
         rows = conform(rows, table.schema)
         if not table.by_month:
-            rows.write.parquet(path)
-            return [part]
-        _arranged_by_month(rows, table.order_by).write.partitionBy("month_start").parquet(path)
-        return [f"{part}/{month}" for month in files.children(self.spark, path)]
+            rows.write.parquet(write.path, "append")
+            return [write.name]
+        _arranged_by_month(rows, table.order_by).write.parquet(write.path, "append", partitionBy="month_start")
+        return [f"{write.name}/{month}" for month in files.children(self.spark, write.path)]
 
 
 class Store:
@@ -95,9 +107,10 @@ class Store:
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self._last_seen = 0
+        self._own_writes: list[files.OwnFolder] = []
 
     @property
-    def position(self) -> int | str | None:
+    def position(self) -> Position:
         """How far the tables have got through their input, as the last update recorded it."""
         return self._last_commit()["position"]
 
@@ -114,7 +127,7 @@ class Store:
         return update.read(table)
 
     @contextmanager
-    def update(self, position: int | str | None = None) -> Iterator[Update]:
+    def update(self, position: Position = None) -> Iterator[Update]:
         """Change any number of tables and the position together, or nothing if the block fails."""
         last = self._last_commit()
         update = Update(self.spark, self.folder, last["parts"])
@@ -127,6 +140,14 @@ class Store:
         files.write_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit))
         _log.info("Committed update %s to %s", commit["number"], self.folder)
 
+        # What the update before this one listed is spared, for readers that began then.
+        in_use = {part.partition("/")[0] for state in (last, commit) for part in chain(*state["parts"].values())}
+        writes = self._own_writes + update.writes
+        self._own_writes = [write for write in writes if write.name in in_use]
+        for write in writes:
+            if write.name not in in_use:
+                write.close()
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small appends have scattered."""
         self.save(table, self.read(table).hint("rebalance"))

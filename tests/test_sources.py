@@ -112,3 +112,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_job_removes_its_own_replaced_writes_but_not_those_of_another_run(spark, tmp_path):
+    Store(spark, tmp_path).save(NUMBERS, frame(spark, [(0,)], "n int"))
+    store = Store(spark, tmp_path)
+    for n in range(1, 6):
+        store.save(NUMBERS, frame(spark, [(n,)], "n int"))
+    assert bag(spark.read.parquet(f"{tmp_path}/numbers"), "n") == Counter([(0,), (4,), (5,)])
