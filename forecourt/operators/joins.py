@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+_HASH_SLOTS = 1 << 24
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -34,6 +36,16 @@ def _same_text(left: Column, right: Column) -> Column:
     return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
 
 
+def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key is in ``table`` and few others, found without a shuffle; for use before a join.
+
+    Like a Bloom filter with one hash, it broadcasts only which of a fixed number of slots the table's keys fall
+    into. That bounds its size. With many millions of keys it lets more rows through, but never loses one.
+    """
+    slot = F.pmod(F.hash(key), F.lit(_HASH_SLOTS))
+    return rows.join(F.broadcast(table.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+
+
 def with_flag(
     rows: DataFrame, name: str, members: DataFrame, on: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import sum_value
 from forecourt.functions.periods import month_start
-from forecourt.operators.joins import lookup
+from forecourt.functions.rules import is_tire
+from forecourt.operators.joins import lookup, possibly_in
 from forecourt.plans.base.catalog import part_weights
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
@@ -75,9 +76,10 @@ def split_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = ST
 
 
 def split_tire_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
-    """The tire columns of :func:`split_sales`. Few products are tires, so the join sheds most lines."""
+    """The tire columns of :func:`split_sales`. Few products are tires, so most lines go before any shuffle."""
+    lines = possibly_in(ledger, catalog.where(is_tire(F.col("part_category_2"), programme)), "part_number")
     tires = part_weights(catalog, programme).where(F.col("tire_weight").isNotNull())
-    return split_by_weights(ledger, tires).select(*DEALER_MONTH, "tire_units", "tire_matches")
+    return split_by_weights(lines, tires).select(*DEALER_MONTH, "tire_units", "tire_matches")
 
 
 def dealer_month_split(

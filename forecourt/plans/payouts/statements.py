@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.periods import month_label
+from forecourt.functions.periods import month_label, parse_month_label
 from forecourt.functions.rules import attainment_tier
 from forecourt.operators.ranking import with_dense_rank, with_place
 from forecourt.plans.base.payout import REGION_MONTH, payout_of, tire_order
@@ -57,7 +57,7 @@ def payout_statements(
     folder = f"{output_folder(spark, output_dir)}/payout_statements"
     by_region = itemised.withColumn("region", _folder_name(F.col("dealer_region")))
     write_csv(by_region.hint("rebalance", "region"), folder, split_by="region")
-    return read_csv(spark, folder, STATEMENT)
+    return read_csv(spark, folder, STATEMENT).withColumn("month_start", parse_month_label("month_of_eligibility"))
 
 
 def corrected_payout(

@@ -88,3 +88,12 @@ def test_no_region_or_month_is_gathered_in_one_task(inputs, as_if_large):
         windows = len(re.findall(r"\bWindow \[", plan))
         assert windows == len(re.findall(r"WindowGroupLimit .*Partial", plan))
         assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+
+
+def test_lines_that_are_no_tires_are_shed_before_any_shuffle(inputs, configure):
+    with_broadcast = set(split_tire_sales(inputs.ledger, inputs.catalog).collect())
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    tires = split_tire_sales(inputs.ledger, inputs.catalog)
+    above_the_scan = re.split(r"FileScan parquet \[dealernumber", executed_plan(tires))[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_the_scan.rpartition("Exchange hashpartitioning")[2])
+    assert set(tires.collect()) == with_broadcast

@@ -202,3 +202,33 @@ def test_publishing_checks_the_inputs_before_it_writes(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         publish_all_reports(spark, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_malformed_objective_stops_a_report_even_if_the_amounts_are_missing(spark, tmp_path):
+    lines = [sale("A", part, "2017-05-02", None, None) for part in ("P1", "W1")]
+    folder = network_with(
+        tmp_path,
+        sales_ledger=lines,
+        dealer_objectives=[("A", "201705", "TBD", "TBD", "2", "3")],
+        dealer_penetration=[("A", "05 2017", "0.5")],
+    )
+    names = ["parts_tier", "parts_incentive", "tire_incentive", "total_incentive", "incentive_totals"]
+    for run in run_together(lambda name: JOBS[f"{name}_report"](spark, folder), names).values():
+        assert "'TBD' for dealer 'A'" in str(run.exception())
+
+
+def test_a_change_that_keeps_the_size_of_the_inputs_is_noticed(spark, tmp_path):
+    inputs = Inputs(spark, network_with(tmp_path / "with space"))
+    for _ in range(2):
+        publishing.claim(str(tmp_path), inputs, Programme())
+    file = tmp_path / "with space" / "dealer_entity.parquet" / "000.parquet"
+    file.write_bytes(file.read_bytes().replace(b"Alder", b"Elder"))
+    with pytest.raises(InputsChanged):
+        publish_all_reports(spark, inputs.location, tmp_path)
+
+
+def test_a_missing_column_stops_a_report(spark, small_dir, tmp_path):
+    renamed = Inputs(spark, small_dir).ledger.withColumnRenamed("value", "amount")
+    renamed.write.parquet(f"{tmp_path}/sales_ledger.parquet")
+    with pytest.raises(SchemaMismatch, match="sales_ledger.value is missing"):
+        JOBS["dealer_sales_report"](spark, tmp_path)
