@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import sum_value_where
-from forecourt.functions.periods import arrived_on_time
+from forecourt.functions.money import MONEY, sum_value_where
+from forecourt.functions.periods import arrived_on_time, month_start
 from forecourt.operators.incremental import add_totals
-from forecourt.plans.base.sales import DEALER_MONTH, sale_lines
+from forecourt.plans.base.sales import DEALER_MONTH, sale_lines, sums_of
 from forecourt.plans.loading.extract import is_quarantined, load_new_records
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
@@ -15,10 +15,12 @@ from forecourt.sources.store import Store, Table, Update, months_of
 from forecourt.sources.workspace import materialize
 from forecourt.streaming.runner import CATCH_UP, Pace, run_stream
 
+# By month of receipt, so that a batch rewrites only its own. A file that came in across two months has a row in each.
 RECEIPTS = Table(
     "file_receipts",
     "file_name string, records bigint, loaded bigint, skipped bigint, quarantined bigint, "
-    "loaded_value decimal(28,2)",
+    "loaded_value decimal(28,2), month_start date",
+    by_month=True,
 )
 CLOSED_MONTHS = Table(
     "month_close_totals",
@@ -31,9 +33,9 @@ UNDATED_LINES = Table("undated_lines", SCHEMAS["sales_ledger"])
 
 
 def receipts(records: DataFrame) -> DataFrame:
-    """Per file, what became of its parsed records."""
+    """Per file and month of receipt, what became of its parsed records."""
     loaded = F.col("status") == "loaded"
-    return records.groupBy("file_name").agg(
+    return records.groupBy("file_name", month_start(F.col("received_at").cast("date"))).agg(
         F.count("*").alias("records"),
         F.count_if(loaded).alias("loaded"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
@@ -63,11 +65,14 @@ def stream_load_sales_extract(
     """Load raw sales uploads exactly once as they arrive, quarantine bad lines and keep a receipt per file."""
 
     def fold(update: Update, extract: DataFrame) -> None:
-        add_totals(update, RECEIPTS, receipts(load_new_records(update, extract)), ["file_name"])
+        new = receipts(load_new_records(update, extract))
+        add_totals(update, RECEIPTS, new, ["file_name", "month_start"], months_of(new))
 
     store = Store(spark, output_dir)
     run_stream(Inputs(spark, input_dir).stream("sales_extract", pace.files_per_batch), store, fold, pace)
-    return store.read(RECEIPTS)
+    totals = sums_of("records", "loaded", "skipped", "quarantined", "loaded_value")
+    per_file = store.read(RECEIPTS).groupBy("file_name").agg(*totals)
+    return per_file.withColumn("loaded_value", F.col("loaded_value").cast(MONEY))
 
 
 def stream_month_close(

@@ -1,6 +1,7 @@
 """Each dealer's unbroken spells of uploading."""
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from forecourt.streaming.runner import CATCH_UP, Pace, run_stream
 
 # By month of receipt. An upload whose lines come in several batches must still count once.
 SEEN_UPLOADS = Table("seen_uploads", "dealer string, received_at timestamp_ntz, month_start date", by_month=True)
+# By month of the last upload, so that spells that ended long before a batch are neither read nor rewritten.
 SPELLS = Table(
     "upload_spells",
-    "dealer string, first_upload timestamp_ntz, last_upload timestamp_ntz, uploads bigint, lines bigint",
+    "dealer string, first_upload timestamp_ntz, last_upload timestamp_ntz, uploads bigint, lines bigint, "
+    "month_start date",
+    by_month=True,
 )
 
 
@@ -67,7 +71,10 @@ def stream_upload_sessions(
         sent = lines.withColumnRenamed("dealernumber", "dealer").where(F.col("dealer").isNotNull())
         uploads = sent.groupBy("dealer", received_at()).agg(F.count("*").alias("lines"))
         uploads = materialize(uploads.select("*", month_start(F.col("received_at").cast("date"))), spark)
-        uploads = with_flag(uploads, "seen", update.read(SEEN_UPLOADS, months_of(uploads)), upload)
+        months = months_of(uploads)
+        if not months:
+            return
+        uploads = with_flag(uploads, "seen", update.read(SEEN_UPLOADS, months), upload)
         moments = uploads.select(
             "dealer",
             F.col("received_at").alias("first_upload"),
@@ -75,9 +82,12 @@ def stream_upload_sessions(
             (~F.col("seen")).cast("bigint").alias("uploads"),
             "lines",
         )
-        update.replace(SPELLS, join_spells(update.read(SPELLS).unionByName(moments), gap_hours))
+        earliest_end = date.fromisoformat(min(months)) - timedelta(days=math.ceil(gap_hours / 24))
+        in_reach = [month for month in update.months(SPELLS) if month >= earliest_end.replace(day=1).isoformat()]
+        spells = join_spells(update.read(SPELLS, in_reach).drop("month_start").unionByName(moments), gap_hours)
+        update.replace(SPELLS, spells.select("*", month_start(F.col("last_upload").cast("date"))), in_reach)
         update.append(SEEN_UPLOADS, uploads.where(~F.col("seen")))
 
     store = Store(spark, output_dir)
     run_stream(Inputs(spark, input_dir).stream("sales_ledger", pace.files_per_batch), store, fold, pace)
-    return store.read(SPELLS)
+    return store.read(SPELLS).drop("month_start")

@@ -15,7 +15,7 @@ from forecourt.sources import files
 from forecourt.streaming.incentives import stream_payout_accrual, stream_tire_leaderboard
 from forecourt.streaming.intake import CLOSED_MONTHS, LATE_LINES, RECEIPTS, UNDATED_LINES
 from forecourt.streaming.runner import Pace
-from forecourt.streaming.spells import stream_upload_sessions
+from forecourt.streaming.spells import SPELLS, stream_upload_sessions
 from forecourt.streaming.totals import stream_dealer_totals
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
@@ -142,3 +142,14 @@ def test_a_late_upload_bridges_a_silence_of_exactly_the_limit(spark, tmp_path):
     assert spells() == {(1, 1): 3}
     add_file(folder, "sales_ledger", [upload(hours=360), upload(hours=720)])
     assert spells() == Counter([(3, 4), (1, 1)])
+
+
+@pytest.mark.parametrize("name, table", [("stream_upload_sessions", SPELLS), ("stream_load_sales_extract", RECEIPTS)])
+def test_a_batch_leaves_the_files_of_earlier_months_alone(spark, tmp_path, name, table):
+    store, seen = Store(spark, tmp_path / "out"), []
+    for month, dealer in ((1, "A"), (6, "B")):
+        add_file(tmp_path, "sales_ledger", [sale(dealer, None, None, None, received_at=datetime(2024, month, 5))])
+        add_file(tmp_path, "sales_extract", [(month, dealer, datetime(2024, month, 5), "")])
+        rows = JOBS[name](spark, str(tmp_path), store.folder).count()
+        seen.append(set(store.read(table).inputFiles()))
+    assert rows == 2 and set() < seen[0] < seen[1]
