@@ -1,11 +1,13 @@
 """The table of totals per dealer, product and month, kept current without rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.periods import received_at
 from forecourt.operators.incremental import add_totals
-from forecourt.plans.base.sales import line_totals, sale_lines
+from forecourt.plans.base.sales import line_totals, sale_lines, sums_of
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 from forecourt.sources.workspace import materialize, scratch_scope
@@ -19,35 +21,57 @@ PART_TOTALS = Table(
 
 _KEYS = ["dealer", "part_number", "month_start"]
 
+# A batch's number, and a sales month for which it holds lines.
+Delivery = tuple[int, str | None]
+
+
+def _fingerprints(lines: DataFrame) -> dict[Delivery, list[int]]:
+    """The number of lines in each delivery, and a hash of them in any order. The calendar bounds the result."""
+    content = [*_KEYS, "value", "units"]
+    pieces = F.shiftright(F.xxhash64(*content, *map(F.isnull, content)), 32)
+    deliveries = lines.groupBy("batch", F.col("month_start").cast("string")).agg(F.count("*"), F.sum(pieces))
+    return {(batch, month): fingerprint for batch, month, *fingerprint in deliveries.collect()}
+
+
+def _belongs_to(deliveries: Iterable[Delivery]) -> Column:
+    names = [f"{batch}/{month}" if month else str(batch) for batch, month in deliveries]
+    return F.concat_ws("/", "batch", "month_start").isin(names)
+
 
 def catch_up(store: Store, ledger: DataFrame, first_batch_before: str) -> None:
-    """Fold in the lines that were received after the last one the store has seen, oldest batch first.
+    """Bring the stored totals up to the ledger, oldest batch first, and rewrite only the months that change.
 
-    Lines received before the date ``first_batch_before`` form one batch, and later ones one per calendar
-    month of receipt. Each batch is committed with the time of its last line, so a stopped run loses nothing
-    and a repeated one counts nothing twice. The ledger must grow in order of ``received_at``.
+    Lines received before the date ``first_batch_before`` form one batch, and later ones one per calendar month of
+    receipt. Every commit records a fingerprint of what each batch delivered for each sales month. A new delivery is
+    added to its month. If a known one has gained, lost or changed a line, its month is summed anew. So lines may
+    turn up in any order, a stopped run loses nothing, and a repeated one counts nothing twice.
     """
     received = F.col("received_at")
-    if seen_through := store.position:
-        ledger = ledger.where(received > F.lit(seen_through).cast("timestamp_ntz"))
     is_later = received_at() >= F.lit(first_batch_before).cast("timestamp_ntz")
-    batch = F.when(is_later, F.year(received) * 100 + F.month(received)).otherwise(0).alias("batch")
+    batch = F.when(is_later, F.year(received) * 100 + F.month(received)).otherwise(0)
+    lines = sale_lines(ledger).withColumn("batch", batch)
+
+    present = _fingerprints(lines)
+    counted = {tuple(delivery): fingerprint for delivery, fingerprint in store.position or []}
+    stale = {month for (number, month), fingerprint in counted.items() if present.get((number, month)) != fingerprint}
+    counted = {delivery: present[delivery] for delivery in present if delivery in counted or delivery[1] in stale}
+    redone, new = [delivery for delivery in counted if delivery[1] in stale], present.keys() - counted.keys()
+    if not stale and not new:
+        return
 
     with scratch_scope():
-        # One pass over the ledger serves all outstanding batches.
-        additions = materialize(
-            sale_lines(ledger).groupBy(batch, *_KEYS).agg(*line_totals(), F.max(received).alias("received_at")),
-            partition_by=["batch"],
-        )
-        # One row per month of receipt. The struct keeps the null month, which a set would drop.
-        outstanding = additions.groupBy("batch").agg(
-            F.max(received).cast("string").alias("through"),
-            F.collect_set(F.struct(F.col("month_start").cast("string"))).alias("months"),
-        )
-        for number, through, months in sorted(outstanding.collect()):
-            with store.update(position=through) as update:
-                new = additions.where(F.col("batch") == number)
-                add_totals(update, PART_TOTALS, new, _KEYS, [month for (month,) in months])
+        # One more pass over the ledger serves all that is outstanding.
+        outstanding = lines.where(_belongs_to([*redone, *new])).groupBy("batch", *_KEYS).agg(*line_totals())
+        totals = materialize(outstanding, partition_by=["batch"])
+        if stale:
+            with store.update(position=list(counted.items())) as update:
+                sums = sums_of("lines", "total_sales", "total_units")
+                update.replace(PART_TOTALS, totals.where(_belongs_to(redone)).groupBy(*_KEYS).agg(*sums), list(stale))
+        for number in sorted({number for number, _ in new}):
+            months = [month for other, month in new if other == number]
+            counted |= {(number, month): present[number, month] for month in months}
+            with store.update(position=list(counted.items())) as update:
+                add_totals(update, PART_TOTALS, totals.where(F.col("batch") == number), _KEYS, months)
 
 
 def refresh_part_totals(
