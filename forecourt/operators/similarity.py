@@ -1,10 +1,14 @@
-"""Exact nearest neighbours among sets, by Jaccard similarity.
+"""Nearest neighbours among sets, by Jaccard similarity.
 
-The search is a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set
-sorted from its rarest item to its commonest, two sets that must share ``k`` items meet well before their
-last ``k``. So the join skips each set's commonest items, which would pair nearly everyone with everyone,
-and still misses no pair. Equal sets are searched as one. Only among different sets that consist largely of
-the same common items does the work grow with the square of their number.
+Equal sets are searched as one, and every candidate pair's true similarity is computed. There are two ways to find
+the candidates:
+
+- By default they come from :mod:`forecourt.operators.minhash`. Their number grows in step with the sets, and a few
+  neighbours may be missed.
+- The exact way is a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set sorted
+  from its rarest item to its commonest, two sets that must share ``k`` items meet well before their last ``k``. So
+  the join skips each set's commonest items and still misses no pair. Among sets that consist largely of the same
+  common items, its work grows with the square of their number.
 """
 
 from fractions import Fraction
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.duplicates import copied_groups
 from forecourt.operators.joins import lookup, with_group_totals
+from forecourt.operators.minhash import likely_pairs
 from forecourt.operators.ranking import running_totals, top_rows
 from forecourt.sources.workspace import materialize
 
@@ -21,9 +26,11 @@ from forecourt.sources.workspace import materialize
 _EVIDENCE = Fraction(1, 3)
 # An item in more sets than this is crowded. Its sets are joined in tiles of this many, each a task's work.
 _TILE_SETS = 1000
+# A set's items are joined to other rows in blocks of about this many.
+_BLOCK_ITEMS = 1000
 
 
-def most_similar(members: DataFrame, threshold: float, n: int, min_items: int = 1) -> DataFrame:
+def most_similar(members: DataFrame, threshold: float, n: int, min_items: int = 1, exact: bool = False) -> DataFrame:
     """For each ``id`` of the distinct rows (id, item), the ``n`` most similar other sets as ``peer``.
 
     Only sets with ``min_items`` items and pairs with a ``similarity`` of ``threshold`` or more take part.
@@ -36,7 +43,7 @@ def most_similar(members: DataFrame, threshold: float, n: int, min_items: int =
     copies = copied_groups(members, [], "id", ["item"]).select("id", "original")
     owners = lookup(sizes, copies, ["id"], "left").select("id", F.coalesce("original", "id").alias("original"))
 
-    pairs = _similar_pairs(lookup(members, copies, ["id"], "left_anti"), Fraction(str(threshold)))
+    pairs = _similar_pairs(lookup(members, copies, ["id"], "left_anti"), Fraction(str(threshold)), exact)
     both_ways = F.stack(F.lit(2), "small", "large", "large", "small").alias("original", "other")
     own = owners.where(F.col("id") == F.col("original")).select("original", "original", F.lit(1.0))
     links = pairs.select(both_ways, "similarity").union(own)
@@ -53,15 +60,30 @@ def _times_rounded_up(count: Column, share: Fraction) -> Column:
     return F.call_function("div", count * share.numerator + share.denominator - 1, F.lit(share.denominator))
 
 
-def _similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of a ``small`` set and a ``large`` one that reach the threshold, with their similarity."""
-    counted = with_group_totals(members, ["item"], holders=F.count("*"))
-    commonest_first, crowded = [F.desc("holders"), "item"], (F.col("holders") > _TILE_SETS).cast("int")
-    ordered = materialize(running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded))
-    candidates = materialize(_candidates(ordered, threshold))
+def with_items(rows: DataFrame, members: DataFrame, key: str, item: str) -> DataFrame:
+    """Repeat each row for every ``item`` of the set that its ``key`` names.
 
-    of_small = candidates.join(ordered.selectExpr("id AS small", "item"), "small")
-    in_both = of_small.join(ordered.selectExpr("id AS large", "item"), ["large", "item"], "left_semi")
+    Rows are first repeated per block of the set, so that a huge set's fan-out is shared among tasks.
+    """
+    blocks = members.groupBy(key).agg(F.ceil(F.count("*") / _BLOCK_ITEMS).alias("blocks"))
+    items = lookup(members, blocks, [key]).select(key, item, F.pmod(F.xxhash64(item), "blocks").alias("block"))
+    rows = lookup(rows, blocks, [key]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return lookup(rows, items, [key, "block"]).drop("block", "blocks")
+
+
+def _similar_pairs(members: DataFrame, threshold: Fraction, exact: bool) -> DataFrame:
+    """Pairs of a ``small`` set and a ``large`` one that reach the threshold, with their similarity."""
+    if exact:
+        counted = with_group_totals(members, ["item"], holders=F.count("*"))
+        commonest_first, crowded = [F.desc("holders"), "item"], (F.col("holders") > _TILE_SETS).cast("int")
+        members = materialize(running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded))
+        candidates = materialize(_candidates(members, threshold))
+    else:
+        members = materialize(members)
+        candidates = materialize(likely_pairs(members, float(threshold)))
+
+    of_small = with_items(candidates, members.selectExpr("id AS small", "item"), "small", "item")
+    in_both = of_small.join(members.selectExpr("id AS large", "item"), ["large", "item"], "left_semi")
     shared, either = F.col("count"), F.col("sizes") - F.col("count")
     return (
         in_both.groupBy("small", "large", "sizes")

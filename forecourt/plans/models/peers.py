@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup, with_flag
 from forecourt.operators.ranking import top_rows, with_place
-from forecourt.operators.similarity import most_similar
+from forecourt.operators.similarity import most_similar, with_items
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.workspace import materialize
 
 _RANGE = ["dealer", "part_number"]
 
-# The peers whose ranges are consulted for a recommendation.
-_ADVISERS = 10
-_ADVISER_SIMILARITY = 0.15
-_ADVISER_MIN_PRODUCTS = 20
 # Ranks of the best-seller list are generated in blocks of this many per row.
 _RANK_BLOCK = 10_000
 
 
 def closest_peers(
-    ranges: DataFrame, peers: int = 5, min_similarity: float = 0.2, min_products: int = 20
+    ranges: DataFrame, peers: int = 5, min_similarity: float = 0.2, min_products: int = 20, exact: bool = False
 ) -> DataFrame:
     """Each dealer's most similar other dealers, by the distinct rows (dealer, part_number) of ``ranges``.
 
     Similarity is the number of products that both sell, divided by the number that either sells.
     """
     members = ranges.selectExpr("dealer AS id", "part_number AS item")
-    return most_similar(members, min_similarity, peers, min_products).withColumnRenamed("id", "dealer")
+    return most_similar(members, min_similarity, peers, min_products, exact).withColumnRenamed("id", "dealer")
 
 
 def _best_sellers_for(ranges: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
@@ -41,17 +37,18 @@ def _best_sellers_for(ranges: DataFrame, popularity: DataFrame, places: int) ->
     return lookup(wanted, popularity, ["rank"]).select(*_RANGE)
 
 
-def recommendations(ranges: DataFrame, places: int = 10) -> DataFrame:
+def recommendations(ranges: DataFrame, places: int = 10, advisers: int = 10, min_similarity: float = 0.15) -> DataFrame:
     """For each dealer in ``ranges``, the best products outside its own range, with ``place`` and ``score``.
 
-    Every close peer that sells a product votes for it, the more similar the more strongly. How widely the
-    product is sold breaks ties, and decides alone for a dealer without peers.
+    A dealer's closest ``advisers`` of at least ``min_similarity`` vote for what they sell, the more similar the
+    more strongly. Every dealer can advise and be advised, however small its range. How widely a product is sold
+    breaks ties, and decides alone for a dealer without advisers.
     """
     sellers = ranges.groupBy("part_number").agg(F.count("*").alias("sellers"))
     popularity = materialize(with_place(sellers, [], [F.desc("sellers"), "part_number"], "rank").drop("sellers"))
 
-    advisers = materialize(closest_peers(ranges, _ADVISERS, _ADVISER_SIMILARITY, _ADVISER_MIN_PRODUCTS))
-    advised = advisers.join(ranges.withColumnRenamed("dealer", "peer"), "peer")
+    peers = materialize(closest_peers(ranges, advisers, min_similarity, min_products=1))
+    advised = with_items(peers, ranges.withColumnRenamed("dealer", "peer"), "peer", "part_number")
     votes = advised.select(*_RANGE, (F.col("similarity") ** 2).alias("vote"))
     fallback = _best_sellers_for(ranges, popularity, places).withColumn("vote", F.lit(0.0))
     tally = votes.union(fallback).groupBy(*_RANGE).agg(F.sum("vote").alias("votes"))
@@ -63,19 +60,35 @@ def recommendations(ranges: DataFrame, places: int = 10) -> DataFrame:
 
 
 def similar_dealers(
-    spark: SparkSession, input_dir: str, *, peers: int = 5, min_similarity: float = 0.2, min_products: int = 20
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    peers: int = 5,
+    min_similarity: float = 0.2,
+    min_products: int = 20,
+    exact: bool = False,
 ) -> DataFrame:
-    """Find each dealer's closest peers by the range of products sold: a fairer benchmark than its region."""
+    """Find each dealer's closest peers by the range of products sold: a fairer benchmark than its region.
+
+    Similarities are true ones. The search can miss a few peers; ``exact`` misses none, but can take quadratic time.
+    """
     lines = Inputs(spark, input_dir).ledger.selectExpr("dealernumber AS dealer", "part_number")
-    return closest_peers(materialize(lines.dropna().distinct()), peers, min_similarity, min_products)
+    return closest_peers(materialize(lines.dropna().distinct()), peers, min_similarity, min_products, exact)
 
 
 def recommend_parts(
-    spark: SparkSession, input_dir: str, *, history_before: str = "2024-07-01", places: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    history_before: str = "2024-07-01",
+    places: int = 10,
+    advisers: int = 10,
+    min_similarity: float = 0.15,
 ) -> DataFrame:
     """Recommend ten products that each dealer doesn't sell yet, learned from what similar dealers sell.
 
     Only sales dated before ``history_before`` are used. ``sold_later`` tells which advice came true.
+    Each dealer is advised by its closest ``advisers`` among those whose range has ``min_similarity`` to its own.
     """
     in_history = F.col("calendardate") < F.lit(history_before).cast("date")
     sold = materialize(
@@ -85,5 +98,5 @@ def recommend_parts(
         .groupBy(F.col("dealernumber").alias("dealer"), "part_number")
         .agg(F.bool_or(in_history).alias("before"), F.bool_or(~in_history).alias("after"))
     )
-    advice = recommendations(sold.where("before").select(*_RANGE), places)
+    advice = recommendations(sold.where("before").select(*_RANGE), places, advisers, min_similarity)
     return with_flag(advice, "sold_later", sold.where("after"), _RANGE)

@@ -168,7 +168,7 @@ def test_similar_sets_are_exact_despite_common_items_and_many_copies(spark, monk
             ranked[own].append((-likeness, other))
     expected = [(own, other, -unlike) for own, peers in ranked.items() for unlike, other in sorted(peers)[:4]]
     members = frame(spark, [(n, item) for n, items in sets.items() for item in items], "id int, item int")
-    assert bag(similarity.most_similar(members, threshold, 4, min_items=3)) == Counter(expected)
+    assert bag(similarity.most_similar(members, threshold, 4, min_items=3, exact=True)) == Counter(expected)
 
 
 def test_every_row_is_equally_likely_to_be_sampled_also_among_copies(spark):
