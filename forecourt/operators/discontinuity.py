@@ -14,7 +14,7 @@ def jump_at_zero(observations: DataFrame, by: Sequence[str], cluster: str) -> Da
     A line is fitted on each side, with weights that fall to nothing at ``bandwidth``, and the effect is the
     gap between the two lines at the bar (Imbens and Lemieux, 2008). ``standard_error`` allows for rows of
     one ``cluster`` being alike. Both are null if a side has too few different distances for a line.
-    The observations are read twice.
+    ``baseline`` is the untreated line's height at the bar. The observations are read twice.
     """
     x, y, weight = F.col("distance"), F.col("outcome"), F.col("weight")
     near = observations.withColumn("weight", 1 - F.abs(x) / F.col("bandwidth")).where(weight > 0)
@@ -41,6 +41,7 @@ def jump_at_zero(observations: DataFrame, by: Sequence[str], cluster: str) -> Da
         F.count_if(F.col("treated") & spread.isNotNull()).alias("treated_rows"),
         F.count_if(~F.col("treated") & spread.isNotNull()).alias("untreated_rows"),
         F.sum(signed * y).alias("effect"),
+        F.sum(F.when(~F.col("treated"), leverage * y)).alias("baseline"),
         F.sum(signed * residual).alias("influence"),
     )
     both_sides = (F.sum("treated_rows") > 0) & (F.sum("untreated_rows") > 0)
@@ -48,5 +49,6 @@ def jump_at_zero(observations: DataFrame, by: Sequence[str], cluster: str) -> Da
         F.sum("treated_rows").alias("treated_rows"),
         F.sum("untreated_rows").alias("untreated_rows"),
         F.when(both_sides, F.sum("effect")).alias("effect"),
+        F.sum("baseline").alias("baseline"),
         F.when(both_sides, F.sqrt(F.sum(F.col("influence") ** 2))).alias("standard_error"),
     )

@@ -57,19 +57,22 @@ def predict_objective_attainment(
     *,
     programme: Programme = STANDARD,
     year: int = 2024,
+    train_before: int = 2024,
 ) -> DataFrame:
     """At mid-month, estimate each dealer's chance of reaching its objective, to show field staff whom to help.
 
-    The model learns from the months before ``year`` and is saved under ``output_dir``. A later run that
-    finds it there scores the year's months without training again.
+    The model learns from the years before ``train_before`` and is saved under ``output_dir``. A later run
+    that finds it there scores the months of any ``year`` from then on without training again.
     """
+    if year < train_before:
+        raise ValueError("The model would have seen the outcomes of that year; lower train_before")
     inputs = Inputs(spark, input_dir)
     months = materialize(mid_month_features(inputs.ledger, inputs.catalog, inputs.objectives, programme))
-    saved = f"{output_folder(spark, output_dir)}/attainment_model_{year}"
+    saved = f"{output_folder(spark, output_dir)}/attainment_model_{train_before}"
     if files.exists(spark, saved):
         model = PipelineModel.load(saved)
     else:
-        model = fit_classifier(months.where(F.year("month_start") < year), _FEATURES, "reached")
+        model = fit_classifier(months.where(F.year("month_start") < train_before), _FEATURES, "reached")
         draft = files.draft_of(saved)
         model.save(draft)
         files.rename(spark, draft, saved)

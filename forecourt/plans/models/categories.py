@@ -82,15 +82,23 @@ def _role(test_share: float) -> Column:
 
 
 def classify_uncategorized_parts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, test_share: float = 0.2
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_share: float = 0.2,
+    retrain: bool = False,
 ) -> DataFrame:
     """Propose a category for every product, for the sake of those that lack one, and store the model.
 
     A share of the categorised products is held out as ``test``, to show how far the proposals can be trusted.
+    A run that finds a model in ``output_dir`` classifies with it, unless it is told to ``retrain``. If there is
+    no product to learn from, the proposals are null and no model is stored.
     """
-    catalog = Inputs(spark, input_dir).catalog
+    catalog, store = Inputs(spark, input_dir).catalog, Store(spark, output_dir)
     products = materialize(consolidated(catalog).select("part_number", "category", _role(test_share).alias("role")))
     product_clues = materialize(clues(catalog))
-    learned = learn_categories(product_clues, products.where(F.col("role") == "train").drop("role"))
-    model = Store(spark, output_dir).save(CATEGORY_MODEL, learned)
-    return products.join(predict_categories(product_clues, model), "part_number", "left")
+    labels = products.where(F.col("role") == "train").drop("role")
+    if (retrain or not store.snapshot().has(CATEGORY_MODEL)) and not labels.isEmpty():
+        store.save(CATEGORY_MODEL, learn_categories(product_clues, labels))
+    return products.join(predict_categories(product_clues, store.read(CATEGORY_MODEL)), "part_number", "left")

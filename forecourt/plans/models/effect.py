@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import ratio
+from forecourt.functions.money import or_zero, ratio
 from forecourt.operators.discontinuity import jump_at_zero
 from forecourt.plans.base.dealers import active_regions
 from forecourt.plans.base.eligibility import clears_bar, scores_among_peers
@@ -44,36 +44,42 @@ def sales_lift(
     objectives: DataFrame,
     months_after: Sequence[int] = (-1, 0, 1),
     bandwidths: Sequence[float] = (0.05, 0.1, 0.2),
+    max_attainment: float = 5.0,
 ) -> DataFrame:
     """The relative ``lift`` in non-tire sales from being eligible, per delay and bandwidth.
 
     Sales are taken relative to the month's objective, which removes dealer size and season. A negative
     ``months_after`` is a placebo: eligibility cannot raise earlier sales, so a clear lift there means that
     the two sides are not comparable. ``extra_sales`` is the lift in dollars per eligible dealer-month.
+
+    Every month with an objective takes part, as zero if nothing was sold, so the lift includes any effect on
+    whether a dealer sells at all. So that a misplaced decimal point cannot decide the result, sales or returns
+    beyond ``max_attainment`` times the objective count as that much.
     """
-    outcomes = split.where(F.col("non_tire_sales") > 0).join(sales_targets(objectives), DEALER_MONTH)
-    outcome = F.log(ratio(F.col("non_tire_sales"), F.col("objective"))).alias("outcome")
+    outcomes = sales_targets(objectives).join(split, DEALER_MONTH, "left")
+    attained = ratio(or_zero("non_tire_sales"), F.col("objective"))
+    outcome = F.greatest(F.lit(-max_attainment), F.least(attained, F.lit(max_attainment))).alias("outcome")
     observations = materialize(
         distances.withColumn("bandwidth", F.explode(F.lit([float(width) for width in bandwidths])))
         .where(F.abs("distance") < F.col("bandwidth"))
         .withColumn("months_after", F.explode(F.lit(list(months_after))))
         .withColumn("month_start", F.add_months("month_start", "months_after"))
-        .join(outcomes.select(*DEALER_MONTH, "non_tire_sales", outcome), DEALER_MONTH)
+        .join(outcomes.select(*DEALER_MONTH, "objective", outcome), DEALER_MONTH)
     )
     design = ["months_after", "bandwidth"]
-    eligible_sales = observations.where("treated").groupBy(*design).agg(F.avg("non_tire_sales").alias("mean_sales"))
+    sizes = observations.where("treated").groupBy(*design).agg(F.avg("objective").alias("mean_objective"))
     effect, margin = F.col("effect"), F.col("standard_error") * _CONFIDENCE_WIDTH
     return (
         jump_at_zero(observations, design, cluster="dealer")
-        .join(eligible_sales, design, "left")
+        .join(sizes, design, "left")
         .select(
             *design,
             F.col("treated_rows").alias("eligible_months"),
             F.col("untreated_rows").alias("ineligible_months"),
-            F.round(F.expm1(effect), 6).alias("lift"),
-            F.round(F.expm1(effect - margin), 6).alias("lift_low"),
-            F.round(F.expm1(effect + margin), 6).alias("lift_high"),
-            F.round(F.col("mean_sales") * -F.expm1(-effect), 2).alias("extra_sales"),
+            F.round(F.try_divide(effect, "baseline"), 6).alias("lift"),
+            F.round(F.try_divide(effect - margin, "baseline"), 6).alias("lift_low"),
+            F.round(F.try_divide(effect + margin, "baseline"), 6).alias("lift_high"),
+            F.round(effect * F.col("mean_objective"), 2).alias("extra_sales"),
         )
     )
 

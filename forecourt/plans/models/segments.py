@@ -1,82 +1,40 @@
 """Segments of dealers with a similar mix of categories."""
 
-import math
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import or_zero
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, with_group_totals
+from forecourt.operators.kmeans import k_means
 from forecourt.plans.base.catalog import with_category
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 from forecourt.sources.workspace import materialize
 
 SEGMENT_PROFILES = Table("segment_profiles", "segment int, dealers bigint, category string, share double")
-SEGMENTED = "dealer string, lines bigint, segment int, distance double"
-
-_MAX_CATEGORIES = 2000
-_DEALERS_PER_PARTITION = 500_000
-_ATTEMPTS = 3
 
 
 def category_mix(ledger: DataFrame, catalog: DataFrame, min_lines: int) -> DataFrame:
-    """Per dealer with enough ``lines``, a map ``mix`` from each category it sells to its number of lines."""
-    mix = F.map_from_entries(F.collect_list(F.struct("category", "count")))
+    """Per dealer with enough ``lines`` and category that it sells, that category's ``share`` of its lines."""
+    sold = with_category(ledger.where(F.col("dealernumber").isNotNull()), catalog)
+    counts = materialize(sold.groupBy(F.col("dealernumber").alias("dealer"), "category").count())
     return (
-        with_category(ledger.where(F.col("dealernumber").isNotNull()), catalog)
-        .groupBy(F.col("dealernumber").alias("dealer"), "category")
-        .count()
-        .groupBy("dealer")
-        .agg(F.sum("count").alias("lines"), mix.alias("mix"))
+        with_group_totals(counts, ["dealer"], lines=F.sum("count"))
         .where(F.col("lines") >= min_lines)
+        .select("dealer", "lines", "category", (F.col("count") / F.col("lines")).alias("share"))
     )
 
 
-def _categories(mix: DataFrame) -> list[str]:
-    """The dimensions of a profile."""
-    distinct = mix.select(F.explode(F.map_keys("mix"))).distinct()
-    categories = sorted(row[0] for row in distinct.take(_MAX_CATEGORIES + 1))
-    if len(categories) > _MAX_CATEGORIES:
-        raise ValueError(f"More than {_MAX_CATEGORIES} categories are sold; merge some before segmenting")
-    return categories
-
-
-def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The tightest of a few k-means runs that fill as many segments as possible."""
-    # k-means draws its start by position, so a fixed arrangement is what makes a rerun give the same result.
-    partitions = math.ceil(points.count() / _DEALERS_PER_PARTITION)
-    arranged = points.repartition(partitions, "dealer").sortWithinPartitions("dealer").persist()
-    try:
-        runs = [
-            KMeans(k=segments, seed=seed + attempt, initSteps=5, maxIter=100, tol=1e-7).fit(arranged)
-            for attempt in range(_ATTEMPTS)
-        ]
-        return min(runs, key=lambda run: (run.summary.clusterSizes.count(0), round(run.summary.trainingCost, 9)))
-    finally:
-        arranged.unpersist()
-
-
 def segment_by_mix(mix: DataFrame, segments: int = 5, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Cluster the rows of :func:`category_mix`. Returns the dealers, and the segments' mean profiles."""
-    spark, categories = mix.sparkSession, _categories(mix)
-    if not categories:
-        return spark.createDataFrame([], SEGMENTED), spark.createDataFrame([], SEGMENT_PROFILES.schema)
-
-    shares = F.transform(F.lit(categories), lambda name: or_zero(F.try_element_at("mix", name)) / F.col("lines"))
-    points = mix.select("dealer", "lines", shares.alias("profile")).withColumn("features", array_to_vector("profile"))
-    assigned = _best_clustering(points, segments, seed).setPredictionCol("segment").transform(points)
-    assigned = materialize(assigned.drop("features"))
-
-    mean = F.array(*[F.avg(F.col("profile")[n]) for n in range(len(categories))])
-    centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("dealers"), mean.alias("centre")))
-    squares = F.zip_with("profile", "centre", lambda own, usual: (own - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    dealers = lookup(assigned, centres, ["segment"]).select("dealer", "lines", "segment", distance.alias("distance"))
-    named = F.explode(F.map_from_arrays(F.lit(categories), "centre")).alias("category", "share")
-    return dealers, centres.select("segment", "dealers", named)
+    points = mix.selectExpr("dealer AS id", "category AS dimension", "share AS value")
+    members = k_means(points, segments, seed).toDF("dealer", "segment", "distance")
+    dealers = mix.select("dealer", "lines").distinct().join(members, "dealer")
+
+    sums = lookup(mix, members, ["dealer"]).groupBy("segment", "category").agg(F.sum("share").alias("total"))
+    cells = mix.select("category").distinct().withColumn("segment", F.explode(F.lit(list(range(segments)))))
+    cells = lookup(cells, members.groupBy("segment").agg(F.count("*").alias("dealers")), ["segment"])
+    share = F.coalesce(F.col("total") / F.col("dealers"), F.lit(0.0))
+    return dealers, cells.join(sums, ["segment", "category"], "left").withColumn("share", share)
 
 
 def segment_dealers(
