@@ -24,14 +24,17 @@ from forecourt.plans.loading.merges import merge_entity_changes, merge_objective
 from forecourt.plans.loading.monthly_feeds import load_objectives, load_penetration
 from forecourt.plans.models.anomalies import unusual_dealer_months
 from forecourt.plans.models.attainment import predict_objective_attainment
+from forecourt.plans.models.budget import commission_budget_risk
 from forecourt.plans.models.categories import classify_uncategorized_parts
 from forecourt.plans.models.effect import incentive_sales_effect
 from forecourt.plans.models.expectations import expected_dealer_sales, forecast_dealer_sales
 from forecourt.plans.models.peers import recommend_parts, similar_dealers
 from forecourt.plans.models.segments import segment_dealers
+from forecourt.plans.models.stock import plan_part_stock
 from forecourt.plans.models.termination import termination_risk
 from forecourt.plans.payouts.allocation import allocate_incentive_to_parts
 from forecourt.plans.payouts.planning import budget_capped_payout, program_cost_scenarios
+from forecourt.plans.payouts.settlement import settle_dealer_accounts
 from forecourt.plans.payouts.statements import corrected_payout, payout_statements
 from forecourt.plans.payouts.summaries import bonus_winner_differences, payout_funnel, payout_rollup
 from forecourt.plans.payouts.true_ups import (
@@ -46,6 +49,7 @@ from forecourt.plans.reports.growth import relative_growth_all_months, relative_
 from forecourt.plans.reports.incentives import capped_incentive_totals, incentive_totals_report, total_incentive_report
 from forecourt.plans.reports.publishing import publish_all_reports
 from forecourt.plans.reports.rankings import top_dealer_bonus_report, top_tire_bonus_report
+from forecourt.plans.reports.scorecard import dealer_scorecard
 from forecourt.plans.reports.totals import (
     dealer_sales_report,
     dealer_units_report,
@@ -53,6 +57,7 @@ from forecourt.plans.reports.totals import (
     part_units_report,
 )
 from forecourt.plans.upkeep.clustering import cluster_sales_ledger
+from forecourt.plans.upkeep.month_end import month_end_run
 from forecourt.plans.upkeep.part_totals import refresh_part_totals
 from forecourt.plans.upkeep.statistics import refresh_table_statistics
 from forecourt.streaming.alerts import stream_objective_alerts
@@ -74,6 +79,7 @@ JOBS = {
         incentive_totals_report,
         capped_incentive_totals,
         publish_all_reports,
+        dealer_scorecard,
         top_dealer_bonus_report,
         top_tire_bonus_report,
         part_sales_report,
@@ -87,6 +93,7 @@ JOBS = {
         budget_capped_payout,
         payout_statements,
         corrected_payout,
+        settle_dealer_accounts,
         payout_rollup,
         payout_funnel,
         bonus_winner_differences,
@@ -101,6 +108,7 @@ JOBS = {
         load_objectives,
         load_penetration,
         cluster_sales_ledger,
+        month_end_run,
         refresh_part_totals,
         refresh_table_statistics,
         catalog_fanout_audit,
@@ -135,10 +143,12 @@ JOBS = {
         incentive_sales_effect,
         expected_dealer_sales,
         forecast_dealer_sales,
+        plan_part_stock,
         similar_dealers,
         recommend_parts,
         segment_dealers,
         termination_risk,
+        commission_budget_risk,
         stream_objective_alerts,
         stream_payout_accrual,
         stream_tire_leaderboard,

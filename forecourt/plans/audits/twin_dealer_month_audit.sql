@@ -4,7 +4,6 @@ WITH months AS (
     FROM ${dated_lines}
     WHERE dealer IS NOT NULL AND month_start IS NOT NULL
     GROUP BY dealer, month_start
-    HAVING lines >= 3
 )
 SELECT dealer, month_start, min(dealer) OVER (PARTITION BY content) AS twin_dealer, lines, total_sales
 FROM months
