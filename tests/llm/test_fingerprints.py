@@ -41,7 +41,8 @@ def test_containment_holds_between_very_unequal_texts(spark):
 
 def test_sketches_merge_rescale_and_print(spark):
     left, right, empty = (scaled_sketch(F.lit(text)) for text in (prose(1, 300), prose(2, 300), ""))
-    row = spark.range(1).select(merge(left, right), rescale(left, 32), containment(empty, empty), containment(empty, left))
+    results = [merge(left, right), rescale(left, 32), containment(empty, empty), containment(empty, left)]
+    row = spark.range(1).select(*results)
     merged = sorted(plain_sketch(prose(1, 300)) + plain_sketch(prose(2, 300)))
     assert tuple(row.first()) == (merged, plain_sketch(prose(1, 300), 32), 1, 0)
     assert spark.range(1).select(as_text(F.lit([255]))).first()[0] == "8:00000000000000FF"

@@ -53,7 +53,8 @@ def test_seeds_miss_nothing_that_trying_every_stretch_finds(words, max_edits):
 
 def test_misspelt_notices_are_reported_with_their_spans(spark):
     # The misspellings are made up for the test.
-    text = "Été: the MIT Licence, a Genral\nPubilc License, (ApacheLicense); admit license, it license. All rihts reserved!"
+    text = "Été: the MIT Licence, a Genral\nPubilc License, (ApacheLicense); admit license, it license. "
+    text += "All rihts reserved!"
     [row] = scan_licenses(texts_frame(spark, [(1, text)])).collect()
     assert [(notice.label, text[notice.start : notice.stop], notice.word, notice.edits) for notice in row.notices] == [
         ("mit", "MIT Licence", 2, 1),

@@ -24,7 +24,8 @@ def plain_targets(sizes: dict) -> dict:
 
 
 def test_every_source_gives_its_target_to_the_word(spark, corpus):
-    rows = [(i, source, len((text or "").encode().split())) for i, source, text in read_rows(corpus, "doc_id", "source", "text")]
+    documents = read_rows(corpus, "doc_id", "source", "text")
+    rows = [(doc_id, source, len((text or "").encode().split())) for doc_id, source, text in documents]
     sizes = {source: sum(size for _, other, size in rows if other == source) for _, source, _ in rows}
     targets = {sizes[source]: target for source, target in plain_targets(sizes).items()}
     mix = source_mix(spark, corpus).collect()
@@ -82,7 +83,7 @@ def test_the_tree_deals_exact_quotas_with_the_spread_of_a_full_shuffle(spark):
 
 
 def test_thousands_of_sources_are_dealt_evenly(spark):
-    quotas = spark.range(3_000).select(F.col("id").cast("string").alias("source"), (F.col("id") % 3 + 1).alias("blocks"))
+    quotas = spark.range(3_000).selectExpr("CAST(id AS STRING) AS source", "id % 3 + 1 AS blocks")
     dealt = deal_blocks(quotas, shard_blocks=1_200).collect()
     assert len({row[:2] for row in dealt}) == len(dealt) == 6_000
     assert Counter(row.shard for row in dealt) == pytest.approx(dict.fromkeys(range(5), 1_200), abs=24)

@@ -17,7 +17,8 @@ from tests.llm.samples import in_any_order, read_rows
 def plain_pieces(folder: str, tokenizer_name: str, end_id: int, capacity: int) -> list[tuple]:
     """The id, start, ids and document length of every piece."""
     tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_name))
-    encoded = [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for i, text in read_rows(folder)]
+    texts = read_rows(folder)
+    encoded = [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for i, text in texts]
     return [(i, at, ids[at : at + capacity], len(ids)) for i, ids in encoded for at in range(0, len(ids), capacity)]
 
 

@@ -33,7 +33,8 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
 
 
 def removal_of(cut) -> list[tuple]:
-    return in_any_order((row.doc_id, row.n_bytes, bytes(row.kept), list(map(tuple, row.removed))) for row in cut.collect())
+    rows = cut.collect()
+    return in_any_order((row.doc_id, row.n_bytes, bytes(row.kept), list(map(tuple, row.removed))) for row in rows)
 
 
 def test_the_cover_has_every_difference():
