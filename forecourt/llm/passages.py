@@ -149,7 +149,7 @@ class RepeatSearch:
                 .select(*IDENTITY, "base", F.inline("cut"))
                 .withColumns({"start": F.col("base") + F.col("start"), "digest": F.xxhash64("passage")})
             )
-            places = stored(lookup(places, crowded, ["anchor"], "left_anti").unionByName(finer.drop("base")))
+            places = lookup(places, crowded, ["anchor"], "left_anti").unionByName(stored(finer.drop("base")))
         return places
 
     def _anchor(self, units: Sequence, anchor_length: int) -> np.ndarray:
