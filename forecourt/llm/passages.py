@@ -90,7 +90,7 @@ def _stretches(hashes: np.ndarray, window: int, anchor_length: int) -> np.ndarra
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """A search for windows that occur more than once. The two sizes bound memory and never change a result."""
+    """What tasks do to find windows that occur twice. The two sizes bound memory and never change a result."""
 
     unit: Unit
     window: int
@@ -103,55 +103,6 @@ class RepeatSearch:
         if not 0 < self.window <= int(_POSITION_MASK) - _WINDOWS_AT_ONCE:
             raise ValueError(f"A window of {self.window} is out of range")
 
-    def spans(self, documents: DataFrame) -> DataFrame:
-        """The spans from ``start`` up to ``stop`` that consist of repeated windows, by document identity.
-
-        Every window of a span also occurs in ``first_doc``, and every repeated window lies in a span that names
-        the smallest id it occurs under. Spans may overlap.
-        """
-        places = self._spread_out(self._candidates(documents.select("doc_id", "text")))
-        passages = places.groupBy("anchor", "digest", "windows", "passage").agg(
-            F.count("*").alias("copies"), F.min("doc_key").alias("first_doc")
-        )
-        found = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(self._search, _FOUND)
-        return lookup(places.drop("passage"), found, ["anchor", "digest"]).select(
-            *IDENTITY,
-            (F.col("start") + F.col("begin")).cast("int").alias("start"),
-            (F.col("start") + F.col("end")).cast("int").alias("stop"),
-            "first_doc",
-        )
-
-    def _candidates(self, documents: DataFrame) -> DataFrame:
-        """Every place of a passage whose anchor occurs more than once, with the passage's text."""
-        stretches = stored(documents.select(*identity(), text_bytes()).mapInArrow(self._anchor_texts, _STRETCHES))
-        shared = stretches.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
-        wanted = (
-            lookup(stretches, shared.select("anchor").hint("shuffle_hash"), ["anchor"])
-            .groupBy(*IDENTITY)
-            .agg(F.flatten(F.collect_set(F.array("anchor", "start", "windows"))).alias("stretches"))
-        )
-        texts = join_findings(documents, stored(wanted), "wanted", "inner")
-        cut = batched(self._cut, _PASSAGES, text_bytes(), F.col("wanted.stretches"))
-        places = texts.select("wanted.doc_key", "wanted.text_key", cut.alias("cut")).select(*IDENTITY, F.inline("cut"))
-        return stored(places.withColumn("digest", F.xxhash64("passage")))
-
-    def _spread_out(self, places: DataFrame) -> DataFrame:
-        """Lengthen crowded anchors. One as long as the window has a single text, so that ends any crowd."""
-        for anchor_length in (self.window - self.window // 16, self.window):
-            variety = places.groupBy("anchor").agg(F.count_distinct("digest").alias("passages"))
-            crowded = stored(variety.where(F.col("passages") > self.passages_per_anchor).select("anchor"))
-            if crowded.isEmpty():
-                break
-            cut = batched(partial(self._cut_anew, anchor_length), _PASSAGES, F.col("passage"))
-            finer = (
-                lookup(places, crowded, ["anchor"], "left_semi")
-                .select(*IDENTITY, F.col("start").alias("base"), cut.alias("cut"))
-                .select(*IDENTITY, "base", F.inline("cut"))
-                .withColumns({"start": F.col("base") + F.col("start"), "digest": F.xxhash64("passage")})
-            )
-            places = lookup(places, crowded, ["anchor"], "left_anti").unionByName(stored(finer.drop("base")))
-        return places
-
     def _anchor(self, units: Sequence, anchor_length: int) -> np.ndarray:
         parts = [np.empty((0, 4), np.int64)]
         for first in range(0, len(units) - self.window + 1, _WINDOWS_AT_ONCE):
@@ -159,7 +110,7 @@ class RepeatSearch:
             parts.append(_stretches(hashes, self.window, anchor_length) + (0, first, 0, 0))
         return np.concatenate(parts)
 
-    def _anchor_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchor_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_keys, text_keys, texts in slices(batch.columns):
                 found = [self._anchor(self.unit.split(text), max(1, self.window // 4)) for text in texts]
@@ -176,7 +127,7 @@ class RepeatSearch:
                     }
                 )
 
-    def _cut(self, text: bytes, stretches: Sequence[int]) -> list[tuple]:
+    def cut(self, text: bytes, stretches: Sequence[int]) -> list[tuple]:
         """The passages of a text, given the anchor, first window and number of windows of one after the other."""
         units = self.unit.split(text)
         return [
@@ -184,10 +135,10 @@ class RepeatSearch:
             for anchor, start, windows in zip(stretches[::3], stretches[1::3], stretches[2::3])
         ]
 
-    def _cut_anew(self, anchor_length: int, passage: bytes) -> list[tuple]:
-        return self._cut(passage, self._anchor(self.unit.split(passage), anchor_length)[:, :3].ravel().tolist())
+    def cut_anew(self, anchor_length: int, passage: bytes) -> list[tuple]:
+        return self.cut(passage, self._anchor(self.unit.split(passage), anchor_length)[:, :3].ravel().tolist())
 
-    def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Regroup passages that are sorted by anchor into blocks of whole anchors, and index each block."""
         held = None
         for batch in batches:
@@ -232,6 +183,58 @@ class RepeatSearch:
         )
 
 
+def repeated_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
+    """The spans from ``start`` up to ``stop`` that consist of repeated windows, by document identity.
+
+    Every window of a span also occurs in ``first_doc``, and every repeated window lies in a span that names
+    the smallest id it occurs under. Spans may overlap.
+    """
+    places = _spread_out(search, _candidates(search, documents.select("doc_id", "text")))
+    passages = places.groupBy("anchor", "digest", "windows", "passage").agg(
+        F.count("*").alias("copies"), F.min("doc_key").alias("first_doc")
+    )
+    found = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search.index_passages, _FOUND)
+    return lookup(places.drop("passage"), found, ["anchor", "digest"]).select(
+        *IDENTITY,
+        (F.col("start") + F.col("begin")).cast("int").alias("start"),
+        (F.col("start") + F.col("end")).cast("int").alias("stop"),
+        "first_doc",
+    )
+
+
+def _candidates(search: RepeatSearch, documents: DataFrame) -> DataFrame:
+    """Every place of a passage whose anchor occurs more than once, with the passage's text."""
+    stretches = stored(documents.select(*identity(), text_bytes()).mapInArrow(search.anchor_texts, _STRETCHES))
+    shared = stretches.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
+    wanted = (
+        lookup(stretches, shared.select("anchor").hint("shuffle_hash"), ["anchor"])
+        .groupBy(*IDENTITY)
+        .agg(F.flatten(F.collect_set(F.array("anchor", "start", "windows"))).alias("stretches"))
+    )
+    texts = join_findings(documents, stored(wanted), "wanted", "inner")
+    cut = batched(search.cut, _PASSAGES, text_bytes(), F.col("wanted.stretches"))
+    places = texts.select("wanted.doc_key", "wanted.text_key", cut.alias("cut")).select(*IDENTITY, F.inline("cut"))
+    return stored(places.withColumn("digest", F.xxhash64("passage")))
+
+
+def _spread_out(search: RepeatSearch, places: DataFrame) -> DataFrame:
+    """Lengthen crowded anchors. One as long as the window has a single text, so that ends any crowd."""
+    for anchor_length in (search.window - search.window // 16, search.window):
+        variety = places.groupBy("anchor").agg(F.count_distinct("digest").alias("passages"))
+        crowded = stored(variety.where(F.col("passages") > search.passages_per_anchor).select("anchor"))
+        if crowded.isEmpty():
+            break
+        cut = batched(partial(search.cut_anew, anchor_length), _PASSAGES, F.col("passage"))
+        finer = (
+            lookup(places, crowded, ["anchor"], "left_semi")
+            .select(*IDENTITY, F.col("start").alias("base"), cut.alias("cut"))
+            .select(*IDENTITY, "base", F.inline("cut"))
+            .withColumns({"start": F.col("base") + F.col("start"), "digest": F.xxhash64("passage")})
+        )
+        places = lookup(places, crowded, ["anchor"], "left_anti").unionByName(stored(finer.drop("base")))
+    return places
+
+
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """One row per document, with the starts and stops of its ``spans`` in turn, in order of their starts."""
     in_turn = F.flatten(F.sort_array(F.collect_set(F.array("start", "stop"))))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from forecourt.llm import runs
 from forecourt.llm.batches import batched
 from forecourt.llm.corpus import apply_findings, text_bytes
-from forecourt.llm.passages import SPANS, Repeats, RepeatSearch, Unit, cut_out, spans_by_document
+from forecourt.llm.passages import SPANS, Repeats, RepeatSearch, Unit, cut_out, repeated_spans, spans_by_document
 
 # A smallest difference cover modulo 64: every remainder is the difference of two of these.
 PERIOD = 64
@@ -161,6 +161,6 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, **sizes: i
     overlapping ones too, and a repeated row is a copy like any other. Matches never cross documents, so a shorter
     text, or a null one, loses nothing. ``sizes`` are those of :class:`RepeatSearch`.
     """
-    spans = spans_by_document(RepeatSearch(BYTES, min_bytes, equal_windows, **sizes).spans(documents))
+    spans = spans_by_document(repeated_spans(RepeatSearch(BYTES, min_bytes, equal_windows, **sizes), documents))
     returns = f"n_bytes long, kept binary, removed {SPANS}"
     return apply_findings(documents, spans, lambda found: batched(_remove, returns, text_bytes(), found["spans"]))

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from forecourt.llm import runs
 from forecourt.llm.batches import batched
 from forecourt.llm.corpus import apply_findings, text_bytes
-from forecourt.llm.passages import SPANS, Repeats, RepeatSearch, Unit, cut_out, spans_by_document
+from forecourt.llm.passages import SPANS, Repeats, RepeatSearch, Unit, cut_out, repeated_spans, spans_by_document
 
 # The words that are read ahead at once, shared among the leaves that are still being placed.
 _READ_AHEAD = 1 << 17
@@ -107,7 +107,7 @@ def remove_copied_words(documents: DataFrame, min_words: int = 50, **sizes: int)
     by single spaces. Words compare exactly. Repeats within a document stay, and so do those between rows with the
     same id, so repeated rows get the same result. ``sizes`` are those of :class:`RepeatSearch`.
     """
-    repeated = RepeatSearch(WORDS, min_words, long_repeats, **sizes).spans(documents)
+    repeated = repeated_spans(RepeatSearch(WORDS, min_words, long_repeats, **sizes), documents)
     copied = spans_by_document(repeated.where("first_doc < doc_key"))
     returns = f"n_words long, kept binary, removed {SPANS}"
     cut = apply_findings(documents, copied, lambda found: batched(_remove, returns, text_bytes(), found["spans"]))
