@@ -13,8 +13,8 @@ from forecourt.sources.workspace import materialize
 _CENTRE = ["attempt", "cluster"]
 # An attempt has settled once no more than this share of the points would move.
 _RESTLESS_SHARE = 0.001
-# So many rounds after the starts are drawn, only the tightest attempt goes on.
-_TRIAL_ROUNDS = 2
+# So many passes after the starts are drawn, only the tightest attempt goes on.
+_TRIAL_PASSES = 2
 
 
 def _compare(points: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,19 +48,19 @@ def _compare(points: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def k_means(points: DataFrame, k: int, seed: int = 0, attempts: int = 3, max_rounds: int = 200) -> DataFrame:
+def k_means(points: DataFrame, k: int, seed: int = 0, attempts: int = 3, max_passes: int = 200) -> DataFrame:
     """Each ``id`` with its ``cluster``, from 0, and its ``distance`` from that cluster's mean.
 
-    All points begin in one cluster. As long as a cluster is empty, each round moves one point there, drawn with a
+    All points begin in one cluster. As long as a cluster is empty, each pass moves one point there, drawn with a
     chance that follows its squared distance, as k-means++ does. All ``k`` are filled if there are as many distinct
-    points. Several attempts share the first rounds, and the tightest is then run until it settles.
+    points. Several attempts share the first passes, and the tightest is then run until it settles.
     """
     counting = points.groupBy("id").agg(F.lit(1.0).alias("value"), F.sum(F.col("value") ** 2).alias("norm"))
     points = materialize(points.unionByName(counting, allowMissingColumns=True))
     members = points.where(F.col("dimension").isNull()).select(
         "id", F.explode(F.lit(list(range(attempts)))).alias("attempt"), F.lit(0).alias("cluster")
     )
-    for turn in range(max_rounds):
+    for turn in range(max_passes):
         compared = materialize(_compare(points, members))
         luck = -F.log((F.shiftrightunsigned(F.xxhash64("id", "attempt", F.lit(turn), F.lit(seed)), 12) + 1) / 2.0**52)
         states = compared.groupBy("attempt").agg(
@@ -70,7 +70,7 @@ def k_means(points: DataFrame, k: int, seed: int = 0, attempts: int = 3, max_rou
             F.min_by("id", F.try_divide(luck, "nearest_square")).alias("drawn"),
         )
         states = sorted(states.collect(), key=lambda state: (-len(state.filled), state.cost, state.attempt))
-        if turn >= k - 1 + _TRIAL_ROUNDS:
+        if turn >= k - 1 + _TRIAL_PASSES:
             states = states[:1]
         unfilled = [state for state in states if len(state.filled) < k and state.drawn is not None]
         if not unfilled and all(state.restless <= _RESTLESS_SHARE for state in states):
@@ -83,4 +83,4 @@ def k_means(points: DataFrame, k: int, seed: int = 0, attempts: int = 3, max_rou
             cluster = F.when(is_drawn, min(set(range(k)) - set(state.filled))).otherwise(cluster)
         going_on = compared.where(F.col("attempt").isin([state.attempt for state in states]))
         members = going_on.select("id", "attempt", cluster.alias("cluster"))
-    raise RuntimeError(f"k-means has not settled after {max_rounds} rounds")
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
