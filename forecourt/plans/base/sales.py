@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import sum_value
 from forecourt.functions.periods import month_start
 from forecourt.functions.rules import is_tire
-from forecourt.operators.joins import lookup, possibly_in
+from forecourt.operators.joins import lookup, lookup_hot_apart, possibly_in
 from forecourt.plans.base.catalog import part_weights
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
@@ -44,7 +44,7 @@ def monthly_totals(ledger: DataFrame, *by: Column | str) -> DataFrame:
 def non_tire_lines(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     """The lines of products with a non-tire listing; each counts ``non_tire_weight`` times."""
     weights = part_weights(catalog, programme).where(F.col("non_tire_weight").isNotNull())
-    return lookup(sale_lines(ledger), weights, ["part_number"])
+    return lookup_hot_apart(sale_lines(ledger), weights, "part_number")
 
 
 def sum_non_tire_value() -> Column:
@@ -54,15 +54,15 @@ def sum_non_tire_value() -> Column:
 
 def split_by_weights(ledger: DataFrame, weights: DataFrame, *by: Column | str) -> DataFrame:
     """:func:`split_sales` for the products in ``weights``, a result of ``part_weights``."""
-    return (
-        lookup(sale_lines(ledger), weights, ["part_number"])
-        .groupBy(*DEALER_MONTH, *by)
-        .agg(
-            sum_non_tire_value().alias("non_tire_sales"),
-            F.sum(F.col("units") * F.col("tire_weight")).alias("tire_units"),
-            F.coalesce(F.sum("non_tire_weight"), F.lit(0)).alias("non_tire_matches"),
-            F.coalesce(F.sum("tire_weight"), F.lit(0)).alias("tire_matches"),
-        )
+    return _sum_weighted(lookup(sale_lines(ledger), weights, ["part_number"]), *by)
+
+
+def _sum_weighted(lines: DataFrame, *by: Column | str) -> DataFrame:
+    return lines.groupBy(*DEALER_MONTH, *by).agg(
+        sum_non_tire_value().alias("non_tire_sales"),
+        F.sum(F.col("units") * F.col("tire_weight")).alias("tire_units"),
+        F.coalesce(F.sum("non_tire_weight"), F.lit(0)).alias("non_tire_matches"),
+        F.coalesce(F.sum("tire_weight"), F.lit(0)).alias("tire_matches"),
     )
 
 
@@ -72,7 +72,7 @@ def split_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = ST
     A line counts once per catalogue row of its product. A sum is null, not 0, if nothing contributes to
     it; ``non_tire_matches`` and ``tire_matches`` tell "no lines" from "lines without amounts".
     """
-    return split_by_weights(ledger, part_weights(catalog, programme))
+    return _sum_weighted(lookup_hot_apart(sale_lines(ledger), part_weights(catalog, programme), "part_number"))
 
 
 def split_tire_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:

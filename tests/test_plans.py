@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import Inputs
-from forecourt.operators.joins import lookup, with_group_totals
+from forecourt.operators.joins import lookup, lookup_hot_apart, with_group_totals
 from forecourt.plans.base.payout import payout_of
 from forecourt.plans.base.sales import split_sales, split_tire_sales
 from forecourt.plans.reports.eligibility import labelled_scores
 from forecourt.plans.reports.incentives import payments_with_totals
 from forecourt.plans.reports.rankings import top_dealers, top_tire_sellers
 from forecourt.plans.reports.totals import DEALER_SALES, dealer_totals
+from tests.builders import bag
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -97,3 +98,28 @@ def test_lines_that_are_no_tires_are_shed_before_any_shuffle(inputs, configure):
     above_the_scan = re.split(r"FileScan parquet \[dealernumber", executed_plan(tires))[0]
     assert re.search("BroadcastHashJoin .*LeftSemi", above_the_scan.rpartition("Exchange hashpartitioning")[2])
     assert set(tires.collect()) == with_broadcast
+
+
+def test_best_sellers_skip_the_shuffle_when_the_catalogue_is_too_large_to_broadcast(spark, inputs, configure):
+    unsold = spark.range(20_000).selectExpr("md5(string(id)) AS part_number", "'Brakes' AS part_category_2")
+    catalog = inputs.catalog.unionByName(unsold, allowMissingColumns=True)
+    with_broadcast = bag(split_sales(inputs.ledger, catalog))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    split = split_sales(inputs.ledger, catalog)
+    above_the_scans = re.split(r"FileScan parquet \[dealernumber", executed_plan(split))[:-1]
+    hot, others = [plan.rpartition("Exchange hashpartitioning")[2] for plan in above_the_scans]
+    assert re.search("BroadcastHashJoin .*Inner", hot) and re.search("BroadcastHashJoin .*LeftAnti", others)
+    assert bag(split) == with_broadcast
+
+
+@pytest.mark.parametrize(
+    ("key", "two_ways"),
+    [("IF(id % 3 = 0, 7, nullif(id, 1))", True), ("IF(id % 3 = 0, NULL, id)", False), ("id", False)],
+)
+def test_a_join_takes_two_ways_only_for_hot_keys_and_loses_no_row(spark, configure, key, two_ways):
+    rows = spark.range(30_000).selectExpr("id DIV 2 AS value", f"string({key}) AS key")
+    table = spark.range(20_000).selectExpr("string(id) AS key", "id AS weight")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    joined = lookup_hot_apart(rows, table, "key")
+    assert ("Union" in executed_plan(joined)) == two_ways
+    assert bag(joined) == bag(rows.join(table, "key"), *joined.columns)
