@@ -6,7 +6,7 @@ payout, but B sold no tires and D nothing else, which voids their payments. C is
 
 from collections import Counter
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -19,7 +19,16 @@ from tests.small_network import SMALL_NETWORK
 
 APRIL, LATE = date(2017, 4, 1), "2017-05-11 00:00:00"
 IN_APRIL = "month_start = DATE '2017-04-01'"
+APRIL_END, MAY = date(2017, 4, 30), date(2017, 5, 1)
 ONE_WINNER = {"programme": Programme(top_dealer_places=1)}
+# C moves West, which overrules a move East, is renamed, and leaves. The last change has no valid type.
+MOVES = [
+    (1, "2017-01-01", "upsert", "C", "Cedar", "East", None),
+    (2, "2017-01-01", "upsert", "C", "Cedar", "West", None),
+    (3, "2017-03-01", "upsert", "C", "Cypress", "West", None),
+    (4, MAY, "delete", "C", None, None, None),
+    (5, "2017-06-01", "UPSERT", "C", "Cedar", "North", None),
+]
 
 
 @dataclass(frozen=True)
@@ -142,6 +151,113 @@ EXAMPLES = {
         [("A", 2017, 1000, 1900, 0, 0, 900, 0), ("B", 2017, 1000, 1000, 1000, -1050, 50, 0)]
     ),
     "rolling_dealer_sales": Example([("A", APRIL, 1900, 1900, 1900, 1900, 1000)], where=f"dealer = 'A' AND {IN_APRIL}"),
+    # C has no prior year, but its 3,000 help the North from 2,000 to 6,000. D's prior is zero.
+    "relative_growth_all_months": Example(
+        [
+            ("NATIONAL", APRIL, APRIL_END, 1, "A", "North", "2017 April", 1, 2, 0.5),
+            ("NATIONAL", APRIL, APRIL_END, 1, "B", "North", "2017 April", 0, 2, 0),
+            ("NATIONAL", APRIL, APRIL_END, 1, "C", "North", "2017 April", 0, 2, 0),
+            ("NATIONAL", APRIL, APRIL_END, 1, "D", "South", "2017 April", 0, 0, 0),
+        ],
+        {"sales_ledger": [sale("A", "P1", APRIL, 100), sale("C", "P1", APRIL, 1800)]},
+        where="year(from_period) = 2017",
+    ),
+    # B's 350.50 fall beyond the limit, and so out of both totals.
+    "capped_incentive_totals": Example(
+        [("NATIONAL", "A", "2017 April", "North", "Alder", APRIL, APRIL_END, 1, 722.5, 722.5, 722.5)],
+        {"sales_ledger": [sale("B", "W1", "2017-04-02", 80)]},
+        {"row_limit": 1},
+    ),
+    "dealer_region_history": Example(
+        [("C", "North", None, date(2017, 1, 1)), ("C", "West", date(2017, 1, 1), MAY), ("E", "North", None, None)],
+        {"entity_changes": MOVES},
+        where="dealernumber IN ('C', 'E')",
+    ),
+    "region_sales_as_of": Example(
+        [(APRIL, "North", "North", 6, 7900), (APRIL, "North", "West", 2, 1200), (MAY, "North", "unknown", 1, 7)],
+        {"entity_changes": MOVES, "sales_ledger": [sale("C", "P1", MAY, 7)]},
+        where="register_region = 'North' AND year(month_start) = 2017",
+    ),
+    # E's 5,000 and the line of 200 lie exactly on the limits, and are not flagged.
+    "unit_price_outliers": Example(
+        [("A", "P1", MAY, Decimal(price), 1, Decimal(price), 1000, 7) for price in ("199.99", "5000.01")],
+        {"sales_ledger": [sale("A", "P1", MAY, price) for price in ("199.99", "200", "5000.01")]},
+    ),
+    # 29 July is the ninetieth day after the sale.
+    "match_returns_to_sales": Example(
+        [
+            ("B", "P1", APRIL_END, -5, -1, APRIL_END, 2, False),
+            ("B", "P1", date(2017, 7, 29), -5, -1, APRIL_END, 2, True),
+            ("B", "P1", date(2017, 7, 30), -5, -1, None, None, None),
+        ],
+        {"sales_ledger": [sale("B", "P1", day, -5, -1) for day in (APRIL_END, "2017-07-29", "2017-07-30")]},
+    ),
+    # Exactly 80% come before W1 and exactly 95% before P2, so each opens the next class.
+    "part_abc_classes": Example(
+        [("P1", 8000, 1, 0.8, "A"), ("W1", 1500, 2, 0.95, "B"), ("P2", 450, 3, 0.995, "C"), ("X1", 50, 4, 1, "C")],
+        {"sales_ledger": [sale("A", "P1", MAY, -2050), sale(None, "W1", None, 700), sale("A", "P2", MAY, -50)]},
+    ),
+    # Brakes go from 4,000 to 12,000.
+    "part_relative_growth": Example(
+        [("P1", APRIL, "brakes", 8000, 2000, 3, 2, 1.5), ("P3", APRIL, "brakes", 4000, 2000, 1, 2, 0.5)],
+        {
+            "part_catalog": [("P3", " BRAKES", None, None)],
+            "sales_ledger": [sale("A", "P1", APRIL, -50), sale("A", "P3", APRIL, 4000)]
+            + [sale("B", "P3", "2016-04-09", 2000)],
+        },
+    ),
+    # P1 leads by way of P2 to a number that isn't catalogued. W1 and X1 replace each other.
+    "superseded_part_sales": Example(
+        [("P1", "P9", 2, 10050, 10550), ("P2", "P9", 1, 500, 10550)]
+        + [("W1", "W1", None, 800, 850), ("X1", "W1", None, 50, 850)],
+        {
+            "part_catalog": [
+                (old, None, None, new) for old, new in {"P1": "P2", "P2": "P9", "W1": "X1", "X1": "W1"}.items()
+            ]
+        },
+    ),
+    # P2 is listed twice, so its 250 count as 500.
+    "daily_objective_pace": Example(
+        [
+            ("B", date(2017, 4, 15), 500, 500, "Tier 1", 1),
+            ("B", date(2017, 4, 20), 0, 500, "Tier 1", 0.75),
+            ("B", APRIL_END, 750, 1250, "Tier 3", 1.25),
+        ],
+        {"sales_ledger": [sale("B", "P2", "2017-04-15", 250), sale("B", "P1", APRIL_END, -200, -1)]},
+        where="dealer = 'B' AND day(calendardate) IN (15, 20, 30)",
+    ),
+    # With 100 more, B joins C in tier 3 for April. C has no result in May, and D had none in April.
+    "tier_transitions": Example(
+        [(MAY, "Tier 4", "Tier 2", 1, 1), (MAY, "None", "Tier 3", 1, 1)]
+        + [(MAY, "Tier 3", "Tier 4", 1, 0.5), (MAY, "Tier 3", "None", 1, 0.5)],
+        {
+            "sales_ledger": [sale("B", "P1", APRIL, 100)]
+            + [sale(dealer, "P1", MAY, value) for dealer, value in {"A": 950, "B": 2000, "D": 1000}.items()],
+            "dealer_objectives": [(dealer, "201705", "1000", "10", "20", "30") for dealer in "ABD"],
+        },
+    ),
+    # June has no score, which ends A's run and leaves its sales out.
+    "eligibility_streaks": Example(
+        [
+            ("A", APRIL, MAY, "ELIGIBLE", 2, 1907),
+            ("A", date(2017, 7, 1), date(2017, 7, 1), "ELIGIBLE", 1, 0),
+            ("C", APRIL, APRIL, "NOT ELIGIBLE", 1, 1200),
+        ],
+        {
+            "sales_ledger": [sale("A", "P1", MAY, 7), sale("A", "P1", "2017-06-01", 9)],
+            "dealer_penetration": [("A", month, "0.5") for month in ("05 2017", "07 2017")],
+        },
+        where="dealer IN ('A', 'C')",
+    ),
+    # April ends on a Sunday, so sales on the two sides of that night share three of their four periods.
+    "stream_region_sliding_sales": Example(
+        [
+            ("South", MAY - timedelta(weeks=back), date(2017, 5, 28) - timedelta(weeks=back), lines, total)
+            for back, (lines, total) in enumerate([(1, 7), (2, 307), (2, 307), (2, 307), (1, 300)])
+        ],
+        {"sales_ledger": [sale("D", "P1", MAY, 7)]},
+        where="region = 'South' AND year(from_period) = 2017",
+    ),
 }
 
 
