@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.classifier import score_documents
-from forecourt.llm.corpus import read_documents, stored
 from forecourt.llm.lines import apply_bitmaps, keep_bitmaps
 from forecourt.llm.mixing import mixed_documents
 from forecourt.llm.queries import (
@@ -21,6 +20,7 @@ from forecourt.llm.queries import (
     standard_packing,
 )
 from forecourt.llm.simhash import drop_near_duplicates
+from forecourt.llm.stages import run_stages
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -75,9 +75,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    They go to ``output_dir``, where a stopped run can go on, or else to a new folder inside the shared one.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)

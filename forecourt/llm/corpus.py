@@ -1,10 +1,12 @@
 """Reading documents, recognising them again, and bringing findings back to their texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.sources import files
 from forecourt.sources.workspace import materialize
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
@@ -24,6 +26,12 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def corpus_signature(spark: SparkSession, folder: str) -> str:
+    """A short text that tells one state of the documents and labels from another."""
+    tables = [f"{folder}/{name}.parquet" for name in ("documents", "labels")]
+    return "; ".join(files.signature(spark, [table]) for table in tables if files.exists(spark, table))
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -38,18 +46,24 @@ def identity() -> list[Column]:
     return [doc_key.alias("doc_key"), F.hash("text").alias("text_key")]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder, and free the shuffle files that were needed to get them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let every write inside the block free the shuffle files that it needed.
 
     Spark would otherwise keep those until its next garbage collection, and they can be as large as the corpus.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared scratch folder, and free the shuffle files that were needed to get them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def spare_name(rows: DataFrame, *reserved: str) -> str:
