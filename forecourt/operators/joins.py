@@ -41,14 +41,15 @@ def _same_text(left: Column, right: Column) -> Column:
 
 
 def lookup_hot_apart(
-    rows: DataFrame, table: DataFrame, key: str, sample_share: float = 0.01, min_hot_share: float = 0.1
+    rows: DataFrame, table: DataFrame, key: str, sample_share: float = 0.01, min_hot_share: float = 0.5
 ) -> DataFrame:
     """An inner :func:`lookup` that keeps the rows of hot keys out of the shuffle. ``table`` has one row per key.
 
     A table that looks too large to broadcast is stored, so that Spark sees its true size. If it is still too large,
     only its hot keys are broadcast: those with at least 1/n of a sample of ``rows``, which bounds their number by
-    the n that fit the threshold. That reads ``rows`` again, so it is done only if it spares ``min_hot_share`` of them
-    the shuffle. The sample decides which way a row takes, never what it is joined to.
+    the n that fit the threshold. That reads ``rows`` again, so it is done only if it spares over ``min_hot_share`` of
+    them the shuffle; milder skew is left to adaptive execution. The sample decides which way a row takes, never what
+    it is joined to.
     """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     room = threshold // _BYTES_PER_HOT_KEY

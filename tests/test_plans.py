@@ -14,6 +14,7 @@ from forecourt.plans.reports.eligibility import labelled_scores
 from forecourt.plans.reports.incentives import payments_with_totals
 from forecourt.plans.reports.rankings import top_dealers, top_tire_sellers
 from forecourt.plans.reports.totals import DEALER_SALES, dealer_totals
+from forecourt.sources.workspace import materialize
 from tests.builders import bag
 
 
@@ -101,11 +102,13 @@ def test_lines_that_are_no_tires_are_shed_before_any_shuffle(inputs, configure):
 
 
 def test_best_sellers_skip_the_shuffle_when_the_catalogue_is_too_large_to_broadcast(spark, inputs, configure):
-    unsold = spark.range(20_000).selectExpr("md5(string(id)) AS part_number", "'Brakes' AS part_category_2")
-    catalog = inputs.catalog.unionByName(unsold, allowMissingColumns=True)
-    with_broadcast = bag(split_sales(inputs.ledger, catalog))
+    added = spark.range(20_000).selectExpr("md5(string(id)) AS part_number", "'Brakes' AS part_category_2")
+    catalog = inputs.catalog.unionByName(added, allowMissingColumns=True)
+    best_seller = inputs.ledger.withColumn("part_number", F.expr("IF(units = 1, md5('1'), md5('2'))"))
+    ledger = materialize(inputs.ledger.union(best_seller).union(best_seller))
+    with_broadcast = bag(split_sales(ledger, catalog))
     configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
-    split = split_sales(inputs.ledger, catalog)
+    split = split_sales(ledger, catalog)
     above_the_scans = re.split(r"FileScan parquet \[dealernumber", executed_plan(split))[:-1]
     hot, others = [plan.rpartition("Exchange hashpartitioning")[2] for plan in above_the_scans]
     assert re.search("BroadcastHashJoin .*Inner", hot) and re.search("BroadcastHashJoin .*LeftAnti", others)
@@ -114,7 +117,7 @@ def test_best_sellers_skip_the_shuffle_when_the_catalogue_is_too_large_to_broadc
 
 @pytest.mark.parametrize(
     ("key", "two_ways"),
-    [("IF(id % 3 = 0, 7, nullif(id, 1))", True), ("IF(id % 3 = 0, NULL, id)", False), ("id", False)],
+    [("IF(id % 3 > 0, 7, nullif(id, 3))", True), ("IF(id % 3 > 0, NULL, id)", False), ("IF(id % 5 > 0, id, 7)", False)],
 )
 def test_a_join_takes_two_ways_only_for_hot_keys_and_loses_no_row(spark, configure, key, two_ways):
     rows = spark.range(30_000).selectExpr("id DIV 2 AS value", f"string({key}) AS key")
