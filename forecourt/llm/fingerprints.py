@@ -3,9 +3,12 @@
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the range. Unlike a signature of a fixed size it
 grows with its text, and whether a shingle is kept doesn't depend on the rest. So the union of two sketches is the
 sketch of both texts, and a paragraph's sketch is a subset of that of any book that holds it.
+
+A text of a few words may have no hash that low. Its lowest hash then stands in, so that unrelated short texts don't
+all share the empty sketch. Such a text is recognised in its copies, but not inside a much longer text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +18,15 @@ from forecourt.llm.corpus import WORD, whole_text
 _HIGHEST_HASH = 2**63 - 1
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As a lambda's argument the value is worked out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def scaled_sketch(text: Column, scale: int = 8, shingle_words: int = 5) -> Column:
-    """The sorted, distinct hashes that a text's word shingles have below the threshold.
+    """The sorted, distinct hashes that a text's word shingles have below the threshold, or else the lowest.
 
-    Words compare exactly. A text with too few words is one shingle; one with none has an empty sketch, as short
-    texts may have by chance.
+    Words compare exactly. A text with too few words is one shingle, and only one with none has an empty sketch.
     """
 
     def of_words(words: Column) -> Column:
@@ -31,24 +38,28 @@ def scaled_sketch(text: Column, scale: int = 8, shingle_words: int = 5) -> Colum
         return F.sort_array(F.array_distinct(rescale(hashes, scale)))
 
     word_hashes = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    # As a lambda's argument the words are worked out once, and not again for every shingle.
-    return F.transform(F.array(word_hashes), of_words)[0]
+    return _once(word_hashes, of_words)
 
 
 def rescale(sketch: Column, scale: int) -> Column:
     """The sketch that the same text has at a larger ``scale``."""
-    return F.filter(sketch, lambda value: value <= _HIGHEST_HASH // scale)
+
+    def lowest(hashes: Column) -> Column:
+        threshold = F.greatest(F.lit(_HIGHEST_HASH // scale), F.array_min(hashes))
+        return _once(threshold, lambda highest: F.filter(hashes, lambda value: value <= highest))
+
+    return _once(sketch, lowest)
 
 
-def merge(left: Column, right: Column) -> Column:
-    """The sketch of two texts together."""
-    return F.sort_array(F.array_union(left, right))
+def merge(left: Column, right: Column, scale: int = 8) -> Column:
+    """The sketch of the shingles of two texts together, given their sketches at that ``scale``."""
+    return F.sort_array(rescale(F.array_union(left, right), scale))
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too, however much longer it is.
 
-    An empty sketch gives 1 with another empty one, which it equals, and 0 with any other.
+    A text without words gives 1 with another such text, and 0 with any other.
     """
     both_empty = (F.size(whole) == 0).cast("double")
     return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part)).otherwise(both_empty)

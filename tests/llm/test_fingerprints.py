@@ -15,7 +15,7 @@ def plain_sketch(text: str | None, scale: int = 8) -> list[int]:
         for word in words[start : start + 5]:
             chained = xxh64_intdigest(word, chained)
         hashes.add(chained >> 1)
-    return sorted(value for value in hashes if value * scale < 2**63)
+    return sorted(value for value in hashes if value * scale < 2**63) or sorted(hashes)[:1]
 
 
 def test_a_sketch_holds_every_shingle_hash_below_the_threshold(spark, corpus):
@@ -39,6 +39,20 @@ def test_containment_holds_between_very_unequal_texts(spark):
     assert row.reverse == pytest.approx(400 / 20_400, abs=0.01)
 
 
+def test_short_texts_are_like_their_copies_and_unlike_each_other(spark):
+    text, other = F.format_string("note %d", "id"), F.format_string("memo %d", "id")
+    texts = spark.range(100).withColumns({"text": text, "copy": text, "other": other})
+    rows = fingerprint_texts(texts, ["copy", "other"]).collect()
+    assert len({tuple(row.text_sketch) for row in rows}) == 100
+    assert {(row.text_in_copy, row.text_in_other) for row in rows} == {(1, 0)}
+
+
+def test_a_stand_in_hash_gives_way_to_any_lower_one_in_a_merge(spark):
+    low, high, higher = F.lit([3, 5]).cast("array<long>"), F.lit([2**61]), F.lit([2**62])
+    merged = spark.range(1).select(merge(high, low), merge(higher, high), merge(high, scaled_sketch(F.lit(""))))
+    assert tuple(merged.first()) == ([3, 5], [2**61], [2**61])
+
+
 def test_sketches_merge_rescale_and_print(spark):
     left, right, empty = (scaled_sketch(F.lit(text)) for text in (prose(1, 300), prose(2, 300), ""))
     results = [merge(left, right), rescale(left, 32), containment(empty, empty), containment(empty, left)]
