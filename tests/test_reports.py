@@ -12,9 +12,11 @@ from forecourt.jobs import JOBS
 from forecourt.plans.base.payout import payout_of
 from forecourt.plans.reports import publishing
 from forecourt.plans.reports.publishing import InputsChanged, publish_all_reports
+from forecourt.sources import files
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import SchemaMismatch
 from forecourt.sources.schemas import OPTIONAL_COLUMNS, PAYOUT_INPUTS
+from forecourt.sources.workspace import shared_folder
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
 from tests.small_network import SMALL_NETWORK
@@ -78,6 +80,17 @@ def test_report_for_april(april, name):
     assert april[name].result() == Counter(("Ruritania", date(2017, 4, 30), 1, *row) for row in APRIL[name][1])
 
 
+@pytest.mark.parametrize("name", ["parts_tier_report", "parts_incentive_report", "relative_growth_report"])
+def test_a_published_report_leaves_no_scratch_tables(spark, small_dir, configure, name):
+    # With so low a threshold the catalogue counts as large, and is stored before the join.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256"})
+    scratch = f"{shared_folder(spark)}/forecourt-scratch"
+    before = set(files.children(spark, scratch))
+    report = JOBS[name](spark, small_dir)
+    assert set(files.children(spark, scratch)) <= before
+    assert report.count() > 0
+
+
 def test_plain_forms_are_written_without_the_envelope(spark, small_dir, tmp_path):
     runs = run_together(lambda name: JOBS[name](spark, small_dir, tmp_path, plain=True).count(), PLAIN_HEADERS)
     for name, header in PLAIN_HEADERS.items():
