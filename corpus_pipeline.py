@@ -18,6 +18,7 @@ from forecourt.llm.queries import (
     quality_model,
     standard_mix,
     standard_packing,
+    standard_sequences,
 )
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.llm.stages import run_stages
@@ -62,10 +63,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 2,048 tokens. A document that was taken twice is packed twice."""
+    """Lay every row out in sequences of 2,048 tokens.
+
+    A document that was taken twice is packed twice, and a null or empty text is packed as its end id alone.
+    """
     return standard_packing(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack like :func:`pack_sequences`, but return one row per sequence, with its padded token ids."""
+    return standard_sequences(docs)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", remove_shared_lines),
@@ -81,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     They go to ``output_dir``, where a stopped run can go on, or else to a new folder inside the shared one.
     """
     return run_stages(spark, STAGES, sf_dir, output_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like :func:`run`, but end with the token ids that a trainer reads instead of their layout.
+
+    Given the ``output_dir`` of a finished :func:`run`, it reuses the mixed documents and only packs them again.
+    """
+    return run_stages(spark, [*STAGES[:-1], ("sequences", fill_sequences)], sf_dir, output_dir)

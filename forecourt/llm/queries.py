@@ -12,7 +12,7 @@ from forecourt.llm.encoding import tokenizer_path
 from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.lines import apply_bitmaps, keep_bitmaps
 from forecourt.llm.mixing import cycled_weights, document_sizes, draw_mix, source_targets
-from forecourt.llm.packing import lanes_for, pack_pieces, tokenize_pieces
+from forecourt.llm.packing import assemble_sequences, lanes_for, pack_pieces, tokenize_pieces
 from forecourt.llm.rules import BASE_POLICY, WEB_POLICY, apply_policy, rule_ledger
 from forecourt.llm.simhash import SimHash, near_duplicate_groups
 from forecourt.llm.suffix_array import remove_repeated_bytes
@@ -21,6 +21,7 @@ from forecourt.llm.suffix_tree import remove_copied_words
 SIMHASH = SimHash(shingle_words=3, radius=2, seed=42)
 QUALITY_THRESHOLD = 0.7
 BOILERPLATE_DOCUMENTS = 10
+SEQUENCE_TOKENS = 2048
 # The notices that count as certain when they are spelt exactly.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 
@@ -50,12 +51,22 @@ def standard_mix(documents: DataFrame) -> DataFrame:
     return draw_mix(sizes, source_targets(sizes, cycled_weights(sizes, (5, 2, 1)), share=1.5, max_epochs=2))
 
 
+def _standard_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    return tokenize_pieces(documents, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS, by_word=True)
+
+
 def standard_packing(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The layout of the documents in sequences of 2,048 tokens, with a checksum in place of each piece's ids."""
-    tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
-    pieces = tokenize_pieces(documents, tokenizer, end_id=1, capacity=2048, by_word=True)
+    pieces = _standard_pieces(documents, tokenizer_dir)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, lanes_for(documents), capacity=2048)
+    return pack_pieces(digests, lanes_for(documents), capacity=SEQUENCE_TOKENS)
+
+
+def standard_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`standard_packing` lays out, each with its token ids and padded with id 0."""
+    packed = pack_pieces(_standard_pieces(documents, tokenizer_dir), lanes_for(documents), capacity=SEQUENCE_TOKENS)
+    return assemble_sequences(packed, pad_id=0, capacity=SEQUENCE_TOKENS)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -56,6 +58,22 @@ def test_without_labels_no_document_is_rejected(spark, odd_corpus, empty_corpus)
     assert corpus_pipeline.filter_quality(spark, documents, empty_corpus).count() == documents.count()
 
 
+def test_training_sequences_hold_the_tokens_that_the_layout_describes(spark, odd_corpus, tmp_path):
+    layout = corpus_pipeline.run(spark, odd_corpus, tmp_path).collect()
+    sequences = corpus_pipeline.training_sequences(spark, odd_corpus, tmp_path).collect()
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
+    assert layout and set(ids) == {piece.sequence_id for piece in layout}
+    for piece in layout:
+        assert zlib.crc32(ids[piece.sequence_id][piece.offset : piece.offset + piece.length]) == piece.ids_crc32
+    assert sum(row.tokens for row in sequences) == sum(piece.length for piece in layout)
+    assert not any(ids[row.sequence_id][row.tokens :].any() for row in sequences)
+    assert len(list((tmp_path / "mix_sources").glob("write=*"))) == 1
+
+
+def test_no_documents_fill_no_sequences(spark, empty_corpus):
+    assert corpus_pipeline.fill_sequences(spark, read_documents(spark, empty_corpus), empty_corpus).collect() == []
+
+
 def test_an_empty_corpus_runs_through(spark, empty_corpus):
     packed = corpus_pipeline.run(spark, empty_corpus)
     assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
