@@ -22,17 +22,22 @@ _PATH_BITS = (12, 8, *[4] * 10)
 _DOUBT = 3
 
 
-def _tree_keys(trees: int) -> str:
-    """An SQL array with each tree's ``bucket`` and ``path`` for a ``signature``."""
-    keys = []
-    for tree in range(trees):
-        further = random.Random(tree).sample(range(_HASHES), len(_PATH_BITS))
-        steps = [
-            f"(signature[{row}] & {2**bits - 1}) * {2 ** sum(_PATH_BITS[level + 1 :])}L"
-            for level, (row, bits) in enumerate(zip(further, _PATH_BITS))
-        ]
-        keys.append(f"struct(xxhash64({tree}, signature[{tree % _HASHES}]) AS bucket, {' + '.join(steps)} AS path)")
-    return f"array({', '.join(keys)})"
+def _tree_keys(signatures: DataFrame, trees: int) -> DataFrame:
+    """Each set's ``bucket`` and ``path`` in every tree.
+
+    The trees are rows that share one expression. With one expression each, they would be too much to compile.
+    """
+    further = [tuple(random.Random(tree).sample(range(_HASHES), len(_PATH_BITS))) for tree in range(trees)]
+    choices = ", ".join(f"array{rows}" for rows in further)
+    steps = [
+        f"(signature[further[{level}]] & {2**bits - 1}) * {2 ** sum(_PATH_BITS[level + 1 :])}L"
+        for level, bits in enumerate(_PATH_BITS)
+    ]
+    return signatures.selectExpr("*", f"posexplode(array({choices})) AS (tree, further)").selectExpr(
+        "struct(size, id) AS own",
+        f"xxhash64(tree, signature[tree % {_HASHES}]) AS bucket",
+        f"{' + '.join(steps)} AS path",
+    )
 
 
 def likely_pairs(members: DataFrame, threshold: float, trees: int = 100, neighbours: int = 2) -> DataFrame:
@@ -46,7 +51,7 @@ def likely_pairs(members: DataFrame, threshold: float, trees: int = 100, neighbo
         .groupBy("id")
         .agg(F.count("*").alias("size"), F.expr(f"array({lowest})").alias("signature"))
     )
-    keys = materialize(signatures.selectExpr("struct(size, id) AS own", f"inline({_tree_keys(trees)})"))
+    keys = materialize(_tree_keys(signatures, trees))
     placed = materialize(with_place(keys, ["bucket"], ["path", "own"]).drop("path"))
     ahead = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + neighbours)))
     pairs = (
