@@ -2,7 +2,7 @@
 
 This is an LSH forest (Bawa, Condie and Ganesan, 2005). In each tree, a set's first MinHash value names its bucket
 and further ones split the bucket ever more finely. Sorting a bucket by those values lays its smallest sub-buckets side
-by side, and each set is paired with the next few. So a crowded bucket is neither cut short nor joined with itself.
+by side, and each set is paired with the next few. So the more crowded a bucket, the more of its pairs are missed.
 """
 
 import math

@@ -1,14 +1,16 @@
 """Nearest neighbours among sets, by Jaccard similarity.
 
-Equal sets are searched as one, and every candidate pair's true similarity is computed. There are two ways to find
-the candidates:
+Equal sets are searched as one, and every candidate pair's true similarity is computed. The search misses no neighbour:
 
-- By default they come from :mod:`forecourt.operators.minhash`. Their number grows in step with the sets, and a few
-  neighbours may be missed.
-- The exact way is a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set sorted
+- Most pairs go through a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set sorted
   from its rarest item to its commonest, two sets that must share ``k`` items meet well before their last ``k``. So
-  the join skips each set's commonest items and still misses no pair. Among sets that consist largely of the same
-  common items, its work grows with the square of their number.
+  the join skips each set's commonest items and still misses no pair.
+- A set is *dense* if its crowded items alone could take it to the threshold. The filter would let nearly every pair of
+  dense sets through, so :mod:`forecourt.operators.all_pairs` compares those. That work grows with the square of their
+  number.
+
+With ``exact=False`` the candidates come from :mod:`forecourt.operators.minhash` instead. Their number grows in step
+with the sets, but the more sets are alike, the more neighbours are missed.
 """
 
 from fractions import Fraction
@@ -16,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.all_pairs import best_pairs
 from forecourt.operators.duplicates import copied_groups
 from forecourt.operators.joins import lookup, with_group_totals
 from forecourt.operators.minhash import likely_pairs
@@ -24,13 +27,13 @@ from forecourt.sources.workspace import materialize
 
 # A candidate pair must show this share of its required overlap among its rarer items.
 _EVIDENCE = Fraction(1, 3)
-# An item in more sets than this is crowded. Its sets are joined in tiles of this many, each a task's work.
+# An item in more sets than this is crowded. Dense sets are compared in tiles of about this many.
 _TILE_SETS = 1000
 # A set's items are joined to other rows in blocks of about this many.
 _BLOCK_ITEMS = 1000
 
 
-def most_similar(members: DataFrame, threshold: float, n: int, min_items: int = 1, exact: bool = False) -> DataFrame:
+def most_similar(members: DataFrame, threshold: float, n: int, min_items: int = 1, exact: bool = True) -> DataFrame:
     """For each ``id`` of the distinct rows (id, item), the ``n`` most similar other sets as ``peer``.
 
     Only sets with ``min_items`` items and pairs with a ``similarity`` of ``threshold`` or more take part.
@@ -43,10 +46,9 @@ def most_similar(members: DataFrame, threshold: float, n: int, min_items: int =
     copies = copied_groups(members, [], "id", ["item"]).select("id", "original")
     owners = lookup(sizes, copies, ["id"], "left").select("id", F.coalesce("original", "id").alias("original"))
 
-    pairs = _similar_pairs(lookup(members, copies, ["id"], "left_anti"), Fraction(str(threshold)), exact)
-    both_ways = F.stack(F.lit(2), "small", "large", "large", "small").alias("original", "other")
+    pairs = _similar_pairs(lookup(members, copies, ["id"], "left_anti"), Fraction(str(threshold)), n, exact)
     own = owners.where(F.col("id") == F.col("original")).select("original", "original", F.lit(1.0))
-    links = pairs.select(both_ways, "similarity").union(own)
+    links = pairs.withColumnRenamed("id", "original").union(own)
 
     # A set's first n + 1 owners are all that can reach anyone's top n, even after leaving out oneself.
     first_owners = top_rows(owners, ["original"], ["id"], n + 1).selectExpr("original AS other", "id AS peer")
@@ -71,30 +73,38 @@ def with_items(rows: DataFrame, members: DataFrame, key: str, item: str) -> Data
     return lookup(rows, items, [key, "block"]).drop("block", "blocks")
 
 
-def _similar_pairs(members: DataFrame, threshold: Fraction, exact: bool) -> DataFrame:
-    """Pairs of a ``small`` set and a ``large`` one that reach the threshold, with their similarity."""
+def _similar_pairs(members: DataFrame, threshold: Fraction, n: int, exact: bool) -> DataFrame:
+    """Pairs of an ``id`` and an ``other`` set that reach the threshold and may be among its best ``n``."""
     if exact:
-        counted = with_group_totals(members, ["item"], holders=F.count("*"))
+        counted = with_group_totals(materialize(members), ["item"], holders=F.count("*"))
         commonest_first, crowded = [F.desc("holders"), "item"], (F.col("holders") > _TILE_SETS).cast("int")
-        members = materialize(running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded))
-        candidates = materialize(_candidates(members, threshold))
+        ordered = running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded)
+        dense = F.col("group_crowded") >= _times_rounded_up(F.col("size"), threshold)
+        members = materialize(ordered.withColumn("dense", dense))
+        pairs = _overlaps(_candidates(members, threshold), members)
+        pairs = pairs.unionByName(best_pairs(members.where("dense"), n, _TILE_SETS))
     else:
         members = materialize(members)
-        candidates = materialize(likely_pairs(members, float(threshold)))
+        pairs = _overlaps(likely_pairs(members, float(threshold)), members)
+
+    shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select("id", "other", (shared / either).alias("similarity"))
 
-    of_small = with_items(candidates, members.selectExpr("id AS small", "item"), "small", "item")
+
+def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of a ``small`` and a ``large`` set both ways, as ``id`` and ``other``, with its ``shared`` items."""
+    of_small = with_items(materialize(candidates), members.selectExpr("id AS small", "item"), "small", "item")
     in_both = of_small.join(members.selectExpr("id AS large", "item"), ["large", "item"], "left_semi")
-    shared, either = F.col("count"), F.col("sizes") - F.col("count")
-    return (
-        in_both.groupBy("small", "large", "sizes")
-        .count()
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("small", "large", (shared / either).alias("similarity"))
-    )
+    both_ways = F.stack(F.lit(2), "small", "large", "large", "small").alias("id", "other")
+    return in_both.groupBy("small", "large", "sizes").count().select(both_ways, F.col("count").alias("shared"), "sizes")
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that could reach the threshold if they also shared all the items that the join skipped."""
+    """The pairs that could reach the threshold if they also shared all the items that the join skipped.
+
+    Pairs of two dense sets are left out. In any other pair one set skips all its crowded items, so none is joined.
+    """
 
     def overlap_needed(sizes: Column) -> Column:
         return _times_rounded_up(sizes, threshold / (1 + threshold))
@@ -102,24 +112,24 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     def usually_skipped(overlap: Column) -> Column:
         return overlap - _times_rounded_up(overlap, _EVIDENCE)
 
-    def side(name: str, least_overlap: Column, tile: Column) -> DataFrame:
+    def side(name: str, least_overlap: Column) -> DataFrame:
         """The items by which a set enters the join, if any partner must share ``least_overlap`` with it."""
         # Crowded items are costly to join, so they are skipped too, as far as no pair can be missed by it.
         skipped = F.greatest(usually_skipped(least_overlap), F.least("group_crowded", least_overlap - 1))
         return (
             ordered.withColumns({"position": F.col("running_items"), "skipped": skipped})
-            .where("position > skipped")
-            .select("item", tile.alias("tile"), F.struct("size", "id", "position", "skipped").alias(name))
+            .where((F.col("position") > F.col("skipped")) & (F.col("holders") <= _TILE_SETS))
+            .select("item", F.struct("size", "id", "position", "skipped", "dense").alias(name))
         )
 
-    size, tiles = F.col("size"), F.ceil(F.col("holders") / _TILE_SETS)
-    small = side("a", overlap_needed(size * 2), F.explode(F.sequence(F.lit(0), tiles - 1)))
-    large = side("b", _times_rounded_up(size, threshold), F.pmod(F.xxhash64("id"), tiles))
+    small = side("a", overlap_needed(F.col("size") * 2))
+    large = side("b", _times_rounded_up(F.col("size"), threshold))
 
     sizes = F.col("a.size") + F.col("b.size")
     skipped = F.greatest(usually_skipped(overlap_needed(sizes)), "a.skipped", "b.skipped")
     return (
-        small.join(large, ["item", "tile"])
+        small.join(large, "item")
+        .where("NOT (a.dense AND b.dense)")
         .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
         .where((F.col("a.size") >= overlap_needed(sizes)) & (F.least("a.position", "b.position") > skipped))
         .select(F.col("a.id"), F.col("b.id"), sizes, skipped)

@@ -16,7 +16,7 @@ _RANK_BLOCK = 10_000
 
 
 def closest_peers(
-    ranges: DataFrame, peers: int = 5, min_similarity: float = 0.2, min_products: int = 20, exact: bool = False
+    ranges: DataFrame, peers: int = 5, min_similarity: float = 0.2, min_products: int = 20, exact: bool = True
 ) -> DataFrame:
     """Each dealer's most similar other dealers, by the distinct rows (dealer, part_number) of ``ranges``.
 
@@ -66,11 +66,12 @@ def similar_dealers(
     peers: int = 5,
     min_similarity: float = 0.2,
     min_products: int = 20,
-    exact: bool = False,
+    exact: bool = True,
 ) -> DataFrame:
     """Find each dealer's closest peers by the range of products sold: a fairer benchmark than its region.
 
-    Similarities are true ones. The search can miss a few peers; ``exact`` misses none, but can take quadratic time.
+    No peer is missed, which takes quadratic time among dealers whose ranges consist largely of best sellers. Without
+    ``exact`` the time is near-linear, but the more such dealers there are, the more of their peers are missed.
     """
     lines = Inputs(spark, input_dir).ledger.selectExpr("dealernumber AS dealer", "part_number")
     return closest_peers(materialize(lines.dropna().distinct()), peers, min_similarity, min_products, exact)

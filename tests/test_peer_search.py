@@ -1,11 +1,15 @@
 """The peer search against comparing all pairs, also where every dealer stocks much the same products."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from forecourt.operators import similarity
-from forecourt.plans.models.peers import similar_dealers
+from forecourt.plans.models.peers import closest_peers, similar_dealers
+from tests.builders import bag, frame, sale, write_tables
 from tests.comparison import assert_matches_definition, run_sql
 
 
@@ -19,26 +23,65 @@ def hit_rate(stocks: np.ndarray, found: list[tuple[int, int, float]]) -> float:
     return sum(likeness[own, peer] >= max(best[own, 0], 0.2) for own, peer, _ in found) / (best >= 0.2).sum()
 
 
+def true_peers(stocks: np.ndarray, n: int, threshold: float, min_products: int) -> Counter:
+    """The rows (dealer, peer, similarity) that comparing all pairs gives. A dealer's number is its row's."""
+    dealers = np.flatnonzero(stocks.sum(axis=1) >= min_products)
+    held, sizes, found = stocks[dealers].astype(np.float32), stocks[dealers].sum(axis=1), Counter()
+    for rows in np.array_split(np.arange(len(dealers)), 20):
+        for row, shared in zip(rows, held[rows] @ held.T):
+            likeness = shared / (sizes[row] + sizes - shared)
+            likeness[row] = 0
+            close = np.flatnonzero(likeness >= max(np.partition(likeness, -n)[-n], threshold))
+            best = close[np.argsort(-likeness[close], kind="stable")[:n]]
+            found.update((f"{dealers[row]:07}", f"{dealers[peer]:07}", likeness[peer]) for peer in best)
+    return found
+
+
+def ranges_of(stocks: np.ndarray) -> list[tuple[str, str]]:
+    return [(f"{dealer:07}", f"P{part}") for dealer, part in np.argwhere(stocks).tolist()]
+
+
+def test_no_peer_is_lost_among_ten_thousand_dealers_that_share_their_best_sellers(spark, tmp_path):
+    # The dealers and their sales are made up for the test.
+    stocks = np.random.default_rng(0).random((10_000, 42)) < 0.7
+    folder = write_tables(tmp_path, sales_ledger=[sale(*sold, None, 1) for sold in ranges_of(stocks)])
+    found, expected = bag(similar_dealers(spark, folder)), true_peers(stocks, 5, 0.2, 20)
+    lost, wrong = (expected - found).total(), (found - expected).total()
+    assert (lost, wrong) == (0, 0), f"of {expected.total()} peers"
+
+
+def test_peers_are_exact_across_ranges_with_and_without_many_best_sellers(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(similarity, "_TILE_SETS", 60)
+    chance = np.random.default_rng(1)
+    best_sellers = chance.random((400, 12)) < chance.random((400, 1))
+    speciality = chance.integers(20, size=(400, 1)) == np.arange(1_200) % 20
+    stocks = np.hstack([best_sellers, speciality & (chance.random((400, 1_200)) < chance.random((400, 1)) ** 2)])
+    stocks = np.vstack([stocks, stocks[:30]])
+    ranges = frame(spark, ranges_of(stocks), "dealer string, part_number string")
+    assert bag(closest_peers(ranges, 10, 0.15, min_products=1)) == true_peers(stocks, 10, 0.15, 1)
+
+
 def test_candidates_grow_in_step_with_dealers_that_share_their_best_sellers(spark, record_property):
     stocks = np.random.default_rng(0).random((2_000, 42)) < 0.7
     members = spark.createDataFrame(pa.table(dict(zip(("id", "item"), np.nonzero(stocks))))).repartition(4)
     few, many = (similarity.likely_pairs(members.where(f"id < {count}"), 0.2).count() for count in (500, 2_000))
-    hits = hit_rate(stocks, similarity.most_similar(members, 0.2, 5).collect())
+    hits = hit_rate(stocks, similarity.most_similar(members, 0.2, 5, exact=False).collect())
     record_property("candidates_and_hits", (few, many, hits))
     assert many <= 6 * few and hits >= 0.9
 
 
-def test_nine_in_ten_peers_are_found_on_the_given_tables(spark, data_dir, record_property):
+@pytest.mark.parametrize(("exact", "required"), [(True, 1), (False, 0.9)])
+def test_all_or_nine_in_ten_peers_are_found_on_the_given_tables(spark, data_dir, record_property, exact, required):
     ranges = run_sql(data_dir / "sf0.1", "SELECT DISTINCT dealernumber, part_number FROM sales_ledger")
     lines = ranges.to_pandas().dropna()
     lines = lines[lines.groupby("dealernumber")["part_number"].transform("size") >= 20]
     (rows, dealers), (columns, parts) = pd.factorize(lines["dealernumber"]), pd.factorize(lines["part_number"])
     stocks = np.zeros((len(dealers), len(parts)), bool)
     stocks[rows, columns] = True
-    found = similar_dealers(spark, data_dir / "sf0.1").collect()
+    found = similar_dealers(spark, data_dir / "sf0.1", exact=exact).collect()
     hits = hit_rate(stocks, [(dealers.get_loc(own), dealers.get_loc(peer), value) for own, peer, value in found])
     record_property("hits", hits)
-    assert hits >= 0.9
+    assert hits >= required
 
 
 def test_the_exact_search_equals_its_sql(spark, data_dir, messy_dir):
