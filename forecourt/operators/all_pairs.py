@@ -5,16 +5,21 @@ The sets are dealt into tiles, and every two tiles meet once, in one task. A set
 """
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.sources.workspace import materialize
 
+# Sends the comparison along with its tasks, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Large sets are dealt into more tiles, so that a tile holds about this many rows (id, item) at most.
 _TILE_MEMBERS = 1_000_000
 # Shared items are counted for this many items at a time.
@@ -49,14 +54,14 @@ def _compare_tiles(meeting: pa.Table, n: int) -> pa.Table:
     """For each set of either tile, its best ``n`` of the other. A tile also meets itself."""
     meeting = meeting.sort_by("id")
     low, high = (meeting.filter(pc.equal(meeting["tile"], meeting[side])) for side in ("low", "high"))
-    shared = _shared_items(low["items"].combine_chunks(), high["items"].combine_chunks())
+    shared = shared_items(low["items"].combine_chunks(), high["items"].combine_chunks())
     if meeting["low"][0] == meeting["high"][0]:
         np.fill_diagonal(shared, 0)
         return _best(low, high, shared, n)
     return pa.concat_tables([_best(low, high, shared, n), _best(high, low, shared.T.copy(), n)])
 
 
-def _shared_items(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+def shared_items(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """How many items each set on the left shares with each on the right."""
     items = pa.concat_arrays([left.flatten(), right.flatten()]).value_counts()
     commonest_first = items.field("values").take(pc.array_sort_indices(items.field("counts"), order="descending"))
