@@ -1,13 +1,17 @@
 """Running Python over Arrow batches of texts in little memory."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from forecourt.llm.runs import changes
+
 _SLICE_BYTES = 1 << 20
 
 
@@ -23,6 +27,18 @@ def slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
     return ([column[rows].to_pylist() for column in columns] for rows in row_ranges(*columns))
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The groups of rows that come sorted by whole-number ``keys``. For small ones this beats ``applyInArrow``."""
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        firsts = np.flatnonzero(changes(*[held[key].to_numpy() for key in keys]))
+        yield from (held[begin:end] for begin, end in pairwise(firsts))
+        held = held[firsts[-1] :]
+    if held is not None:
+        yield held
+
+
 def batched(function: Callable, returns: str, *arguments: Column) -> Column:
     """The column ``function(*arguments)`` of the DDL type ``returns``, exchanged with Python in Arrow batches."""
     data_type = DataType.fromDDL(returns)

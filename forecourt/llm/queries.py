@@ -6,19 +6,24 @@ The results are for comparing runs: texts and token ids are reduced to counts an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm import minhash
 from forecourt.llm.classifier import QualityModel, score_documents, train_classifier
+from forecourt.llm.collocations import mine_collocations
 from forecourt.llm.corpus import read_documents, read_labels
 from forecourt.llm.encoding import tokenizer_path
 from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.lines import apply_bitmaps, keep_bitmaps
 from forecourt.llm.mixing import cycled_weights, document_sizes, draw_mix, source_targets
 from forecourt.llm.packing import assemble_sequences, lanes_for, pack_pieces, tokenize_pieces
+from forecourt.llm.phrases import PhraseCounter
 from forecourt.llm.rules import BASE_POLICY, WEB_POLICY, apply_policy, rule_ledger
 from forecourt.llm.simhash import SimHash, near_duplicate_groups
 from forecourt.llm.suffix_array import remove_repeated_bytes
 from forecourt.llm.suffix_tree import remove_copied_words
 
 SIMHASH = SimHash(shingle_words=3, radius=2, seed=42)
+MINHASH = minhash.MinHash(shingle_words=5, percent=85)
+PHRASES = PhraseCounter(max_words=5, min_count=100)
 QUALITY_THRESHOLD = 0.7
 BOILERPLATE_DOCUMENTS = 10
 SEQUENCE_TOKENS = 2048
@@ -142,3 +147,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         labels("notices").alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def top_collocations(spark: SparkSession, folder: str, places: int = 2000) -> DataFrame:
+    """Each language's strongest collocations: their counts ``a``, their parts' ``l`` and ``r``, and all words ``n``."""
+    ranked = mine_collocations(read_documents(spark, folder), PHRASES, nested_percent=100)
+    counts = ("count AS a", "head_count AS l", "tail_count AS r", "all_words AS n")
+    return ranked.where(F.col("rank") <= places).selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that links of 85% similarity or more lead to."""
+    groups = minhash.near_duplicate_groups(read_documents(spark, folder), MINHASH)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
