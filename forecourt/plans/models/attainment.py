@@ -8,7 +8,7 @@ from forecourt.functions.money import PAYOUT, or_zero, ratio, sum_value
 from forecourt.functions.periods import month_index
 from forecourt.plans.base.objectives import sales_targets
 from forecourt.plans.base.sales import DEALER_MONTH, non_tire_lines, sum_non_tire_value
-from forecourt.plans.models.classifier import fit_classifier, with_probability
+from forecourt.plans.models.classifier import fit_classifier, with_probability, squashed
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources import files
 from forecourt.sources.inputs import Inputs
@@ -30,8 +30,8 @@ def mid_month_features(
     )
 
     def attained(amount: str) -> Column:
-        """The share of the objective, limited so that a freak month or a token objective has little sway."""
-        return F.greatest(F.lit(0.0), F.least(ratio(or_zero(amount), F.col("objective")), F.lit(2.0)))
+        """The share of the objective, squashed so that a freak month or a token objective has little sway."""
+        return squashed(ratio(or_zero(amount), F.col("objective")))
 
     def attained_before(months: int) -> Column:
         earlier = Window.partitionBy("dealer").orderBy(month_index("month_start")).rangeBetween(-months, -1)

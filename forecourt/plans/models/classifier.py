@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.sources.workspace import materialize
@@ -27,3 +27,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the model's probability of the outcome, rounded so that floating-point noise doesn't show."""
     return model.transform(rows).select(*rows.columns, F.round(vector_to_array("chances")[1], 6).alias(name))
+
+
+def squashed(share: Column) -> Column:
+    """A feature between -2 and 2 that rises strictly with a share, and equals it at 0 and at 1."""
+    return F.atan(share) * 4 / F.pi()

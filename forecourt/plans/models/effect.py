@@ -53,12 +53,12 @@ def sales_lift(
     the two sides are not comparable. ``extra_sales`` is the lift in dollars per eligible dealer-month.
 
     Every month with an objective takes part, as zero if nothing was sold, so the lift includes any effect on
-    whether a dealer sells at all. So that a misplaced decimal point cannot decide the result, sales or returns
-    beyond ``max_attainment`` times the objective count as that much.
+    whether a dealer sells at all, and every month counts in full. To show how much freak months such as misplaced
+    decimal points weigh, ``capped_lift`` and ``capped_extra_sales`` repeat the estimate with the ``capped_months``,
+    whose sales or returns pass ``max_attainment`` times the objective, counted as that much.
     """
     outcomes = sales_targets(objectives).join(split, DEALER_MONTH, "left")
-    attained = ratio(or_zero("non_tire_sales"), F.col("objective"))
-    outcome = F.greatest(F.lit(-max_attainment), F.least(attained, F.lit(max_attainment))).alias("outcome")
+    outcome = ratio(or_zero("non_tire_sales"), F.col("objective")).alias("outcome")
     observations = materialize(
         distances.withColumn("bandwidth", F.explode(F.lit([float(width) for width in bandwidths])))
         .where(F.abs("distance") < F.col("bandwidth"))
@@ -67,11 +67,18 @@ def sales_lift(
         .join(outcomes.select(*DEALER_MONTH, "objective", outcome), DEALER_MONTH)
     )
     design = ["months_after", "bandwidth"]
-    sizes = observations.where("treated").groupBy(*design).agg(F.avg("objective").alias("mean_objective"))
+    sizes = observations.groupBy(*design).agg(
+        F.avg(F.when(F.col("treated"), F.col("objective"))).alias("mean_objective"),
+        F.count_if(F.abs("outcome") > max_attainment).alias("capped_months"),
+    )
+    limited = F.greatest(F.lit(-max_attainment), F.least("outcome", F.lit(max_attainment)))
+    capped = jump_at_zero(observations.withColumn("outcome", limited), design, cluster="dealer")
+    capped = capped.selectExpr(*design, "effect AS capped_effect", "baseline AS capped_baseline")
     effect, margin = F.col("effect"), F.col("standard_error") * _CONFIDENCE_WIDTH
     return (
         jump_at_zero(observations, design, cluster="dealer")
-        .join(sizes, design, "left")
+        .join(sizes, design)
+        .join(capped, design)
         .select(
             *design,
             F.col("treated_rows").alias("eligible_months"),
@@ -80,6 +87,9 @@ def sales_lift(
             F.round(F.try_divide(effect - margin, "baseline"), 6).alias("lift_low"),
             F.round(F.try_divide(effect + margin, "baseline"), 6).alias("lift_high"),
             F.round(effect * F.col("mean_objective"), 2).alias("extra_sales"),
+            "capped_months",
+            F.round(F.try_divide("capped_effect", "capped_baseline"), 6).alias("capped_lift"),
+            F.round(F.col("capped_effect") * F.col("mean_objective"), 2).alias("capped_extra_sales"),
         )
     )
 

@@ -7,7 +7,7 @@ from forecourt.operators.joins import lookup
 from forecourt.plans.base.dealers import termination_dates
 from forecourt.plans.base.eligibility import parsed_scores
 from forecourt.plans.base.sales import monthly_totals
-from forecourt.plans.models.classifier import fit_classifier, with_probability
+from forecourt.plans.models.classifier import fit_classifier, with_probability, squashed
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.workspace import materialize
 
@@ -36,8 +36,8 @@ def dealer_years(ledger: DataFrame, register: DataFrame, penetration: DataFrame)
             trend(F.greatest(F.col("total_sales").cast("double"), F.lit(0.0))).alias("sales_trend"),
         )
     )
-    # Penetration is a share; limiting it keeps one mistyped score from setting the scale for all.
-    score = F.greatest(F.lit(0.0), F.least(F.col("score").cast("double"), F.lit(1.5)))
+    # Penetration is a share; squashing it keeps one mistyped score from setting the scale for all.
+    score = squashed(F.col("score").cast("double"))
     lately = F.coalesce(F.avg(F.when(in_last_quarter, score)), F.avg(score))
     scores = (
         parsed_scores(penetration)
