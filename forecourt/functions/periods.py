@@ -1,5 +1,10 @@
 """Calendar months. Jobs carry a month as its first day and turn it into text only on output."""
 
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +13,55 @@ _YEAR_MONTH = r"\A(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z"
 _MONTH_YEAR = r"\A *(0?[1-9]|1[0-2])[^0-9]+(?!0000)[0-9]{4} *\z"
 
 
+def add_months(month: date, count: int) -> date:
+    """The first day of the month that comes ``count`` months later."""
+    year, number = divmod(month.year * 12 + month.month - 1 + count, 12)
+    return date(year, number + 1, 1)
+
+
+@dataclass(frozen=True)
+class Period:
+    """The months from the first through the last of each span. Without spans it is all time, undated rows included."""
+
+    spans: tuple[tuple[date, date], ...] = ()
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """One month, like ``2024-12``, or several, like ``2024-10..2024-12``. The empty text is all time."""
+        if not text:
+            return cls()
+        first, dots, last = text.partition("..")
+        try:
+            first, last = (date.fromisoformat(f"{month}-01") for month in (first, last if dots else first))
+        except ValueError:
+            raise ValueError(f"{text!r} is no period like 2024-12 or 2024-10..2024-12") from None
+        if last < first:
+            raise ValueError(f"The period {text} ends before it begins")
+        return cls(((first, last),))
+
+    def months(self) -> list[date]:
+        months = set()
+        for month, last in self.spans:
+            while month <= last:
+                months.add(month)
+                month = add_months(month, 1)
+        return sorted(months)
+
+    def with_year_before(self) -> "Period":
+        """These months, and the same ones a year earlier."""
+        return Period(self.spans + tuple((add_months(first, -12), add_months(last, -12)) for first, last in self.spans))
+
+    def holds(self, day: Column) -> Column:
+        """Whether a date lies in the period, put so that Spark can skip partitions and row groups by it."""
+        ranges = [(day >= first) & (day < add_months(last, 1)) for first, last in self.spans]
+        return reduce(or_, ranges) if ranges else F.lit(True)
+
+    def folder_in(self, parent: str) -> str:
+        """Where the period's reports go, so that those of different periods never meet."""
+        names = [f"{first:%Y-%m}" + f"..{last:%Y-%m}" * (last > first) for first, last in self.spans]
+        return f"{parent}/period={'+'.join(names)}" if names else parent
+
+
 def month_start(day: Column | str = "calendardate") -> Column:
     """The first day of the month, as the column ``month_start``."""
     return F.trunc(day, "month").alias("month_start")

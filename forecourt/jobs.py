@@ -22,6 +22,7 @@ from forecourt.plans.loading.extract import load_sales_extract
 from forecourt.plans.loading.history import dealer_region_history
 from forecourt.plans.loading.merges import merge_entity_changes, merge_objective_revisions
 from forecourt.plans.loading.monthly_feeds import load_objectives, load_penetration
+from forecourt.plans.models.accrual import estimate_unreported_sales
 from forecourt.plans.models.anomalies import unusual_dealer_months
 from forecourt.plans.models.attainment import predict_objective_attainment
 from forecourt.plans.models.budget import commission_budget_risk
@@ -47,6 +48,7 @@ from forecourt.plans.reports.attainment import parts_incentive_report, parts_tie
 from forecourt.plans.reports.eligibility import eligibility_report
 from forecourt.plans.reports.growth import relative_growth_all_months, relative_growth_report
 from forecourt.plans.reports.incentives import capped_incentive_totals, incentive_totals_report, total_incentive_report
+from forecourt.plans.reports.period_reports import publish_period_reports
 from forecourt.plans.reports.publishing import publish_all_reports
 from forecourt.plans.reports.rankings import top_dealer_bonus_report, top_tire_bonus_report
 from forecourt.plans.reports.scorecard import dealer_scorecard
@@ -56,8 +58,11 @@ from forecourt.plans.reports.totals import (
     part_sales_report,
     part_units_report,
 )
+from forecourt.plans.upkeep.bucketing import bucket_sales_by_part
 from forecourt.plans.upkeep.clustering import cluster_sales_ledger
+from forecourt.plans.upkeep.ledger import append_ledger_uploads
 from forecourt.plans.upkeep.month_end import month_end_run
+from forecourt.plans.upkeep.month_statistics import refresh_month_statistics
 from forecourt.plans.upkeep.part_totals import refresh_part_totals
 from forecourt.plans.upkeep.statistics import refresh_table_statistics
 from forecourt.streaming.alerts import stream_objective_alerts
@@ -79,6 +84,7 @@ JOBS = {
         incentive_totals_report,
         capped_incentive_totals,
         publish_all_reports,
+        publish_period_reports,
         dealer_scorecard,
         top_dealer_bonus_report,
         top_tire_bonus_report,
@@ -109,8 +115,11 @@ JOBS = {
         load_penetration,
         cluster_sales_ledger,
         month_end_run,
+        bucket_sales_by_part,
+        append_ledger_uploads,
         refresh_part_totals,
         refresh_table_statistics,
+        refresh_month_statistics,
         catalog_fanout_audit,
         unclassified_part_sales,
         sales_after_termination,
@@ -143,6 +152,7 @@ JOBS = {
         incentive_sales_effect,
         expected_dealer_sales,
         forecast_dealer_sales,
+        estimate_unreported_sales,
         plan_part_stock,
         similar_dealers,
         recommend_parts,

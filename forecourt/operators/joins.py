@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from forecourt.sources.workspace import materialize
-
 _HASH_SLOTS = 1 << 24
-# What one hot key is allowed of the broadcast threshold.
-_BYTES_PER_HOT_KEY = 256
+_COPIES_PER_BLOCK = 10_000
 
 
 def lookup(
@@ -40,40 +37,21 @@ def _same_text(left: Column, right: Column) -> Column:
     return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
 
 
-def lookup_hot_apart(
-    rows: DataFrame, table: DataFrame, key: str, sample_share: float = 0.01, min_hot_share: float = 0.5
-) -> DataFrame:
-    """An inner :func:`lookup` that keeps the rows of hot keys out of the shuffle. ``table`` has one row per key.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` behind a shuffle that all branches of a plan share, so that what leads up to them runs only once.
 
-    A table that looks too large to broadcast is stored, so that Spark sees its true size. If it is still too large,
-    only its hot keys are broadcast: those with at least 1/n of a sample of ``rows``, which bounds their number by
-    the n that fit the threshold. That reads ``rows`` again, so it is done only if it spares over ``min_hot_share`` of
-    them the shuffle; milder skew is left to adaptive execution. The sample decides which way a row takes, never what
-    it is joined to.
+    Shuffling by all columns keeps Spark from pruning each branch's copy differently. A filter on just one branch would
+    still be pushed below the shuffle and set its copy apart.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    room = threshold // _BYTES_PER_HOT_KEY
-    if rows.isStreaming or room < 1 or _estimated_bytes(table) <= threshold:
-        return lookup(rows, table, [key])
-    table = materialize(table)
-    if _estimated_bytes(table) <= threshold:
-        return lookup(rows, table, [key])
-
-    seen = F.col("_seen")
-    counts = materialize(rows.select(key).sample(sample_share, seed=0).groupBy(key).agg(F.count("*").alias("_seen")))
-    sampled = counts.agg(F.sum(seen)).first()[0] or 0
-    hot_keys = counts.where(seen * room >= sampled)
-    if (hot_keys.dropna().agg(F.sum(seen)).first()[0] or 0) <= min_hot_share * sampled:
-        return lookup(rows, table, [key])
-
-    hot = materialize(table.join(hot_keys, key, "left_semi").hint("rebalance"))
-    others = lookup(rows, hot.select(key), [key], "left_anti")
-    return lookup(rows, hot, [key]).unionByName(lookup(others, table, [key]))
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size that Spark holds against its broadcast threshold."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.hint("rebalance", *rows.columns)
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its column ``copies`` says, and once if that is null. Many tasks share a hot row."""
+    times, first = F.coalesce(copies, F.lit(1)), F.col("_first")
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_BLOCK))))
+    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, times)))
+    return blocks.repartition(*blocks.columns).withColumn("_copy", numbers).drop("_first", "_copy")
 
 
 def possibly_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

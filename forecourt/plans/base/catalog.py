@@ -1,5 +1,7 @@
 """The parts catalogue, reduced to one row per product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 
 UNKNOWN_CATEGORY = "unknown"
+_PART = ("part_number",)
 
 CONSOLIDATED_CATALOG = Table(
     "consolidated_catalog",
@@ -19,7 +22,7 @@ CONSOLIDATED_CATALOG = Table(
 )
 
 
-def part_listings(catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+def part_listings(catalog: DataFrame, programme: Programme = STANDARD, by: Sequence[str] = _PART) -> DataFrame:
     """Per product, its ``catalog_rows`` and how many are ``tire_rows`` and ``non_tire_rows``.
 
     A row without a category is neither.
@@ -27,7 +30,7 @@ def part_listings(catalog: DataFrame, programme: Programme = STANDARD) -> DataFr
     return (
         catalog.where(F.col("part_number").isNotNull())
         .withColumn("tire", is_tire(F.col("part_category_2"), programme))
-        .groupBy("part_number")
+        .groupBy(*by)
         .agg(
             F.count("*").alias("catalog_rows"),
             F.count_if("tire").alias("tire_rows"),
@@ -36,14 +39,13 @@ def part_listings(catalog: DataFrame, programme: Programme = STANDARD) -> DataFr
     )
 
 
-def part_weights(catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+def part_weights(catalog: DataFrame, programme: Programme = STANDARD, by: Sequence[str] = _PART) -> DataFrame:
     """Per product, how many times a sale counts: ``tire_weight`` and ``non_tire_weight``, null for never."""
     weights = [
         F.when(F.col(rows) > 0, F.lit(1) if programme.count_parts_once else F.col(rows)).cast("bigint")
         for rows in ("tire_rows", "non_tire_rows")
     ]
-    listings = part_listings(catalog, programme)
-    return listings.select("part_number", *weights).toDF("part_number", "tire_weight", "non_tire_weight")
+    return part_listings(catalog, programme, by).select(*by, *weights).toDF(*by, "tire_weight", "non_tire_weight")
 
 
 def main_categories(catalog: DataFrame) -> DataFrame:

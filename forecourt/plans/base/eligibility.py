@@ -32,18 +32,26 @@ def parsed_scores(penetration: DataFrame) -> DataFrame:
     )
 
 
+def paired_scores(penetration: DataFrame, active: DataFrame) -> DataFrame:
+    """Every score with each of its dealer's ``active`` rows, scaled up to a whole number so that no sum is rounded."""
+    scores = parsed_scores(penetration).withColumn("score", (F.col("score") * 10**NUMBER_SCALE).cast(WHOLE))
+    return lookup(scores, active, ["dealer"])
+
+
 def scores_among_peers(penetration: DataFrame, active: DataFrame) -> DataFrame:
-    """Pair scores with the ``active`` rows of their dealers and add ``peer_total`` and ``peer_count``.
+    return with_peer_totals(paired_scores(penetration, active))
+
+
+def with_peer_totals(pairs: DataFrame) -> DataFrame:
+    """Add ``peer_total`` and ``peer_count`` to :func:`paired_scores`, which are read twice.
 
     Each active row stands for ``listings`` rows of the register. Peers share a region and the month text
-    as it was delivered. Malformed text fails the job on paired rows only. ``score`` and ``peer_total`` are
-    scaled up to whole numbers, so that no sum or product of them is ever rounded.
+    as it was delivered. Malformed text fails the job on paired rows only.
     """
-    scores = parsed_scores(penetration).withColumn("score", (F.col("score") * 10**NUMBER_SCALE).cast(WHOLE))
     # Inside the aggregate the check sees every pair, and no later filter can push it down to unpaired rows.
     checked = unless_malformed(F.col("score"), _PARSED_FROM)
     return with_group_totals(
-        lookup(scores, active, ["dealer"]),
+        pairs,
         ["dealer_region", "month"],
         peer_total=F.sum(checked * F.col("listings")),
         peer_count=F.sum(F.when(F.col("score").isNotNull(), F.col("listings"))),

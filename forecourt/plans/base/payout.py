@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import rules
 from forecourt.functions.money import MONEY, or_zero
-from forecourt.operators.joins import lookup
+from forecourt.operators.attrition import drop_unmatched
+from forecourt.operators.joins import lookup, repeated
 from forecourt.operators.ranking import Order, top_rows, top_values
 from forecourt.plans.base.eligibility import monthly_eligibility
 from forecourt.plans.base.objectives import ALL_OBJECTIVES, TIRE_OBJECTIVES, dated, with_checked
-from forecourt.plans.base.sales import DEALER_MONTH, split_sales
+from forecourt.plans.base.sales import DEALER_MONTH, split_of
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.workspace import materialize
@@ -56,7 +57,7 @@ def payout_rows(
 def payout_of(inputs: Inputs, programme: Programme = STANDARD, split: DataFrame | None = None) -> DataFrame:
     """:func:`payout_rows` of the five input tables. Pass ``split`` if it is at hand already."""
     if split is None:
-        split = split_sales(inputs.ledger, inputs.catalog, programme)
+        split = split_of(inputs, programme)
     eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
     return payout_rows(split, eligibility, inputs.objectives, programme)
 
@@ -72,12 +73,17 @@ def _contenders(
     }
     if programme.missing_as_zero:
         sums = {name: or_zero(amount) for name, amount in sums.items()}
-    qualified = (
-        split.join(eligibility.where(F.col("eligible_rows") > 0), DEALER_MONTH)
-        .withColumns(sums)
-        .drop("eligible_rows", "non_tire_matches", "tire_matches")
-    )
-    matched = with_checked(lookup(dated(objectives), qualified, DEALER_MONTH), ALL_OBJECTIVES)
+    qualified = split.join(eligibility.where(F.col("eligible_rows") > 0), DEALER_MONTH, "left")
+    qualified = qualified.withColumns({**sums, "qualifies": F.col("eligible_rows").isNotNull()})
+    targets = dated(objectives).withColumn("qualifies", F.lit(True))
+    targets = targets.groupBy(*targets.columns).agg(F.count("*").alias("copies"))
+    reasons = {
+        "dealer-months with sales that are not eligible": F.col("eligible_rows").isNull(),
+        "eligible dealer-months without an objective": F.col("copies").isNull(),
+    }
+    paired = repeated(lookup(qualified, targets, [*DEALER_MONTH, "qualifies"], "left"), "copies")
+    helpers = ("qualifies", "copies", "eligible_rows", "non_tire_matches", "tire_matches")
+    matched = with_checked(drop_unmatched(paired, reasons).drop(*helpers), ALL_OBJECTIVES)
     # Repeated objectives give equal rows, of which only some may win; the id tells them apart.
     return materialize(matched.withColumn("row_id", F.monotonically_increasing_id()))
 

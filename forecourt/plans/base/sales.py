@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.money import sum_value
 from forecourt.functions.periods import month_start
 from forecourt.functions.rules import is_tire
-from forecourt.operators.joins import lookup, lookup_hot_apart, possibly_in
+from forecourt.operators.joins import lookup, possibly_in
 from forecourt.plans.base.catalog import part_weights
 from forecourt.programme import STANDARD, Programme
-from forecourt.sources.inputs import Inputs
+from forecourt.sources.inputs import BUCKET_COLUMNS, Inputs
 from forecourt.sources.store import Store, Table
 
 DEALER_MONTH = ["dealer", "month_start"]
@@ -44,7 +44,7 @@ def monthly_totals(ledger: DataFrame, *by: Column | str) -> DataFrame:
 def non_tire_lines(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     """The lines of products with a non-tire listing; each counts ``non_tire_weight`` times."""
     weights = part_weights(catalog, programme).where(F.col("non_tire_weight").isNotNull())
-    return lookup_hot_apart(sale_lines(ledger), weights, "part_number")
+    return lookup(sale_lines(ledger), weights, ["part_number"])
 
 
 def sum_non_tire_value() -> Column:
@@ -72,7 +72,7 @@ def split_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = ST
     A line counts once per catalogue row of its product. A sum is null, not 0, if nothing contributes to
     it; ``non_tire_matches`` and ``tire_matches`` tell "no lines" from "lines without amounts".
     """
-    return _sum_weighted(lookup_hot_apart(sale_lines(ledger), part_weights(catalog, programme), "part_number"))
+    return split_by_weights(ledger, part_weights(catalog, programme))
 
 
 def split_tire_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme = STANDARD) -> DataFrame:
@@ -82,9 +82,20 @@ def split_tire_sales(ledger: DataFrame, catalog: DataFrame, programme: Programme
     return split_by_weights(lines, tires).select(*DEALER_MONTH, "tire_units", "tire_matches")
 
 
+def split_of(inputs: Inputs, programme: Programme = STANDARD, tires_only: bool = False) -> DataFrame:
+    """:func:`split_sales` or :func:`split_tire_sales` of the inputs, bucket by bucket if they are stored that way."""
+    if not (bucketed := inputs.bucketed()):
+        return (split_tire_sales if tires_only else split_sales)(inputs.ledger, inputs.catalog, programme)
+    lines, listings = bucketed
+    weights = part_weights(listings, programme, BUCKET_COLUMNS)
+    if tires_only:
+        weights = weights.where(F.col("tire_weight").isNotNull())
+    # Each task hashes one bucket of the catalogue and streams the lines of the same bucket past it.
+    return _sum_weighted(sale_lines(lines).join(weights.hint("shuffle_hash"), list(BUCKET_COLUMNS)))
+
+
 def dealer_month_split(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, programme: Programme = STANDARD
 ) -> DataFrame:
     """Store the non-tire sales and tire units per dealer and month that all incentive rules start from."""
-    inputs = Inputs(spark, input_dir)
-    return Store(spark, output_dir).save(SPLIT, split_sales(inputs.ledger, inputs.catalog, programme))
+    return Store(spark, output_dir).save(SPLIT, split_of(Inputs(spark, input_dir), programme))

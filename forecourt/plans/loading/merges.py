@@ -23,9 +23,15 @@ class MergedTable:
     latest: Table
     rejected: Table
 
-    def apply_batch(self, store: Store, original: DataFrame, changes: DataFrame) -> DataFrame:
-        """Bring the stored table to ``original`` plus these and all earlier changes, and return it."""
+    def apply_batch(self, store: Store, original: DataFrame, changes: DataFrame, basis: str = "") -> DataFrame:
+        """Bring the stored table to ``original`` plus these and all earlier changes, and return it.
+
+        A ``basis`` names the state of both inputs. If it is the same as last time, nothing is done.
+        """
+        if basis and store.snapshot().notes.get(self.merged.name) == basis:
+            return store.read(self.merged)
         with store.update() as update:
+            update.notes[self.merged.name] = basis
             invalid = changes.where(~self.feed.is_valid())
             update.replace(self.rejected, update.read(self.rejected).unionByName(invalid).distinct())
             update.replace(self.latest, self.feed.latest(update.read(self.latest).unionByName(changes)))

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.periods import month_label
+from forecourt.operators.attrition import counting_drops
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.csv_files import read_csv, write_csv
+from forecourt.sources.inputs import Inputs
 from forecourt.sources.schemas import conform
-from forecourt.sources.workspace import output_folder
+from forecourt.sources.workspace import output_folder, scratch_scope
 
 # The columns that say whom and which period a row is about. compute_period is its length in months.
 ENVELOPE = "nation string, from_period date, to_period date, compute_period int"
@@ -44,13 +46,23 @@ class Report:
         return report.selectExpr(*self.plain_columns) if plain else report
 
     def publish(
-        self, rows: DataFrame, output_dir: str | None, programme: Programme = STANDARD, plain: bool = False
+        self,
+        rows_of: Callable[[Inputs], DataFrame],
+        inputs: Inputs,
+        output_dir: str | None,
+        programme: Programme = STANDARD,
+        plain: bool = False,
     ) -> DataFrame:
-        """Write the report as CSV to ``output_dir/<name>``, which must not exist, and return what it holds."""
-        spark = rows.sparkSession
-        folder = f"{output_folder(spark, output_dir)}/{self.name}"
-        report = self.format(rows, programme, plain)
-        write_csv(report, folder)
+        """Write the report on ``inputs`` as CSV, log what its joins leave out, and return what the files hold.
+
+        It goes to ``output_dir/<name>``, or for a period to ``output_dir/period=<months>/<name>``, unless that has
+        been published before.
+        """
+        spark = inputs.spark
+        folder = f"{inputs.period.folder_in(output_folder(spark, output_dir))}/{self.name}"
+        with scratch_scope(), counting_drops(self.name):
+            report = self.format(rows_of(inputs), programme, plain)
+            write_csv(report, folder)
         published = read_csv(spark, folder, report.schema)
         return published if plain else self._ordered(published)
 

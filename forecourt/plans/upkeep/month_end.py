@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import or_zero
-from forecourt.functions.periods import month_start
 from forecourt.plans.base.sales import DEALER_MONTH, monthly_totals, sums_of
-from forecourt.plans.loading.extract import LOADED_SALES, load_new_records
-from forecourt.plans.loading.merges import MERGED_OBJECTIVES, MERGED_REGISTER
+from forecourt.plans.loading.extract import LOADED_SALES
+from forecourt.plans.loading.merges import MERGED_OBJECTIVES, MERGED_REGISTER, MergedTable
 from forecourt.plans.reports.incentives import TOTAL_INCENTIVE
-from forecourt.plans.reports.publishing import claim, publish_missing
-from forecourt.plans.upkeep.clustering import CLUSTERED_LEDGER
+from forecourt.plans.reports.publishing import edition_folder, publish_missing
+from forecourt.plans.upkeep.ledger import catch_up, open_ledger
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import STORE_PREFIX, Inputs
@@ -25,20 +24,21 @@ OVERVIEW = (
 )
 
 
+def _merge(merged: MergedTable, table: str, feed: str, inputs: Inputs, store: Store) -> None:
+    # A table that is read from the store itself changes with every merge, so it says nothing about what is new.
+    sources = [feed] if inputs.reads_from(store, table) else [table, feed]
+    merged.apply_batch(store, inputs.read(table), inputs.read(feed), "; ".join(map(inputs.signature, sources)))
+
+
 def store_tables(inputs: Inputs, store: Store) -> None:
-    """Store those of the ledger with its new lines, the merged register and the merged objectives that are missing.
+    """Bring the ledger, the merged register and the merged objectives up to the inputs; each only if it is behind.
 
     Each is committed together with the rows that it sets aside.
     """
-    finished = store.snapshot().parts
-    if CLUSTERED_LEDGER.name not in finished:
-        with store.update() as update:
-            load_new_records(update, inputs.read("sales_extract"))
-            update.replace(CLUSTERED_LEDGER, inputs.ledger.union(update.read(LOADED_SALES)).select("*", month_start()))
-    if MERGED_REGISTER.merged.name not in finished:
-        MERGED_REGISTER.apply_batch(store, inputs.register, inputs.read("entity_changes"))
-    if MERGED_OBJECTIVES.merged.name not in finished:
-        MERGED_OBJECTIVES.apply_batch(store, inputs.objectives, inputs.read("objective_revisions"))
+    open_ledger(store, inputs)
+    catch_up(store, inputs.read("sales_extract"))
+    _merge(MERGED_REGISTER, "dealer_entity", "entity_changes", inputs, store)
+    _merge(MERGED_OBJECTIVES, "dealer_objectives", "objective_revisions", inputs, store)
 
 
 def overview(ledger: DataFrame, new_lines: DataFrame, payout_report: DataFrame) -> DataFrame:
@@ -64,14 +64,17 @@ def month_end_run(
 ) -> DataFrame:
     """Add new uploads to the clustered ledger, merge register and objective changes, and publish the payout.
 
-    Started again on the same ``output_dir`` and inputs, it does only the stages that are unfinished. Every report
-    reads the stored tables when it is given ``store:<output_dir>,<input_dir>`` as its input.
+    Run it on the same ``output_dir`` every month. It loads each record once, however often it is sent, and rewrites
+    only the months that gain lines. Each state of the tables gets its payout in the next ``payouts/edition=<n>``.
+    Started again on the same inputs, it does only the stages that are unfinished. Every report reads the stored tables
+    when it is given ``store:<output_dir>,<input_dir>`` as its input, and so does this job.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    claim(store.folder, inputs, programme, SCHEMAS)
+    inputs.check(table for table in SCHEMAS if table != "sales_ledger" or inputs.has(table))
     store_tables(inputs, store)
 
     stored = Inputs(spark, f"{STORE_PREFIX}{store.folder},{input_dir}")
-    publish_missing(stored, store.folder, programme, [TOTAL_INCENTIVE])
-    payout = read_csv(spark, f"{store.folder}/{TOTAL_INCENTIVE.name}", TOTAL_INCENTIVE.schema)
+    folder = edition_folder(f"{store.folder}/payouts", stored, programme)
+    publish_missing(stored, folder, programme, [TOTAL_INCENTIVE])
+    payout = read_csv(spark, f"{folder}/{TOTAL_INCENTIVE.name}", TOTAL_INCENTIVE.schema)
     return overview(stored.ledger, store.read(LOADED_SALES), payout)

@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources import files
+from forecourt.sources.catalog import create_database, describe
 from forecourt.sources.inputs import Inputs, read_options
 from forecourt.sources.schemas import SCHEMAS
-from forecourt.sources.workspace import shared_folder
 
 ANALYSED_TABLES = ("sales_ledger", "part_catalog", "dealer_objectives", "dealer_penetration")
 STATISTICS = "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint"
 
 
-def _describe(spark: SparkSession, subject: str) -> dict[str, str]:
-    """What the catalog holds about a table, or about a table and one of its columns."""
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {subject}").collect()}
-
-
 def register_table(inputs: Inputs, table: str, database: str) -> None:
     """Make an input's files known as the external table ``database.table``. No data is copied."""
     spark, name = inputs.spark, f"{database}.{table}"
@@ -26,7 +21,7 @@ def register_table(inputs: Inputs, table: str, database: str) -> None:
         schema = StructType.fromDDL(SCHEMAS[table])
         spark.catalog.createTable(name, path, file_format, schema, **read_options(file_format))
         return
-    existing = _describe(spark, name)
+    existing = describe(spark, name)
     if (existing["Type"], existing.get("Provider")) != ("EXTERNAL", file_format):
         raise ValueError(f"{name} is not an external table of {file_format} files; choose another database")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
@@ -38,8 +33,8 @@ def analyse_table(spark: SparkSession, database: str, table: str) -> list[tuple]
     name = f"{database}.{table}"
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
     # The entry reads like "8972062 bytes, 992972 rows".
-    row_count = int(_describe(spark, name)["Statistics"].split()[-2])
-    columns = {column: _describe(spark, f"{name} `{column}`") for column in spark.table(name).columns}
+    row_count = int(describe(spark, name)["Statistics"].split()[-2])
+    columns = {column: describe(spark, f"{name} `{column}`") for column in spark.table(name).columns}
     return [
         (table, column, row_count, int(stored["num_nulls"]), int(stored["distinct_count"]))
         for column, stored in columns.items()
@@ -54,8 +49,7 @@ def refresh_table_statistics(spark: SparkSession, input_dir: str, *, database: s
     """
     inputs = Inputs(spark, input_dir)
     if not inputs.database:
-        home = f"{shared_folder(spark)}/forecourt-catalog/{database}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{home}}", home=home)
+        create_database(spark, database)
         for table in SCHEMAS:
             if table in ANALYSED_TABLES or inputs.has(table):
                 register_table(inputs, table, database)

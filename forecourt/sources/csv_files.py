@@ -1,5 +1,11 @@
-"""CSV that reads back exactly as it was written."""
+"""CSV that reads back exactly as it was written, and only once it has been written in full.
 
+A folder is *published* when it holds a manifest, a small file that is written last and says where the data is and how
+large. On a file system, the folder is prepared under a hidden name and renamed. On an object store that would copy
+every file, one by one and in plain sight. There the data is written once, to a subfolder of a unique name, and stays.
+"""
+
+import json
 import logging
 import uuid
 
@@ -19,6 +25,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_MANIFEST = "_manifest.json"
+
+
+class NotPublished(FileNotFoundError):
+    """A folder holds no finished publication, or no longer all of it."""
 
 
 def csv_read_options() -> dict[str, str]:
@@ -44,22 +55,45 @@ def _without_exponent(field: StructField) -> Column:
     return column
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{_MANIFEST}")
+
+
 def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
-    """Write a new folder of CSV files with a header, ISO dates and decimals without an exponent.
+    """Publish a folder of CSV files with a header, ISO dates and decimals without an exponent.
 
-    The folder gets its name only once it is complete, and an existing one is never touched. With
-    ``split_by``, each value of that column gets a subfolder.
+    A published folder is never touched, and what a stopped attempt has left is ignored. With ``split_by``, each value
+    of that column gets a subfolder.
     """
     spark = rows.sparkSession
-    if files.exists(spark, folder):
+    if is_published(spark, folder):
         raise FileExistsError(folder)
+    in_place = files.on_object_store(spark, folder) or files.exists(spark, folder)
+    attempt = f"attempt-{uuid.uuid4().hex}" if in_place else ""
+    data = f"{folder}/{attempt}" if in_place else files.draft_of(folder)
     printed = rows.select(*[_without_exponent(field).alias(field.name) for field in rows.schema])
-    draft = files.draft_of(folder)
-    printed.write.save(draft, format="csv", partitionBy=split_by, **_DIALECT)
-    files.rename(spark, draft, folder)
+    printed.write.save(data, format="csv", partitionBy=split_by, **_DIALECT)
+
+    manifest = json.dumps({"subfolder": attempt, "bytes": files.total_bytes(spark, data)})
+    files.write_text(spark, f"{folder if in_place else data}/{_MANIFEST}", manifest)
+    if not in_place:
+        files.rename(spark, data, folder)
     _log.info("Published %s", folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read a folder of :func:`write_csv`. A header or a field that doesn't fit the schema is an error."""
-    return spark.read.schema(schema).options(**csv_read_options(), recursiveFileLookup="true").csv(folder)
+def published_data(spark: SparkSession, folder: str) -> str:
+    """The folder in which any CSV reader finds the rows of a publication, after making sure that all are there."""
+    if not is_published(spark, folder):
+        raise NotPublished(f"{folder} has not been published")
+    text = files.read_text(spark, f"{folder}/{_MANIFEST}")
+    manifest = json.loads(text)
+    data, own_bytes = (f"{folder}/{manifest['subfolder']}", 0) if manifest["subfolder"] else (folder, len(text))
+    if files.total_bytes(spark, data) - own_bytes < manifest["bytes"]:
+        raise NotPublished(f"{data} holds less than was published")
+    return data
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a published folder, or one file of it. A header or a field that doesn't fit the schema is an error."""
+    data = path if files.is_file(spark, path) else published_data(spark, path)
+    return spark.read.schema(schema).options(**csv_read_options(), recursiveFileLookup="true").csv(data)

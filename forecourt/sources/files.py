@@ -6,6 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+OBJECT_STORES_SETTING = "spark.forecourt.objectStoreSchemes"
+# The schemes of Hadoop's connectors for object stores, which the setting above replaces.
+_OBJECT_STORES = "s3,s3a,s3n,gs,wasb,wasbs,abfs,abfss,oss,cosn,obs"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,22 +44,40 @@ def signature(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{count} files, digest {digest}"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and its subfolders."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """The column names in the first Parquet file at a path, read without starting a job; None if there is none."""
+    """The column names in the only Parquet file at a path, read without a job; None if there are more, or none."""
     file_system, located = _locate(spark, path)
-    entries = file_system.listStatusIterator(located)
-    while entries.hasNext():
+    entries, visible = file_system.listStatusIterator(located), []
+    while len(visible) < 2 and entries.hasNext():
         entry = entries.next()
-        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
-            parquet = spark._jvm.org.apache.parquet.hadoop
-            file = parquet.util.HadoopInputFile.fromStatus(entry, file_system.getConf())
-            reader = parquet.ParquetFileReader.open(file)
-            try:
-                schema = reader.getFileMetaData().getSchema()
-                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
-            finally:
-                reader.close()
-    return None
+        if not entry.getPath().getName().startswith(("_", ".")):
+            visible.append(entry)
+    if len(visible) != 1 or not visible[0].isFile():
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(visible[0], file_system.getConf()))
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
+def on_object_store(spark: SparkSession, path: str) -> bool:
+    """Whether renaming copies at this path, while a new file appears all at once when it is closed."""
+    schemes = spark.conf.get(OBJECT_STORES_SETTING, _OBJECT_STORES)
+    return _locate(spark, path)[0].getUri().getScheme() in schemes.split(",")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -84,14 +106,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears complete or not at all."""
-    draft = draft_of(path)
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = path if on_object_store(spark, path) else draft_of(path)
     file_system, located = _locate(spark, draft)
     stream = file_system.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
+    if draft != path:
+        rename(spark, draft, path)
 
 
 class OwnFolder:

@@ -1,19 +1,31 @@
 """The input tables of a job."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
+from copy import copy
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from forecourt.functions.periods import Period, parse_month_year, parse_year_month
 from forecourt.sources import files
+from forecourt.sources.catalog import describe, properties
+from forecourt.sources.columns import suspect_files
 from forecourt.sources.csv_files import csv_read_options
 from forecourt.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, conform
-from forecourt.sources.store import Snapshot, Store, Table
+from forecourt.sources.store import Months, Snapshot, Store, Table
 
 CATALOG_PREFIX = "catalog:"
 STORE_PREFIX = "store:"
+# A view ``sales_ledger`` with this property stands for tables of lines and listings that are bucketed alike.
+BUCKETED_EDITION = "forecourt.edition"
+BUCKET_COLUMNS = ("part_number", "part_slice")
+
 _FORMATS = ("parquet", "orc", "csv")
 # The stored tables that can stand in for an input.
 _STORED_AS = {
@@ -24,7 +36,25 @@ _STORED_AS = {
 
 
 class SchemaMismatch(ValueError):
-    """An input table lacks a declared column, or stores it with another type."""
+    """An input table, or one of its files, lacks a declared column or stores it with another type."""
+
+
+class InputsChanged(RuntimeError):
+    """An output folder holds results that were made from other inputs or under other terms."""
+
+
+class _Files(NamedTuple):
+    paths: list[str]
+    file_format: str
+    options: dict[str, str]
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        return spark.read.load(self.paths, self.file_format, schema, **self.options)
+
+    def columns_of(self, spark: SparkSession, file: str) -> dict[str, None]:
+        # Spark would believe a schema in a Parquet file's notes, which other tools keep when they drop a column.
+        in_parquet = self.file_format == "parquet"
+        return dict.fromkeys(files.parquet_columns(spark, file) if in_parquet else spark.read.orc(file).columns)
 
 
 class Inputs:
@@ -35,12 +65,17 @@ class Inputs:
 
     ``store:FOLDER,`` may come before it, also several times. The clustered ledger, the merged register and the
     merged objectives that jobs have stored in such a folder then take the place of the original tables.
+
+    With a ``period``, like ``2024-12`` or ``2024-10..2024-12``, ledger, objectives and penetration hold only the rows
+    of its months. If the ledger is stored or partitioned by month, no file of another month is opened.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, period: Period | str = ""):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.period = Period.parse(period) if isinstance(period, str) else period
         self._stored: dict[str, Snapshot] = {}
+        self._checked: set[tuple] = set()
         while self.location.startswith(STORE_PREFIX):
             folder, _, self.location = self.location.removeprefix(STORE_PREFIX).partition(",")
             snapshot = Store(spark, folder).snapshot()
@@ -71,18 +106,43 @@ class Inputs:
     def penetration(self) -> DataFrame:
         return self.read("dealer_penetration")
 
+    def during(self, period: Period) -> "Inputs":
+        """The same state of the same tables, for another period."""
+        other = copy(self)
+        other.period = period
+        return other
+
+    def stored(self, table: str) -> Snapshot | None:
+        """The store that a table is read from, if any."""
+        return self._stored.get(table)
+
+    def reads_from(self, store: Store, table: str) -> bool:
+        folders = [self._stored[table].folder, store.folder] if table in self._stored else []
+        return len({files.qualified(self.spark, folder) for folder in folders}) == 1
+
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema. A missing column is an error, unless it is optional."""
+        """A table with its declared schema. It is an error if any file lacks a column, unless that is optional."""
         if table in self._stored:
-            return self._stored[table].read(Table(_STORED_AS[table], SCHEMAS[table]))
+            self.check([table])
+            rows = self._stored[table].read(Table(_STORED_AS[table], SCHEMAS[table]), self._months(table))
+            return self._in_period(rows, table)
         if self.database:
-            return _as_declared(self.spark.table(f"{self.database}.{table}"), table)
-        path, file_format = self.find(table)
-        # One file's footer is the quick way to see that all is well.
-        names = files.parquet_columns(self.spark, path) if file_format == "parquet" else None
+            self.check([table])
+            return _as_declared(self._in_period(self.spark.table(f"{self.database}.{table}"), table), table)
+        source = self._files(table)
+        # A table of a single file needs no job to see that all is well.
+        names = files.parquet_columns(self.spark, *source.paths) if source.file_format == "parquet" else None
         if not {column.split()[0] for column in SCHEMAS[table].split(", ")} <= set(names or ()):
             self.check([table])
-        return self.spark.read.load(path, file_format, SCHEMAS[table], **read_options(file_format))
+        return self._in_period(source.read(self.spark, SCHEMAS[table]), table)
+
+    def bucketed(self) -> tuple[DataFrame, DataFrame] | None:
+        """Ledger and catalogue as tables in the same buckets by :data:`BUCKET_COLUMNS`, if the database has those."""
+        edition = self.database and properties(self.spark, f"{self.database}.sales_ledger").get(BUCKETED_EDITION)
+        if not edition or "sales_ledger" in self._stored:
+            return None
+        lines = self.spark.table(f"{self.database}.sales_ledger_{edition}")
+        return self._in_period(lines, "sales_ledger"), self.spark.table(f"{self.database}.part_catalog_{edition}")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that are there now and those added later."""
@@ -119,28 +179,86 @@ class Inputs:
         """A short text that tells one state of a table's files from another."""
         return files.signature(self.spark, [unquote(file) for file in self.read(table).inputFiles()])
 
-    def check(self, tables: Iterable[str]) -> None:
-        """Compare stored and declared schemas. Spark's readers would fill a missing column with nulls."""
+    def check(self, tables: Iterable[str], optional_too: bool = False) -> None:
+        """Compare the declared schemas with every file that would be read. Spark would take a missing column as null.
+
+        The executors look at the footers of Parquet and ORC files. A CSV file's header is checked as it is read.
+        """
         problems = []
         for table in tables:
-            stored = self._stored_types(table)
-            for field in StructType.fromDDL(SCHEMAS[table]):
-                declared = field.dataType.simpleString()
-                if field.name not in (*stored, *OPTIONAL_COLUMNS.get(table, ())):
-                    problems.append(f"{table}.{field.name} is missing")
-                elif stored.get(field.name) not in (declared, declared.removesuffix("_ntz"), None):
-                    problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
+            subject = table, *(self._months(table) or ())
+            if optional_too or subject not in self._checked:
+                found = self._problems(table, () if optional_too else OPTIONAL_COLUMNS.get(table, ()))
+                problems += [f"{table}.{problem}" for problem in found]
+                if not found:
+                    self._checked.add(subject)
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def _stored_types(self, table: str) -> dict[str, str | None]:
+    def _problems(self, table: str, optional: Iterable[str]) -> list[str]:
+        spark, source, declared = self.spark, self._files(table), StructType.fromDDL(SCHEMAS[table]).fields
+        if self.database and table not in self._stored:
+            types = dict(spark.table(f"{self.database}.{table}").dtypes)
+        elif source:
+            sample = source.read(spark)
+            types = dict.fromkeys(sample.columns) if source.file_format == "csv" else dict(sample.dtypes)
+        else:
+            return []
+        problems = _differences(declared, types, optional)
+        if problems or not source or source.file_format == "csv" or files.is_file(spark, source.paths[0]):
+            return problems
+
+        required = [field for field in declared if field.name not in optional]
+        try:
+            for file in suspect_files(lambda schema: source.read(spark, schema), required):
+                if problems := _differences(declared, source.columns_of(spark, file), optional):
+                    return [f"{problem} in {file}" for problem in problems]
+        except (Py4JJavaError, PySparkException) as error:
+            if mismatch := re.search(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\] (.*)", str(error)):
+                raise SchemaMismatch(f"{table}: {mismatch[1]}") from error
+            raise
+        return []
+
+    def _files(self, table: str) -> _Files | None:
+        """Where a table's files are. None if it has none, or if it is a view or a table of some other kind."""
         if table in self._stored:
-            return dict(self.read(table).dtypes)
+            snapshot, stored_as = self._stored[table], Table(_STORED_AS[table], SCHEMAS[table])
+            paths = snapshot.paths(stored_as, self._months(table))
+            return _Files(paths, "parquet", {"recursiveFileLookup": "true"}) if paths else None
         if self.database:
-            return dict(self.spark.table(f"{self.database}.{table}").dtypes)
+            about = describe(self.spark, f"{self.database}.{table}")
+            # A partition may lie anywhere, and the table's own folder may hold files that are no part of it.
+            plain = about.get("Provider") in ("parquet", "orc") and "# Partition Information" not in about
+            return _Files([unquote(about["Location"])], about["Provider"], {}) if plain else None
         path, file_format = self.find(table)
-        stored = self.spark.read.load(path, file_format, **read_options(file_format))
-        return dict.fromkeys(stored.columns) if file_format == "csv" else dict(stored.dtypes)
+        return _Files([path], file_format, read_options(file_format))
+
+    def _months(self, table: str) -> Months | None:
+        """The months to read of a table that is stored by month; None for all."""
+        by_month = table == "sales_ledger" and table in self._stored and self.period.spans
+        return [month.isoformat() for month in self.period.months()] if by_month else None
+
+    def _in_period(self, rows: DataFrame, table: str) -> DataFrame:
+        if not self.period.spans:
+            return rows
+        if table == "sales_ledger":
+            for day in {"calendardate", "month_start"}.intersection(rows.columns):
+                rows = rows.where(self.period.holds(F.col(day)))
+        elif parse := {"dealer_objectives": parse_year_month, "dealer_penetration": parse_month_year}.get(table):
+            rows = rows.where(self.period.holds(parse("month")))
+        return rows
+
+
+def _differences(declared: list[StructField], stored: Mapping[str, str | None], optional: Iterable[str]) -> list[str]:
+    """What is wrong with the ``stored`` types by column, of which None fits every declared one."""
+    problems = []
+    for field in declared:
+        wanted = field.dataType.simpleString()
+        if field.name not in (*stored, *optional):
+            problems.append(f"{field.name} is missing")
+        elif stored.get(field.name) not in (wanted, wanted.removesuffix("_ntz"), None):
+            problems.append(f"{field.name} is {stored[field.name]}, not {wanted}")
+    return problems
 
 
 def _as_declared(stored: DataFrame, table: str) -> DataFrame:

@@ -47,12 +47,13 @@ def months_of(rows: DataFrame, column: str = "month_start") -> Months:
 
 
 class Snapshot:
-    """The tables of a store as one update left them."""
+    """The tables of a store as one update left them, and the ``notes`` that jobs committed along with them."""
 
-    def __init__(self, spark: SparkSession, folder: str, parts: dict[str, list[str]]):
+    def __init__(self, spark: SparkSession, folder: str, commit: dict):
         self.spark = spark
         self.folder = folder
-        self.parts = parts
+        self.parts: dict[str, list[str]] = dict(commit["parts"])
+        self.notes: dict = dict(commit.get("notes", {}))
 
     def has(self, table: Table) -> bool:
         return bool(self.parts.get(table.name))
@@ -61,23 +62,28 @@ class Snapshot:
         """The months that a table by month holds."""
         return list(dict.fromkeys(map(_month_of, self.parts.get(table.name, []))))
 
+    def paths(self, table: Table, months: Months | None = None) -> list[str]:
+        """The folders that make up a table, or some of its months."""
+        parts = [part for part in self.parts.get(table.name, []) if months is None or _month_of(part) in months]
+        return [f"{self.folder}/{table.name}/{part}" for part in parts]
+
+    def month_folders(self, table: Table) -> dict[str | None, list[str]]:
+        return {month: self.paths(table, [month]) for month in self.months(table)}
+
     def read(self, table: Table, months: Months | None = None) -> DataFrame:
         """The rows of a table, or of some of its months. A table that was never written is empty."""
-        parts = self.parts.get(table.name, [])
-        if months is not None:
-            parts = [part for part in parts if _month_of(part) in months]
-        if not parts:
+        paths = self.paths(table, months)
+        if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        root = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", root)
-        return conform(reader.parquet(*[f"{root}/{part}" for part in parts]), table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.folder}/{table.name}")
+        return conform(reader.parquet(*paths), table.schema)
 
 
 class Update(Snapshot):
     """Changes in the making. Only the update itself can read them until it is committed."""
 
-    def __init__(self, spark: SparkSession, folder: str, parts: dict[str, list[str]]):
-        super().__init__(spark, folder, dict(parts))
+    def __init__(self, spark: SparkSession, folder: str, commit: dict):
+        super().__init__(spark, folder, commit)
         self.writes: list[files.OwnFolder] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -115,7 +121,7 @@ class Store:
         return self._last_commit()["position"]
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.folder, self._last_commit()["parts"])
+        return Snapshot(self.spark, self.folder, self._last_commit())
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -128,14 +134,15 @@ class Store:
 
     @contextmanager
     def update(self, position: Position = None) -> Iterator[Update]:
-        """Change any number of tables and the position together, or nothing if the block fails."""
+        """Change any number of tables, the notes and the position together, or nothing if the block fails."""
         last = self._last_commit()
-        update = Update(self.spark, self.folder, last["parts"])
+        update = Update(self.spark, self.folder, last)
         yield update
         commit = {
             "number": last["number"] + 1,
             "position": last["position"] if position is None else position,
             "parts": update.parts,
+            "notes": update.notes,
         }
         files.write_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit))
         _log.info("Committed update %s to %s", commit["number"], self.folder)

@@ -38,18 +38,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table (read through ``spark``, if given).
 
     Use it where several branches of a plan need the same rows and where a loop must cut its lineage. Spark
-    then also knows their true size when it decides whether a join may broadcast them.
+    then also knows their true size when it decides whether a join may broadcast them. ``options`` go to
+    the Parquet writer.
     """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/forecourt-scratch")
     if scope := _scope.get():
         scope.callback(folder.close)
-    rows.write.mode("append").parquet(folder.path, partitionBy=list(partition_by) or None)
+    rows.write.mode("append").options(**options).parquet(folder.path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

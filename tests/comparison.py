@@ -39,7 +39,11 @@ def _same_value(left, right) -> bool:
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> int:
     """Check columns, types and rows (in any order) against the statement ``name``; return the row count."""
-    actual, expected = result.toArrow(), run_sql(folder, sql_definition(name))
+    return assert_matches_sql(result, sql_definition(name), folder, name)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path, name: str) -> int:
+    actual, expected = result.toArrow(), run_sql(folder, statement)
     assert [(f.name, str(f.type)) for f in actual.schema] == [(f.name, str(f.type)) for f in expected.schema]
     actual_rows, expected_rows = (sorted(tuples(table), key=_sort_key) for table in (actual, expected))
     for got, wanted in zip(actual_rows, expected_rows):

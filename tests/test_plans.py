@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import Inputs
-from forecourt.operators.joins import lookup, lookup_hot_apart, with_group_totals
+from forecourt.operators.joins import lookup, with_group_totals
 from forecourt.plans.base.payout import payout_of
 from forecourt.plans.base.sales import split_sales, split_tire_sales
-from forecourt.plans.reports.eligibility import labelled_scores
+from forecourt.plans.reports.eligibility import ELIGIBILITY, labelled_scores
 from forecourt.plans.reports.incentives import payments_with_totals
 from forecourt.plans.reports.rankings import top_dealers, top_tire_sellers
 from forecourt.plans.reports.totals import DEALER_SALES, dealer_totals
-from forecourt.sources.workspace import materialize
 from tests.builders import bag
 
 
@@ -101,28 +100,17 @@ def test_lines_that_are_no_tires_are_shed_before_any_shuffle(inputs, configure):
     assert set(tires.collect()) == with_broadcast
 
 
-def test_best_sellers_skip_the_shuffle_when_the_catalogue_is_too_large_to_broadcast(spark, inputs, configure):
-    added = spark.range(20_000).selectExpr("md5(string(id)) AS part_number", "'Brakes' AS part_category_2")
-    catalog = inputs.catalog.unionByName(added, allowMissingColumns=True)
-    best_seller = inputs.ledger.withColumn("part_number", F.expr("IF(units = 1, md5('1'), md5('2'))"))
-    ledger = materialize(inputs.ledger.union(best_seller).union(best_seller))
-    with_broadcast = bag(split_sales(ledger, catalog))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
-    split = split_sales(ledger, catalog)
-    above_the_scans = re.split(r"FileScan parquet \[dealernumber", executed_plan(split))[:-1]
-    hot, others = [plan.rpartition("Exchange hashpartitioning")[2] for plan in above_the_scans]
-    assert re.search("BroadcastHashJoin .*Inner", hot) and re.search("BroadcastHashJoin .*LeftAnti", others)
-    assert bag(split) == with_broadcast
-
-
-@pytest.mark.parametrize(
-    ("key", "two_ways"),
-    [("IF(id % 3 > 0, 7, nullif(id, 3))", True), ("IF(id % 3 > 0, NULL, id)", False), ("IF(id % 5 > 0, id, 7)", False)],
-)
-def test_a_join_takes_two_ways_only_for_hot_keys_and_loses_no_row(spark, configure, key, two_ways):
-    rows = spark.range(30_000).selectExpr("id DIV 2 AS value", f"string({key}) AS key")
-    table = spark.range(20_000).selectExpr("string(id) AS key", "id AS weight")
-    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
-    joined = lookup_hot_apart(rows, table, "key")
-    assert ("Union" in executed_plan(joined)) == two_ways
-    assert bag(joined) == bag(rows.join(table, "key"), *joined.columns)
+def test_a_catalogue_too_large_to_broadcast_costs_no_further_pass_over_the_ledger(spark, inputs, configure):
+    with_broadcast = bag(split_sales(inputs.ledger, inputs.catalog))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    jobs_so_far = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    split = split_sales(inputs.ledger, inputs.catalog)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == jobs_so_far
+    assert len(ledger_scans(executed_plan(split))) == 1 and bag(split) == with_broadcast
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_eligibility_report_scans_and_parses_penetration_once(inputs, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = executed_plan(ELIGIBILITY.format(labelled_scores(inputs.penetration, inputs.register)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*penetration#", plan)) == 1 and "ReusedExchange" in plan
