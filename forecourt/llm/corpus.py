@@ -60,10 +60,10 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, **options: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that were needed to get them."""
     with freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, **options)
 
 
 def spare_name(rows: DataFrame, *reserved: str) -> str:

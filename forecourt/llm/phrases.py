@@ -44,6 +44,13 @@ _RUNS = (
     "lang string, low binary, high binary, keys long, marks array<binary>, words binary, codes binary, counts binary"
 )
 _COUNTS = "lang string, phrase binary, n_words int, count long"
+# Spark reads up to 4,096 rows of a row group at once, and that many runs would fill the heap. They are compressed too.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(1 << 21),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "compression": "none",
+}
 # No phrase reaches across one of these characters.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAKS_AS_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
@@ -211,7 +218,7 @@ def frequent_phrases(documents: DataFrame, counter: PhraseCounter = PhraseCounte
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     runs, counted = documents.select(lang, text_bytes()).mapInArrow(counter.count_texts, _RUNS), []
     while True:
-        runs = stored(runs.withColumn("run_id", F.monotonically_increasing_id()))
+        runs = stored(runs.withColumn("run_id", F.monotonically_increasing_id()), **_SMALL_ROW_GROUPS)
         crowded = stored(_crowded_partitions(runs, counter))
         fitting = lookup(runs.drop("marks"), crowded.select(*_PARTITION), _PARTITION, "left_anti")
         counted.append(stored(fitting.groupBy(*_PARTITION).applyInArrow(count_partition, _COUNTS)))
