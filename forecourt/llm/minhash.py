@@ -116,11 +116,13 @@ def _shared_bands(nodes: DataFrame, minhash: MinHash) -> tuple[DataFrame, DataFr
     """Each ``node`` of every ``group`` that shares a band, and as its ``centrality`` how much company a node has."""
     # A very small set is not close enough even to the set with one shingle more.
     can_link = F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * minhash.percent
-    banded = stored(nodes.where(can_link).select("node", "registers").mapInArrow(minhash.bands, "group long, node long"))
+    sketches = nodes.where(can_link).select("node", "registers")
+    banded = stored(sketches.mapInArrow(minhash.bands, "group long, node long"))
     content = [F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(f"content_{half}") for half in range(2)]
     shared = banded.groupBy("group").agg(F.count("*").alias("size"), *content).where("size > 1")
     # Close texts agree in many bands. Of the groups with the same members, by a 128-bit hash, one will do.
-    distinct = shared.groupBy("content_0", "content_1").agg(F.min("group").alias("group"), F.sum("size").alias("company"))
+    alike = shared.groupBy("content_0", "content_1")
+    distinct = alike.agg(F.min("group").alias("group"), F.sum("size").alias("company"))
     members = stored(lookup(banded, stored(distinct.select("group", "company")), ["group"]))
     return members.drop("company"), stored(members.groupBy("node").agg(F.sum("company").alias("centrality")))
 
