@@ -1,12 +1,14 @@
 """Each set's most similar other sets, found by comparing it with all of them.
 
-The sets are dealt into tiles, and every two tiles meet once, in one task. A set's best ``n`` of all are among its best
-``n`` of each meeting, so only those leave the task. The work grows with the square of the sets; a task's does not.
+The sets are cut into tiles in order of size, and two tiles meet once, in one task, unless their sizes are too far apart
+for any pair to be similar enough. A set's best ``n`` of all are among its best ``n`` of each meeting, so only those
+leave the task. The work grows with the square of the sets of like size; a task's does not.
 """
 
-import math
 import sys
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.ranking import running_totals
 from forecourt.sources.workspace import materialize
 
 # Sends the comparison along with its tasks, so that executors don't need this package installed.
@@ -26,23 +29,36 @@ _TILE_MEMBERS = 1_000_000
 _STEP_ITEMS = 256
 
 
-def best_pairs(members: DataFrame, n: int, tile_sets: int) -> DataFrame:
+def tiles_in_reach(sizes: Sequence[tuple[int, int]], threshold: Fraction) -> list[list[int]]:
+    """The first and last tile that each must meet, given the tiles' least and greatest set sizes in rising order.
+
+    Two sets are at most as similar as the smaller size is to the larger.
+    """
+    least, greatest = zip(*sizes)
+    return [[bisect_left(greatest, low * threshold), bisect_right(least, high / threshold) - 1] for low, high in sizes]
+
+
+def best_pairs(members: DataFrame, n: int, tile_sets: int, threshold: Fraction) -> DataFrame:
     """From the distinct rows (id, size, item), pairs that include each ``id``'s ``n`` most similar ``other`` sets.
 
-    A pair comes with its ``shared`` items and its ``sizes`` added up. Ties go to the lesser set.
+    A pair comes with its ``shared`` items and its ``sizes`` added up. Ties go to the lesser set. Pairs that are less
+    similar than ``threshold`` may be left out.
     """
     sets = materialize(members.groupBy("id", "size").agg(F.collect_list("item").alias("items")))
     no_pairs = sets.selectExpr("id", "id AS other", "size AS shared", "size AS sizes").limit(0)
-    count, items = sets.agg(F.count("*"), F.sum("size")).first()
-    if count < 2:
+    if sets.count() < 2:
         return no_pairs
 
-    tiles = max(math.ceil(count / tile_sets), math.ceil(items / _TILE_MEMBERS))
-    meetings = sets.select(
-        "*",
-        F.pmod(F.xxhash64("id"), F.lit(tiles)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("met"),
-    ).withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
+    # No set fills more than a tile, so no tile's number is skipped.
+    load = F.least(F.greatest("size", F.lit(_TILE_MEMBERS // tile_sets)), F.lit(_TILE_MEMBERS))
+    tile = F.call_function("div", F.col("running_load") - 1, F.lit(_TILE_MEMBERS)).cast("int").alias("tile")
+    sets = materialize(running_totals(sets, [], ["size", "id"], load=load).select(*sets.columns, tile))
+    # Two numbers per tile. Comparing the tiles becomes impossible long before these could crowd the driver.
+    sizes = sets.groupBy("tile").agg(F.min("size"), F.max("size")).sort("tile").drop("tile").collect()
+    reach = F.lit(tiles_in_reach(sizes, threshold))[F.col("tile")]
+    meetings = sets.withColumn("met", F.explode(F.sequence(reach[0], reach[1]))).withColumns(
+        {"low": F.least("tile", "met"), "high": F.greatest("tile", "met")}
+    )
 
     def compare(meeting: pa.Table) -> pa.Table:
         return _compare_tiles(meeting, n)

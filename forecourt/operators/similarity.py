@@ -82,7 +82,7 @@ def _similar_pairs(members: DataFrame, threshold: Fraction, n: int, exact: bool)
         dense = F.col("group_crowded") >= _times_rounded_up(F.col("size"), threshold)
         members = materialize(ordered.withColumn("dense", dense))
         pairs = _overlaps(_candidates(members, threshold), members)
-        pairs = pairs.unionByName(best_pairs(members.where("dense"), n, _TILE_SETS))
+        pairs = pairs.unionByName(best_pairs(members.where("dense"), n, _TILE_SETS, threshold))
     else:
         members = materialize(members)
         pairs = _overlaps(likely_pairs(members, float(threshold)), members)

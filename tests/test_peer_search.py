@@ -1,17 +1,36 @@
 """The peer search against comparing all pairs, also where every dealer stocks much the same products."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+import forecourt
 from forecourt.operators import similarity
+from forecourt.operators.all_pairs import tiles_in_reach
 from forecourt.plans.models.peers import closest_peers, similar_dealers
 from tests.builders import bag, frame, sale, write_tables
 from tests.comparison import assert_matches_definition, run_sql
 
+WITHOUT_THE_PACKAGE_ON_EXECUTORS = """
+import sys
+
+sys.path.append(sys.argv[1])
+from forecourt import build_session
+from forecourt.plans.models.peers import recommend_parts, similar_dealers
+
+spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false"})
+similar_dealers(spark, ".").write.parquet("peers")
+recommend_parts(spark, ".").write.parquet("advice")
+"""
+
 
 def hit_rate(stocks: np.ndarray, found: list[tuple[int, int, float]]) -> float:
     """The returned peers that are as similar as a dealer's true fifth, as a share of the exact answer."""
@@ -87,3 +106,23 @@ def test_all_or_nine_in_ten_peers_are_found_on_the_given_tables(spark, data_dir,
 def test_the_exact_search_equals_its_sql(spark, data_dir, messy_dir):
     for folder in (data_dir / "sf0.01", messy_dir):
         assert assert_matches_definition(similar_dealers(spark, folder, exact=True), "exact_similar_dealers", folder)
+
+
+def test_dense_dealers_are_compared_on_executors_that_lack_the_package(tmp_path):
+    stocks = np.random.default_rng(2).random((1_600, 42)) < 0.7
+    write_tables(tmp_path, sales_ledger=[sale(*sold, "2024-01-01", 1) for sold in ranges_of(stocks)])
+    command = [sys.executable, "-c", WITHOUT_THE_PACKAGE_ON_EXECUTORS, Path(forecourt.__file__).parents[1]]
+    subprocess.run(command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
+    assert Counter(pd.read_parquet(tmp_path / "peers").itertuples(index=False)) == true_peers(stocks, 5, 0.2, 20)
+    assert len(pd.read_parquet(tmp_path / "advice")) == np.minimum(10, (~stocks).sum(axis=1)).sum()
+
+
+def test_tiles_of_distant_sizes_are_skipped_and_no_peer_is_lost(spark, monkeypatch):
+    sizes = [(1, 2), (3, 10), (10, 10), (11, 50), (51, 900)]
+    assert tiles_in_reach(sizes, Fraction(1, 5)) == [[0, 2], [0, 3], [0, 3], [1, 4], [3, 4]]
+
+    monkeypatch.setattr(similarity, "_TILE_SETS", 4)
+    # Each range holds all smaller ones, so their similarity is exactly what their sizes allow.
+    stocks = np.tri(60, dtype=bool)
+    ranges = frame(spark, ranges_of(stocks), "dealer string, part_number string")
+    assert bag(closest_peers(ranges, 50, 0.5, min_products=1)) == true_peers(stocks, 50, 0.5, 1)
