@@ -24,6 +24,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, Pace):
             parser.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
             parser.add_argument("--interval", help="keep running, like '5 minutes'; default: catch up and end")
+        elif name == "period":
+            parser.add_argument(option, help="like 2024-12 or 2024-10..2024-12; default: all months")
         elif isinstance(default, bool):
             parser.add_argument(option, action=argparse.BooleanOptionalAction, help=f"default: {default}")
         elif isinstance(default, tuple):
@@ -67,7 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session()
     inputs = Inputs(spark, input_dir)
-    inputs.check(filter(inputs.has, SCHEMAS))
+    # The job itself checks every file of the tables and months that it reads.
+    inputs.check((table for table in SCHEMAS if inputs.has(table) and not inputs.stored(table)), every_file=False)
     result = job(spark, input_dir, **options)
     if not output_dir:
         result.show()

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,8 +29,8 @@ def drop_unmatched(rows: DataFrame, reasons: Mapping[str, Column]) -> DataFrame:
 
 
 @contextmanager
-def counting_drops(job: str) -> Iterator[dict[str, int]]:
-    """Log what :func:`drop_unmatched` drops inside the block. Afterwards the yielded dict holds the counts by reason.
+def counting_drops() -> Iterator[dict[str, int]]:
+    """Count what :func:`drop_unmatched` drops inside the block. Afterwards the yielded dict holds the counts by reason.
 
     The counts ride along with the tasks that write the rows, so they cost no scan. The block must therefore write
     every DataFrame that it builds from ``drop_unmatched``.
@@ -45,5 +45,12 @@ def counting_drops(job: str) -> Iterator[dict[str, int]]:
         # Spark leaves out a step whose input is empty, and then has no values to report.
         if observation._jo.getRow().size():
             counts |= {reason: count for reason, count in observation.get.items() if count}
+
+
+@contextmanager
+def logging_drops(job: str) -> Iterator[None]:
+    """Log the result of :func:`counting_drops` at the level INFO. If nobody listens, nothing is counted."""
+    with counting_drops() if _log.isEnabledFor(logging.INFO) else nullcontext({}) as counts:
+        yield
     for reason, count in counts.items():
         _log.info("%s leaves out %s %s", job, count, reason)

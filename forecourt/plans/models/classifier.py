@@ -21,7 +21,10 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(regParam=0.001, probabilityCol="chances"),
     ]
-    return Pipeline(stages=stages).fit(materialize(training.union(neutral)))
+    model = Pipeline(stages=stages).fit(materialize(training.union(neutral)))
+    # The training summary holds the session, which can't be sent to tasks any more once it has observed a query.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.periods import month_label
-from forecourt.operators.attrition import counting_drops
+from forecourt.operators.attrition import logging_drops
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.inputs import Inputs
@@ -60,7 +60,7 @@ class Report:
         """
         spark = inputs.spark
         folder = f"{inputs.period.folder_in(output_folder(spark, output_dir))}/{self.name}"
-        with scratch_scope(), counting_drops(self.name):
+        with scratch_scope(), logging_drops(self.name):
             report = self.format(rows_of(inputs), programme, plain)
             write_csv(report, folder)
         published = read_csv(spark, folder, report.schema)

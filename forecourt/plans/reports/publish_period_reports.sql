@@ -10,7 +10,8 @@ WITH published(report, month_start, dealer, amount, label, rsd) AS (
     UNION ALL SELECT 'top_tire_bonus_report', from_period, dealer, additional_top_10_incentive, NULL, NULL FROM ${top_tire_bonus_report}
     UNION ALL SELECT 'eligibility_report', from_period, dealer, NULL, eligibility, NULL FROM ${eligibility_report}
     UNION ALL SELECT 'total_incentive_report', from_period, dealer_number, total_incentive, NULL, NULL FROM ${total_incentive_report}
-    UNION ALL SELECT 'incentive_totals_report', from_period, dealer_number, total_incentive_for_dealers, NULL, NULL FROM ${incentive_totals_report}
+    UNION ALL SELECT 'incentive_totals_report', from_period, dealer_number,
+        sum(total_incentive_for_dealers) OVER (PARTITION BY from_period), NULL, NULL FROM ${incentive_totals_report}
     UNION ALL SELECT 'relative_growth_report', from_period, dealer, NULL, NULL, rsd FROM ${relative_growth_report}
 )
 SELECT report, month_start, dealer, count(*) AS row_count, sum(amount) AS amount, max(label) AS label, max(rsd) AS rsd

@@ -1,7 +1,7 @@
 """The input tables of a job."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from copy import copy
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from forecourt.functions.periods import Period, parse_month_year, parse_year_month
 from forecourt.sources import files
@@ -122,19 +122,13 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema. It is an error if any file lacks a column, unless that is optional."""
+        self.check([table], types=False)
         if table in self._stored:
-            self.check([table])
             rows = self._stored[table].read(Table(_STORED_AS[table], SCHEMAS[table]), self._months(table))
             return self._in_period(rows, table)
         if self.database:
-            self.check([table])
             return _as_declared(self._in_period(self.spark.table(f"{self.database}.{table}"), table), table)
-        source = self._files(table)
-        # A table of a single file needs no job to see that all is well.
-        names = files.parquet_columns(self.spark, *source.paths) if source.file_format == "parquet" else None
-        if not {column.split()[0] for column in SCHEMAS[table].split(", ")} <= set(names or ()):
-            self.check([table])
-        return self._in_period(source.read(self.spark, SCHEMAS[table]), table)
+        return self._in_period(self._files(table).read(self.spark, SCHEMAS[table]), table)
 
     def bucketed(self) -> tuple[DataFrame, DataFrame] | None:
         """Ledger and catalogue as tables in the same buckets by :data:`BUCKET_COLUMNS`, if the database has those."""
@@ -145,7 +139,7 @@ class Inputs:
         return self._in_period(lines, "sales_ledger"), self.spark.table(f"{self.database}.part_catalog_{edition}")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, those that are there now and those added later."""
+        """The table as a stream of its files, those that are there now and those added later. They aren't checked."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -179,39 +173,49 @@ class Inputs:
         """A short text that tells one state of a table's files from another."""
         return files.signature(self.spark, [unquote(file) for file in self.read(table).inputFiles()])
 
-    def check(self, tables: Iterable[str], optional_too: bool = False) -> None:
-        """Compare the declared schemas with every file that would be read. Spark would take a missing column as null.
+    def check(
+        self, tables: Iterable[str], *, types: bool = True, every_file: bool = True, optional_too: bool = False
+    ) -> None:
+        """Compare tables with their declared schemas. Spark's readers would fill a missing column with nulls.
 
-        The executors look at the footers of Parquet and ORC files. A CSV file's header is checked as it is read.
+        The ``types`` are those of one file. For the columns of ``every_file`` that would be read, the executors look at
+        the footers of Parquet and ORC files. A CSV file's header is checked when it is read.
         """
         problems = []
         for table in tables:
-            subject = table, *(self._months(table) or ())
-            if optional_too or subject not in self._checked:
-                found = self._problems(table, () if optional_too else OPTIONAL_COLUMNS.get(table, ()))
-                problems += [f"{table}.{problem}" for problem in found]
+            optional = () if optional_too else OPTIONAL_COLUMNS.get(table, ())
+            found = _differences(table, self._stored_types(table), optional) if types else []
+            subject = table, optional, *(self._months(table) or ())
+            if every_file and not found and subject not in self._checked:
+                found = self._incomplete_file(table, optional)
                 if not found:
                     self._checked.add(subject)
+            problems += found
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def _problems(self, table: str, optional: Iterable[str]) -> list[str]:
-        spark, source, declared = self.spark, self._files(table), StructType.fromDDL(SCHEMAS[table]).fields
+    def _stored_types(self, table: str) -> dict[str, str | None]:
         if self.database and table not in self._stored:
-            types = dict(spark.table(f"{self.database}.{table}").dtypes)
-        elif source:
-            sample = source.read(spark)
-            types = dict.fromkeys(sample.columns) if source.file_format == "csv" else dict(sample.dtypes)
-        else:
-            return []
-        problems = _differences(declared, types, optional)
-        if problems or not source or source.file_format == "csv" or files.is_file(spark, source.paths[0]):
+            return dict(self.spark.table(f"{self.database}.{table}").dtypes)
+        if not (source := self._files(table)):
+            return _declared_types(table)
+        sample = source.read(self.spark)
+        return dict.fromkeys(sample.columns) if source.file_format == "csv" else dict(sample.dtypes)
+
+    def _incomplete_file(self, table: str, optional: Collection[str]) -> list[str]:
+        """What the table as a whole lacks, or else the first of its files that is found to lack something."""
+        spark, source = self.spark, self._files(table)
+        # A table of a single file needs no job.
+        is_lone = source and source.file_format == "parquet" and len(source.paths) == 1 and not self.database
+        names = files.parquet_columns(spark, *source.paths) if is_lone else None
+        problems = _differences(table, dict.fromkeys(names or self._stored_types(table)), optional)
+        if problems or names or not source or source.file_format == "csv":
             return problems
 
-        required = [field for field in declared if field.name not in optional]
+        required = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in optional]
         try:
             for file in suspect_files(lambda schema: source.read(spark, schema), required):
-                if problems := _differences(declared, source.columns_of(spark, file), optional):
+                if problems := _differences(table, source.columns_of(spark, file), optional):
                     return [f"{problem} in {file}" for problem in problems]
         except (Py4JJavaError, PySparkException) as error:
             if mismatch := re.search(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\] (.*)", str(error)):
@@ -249,15 +253,18 @@ class Inputs:
         return rows
 
 
-def _differences(declared: list[StructField], stored: Mapping[str, str | None], optional: Iterable[str]) -> list[str]:
+def _declared_types(table: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[table].split(", "))
+
+
+def _differences(table: str, stored: Mapping[str, str | None], optional: Collection[str]) -> list[str]:
     """What is wrong with the ``stored`` types by column, of which None fits every declared one."""
     problems = []
-    for field in declared:
-        wanted = field.dataType.simpleString()
-        if field.name not in (*stored, *optional):
-            problems.append(f"{field.name} is missing")
-        elif stored.get(field.name) not in (wanted, wanted.removesuffix("_ntz"), None):
-            problems.append(f"{field.name} is {stored[field.name]}, not {wanted}")
+    for name, declared in _declared_types(table).items():
+        if name not in (*stored, *optional):
+            problems.append(f"{table}.{name} is missing")
+        elif stored.get(name) not in (declared, declared.removesuffix("_ntz"), None):
+            problems.append(f"{table}.{name} is {stored[name]}, not {declared}")
     return problems
 
 

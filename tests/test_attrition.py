@@ -12,6 +12,7 @@ from forecourt.operators.joins import repeated
 from forecourt.plans.base.sales import split_of
 from forecourt.plans.reports.attainment import parts_attainment
 from tests.builders import add_file, bag, sale, write_tables
+from tests.comparison import assert_matches_definition
 from tests.small_network import SMALL_NETWORK
 from tests.test_plans import executed_plan
 
@@ -55,9 +56,16 @@ def test_the_counts_come_also_when_every_row_is_dropped(spark, tmp_path, logged)
     assert logged() == ["total_incentive_report leaves out 8 dealer-months with sales that are not eligible"]
 
 
+@pytest.mark.parametrize("tables", ["messy", "empty"])
+def test_counting_changes_no_report_and_leaves_the_session_fit_for_models(spark, messy_dir, tmp_path, logged, tables):
+    folder = messy_dir if tables == "messy" else write_tables(tmp_path)
+    assert_matches_definition(JOBS["publish_all_reports"](spark, folder), "publish_all_reports", folder)
+    assert bool(logged()) == (tables == "messy") == bool(JOBS["termination_risk"](spark, folder).collect())
+
+
 def test_counting_reads_no_table_again(spark, small_dir):
     inputs = Inputs(spark, small_dir)
-    with counting_drops("tiers") as counts:
+    with counting_drops() as counts:
         plan = executed_plan(parts_attainment(split_of(inputs), inputs.objectives))
     assert plan.count("FileScan") == 3 and list(counts.values()) == [4]
 
