@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from xxhash import xxh32_intdigest
 
 from forecourt.llm.batches import batched, slices
 from forecourt.llm.corpus import IDENTITY, identity, stored, text_bytes
+from forecourt.llm.words import each_word
 
 _LABELS = 2
 _WORDS_AT_ONCE = 1 << 15
@@ -38,12 +40,13 @@ class Subwords:
     def rows(self, text: bytes) -> Iterator[np.ndarray]:
         """The table row of every feature, some thousands of words at a time. Every text has one for its end."""
         yield self._row(_END_OF_TEXT)
-        words = text.split()
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            hashes = np.fromiter(map(xxh32_intdigest, words[first : first + _WORDS_AT_ONCE + 1]), np.uint32)
+        rest, words = each_word(text), []
+        # Each block ends with the first word of the next, which completes its last pair.
+        while words := [*words[_WORDS_AT_ONCE:], *islice(rest, _WORDS_AT_ONCE + (not words))]:
+            hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32)
             # A pair is hashed by a difference, so that a word said twice is the same feature for every word.
             features = [hashes[:_WORDS_AT_ONCE], hashes[1:] - hashes[:-1]]
-            spaced = b" ".join([b"", *words[first : first + _WORDS_AT_ONCE], b""])
+            spaced = b" ".join([b"", *words[:_WORDS_AT_ONCE], b""])
             grams = chars = np.frombuffer(spaced.decode(errors="replace").encode("utf-32-le"), "<u4")
             for length in range(1, self.max_chars + 1):
                 if length >= self.min_chars:
@@ -53,7 +56,14 @@ class Subwords:
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The distinct table rows of a text, and the share of its features in each."""
-        rows, counts = np.unique(np.concatenate(list(self.rows(text))), return_counts=True)
+        if len(text) < 1 << self.table_bits:
+            rows, counts = np.unique(np.concatenate(list(self.rows(text))), return_counts=True)
+        else:
+            # The features of a long text outnumber the table's rows, so they are counted in place.
+            table = np.zeros(1 << self.table_bits, np.int64)
+            for part in self.rows(text):
+                np.add.at(table, part, 1)
+            rows, counts = np.flatnonzero(table).astype(np.uint32), table[table > 0]
         return rows, (counts / counts.sum()).astype(np.float32)
 
     def _row(self, hashes: np.ndarray) -> np.ndarray:
@@ -161,7 +171,11 @@ def _score(subwords: Subwords, logits: np.ndarray, text: bytes) -> float:
 
 
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of label 1, from the whole text alone. Null and empty texts get one too."""
+    """Add ``score``, the probability of label 1, from the whole text alone. Null and empty texts get one too.
+
+    Ids play no part, so repeated rows score alike. A long text is read in blocks, here and in training, and takes a few
+    tens of megabytes beyond itself.
+    """
     # The output layer is linear, so applying it to the table once is the same as applying it to every mean.
     logits = model.output @ model.embeddings.T
     return documents.withColumn("score", batched(partial(_score, model.subwords, logits), "double", text_bytes()))

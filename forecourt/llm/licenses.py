@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.llm.batches import batched
 from forecourt.llm.corpus import text_bytes, with_fields
+from forecourt.llm.words import text_slices
 
 
 class Notice(NamedTuple):
@@ -25,6 +26,8 @@ class Notice(NamedTuple):
     max_edits: int
     # A word that must stand unchanged, where a single edit would make it an everyday word or another license.
     verbatim: str | None = None
+    # How surely the phrase means the license. Some are everyday language too.
+    certainty: float = 1.0
 
 
 # The names and stock phrases of common licenses.
@@ -32,17 +35,21 @@ NOTICES = (
     Notice("mit", "mit license", 1, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 3),
     Notice("apache", "apache license", 1),
+    Notice("apache", "apache 2 0", 0, certainty=0.6),
     Notice("gpl", "general public license", 2),
     Notice("gpl", "gnu gpl", 0),
+    *(Notice(name, f"{name}v{version}", 0) for name in ("gpl", "lgpl", "agpl") for version in (2, 3)),
     Notice("lgpl", "lesser general public license", 2),
     Notice("agpl", "affero general public license", 2),
     Notice("mpl", "mozilla public license", 2),
     Notice("epl", "eclipse public license", 2),
     Notice("bsd", "bsd license", 1, "bsd"),
+    *(Notice("bsd", f"bsd {clauses} clause", 0) for clauses in (2, 3, 4)),
     Notice("bsd", "redistribution and use in source and binary forms", 3),
     Notice("isc", "isc license", 1, "isc"),
     Notice("cc", "creative commons", 1),
-    Notice("cc-by", "cc by", 0),
+    Notice("cc-by", "cc by", 0, certainty=0.3),
+    *(Notice("cc-by", f"cc by {version} 0", 0) for version in (2, 3, 4)),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-nc", "attribution noncommercial", 2),
     Notice("cc-by-nd", "cc by nd", 0),
@@ -51,6 +58,10 @@ NOTICES = (
     Notice("cc0", "cc0", 0),
     Notice("public-domain", "released into the public domain", 2),
     Notice("reserved", "all rights reserved", 2),
+    *(
+        Notice(name, f"spdx license identifier {name}", 2, name)
+        for name in ("mit", "apache", "gpl", "lgpl", "agpl", "mpl", "epl", "bsd", "isc", "unlicense")
+    ),
 )
 
 # Lower-cases A-Z and turns all other ASCII but digits and letters into spaces.
@@ -72,41 +83,48 @@ class NoticeScanner:
         # A pattern for each number of edits, so that the first to match tells the smallest.
         self._patterns = [
             [regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}") for edits in range(max_edits + 1)]
-            for _, phrase, max_edits, _ in self._notices
+            for _, phrase, max_edits, *_ in self._notices
         ]
         self._seeds = ahocorasick.Automaton()
-        for number, (_, phrase, max_edits, _) in enumerate(self._notices):
+        for number, (_, phrase, max_edits, *_) in enumerate(self._notices):
             for begin, end in pairwise(len(phrase) * part // (max_edits + 1) for part in range(max_edits + 2)):
                 self._seeds.add_word(phrase[begin:end], [*self._seeds.get(phrase[begin:end], []), (number, end)])
         self._seeds.make_automaton()
 
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
         """The number of words in a text, and its notices in order."""
-        words = _words(text)
-        line = b" ".join([b"", *words, b""]).decode(errors="replace")
-        verified = sorted(self._verified(line))
-        if not verified:
-            return len(words), []
-
-        word_at = {word.start(): number for number, word in enumerate(regex.finditer("[^ ]+", line))}
-        spans = [word.span() for word in regex.finditer("[^ ]+", text.translate(_FOLD).decode(errors="replace"))]
+        folded = text.translate(_FOLD)
+        n_words, matches = self._matches(folded)
+        wanted = {word for _, first, last, _ in matches for word in (first, last)}
+        words = regex.finditer("[^ ]+", folded.decode(errors="replace")) if wanted else ()
+        spans = {place: word.span() for place, word in enumerate(words) if place in wanted}
+
         found, claimed = [], set()
-        for edits, begin, end, number in verified:
-            first = word_at[begin]
-            last = first + line.count(" ", begin, end)
+        for edits, first, last, number in sorted(matches):
             claim = {(number, word) for word in range(first, last + 1)}
             if not edits or claimed.isdisjoint(claim):
                 claimed |= claim
-                label, phrase, _, _ = self._notices[number]
-                found.append((label, phrase, first, spans[first][0], spans[last][1], edits, 1 - edits / len(phrase)))
-        return len(words), sorted(found, key=lambda notice: (notice[2], notice[:2]))
+                label, phrase, *_, certainty = self._notices[number]
+                score = certainty * (1 - edits / len(phrase))
+                found.append((label, phrase, first, spans[first][0], spans[last][1], edits, score))
+        return n_words, sorted(found, key=lambda notice: (notice[2], notice[:2]))
+
+    def _matches(self, folded: bytes) -> tuple[int, list[tuple[int, int, int, int]]]:
+        """The number of words, and each match's edits, first and last word, and notice."""
+        parts = (b" ".join(part.split()) for part in text_slices(folded))
+        line = b" ".join([b"", *filter(None, parts), b""]).decode(errors="replace")
+        matches, first, counted = [], -1, 0
+        for edits, begin, end, number in sorted(self._verified(line), key=lambda match: match[1]):
+            first, counted = first + line.count(" ", counted, begin), begin
+            matches.append((edits, first, first + line.count(" ", begin, end), number))
+        return line.count(" ") - 1, matches
 
     def _candidates(self, line: str) -> set[tuple[int, int, int]]:
         """The stretches of whole words that lie where a seed puts its notice, give or take the edits."""
         candidates = set()
         for last, uses in self._seeds.iter(line):
             for number, seed_end in uses:
-                _, phrase, slack, _ = self._notices[number]
+                _, phrase, slack, *_ = self._notices[number]
                 begin = last + 1 - seed_end
                 befores, ends = _spaces(line, begin - 1, slack), _spaces(line, begin + len(phrase), slack)
                 candidates.update((number, before + 1, end) for before in befores for end in ends if before < end)
@@ -130,8 +148,9 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
 
     Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased; a match is a
     stretch of whole words. It has its notice's ``label`` and ``phrase``; its first ``word``, from 0; ``start`` and
-    ``stop`` in code points of the original text; its ``edits``; and a ``score`` that falls from 1 with them. All
-    exact matches are reported. An inexact one gives way to a closer or earlier one of its notice that it overlaps.
+    ``stop`` in code points of the original text; its ``edits``; and a ``score`` that falls with them from the notice's
+    certainty. All exact matches are reported. An inexact one gives way to a closer or earlier one of its notice that it
+    overlaps. Every row is scanned alone, whatever its id. A long text takes up to ten times its size in memory.
     """
     scanner = NoticeScanner(notices)
     return with_fields(documents, batched(scanner.scan, f"n_words long, notices array<struct<{_FOUND}>>", text_bytes()))

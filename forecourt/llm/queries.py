@@ -16,7 +16,7 @@ from forecourt.llm.lines import apply_bitmaps, keep_bitmaps
 from forecourt.llm.mixing import cycled_weights, document_sizes, draw_mix, source_targets
 from forecourt.llm.packing import assemble_sequences, lanes_for, pack_pieces, tokenize_pieces
 from forecourt.llm.phrases import PhraseCounter
-from forecourt.llm.rules import BASE_POLICY, WEB_POLICY, apply_policy, rule_ledger
+from forecourt.llm.rules import BASE_POLICY, WEB_POLICY, ablate, apply_policy, rule_ledger
 from forecourt.llm.simhash import SimHash, near_duplicate_groups
 from forecourt.llm.suffix_array import remove_repeated_bytes
 from forecourt.llm.suffix_tree import remove_copied_words
@@ -129,8 +129,13 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *measurements, base_failed, "kept", "failures", "policy_version")
 
 
+def quality_rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents that fail it, and the documents and words that it alone removes."""
+    return ablate(rule_ledger(read_documents(spark, folder)), WEB_POLICY)
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """The licenses that each document names, for certain or at all, and the score of its best notice."""
+    """The licenses that each document names, for certain or at all, its best score, and every notice with its span."""
 
     def labels(notices: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(F.col(notices)["label"])), ",")
@@ -146,6 +151,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         labels("base").alias("base_labels"),
         labels("notices").alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+        "notices",
     )
 
 

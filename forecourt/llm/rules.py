@@ -4,6 +4,7 @@ Texts are read once. The ledger holds each document's measurements and one bit f
 Choosing or changing a policy, and asking what each rule costs, then takes only bit operations on that small table.
 """
 
+import itertools
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import batched
 from forecourt.llm.corpus import stored, text_bytes, with_fields
+from forecourt.llm.runs import changes, in_company
+from forecourt.llm.words import each_word, text_slices
 
 # When each rule fails. Its place here is its bit in stored ledgers, so new rules go at the end.
 RULES = {
@@ -80,25 +83,28 @@ PROSE_POLICY = Policy(
 WEB_POLICY = Policy(3, (*PROSE_POLICY.rules, "duplicate_lines", "bullet_list", "trailing_off"))
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """The words in windows of three that occur more than once."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+def _repeated_words(codes: np.ndarray) -> int:
+    """The words in windows of three that occur more than once, given a number for each word."""
+    if len(codes) <= 3:
         return 0
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int32, len(windows)) > 1
+    windows = (codes[:-2], codes[1:-1], codes[2:])
+    order = np.lexsort(windows)
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = in_company(changes(*(words[order] for words in windows)))
     return np.count_nonzero(np.convolve(repeated, [True] * 3))
 
 
 def _measure(text: bytes) -> dict[str, int]:
     """The :data:`MEASUREMENTS` of a text. Only lines with a word count as lines."""
-    words = text.split()
+    # A word's number is the place at which it first occurs.
+    codes = np.fromiter(map({}.setdefault, each_word(text), itertools.count()), np.int32)
     lines = Counter(line for line in text.split(b"\n") if line.strip())
-    characters = _CLASS_MATRIX @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    byte_counts = sum(np.bincount(np.frombuffer(part, np.uint8), minlength=256) for part in text_slices(text))
+    characters = _CLASS_MATRIX @ byte_counts
     return {
-        "n_words": len(words),
-        "n_top_word": max(Counter(words).values(), default=0),
-        "n_repeat_words": _repeated_words(words),
+        "n_words": len(codes),
+        "n_top_word": int(np.bincount(codes).max(initial=0)),
+        "n_repeat_words": _repeated_words(codes),
         "n_lines": lines.total(),
         "n_dup_lines": lines.total() - len(lines),
         "n_dup_line_words": sum((count - 1) * len(line.split()) for line, count in lines.items() if count > 1),
@@ -112,7 +118,8 @@ def rule_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Store, and return, every row's ``doc_id``, :data:`MEASUREMENTS` and ``failures``, and no other column.
 
     The ledger goes to the new Parquet folder ``path``, or else to scratch space. Every row stands alone, so
-    repeated rows repeat. A null or empty text measures zero throughout and fails ``too_short`` only.
+    repeated rows repeat. A null or empty text measures zero throughout and fails ``too_short`` only. A long text is
+    measured whole, in about five times its size plus a hundred bytes for each different word and line.
     """
     measurements = batched(_measure, ", ".join(f"{name} long" for name in MEASUREMENTS), text_bytes())
     failures = " | ".join(f"IF({fails}, {rule_mask(rule)}L, 0L)" for rule, fails in RULES.items())

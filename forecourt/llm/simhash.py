@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from forecourt.llm.batches import batched
 from forecourt.llm.components import LINKS, connected_components, contract, stars
 from forecourt.llm.corpus import IDENTITY, fetch, identity, spare_name, stored, text_bytes
+from forecourt.llm.words import text_slices
 from forecourt.operators.joins import lookup, with_group_totals
 
 
@@ -39,12 +40,18 @@ class SimHash:
         """The bits that are set in over half of the shingles' hashes, as a signed 64-bit number.
 
         A-Z are lower-cased. A text with too few words is one shingle, and one without any has fingerprint zero.
+        A long text is read in slices, and takes a few megabytes beyond itself.
         """
-        words = text.lower().split()
-        shifted = [islice(words, skip, None) for skip in range(min(self.shingle_words, len(words)))]
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(self.seed)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+        words, votes, shingles = [], 0, 0
+        for part in text_slices(text):
+            words = words[max(0, len(words) - self.shingle_words + 1) :] + part.lower().split()
+            shifted = [islice(words, skip, None) for skip in range(self.shingle_words)]
+            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(self.seed)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            shingles += len(hashes)
+        if words and not shingles:
+            return int(np.uint64(xxh64_intdigest(b" ".join(words), self.seed)).view(np.int64))
+        return int(np.packbits(votes > shingles // 2).view(np.int64)[0])
 
     def tile_pairs(self, populations: np.ndarray) -> Iterator[tuple[slice, slice]]:
         """The pairs of tiles that may hold a link, given the population counts in rising order."""

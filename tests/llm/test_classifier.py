@@ -1,10 +1,12 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from forecourt.llm.classifier import QualityModel, Subwords, score_documents, train_classifier
+from forecourt.llm.classifier import QualityModel, Subwords, descend, score_documents, train_classifier
 from forecourt.llm.corpus import read_documents, read_labels
 from forecourt.llm.queries import quality_scores
 from tests.llm.samples import in_any_order, junk, prose, read_rows, texts_frame
@@ -57,3 +59,39 @@ def test_without_examples_every_score_is_a_half(spark, empty_corpus):
     documents = texts_frame(spark, [(1, "some words"), (2, None)])
     model = train_classifier(documents, documents.select("doc_id", F.lit(7).alias("label")))
     assert [row.score for row in score_documents(documents, model).collect()] == [0.5, 0.5]
+
+
+def plain_bag(text: str, table_bits: int) -> dict[int, float]:
+    words = [xxh32_intdigest(word.encode()) for word in text.split()]
+    features = [xxh32_intdigest(b"\n"), *words, *(second - first for first, second in zip(words, words[1:]))]
+    spaced = f" {' '.join(text.split())} " if words else ""
+    for gram in (spaced[start : start + size] for size in (2, 3, 4) for start in range(len(spaced) - size + 1)):
+        features.append(sum(ord(char) * 0x01000193**place for place, char in enumerate(reversed(gram))))
+    rows = Counter(feature * 0x9E3779B1 % 2**32 >> 32 - table_bits for feature in features)
+    return {row: count / len(features) for row, count in rows.items()}
+
+
+@pytest.mark.parametrize("text", ["", "a", "so so\n語 \U0001f697", prose(1, 400)], ids=len)
+def test_the_features_are_words_word_pairs_and_character_grams(text):
+    assert dict(zip(*Subwords(table_bits=10).bag(text.encode()))) == pytest.approx(plain_bag(text, 10))
+
+
+def test_a_step_follows_the_gradient_of_the_loss():
+    subwords, first, second = Subwords(table_bits=4, dimensions=3), (b"plain words", 1), "### $$$ junk"
+    before = [weights.astype(float) for weights in descend([first], 4, subwords, 0.5, 0)]
+    after = descend([first, (second.encode(), 0)], 4, subwords, 0.5, 0)
+    shares = np.array([plain_bag(second, 4).get(row, 0) for row in range(16)])
+
+    def loss() -> float:
+        logits = before[1] @ (shares @ before[0])
+        return np.log(np.exp(logits).sum()) - logits[0]
+
+    # The second of four steps has three quarters of the rate, and each layer's is divided by the size of its input.
+    mean = shares @ before[0]
+    for old, new, size in zip(before, after, (shares @ shares, 1 + mean @ mean)):
+        for place in np.ndindex(old.shape):
+            start = loss()
+            old[place] += 1e-7
+            slope = (loss() - start) / 1e-7
+            old[place] -= 1e-7
+            assert new[place] == pytest.approx(old[place] - 0.5 * 0.75 * slope / size, abs=1e-5)

@@ -3,9 +3,9 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.licenses import Notice, NoticeScanner, scan_licenses
+from forecourt.llm.licenses import NOTICES, Notice, NoticeScanner, scan_licenses
 from forecourt.llm.queries import license_notices
-from tests.llm.samples import in_any_order, read_rows, texts_frame
+from tests.llm.samples import in_any_order, read_rows, texts_frame, write_corpus
 
 BASE = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 
@@ -61,3 +61,27 @@ def test_misspelt_notices_are_reported_with_their_spans(spark):
         ("apache", "ApacheLicense", 8, 1),
         ("reserved", "All rihts reserved", 13, 1),
     ]
+
+
+def test_labels_scores_and_spans_equal_those_of_trying_every_notice_on_every_stretch(spark, tmp_path):
+    # The notices and their misspellings are made up for the test.
+    texts = {
+        "// SPDX-License-Identifier: Apache-2.0": ("apache", 1),
+        "# SPDX-Licence-Identifier: MIT": ("mit", 1 - 1 / 27),
+        "Licensed under GPLv3 or the BSD 3-Clause License.": ("bsd,gpl", 1),
+        "Photo: CC BY 4.0, al rights reserve": ("cc-by,reserved", 1),
+        "Please cc by Friday": ("cc-by", 0.3),
+        "The permit license ran out": ("", 0),
+    }
+    found = sorted(license_notices(spark, write_corpus(tmp_path, list(enumerate(texts)))).collect())
+    for row, (text, expected) in zip(found, texts.items(), strict=True):
+        words = re.findall("[a-z0-9]+", text.lower())
+        stretches = [words[first:stop] for stop in range(len(words) + 1) for first in range(stop)]
+        pairs = [(n, " ".join(stretch)) for n in NOTICES for stretch in stretches if n.verbatim in (None, *stretch)]
+        tried = [(n, edit_distance(n.phrase, stretch)) for n, stretch in pairs]
+        scores = [(n.label, n.certainty * (1 - edits / len(n.phrase))) for n, edits in tried if edits <= n.max_edits]
+        plain = ",".join(sorted(dict(scores))), max((score for _, score in scores), default=0)
+        assert (row.labels, row.score) == plain == expected
+        for notice in row.notices:
+            spanned = " ".join(re.findall("[a-z0-9]+", text[notice.start : notice.stop].lower()))
+            assert edit_distance(notice.phrase, spanned) == notice.edits
