@@ -1,8 +1,8 @@
 """From raw documents to the layout of training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but the
-last return the five columns of ``documents`` and no others. Null and empty texts, null ids and sources, and repeated
-rows are treated as each stage says, and no documents in give no rows out.
+last return the five columns of ``documents`` and no others. No documents in give no rows out. Every stage reads a long
+text whole, in one task, which needs up to ten times the text's size in memory, and for packing what the tokenizer does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep the rows that the classifier accepts, each judged by its own text, even an empty one.
 
     It learns from the labelled documents in ``sf_dir``. If there are none, it has no grounds to reject any row.
+    Ids play no part, so rows without one and repeated rows stay or go like any other.
     """
     model = quality_model(spark, sf_dir)
     threshold = QUALITY_THRESHOLD if model.examples else 0.0
@@ -40,6 +41,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Cut the lines that ten documents share, and recount ``n_chars`` where a text changes.
 
     Every row stays, if only with an empty text. One that loses no line, a null text too, stays exactly as it is.
+    Rows are told apart by id and text, so a null id is an id like any other and repeated rows are cut alike.
     """
     docs = docs.select(*COLUMNS)
     cut = apply_bitmaps(docs, keep_bitmaps(docs, BOILERPLATE_DOCUMENTS))
@@ -49,14 +51,18 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. All texts without words are one group."""
+    """Keep the row with the smallest id of each SimHash group.
+
+    All texts without words are one group. A null id counts as the largest, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, once, or twice under the same id.
 
-    A null source is a source of its own, and texts without words are left out.
+    A null source is a source of its own, and texts without words are left out. A row without an id is drawn like any
+    other, and so is each of several repeated rows.
     """
     docs = docs.select(*COLUMNS)
     return mixed_documents(docs, standard_mix(docs))
@@ -66,6 +72,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Lay every row out in sequences of 2,048 tokens.
 
     A document that was taken twice is packed twice, and a null or empty text is packed as its end id alone.
+    The pieces of a row without an id have none either.
     """
     return standard_packing(docs)
 
