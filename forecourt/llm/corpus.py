@@ -104,9 +104,11 @@ def fetch(documents: DataFrame, requests: DataFrame, name: str, *also_by: str) -
     """
     key = spare_name(documents, name)
     place = spare_name(documents, name, key)
+    # If the two keys differed even in which fields may be null, Spark would cast one and shuffle the texts again.
+    key_type = documents.select(*identity(), *also_by).schema.toNullable()
     others = [F.col("`" + column.replace("`", "``") + "`") for column in documents.columns if column != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
-    keyed = documents.withColumn(key, F.struct(*identity(), *also_by))
+    keyed = documents.withColumn(key, F.struct(*identity(), *also_by).cast(key_type))
     firsts = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
-    packed = requests.select(F.struct(*IDENTITY, *also_by).alias(key), F.struct("*").alias(name))
+    packed = requests.select(F.struct(*IDENTITY, *also_by).cast(key_type).alias(key), F.struct("*").alias(name))
     return firsts.join(packed.hint("shuffle_hash"), key).drop(key, place)
