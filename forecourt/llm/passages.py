@@ -6,7 +6,8 @@ so do most neighbouring windows, which therefore travel together as one *passage
 
 1. An anchor that occurs in one place only rules out a repeat, so its passage is never cut from its text.
 2. Equal passages become one, which knows its number of copies and its first document.
-3. If too many different passages share an anchor, they are anchored anew on longer substrings.
+3. If too many different passages share an anchor, they are anchored anew on longer substrings, step by step. Steps
+   1 and 2 apply to the pieces again, and only the distinct pieces that are left at the end get their text.
 4. Each task indexes the suffixes of its passages, a block at a time, and reports the repeats that it finds.
 
 Hashes only decide where a window goes. Whether two windows are equal is decided by the index, on the text itself.
@@ -14,7 +15,7 @@ Hashes only decide where a window goes. Whether two windows are equal is decided
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from forecourt.llm import runs
 from forecourt.llm.batches import batched, slices
@@ -33,6 +35,9 @@ SPANS = "array<struct<start: int, stop: int>>"
 
 _STRETCHES = "doc_key long, text_key int, anchor long, start int, windows int, places int"
 _PASSAGES = "array<struct<anchor: long, start: int, windows: int, passage: binary>>"
+_PIECES = "array<struct<anchor: long, start: int, windows: int, places: int, digest: long>>"
+_PASSAGE = ["anchor", "digest"]
+_PARENT = ["parent_anchor", "parent_digest"]
 _FOUND = "anchor long, digest long, begin long, end long, first_doc long"
 # Long texts are anchored so many windows at a time. Positions in such a part fit under the mask.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -135,8 +140,15 @@ class RepeatSearch:
             for anchor, start, windows in zip(stretches[::3], stretches[1::3], stretches[2::3])
         ]
 
-    def cut_anew(self, anchor_length: int, passage: bytes) -> list[tuple]:
-        return self.cut(passage, self._anchor(self.unit.split(passage), anchor_length)[:, :3].ravel().tolist())
+    def anchor_anew(self, anchor_length: int, passage: bytes, stretches: Sequence[int]) -> list[tuple]:
+        """The pieces into which longer anchors divide some stretches of a passage, each with a hash for its text."""
+        units, pieces = self.unit.split(passage), []
+        for first, count in zip(stretches[1::3], stretches[2::3]):
+            part = units[first : first + count + self.window - 1]
+            for anchor, start, windows, places in self._anchor(part, anchor_length).tolist():
+                text = self.unit.join(part[start : start + windows + self.window - 1])
+                pieces.append((anchor, first + start, windows, places, xxh3_64_intdigest(text) >> 1))
+        return pieces
 
     def index_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Regroup passages that are sorted by anchor into blocks of whole anchors, and index each block."""
@@ -189,12 +201,18 @@ def repeated_spans(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     Every window of a span also occurs in ``first_doc``, and every repeated window lies in a span that names
     the smallest id it occurs under. Spans may overlap.
     """
-    places = _spread_out(search, _candidates(search, documents.select("doc_id", "text")))
-    passages = places.groupBy("anchor", "digest", "windows", "passage").agg(
+    places = _candidates(search, documents.select("doc_id", "text"))
+    passages = places.groupBy(*_PASSAGE, "windows", "passage").agg(
         F.count("*").alias("copies"), F.min("doc_key").alias("first_doc")
     )
-    found = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search.index_passages, _FOUND)
-    return lookup(places.drop("passage"), found, ["anchor", "digest"]).select(
+    variety = places.groupBy("anchor").agg(F.count_distinct("digest").alias("passages"))
+    crowded = stored(variety.where(F.col("passages") > search.passages_per_anchor).select("anchor"))
+    if crowded.isEmpty():
+        found = _index(search, passages)
+    else:
+        in_crowds = _search_crowds(search, stored(lookup(passages, crowded, ["anchor"], "left_semi")))
+        found = _index(search, lookup(passages, crowded, ["anchor"], "left_anti")).union(in_crowds)
+    return lookup(places.drop("passage"), found, _PASSAGE).select(
         *IDENTITY,
         (F.col("start") + F.col("begin")).cast("int").alias("start"),
         (F.col("start") + F.col("end")).cast("int").alias("stop"),
@@ -217,22 +235,56 @@ def _candidates(search: RepeatSearch, documents: DataFrame) -> DataFrame:
     return stored(places.withColumn("digest", F.xxhash64("passage")))
 
 
-def _spread_out(search: RepeatSearch, places: DataFrame) -> DataFrame:
-    """Lengthen crowded anchors. One as long as the window has a single text, so that ends any crowd."""
-    for anchor_length in (search.window - search.window // 16, search.window):
-        variety = places.groupBy("anchor").agg(F.count_distinct("digest").alias("passages"))
-        crowded = stored(variety.where(F.col("passages") > search.passages_per_anchor).select("anchor"))
-        if crowded.isEmpty():
+def _index(search: RepeatSearch, passages: DataFrame) -> DataFrame:
+    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search.index_passages, _FOUND)
+
+
+def _with_stretches(parents: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The parents of some pieces, each with the anchor, first window and number of windows of one after the other."""
+    stretches = F.flatten(F.collect_list(F.array("anchor", "start", "windows"))).alias("stretches")
+    return parents.join(pieces.groupBy(*_PARENT).agg(stretches), _PARENT)
+
+
+def _thinned_out(search: RepeatSearch, parents: DataFrame) -> DataFrame:
+    """The pieces of crowded passages that may hold a repeat, under anchors that are long enough to end the crowd.
+
+    An anchor as long as the window has a single text, so the last step ends every crowd.
+    """
+    unsettled, settled = parents.withColumn("stretches", F.array("parent_anchor", F.lit(0), "windows")), []
+    for slack in sorted({search.window // 4, search.window // 16, 0}, reverse=True):
+        anew = partial(search.anchor_anew, search.window - slack)
+        cut = batched(anew, _PIECES, F.col("passage"), F.col("stretches"))
+        pieces = stored(unsettled.select(*_PARENT, cut.alias("cut")).select(*_PARENT, F.inline("cut")))
+        is_crowded = (F.count_distinct("digest") > search.passages_per_anchor) & F.lit(slack > 0)
+        anchors = pieces.groupBy("anchor").agg(F.sum("places").alias("in_all"), is_crowded.alias("crowded"))
+        shared = stored(anchors.where("in_all > 1").drop("in_all"))
+        settled.append(lookup(pieces, shared.where("NOT crowded"), ["anchor"]))
+        if shared.where("crowded").isEmpty():
             break
-        cut = batched(partial(search.cut_anew, anchor_length), _PASSAGES, F.col("passage"))
-        finer = (
-            lookup(places, crowded, ["anchor"], "left_semi")
-            .select(*IDENTITY, F.col("start").alias("base"), cut.alias("cut"))
-            .select(*IDENTITY, "base", F.inline("cut"))
-            .withColumns({"start": F.col("base") + F.col("start"), "digest": F.xxhash64("passage")})
-        )
-        places = lookup(places, crowded, ["anchor"], "left_anti").unionByName(stored(finer.drop("base")))
-    return places
+        unsettled = _with_stretches(parents, lookup(pieces, shared.where("crowded"), ["anchor"]))
+    return reduce(DataFrame.union, settled)
+
+
+def _search_crowds(search: RepeatSearch, passages: DataFrame) -> DataFrame:
+    """What :func:`_index` would find in distinct passages whose anchors are too crowded for one task."""
+    parents = passages.withColumnsRenamed(dict(zip(_PASSAGE, _PARENT)))
+    pieces = stored(_thinned_out(search, parents).join(parents.select(*_PARENT, "copies", "first_doc"), _PARENT))
+    distinct = pieces.groupBy(*_PASSAGE, "windows").agg(
+        F.sum("copies").alias("copies"),
+        F.min("first_doc").alias("first_doc"),
+        F.min(F.struct(*_PARENT, "start")).alias("source"),
+    )
+    distinct = stored(distinct.select("*", "source.*").drop("source"))
+    cut = batched(search.cut, _PASSAGES, F.col("passage"), F.col("stretches"))
+    texts = _with_stretches(parents, distinct).select(*_PARENT, cut.alias("cut")).select(*_PARENT, F.inline("cut"))
+    found = _index(search, distinct.join(texts.select(*_PARENT, "start", "passage"), [*_PARENT, "start"]))
+
+    # A passage with copies is a repeat from end to end, and its pieces can add only an earlier document.
+    whole = passages.where("copies > 1").select(*_PASSAGE, F.lit(0), F.col("windows") + search.window - 1, "first_doc")
+    in_pieces = lookup(pieces.withColumnRenamed("first_doc", "own_first"), found, _PASSAGE)
+    news = in_pieces.where("copies = 1 OR first_doc < own_first")
+    lifted = news.selectExpr(*_PARENT, "start + begin", "start + end", "first_doc")
+    return stored(whole.union(lifted).toDF(*found.columns))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
