@@ -12,6 +12,10 @@ _log = logging.getLogger(__name__)
 _observations: ContextVar[list[Observation] | None] = ContextVar("dropped_rows", default=None)
 
 
+def is_counting() -> bool:
+    return _observations.get() is not None
+
+
 def drop_unmatched(rows: DataFrame, reasons: Mapping[str, Column]) -> DataFrame:
     """Drop the rows that left joins found no partner for. ``reasons`` says in words what each condition means.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import rules
 from forecourt.functions.money import MONEY, or_zero
-from forecourt.operators.attrition import drop_unmatched
+from forecourt.operators.attrition import drop_unmatched, is_counting
 from forecourt.operators.joins import lookup, repeated
 from forecourt.operators.ranking import Order, top_rows, top_values
 from forecourt.plans.base.eligibility import monthly_eligibility
@@ -62,6 +62,16 @@ def payout_of(inputs: Inputs, programme: Programme = STANDARD, split: DataFrame
     return payout_rows(split, eligibility, inputs.objectives, programme)
 
 
+def _with_objectives(months: DataFrame, objectives: DataFrame) -> DataFrame:
+    """Each dealer-month that ``qualifies`` once per objectives row, and any other once, with null ``copies``."""
+    targets, on = dated(objectives).withColumn("qualifies", F.lit(True)), [*DEALER_MONTH, "qualifies"]
+    if not is_counting():
+        return lookup(months, targets.withColumn("copies", F.lit(1)), on, "left")
+    # Counting keeps this an outer join, whose right side Spark cannot split, so repeated rows go through it as one.
+    distinct = targets.groupBy(*targets.columns).agg(F.count("*").alias("copies"))
+    return repeated(lookup(months, distinct, on, "left"), "copies")
+
+
 def _contenders(
     split: DataFrame, eligibility: DataFrame, objectives: DataFrame, programme: Programme
 ) -> DataFrame:
@@ -75,13 +85,11 @@ def _contenders(
         sums = {name: or_zero(amount) for name, amount in sums.items()}
     qualified = split.join(eligibility.where(F.col("eligible_rows") > 0), DEALER_MONTH, "left")
     qualified = qualified.withColumns({**sums, "qualifies": F.col("eligible_rows").isNotNull()})
-    targets = dated(objectives).withColumn("qualifies", F.lit(True))
-    targets = targets.groupBy(*targets.columns).agg(F.count("*").alias("copies"))
     reasons = {
         "dealer-months with sales that are not eligible": F.col("eligible_rows").isNull(),
         "eligible dealer-months without an objective": F.col("copies").isNull(),
     }
-    paired = repeated(lookup(qualified, targets, [*DEALER_MONTH, "qualifies"], "left"), "copies")
+    paired = _with_objectives(qualified, objectives)
     helpers = ("qualifies", "copies", "eligible_rows", "non_tire_matches", "tire_matches")
     matched = with_checked(drop_unmatched(paired, reasons).drop(*helpers), ALL_OBJECTIVES)
     # Repeated objectives give equal rows, of which only some may win; the id tells them apart.
