@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.circles import circle_votes
 from forecourt.operators.joins import lookup, with_flag
 from forecourt.operators.ranking import top_rows, with_place
 from forecourt.operators.similarity import most_similar, with_items
@@ -37,19 +38,34 @@ def _best_sellers_for(ranges: DataFrame, popularity: DataFrame, places: int) ->
     return lookup(wanted, popularity, ["rank"]).select(*_RANGE)
 
 
-def recommendations(ranges: DataFrame, places: int = 10, advisers: int = 10, min_similarity: float = 0.15) -> DataFrame:
+def _votes_of_peers(ranges: DataFrame, advisers: int, min_similarity: float) -> DataFrame:
+    peers = materialize(closest_peers(ranges, advisers, min_similarity, min_products=1))
+    advised = with_items(peers, ranges.withColumnRenamed("dealer", "peer"), "peer", "part_number")
+    return advised.select(*_RANGE, (F.col("similarity") ** 2).alias("vote"))
+
+
+def recommendations(
+    ranges: DataFrame,
+    places: int = 10,
+    advisers: int = 10,
+    min_similarity: float = 0.15,
+    circles: int = 32,
+    by_peers: bool = False,
+) -> DataFrame:
     """For each dealer in ``ranges``, the best products outside its own range, with ``place`` and ``score``.
 
-    A dealer's closest ``advisers`` of at least ``min_similarity`` vote for what they sell, the more similar the
-    more strongly. Every dealer can advise and be advised, however small its range. How widely a product is sold
-    breaks ties, and decides alone for a dealer without advisers.
+    A dealer joins the ``circles`` of its rarest products, and its ``advisers`` are the most cohesive of those. With
+    ``by_peers`` they are its closest dealers of at least ``min_similarity`` instead. Advisers vote for what they sell,
+    the more alike the more strongly. Every dealer can advise and be advised, however small its range. How widely a
+    product is sold breaks ties, and decides alone for a dealer without advisers.
     """
     sellers = ranges.groupBy("part_number").agg(F.count("*").alias("sellers"))
     popularity = materialize(with_place(sellers, [], [F.desc("sellers"), "part_number"], "rank").drop("sellers"))
 
-    peers = materialize(closest_peers(ranges, advisers, min_similarity, min_products=1))
-    advised = with_items(peers, ranges.withColumnRenamed("dealer", "peer"), "peer", "part_number")
-    votes = advised.select(*_RANGE, (F.col("similarity") ** 2).alias("vote"))
+    if by_peers:
+        votes = _votes_of_peers(ranges, advisers, min_similarity)
+    else:
+        votes = circle_votes(ranges.select(*_RANGE).toDF("id", "item"), circles, advisers).toDF(*_RANGE, "vote")
     fallback = _best_sellers_for(ranges, popularity, places).withColumn("vote", F.lit(0.0))
     tally = votes.union(fallback).groupBy(*_RANGE).agg(F.sum("vote").alias("votes"))
 
@@ -85,11 +101,15 @@ def recommend_parts(
     places: int = 10,
     advisers: int = 10,
     min_similarity: float = 0.15,
+    circles: int = 32,
+    by_peers: bool = False,
 ) -> DataFrame:
     """Recommend ten products that each dealer doesn't sell yet, learned from what similar dealers sell.
 
     Only sales dated before ``history_before`` are used. ``sold_later`` tells which advice came true.
-    Each dealer is advised by its closest ``advisers`` among those whose range has ``min_similarity`` to its own.
+    Each dealer joins the ``circles`` of its rarest products, and the most cohesive are its ``advisers``. No two dealers
+    are compared, so the time is near-linear. With ``by_peers`` its advisers are its closest dealers of at least
+    ``min_similarity``. They advise better, but finding them is quadratic among ranges full of best sellers.
     """
     in_history = F.col("calendardate") < F.lit(history_before).cast("date")
     sold = materialize(
@@ -99,5 +119,5 @@ def recommend_parts(
         .groupBy(F.col("dealernumber").alias("dealer"), "part_number")
         .agg(F.bool_or(in_history).alias("before"), F.bool_or(~in_history).alias("after"))
     )
-    advice = recommendations(sold.where("before").select(*_RANGE), places, advisers, min_similarity)
+    advice = recommendations(sold.where("before").select(*_RANGE), places, advisers, min_similarity, circles, by_peers)
     return with_flag(advice, "sold_later", sold.where("after"), _RANGE)

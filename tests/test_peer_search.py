@@ -29,6 +29,7 @@ from forecourt.plans.models.peers import recommend_parts, similar_dealers
 spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false"})
 similar_dealers(spark, ".").write.parquet("peers")
 recommend_parts(spark, ".").write.parquet("advice")
+recommend_parts(spark, ".", by_peers=True).write.parquet("advice_of_peers")
 """
 
 
@@ -114,7 +115,8 @@ def test_dense_dealers_are_compared_on_executors_that_lack_the_package(tmp_path)
     command = [sys.executable, "-c", WITHOUT_THE_PACKAGE_ON_EXECUTORS, Path(forecourt.__file__).parents[1]]
     subprocess.run(command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
     assert Counter(pd.read_parquet(tmp_path / "peers").itertuples(index=False)) == true_peers(stocks, 5, 0.2, 20)
-    assert len(pd.read_parquet(tmp_path / "advice")) == np.minimum(10, (~stocks).sum(axis=1)).sum()
+    for advice in ("advice", "advice_of_peers"):
+        assert len(pd.read_parquet(tmp_path / advice)) == np.minimum(10, (~stocks).sum(axis=1)).sum()
 
 
 def test_tiles_of_distant_sizes_are_skipped_and_no_peer_is_lost(spark, monkeypatch):
