@@ -12,11 +12,10 @@ from forecourt.jobs import JOBS
 from forecourt.plans.base.payout import payout_of
 from forecourt.plans.reports import publishing
 from forecourt.plans.reports.publishing import InputsChanged, publish_all_reports
-from forecourt.sources import files
+from forecourt.sources import files, workspace
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import SchemaMismatch
 from forecourt.sources.schemas import OPTIONAL_COLUMNS, PAYOUT_INPUTS
-from forecourt.sources.workspace import shared_folder
 from tests.builders import add_file, bag, run_together, sale, write_tables
 from tests.comparison import assert_matches_definition
 from tests.small_network import SMALL_NETWORK
@@ -81,13 +80,14 @@ def test_report_for_april(april, name):
 
 
 @pytest.mark.parametrize("name", ["parts_tier_report", "parts_incentive_report", "relative_growth_report"])
-def test_a_published_report_leaves_no_scratch_tables(spark, small_dir, configure, name):
+def test_a_published_report_leaves_no_scratch_tables(spark, small_dir, configure, monkeypatch, tmp_path, name):
     # With so low a threshold the catalogue counts as large, and is stored before the join.
     configure({"spark.sql.autoBroadcastJoinThreshold": "256"})
-    scratch = f"{shared_folder(spark)}/forecourt-scratch"
-    before = set(files.children(spark, scratch))
+    # Other sessions may be writing their own scratch tables to the configured folder.
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     report = JOBS[name](spark, small_dir)
-    assert set(files.children(spark, scratch)) <= before
+    assert files.children(spark, f"{tmp_path}/forecourt-output")
+    assert not files.children(spark, f"{tmp_path}/forecourt-scratch")
     assert report.count() > 0
 
 
