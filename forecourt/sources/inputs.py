@@ -47,14 +47,22 @@ class _Files(NamedTuple):
     paths: list[str]
     file_format: str
     options: dict[str, str]
+    # The columns whose values the catalog holds, for whole partitions.
+    partitioned_by: tuple[str, ...] = ()
+
+    def only(self, some_files: Iterable[str]) -> "_Files":
+        """Just these files, of which no name is taken for a pattern."""
+        return self._replace(paths=[re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", file) for file in some_files])
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         return spark.read.load(self.paths, self.file_format, schema, **self.options)
 
     def columns_of(self, spark: SparkSession, file: str) -> dict[str, None]:
+        """The columns in a file, and those that its folders or the catalog give it."""
         # Spark would believe a schema in a Parquet file's notes, which other tools keep when they drop a column.
         in_parquet = self.file_format == "parquet"
-        return dict.fromkeys(files.parquet_columns(spark, file) if in_parquet else spark.read.orc(file).columns)
+        inside = files.parquet_columns(spark, file) if in_parquet else self.only([file]).read(spark).columns
+        return dict.fromkeys([*inside, *re.findall(r"/(\w+)=[^/]*(?=/)", file), *self.partitioned_by])
 
 
 class Inputs:
@@ -139,7 +147,7 @@ class Inputs:
         return self._in_period(lines, "sales_ledger"), self.spark.table(f"{self.database}.part_catalog_{edition}")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, those that are there now and those added later. They aren't checked."""
+        """The table as a stream of its files, present and future. Check them with :meth:`check_new_files`."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -185,7 +193,7 @@ class Inputs:
         for table in tables:
             optional = () if optional_too else OPTIONAL_COLUMNS.get(table, ())
             found = _differences(table, self._stored_types(table), optional) if types else []
-            subject = table, optional, *(self._months(table) or ())
+            subject = table, optional, *(self.period.spans if self.database else self._months(table) or ())
             if every_file and not found and subject not in self._checked:
                 found = self._incomplete_file(table, optional)
                 if not found:
@@ -194,6 +202,16 @@ class Inputs:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def check_new_files(self, table: str, known: Collection[str]) -> list[str]:
+        """Check the columns of a table's files other than the ``known`` ones, which stay unopened, and name them."""
+        source = self._files(table)
+        if not source or source.file_format == "csv":
+            return []
+        new = sorted(set(map(unquote, source.read(self.spark, SCHEMAS[table]).inputFiles())).difference(known))
+        if new and (problems := self._lacking_in_a_file(table, source.only(new), OPTIONAL_COLUMNS.get(table, ()))):
+            raise SchemaMismatch("; ".join(problems))
+        return new
+
     def _stored_types(self, table: str) -> dict[str, str | None]:
         if self.database and table not in self._stored:
             return dict(self.spark.table(f"{self.database}.{table}").dtypes)
@@ -211,8 +229,11 @@ class Inputs:
         problems = _differences(table, dict.fromkeys(names or self._stored_types(table)), optional)
         if problems or names or not source or source.file_format == "csv":
             return problems
+        return self._lacking_in_a_file(table, source, optional)
 
-        required = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in optional]
+    def _lacking_in_a_file(self, table: str, source: _Files, optional: Collection[str]) -> list[str]:
+        spark, not_in_files = self.spark, {*optional, *source.partitioned_by}
+        required = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in not_in_files]
         try:
             for file in suspect_files(lambda schema: source.read(spark, schema), required):
                 if problems := _differences(table, source.columns_of(spark, file), optional):
@@ -230,13 +251,22 @@ class Inputs:
             paths = snapshot.paths(stored_as, self._months(table))
             return _Files(paths, "parquet", {"recursiveFileLookup": "true"}) if paths else None
         if self.database:
-            about = describe(self.spark, f"{self.database}.{table}")
-            # A partition may lie anywhere, and the table's own folder may hold files that are no part of it.
-            plain = about.get("Provider") in ("parquet", "orc") and "# Partition Information" not in about
-            return _Files([unquote(about["Location"])], about["Provider"], {}) if plain else None
+            return self._catalog_files(table)
         path, file_format = self.find(table)
         return _Files([path], file_format, read_options(file_format))
 
+    def _catalog_files(self, table: str) -> _Files | None:
+        name = f"{self.database}.{table}"
+        about = describe(self.spark, name)
+        if (file_format := about.get("Provider", "").lower()) not in ("parquet", "orc"):
+            return None
+        if "# Partition Information" not in about:
+            return _Files([unquote(about["Location"])], file_format, {})
+        # A partition may lie anywhere, and the table's own folder may hold files that are no part of it.
+        listed = self._in_period(self.spark.table(name), table).inputFiles()
+        partitioned_by = tuple(column.name for column in self.spark.catalog.listColumns(name) if column.isPartition)
+        return _Files([], file_format, {}, partitioned_by).only(map(unquote, listed)) if listed else None
+
     def _months(self, table: str) -> Months | None:
         """The months to read of a table that is stored by month; None for all."""
         by_month = table == "sales_ledger" and table in self._stored and self.period.spans

@@ -67,5 +67,5 @@ def stream_objective_alerts(
         update.replace(ALERTS, untouched.unionByName(reached), months)
         update.append(ARRIVALS, new)
 
-    run_stream(inputs.stream("sales_ledger", pace.files_per_batch), store, fold, pace)
+    run_stream(inputs, "sales_ledger", store, fold, pace)
     return store.read(ALERTS)

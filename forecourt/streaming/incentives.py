@@ -62,7 +62,7 @@ def stream_payout_accrual(
         payout = payout_rows(update.read(RUNNING_SPLIT, months), eligibility, inputs.objectives, programme)
         update.replace(ACCRUALS, accruals(payout), months)
 
-    run_stream(inputs.stream("sales_ledger", pace.files_per_batch).drop("received_at"), store, fold, pace)
+    run_stream(inputs, "sales_ledger", store, fold, pace, lambda lines: lines.drop("received_at"))
     return store.read(ACCRUALS)
 
 
@@ -82,5 +82,5 @@ def stream_tire_leaderboard(
         months = _add_to_split(update, lines, tires)
         update.replace(LEADERBOARD, top_tire_sellers(update.read(RUNNING_SPLIT, months), programme), months)
 
-    run_stream(inputs.stream("sales_ledger", pace.files_per_batch).drop("received_at"), store, fold, pace)
+    run_stream(inputs, "sales_ledger", store, fold, pace, lambda lines: lines.drop("received_at"))
     return store.read(LEADERBOARD)

@@ -69,7 +69,7 @@ def stream_load_sales_extract(
         add_totals(update, RECEIPTS, new, ["file_name", "month_start"], months_of(new))
 
     store = Store(spark, output_dir)
-    run_stream(Inputs(spark, input_dir).stream("sales_extract", pace.files_per_batch), store, fold, pace)
+    run_stream(Inputs(spark, input_dir), "sales_extract", store, fold, pace)
     totals = sums_of("records", "loaded", "skipped", "quarantined", "loaded_value")
     per_file = store.read(RECEIPTS).groupBy("file_name").agg(*totals)
     return per_file.withColumn("loaded_value", F.col("loaded_value").cast(MONEY))
@@ -97,5 +97,5 @@ def stream_month_close(
         update.append(UNDATED_LINES, exceptions.where(F.col("calendardate").isNull()))
 
     store = Store(spark, output_dir)
-    run_stream(Inputs(spark, input_dir).stream("sales_ledger", pace.files_per_batch), store, fold, pace)
+    run_stream(Inputs(spark, input_dir), "sales_ledger", store, fold, pace)
     return store.read(CLOSED_MONTHS)

@@ -3,12 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from forecourt.sources import files
-from forecourt.sources.store import Store, Update
+from forecourt.sources.inputs import Inputs, SchemaMismatch
+from forecourt.sources.store import Store, Table, Update
 from forecourt.sources.workspace import materialize, scratch_scope
 
+# The input files that were found to have all columns. Spark's file source keeps as many names in memory.
+CHECKED_FILES = Table("checked_files", "file string")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,22 +29,35 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame,
+    inputs: Inputs,
+    table: str,
     store: Store,
     fold: Callable[[Update, DataFrame], object],
     pace: Pace = CATCH_UP,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     output_mode: str = "append",
 ) -> None:
-    """Hand each batch of ``stream`` to ``fold``, which applies it to the store's tables.
+    """Stream an input table through ``prepare``, and let ``fold`` apply each batch to the store's tables.
 
     The tables and the number of the batch are committed together. Spark delivers a batch again if it was
     stopped before it could note the batch as done, and such a batch is recognised by its number.
+
+    Each file's columns are checked once, before its rows take effect. While a new file lacks one, no batch is committed
+    and the stream stops with :class:`SchemaMismatch`. Mend that file or take it away, and start the stream again.
     """
+    stream = prepare(inputs.stream(table, pace.files_per_batch))
     checkpoint = f"{store.folder}/_stream"
     if store.position is not None and not files.exists(store.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so nothing tells which files the tables hold already")
+    checked = {row.file for row in store.read(CHECKED_FILES).collect()}
+    refusals = []
 
     def apply(batch: DataFrame, number: int) -> None:
+        try:
+            arrived = inputs.check_new_files(table, checked)
+        except SchemaMismatch as refusal:
+            refusals.append(refusal)
+            raise
         with scratch_scope():
             if output_mode != "append":
                 # Computing an aggregate's batch is what advances its state: once, and for a replay too.
@@ -48,6 +66,10 @@ def run_stream(
             if applied is None or number > applied:
                 with store.update(position=number) as update:
                     fold(update, batch)
+                    if arrived:
+                        names = store.spark.createDataFrame(list(zip(arrived)), CHECKED_FILES.schema)
+                        update.append(CHECKED_FILES, names.coalesce(1))
+                checked.update(arrived)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -59,5 +81,9 @@ def run_stream(
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()

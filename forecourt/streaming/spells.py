@@ -89,5 +89,5 @@ def stream_upload_sessions(
         update.append(SEEN_UPLOADS, uploads.where(~F.col("seen")))
 
     store = Store(spark, output_dir)
-    run_stream(Inputs(spark, input_dir).stream("sales_ledger", pace.files_per_batch), store, fold, pace)
+    run_stream(Inputs(spark, input_dir), "sales_ledger", store, fold, pace)
     return store.read(SPELLS).drop("month_start")

@@ -48,8 +48,7 @@ def stream_dealer_totals(
         upsert(update, DEALER_TOTALS, changed, DEALER_MONTH, months_of(changed))
 
     store = Store(spark, output_dir)
-    lines = Inputs(spark, input_dir).stream("sales_ledger", pace.files_per_batch)
-    run_stream(dealer_totals(lines), store, fold, pace, output_mode="update")
+    run_stream(Inputs(spark, input_dir), "sales_ledger", store, fold, pace, dealer_totals, output_mode="update")
     return store.read(DEALER_TOTALS)
 
 
@@ -64,6 +63,5 @@ def stream_region_sliding_sales(
         periods = sliding_sales(lines, regions, weeks)
         add_totals(update, REGION_PERIODS, periods, ["region", "from_period", "to_period"])
 
-    ledger = inputs.stream("sales_ledger", pace.files_per_batch)
-    run_stream(ledger.drop("part_number", "received_at"), store, fold, pace)
+    run_stream(inputs, "sales_ledger", store, fold, pace, lambda lines: lines.drop("part_number", "received_at"))
     return store.read(REGION_PERIODS)

@@ -8,12 +8,15 @@ import pytest
 from pyarrow import orc
 from pyspark.sql.types import StructType
 
-from forecourt import Inputs
+from forecourt import Inputs, Store
+from forecourt.jobs import JOBS
 from forecourt.plans.reports.totals import dealer_sales_report
 from forecourt.sources.columns import defaulted_rows
 from forecourt.sources.inputs import SchemaMismatch
 from forecourt.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
-from tests.builders import add_file, arrow_table, run_together, sale
+from forecourt.streaming.runner import CHECKED_FILES
+from forecourt.streaming.totals import DEALER_TOTALS, stream_dealer_totals
+from tests.builders import add_file, arrow_table, run_together, sale, write_tables
 
 TEN_DOLLARS = arrow_table([sale("A", "P1", "2024-01-05", 10)], SCHEMAS["sales_ledger"])
 
@@ -77,3 +80,69 @@ def test_no_row_of_a_complete_file_is_read(spark, data_dir):
     assert probe.collect() == []
     scan = probe._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 0
+
+
+def test_only_the_listed_partitions_of_the_period_are_checked(spark, tmp_path):
+    complete = TEN_DOLLARS.drop_columns("dealernumber")
+    lacking = complete.drop_columns("value")
+    spark.sql("CREATE DATABASE in_partitions")
+    spark.sql(
+        f"CREATE TABLE in_partitions.sales_ledger ({SCHEMAS['sales_ledger']}, month_start date) USING PARQUET "
+        f"PARTITIONED BY (month_start, dealernumber) LOCATION '{write_ledger(tmp_path / 'unlisted', lacking)}'"
+    )
+    for month, rows in (("2024-01-01", complete), ("2024-02-01", lacking)):
+        spark.sql(
+            f"ALTER TABLE in_partitions.sales_ledger ADD PARTITION (month_start = '{month}', dealernumber = 'A') "
+            f"LOCATION '{write_ledger(tmp_path / month, complete, rows)}/sales_ledger.parquet'"
+        )
+    january, all_months = (Inputs(spark, "catalog:in_partitions", period) for period in ("2024-01", ""))
+    assert [(row.dealernumber, row.value) for row in january.ledger.collect()] == [("A", 10)] * 2
+    with pytest.raises(SchemaMismatch, match="^sales_ledger.value is missing in .*2024-02-01.*/1.parquet$"):
+        january.during(all_months.period).read("sales_ledger")
+
+
+def test_every_stream_refuses_a_file_that_lacks_a_column(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", sales_ledger=[sale("A", "P1", "2024-01-05", 10)])
+    record = arrow_table([(1, "a.csv", "2025-01-03 00:00:00", "")], SCHEMAS["sales_extract"])
+    pq.write_table(TEN_DOLLARS.rename_columns({"value": "amount"}), f"{folder}/sales_ledger.parquet/late.parquet")
+    pq.write_table(record.drop_columns("raw_line"), f"{folder}/sales_extract.parquet/late.parquet")
+
+    streams = [name for name in JOBS if name.startswith("stream_")]
+    for name, run in run_together(lambda name: JOBS[name](spark, folder, tmp_path / name), streams).items():
+        with pytest.raises(SchemaMismatch, match="(value|raw_line) is missing in .*late.parquet"):
+            run.result()
+        assert Store(spark, tmp_path / name).position is None
+
+
+@pytest.mark.parametrize(("mended", "total"), [(True, 30), (False, 20)])
+def test_a_refused_stream_goes_on_once_the_file_is_mended_or_gone(spark, tmp_path, mended, total):
+    folder, store = write_ledger(tmp_path / "in", TEN_DOLLARS), Store(spark, tmp_path / "out")
+    stream_dealer_totals(spark, folder, store.folder)
+    first, second, third = (tmp_path / "in" / "sales_ledger.parquet" / f"{number}.parquet" for number in range(3))
+    first.write_text("made unreadable for the test")
+    pq.write_table(TEN_DOLLARS.drop_columns("received_at"), second)
+    pq.write_table(TEN_DOLLARS.drop_columns("value"), third)
+    with pytest.raises(SchemaMismatch, match="value is missing in .*2.parquet"):
+        stream_dealer_totals(spark, folder, store.folder)
+    assert store.read(DEALER_TOTALS).first().total_sales == 10
+
+    if mended:
+        pq.write_table(TEN_DOLLARS, third)
+    else:
+        third.unlink()
+    totals = stream_dealer_totals(spark, folder, store.folder).first()
+    assert (totals.total_sales, totals.lines, store.read(CHECKED_FILES).count()) == (total, total / 10, total / 10)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_new_files_may_have_odd_names_and_take_a_column_from_their_folder(spark, tmp_path, file_format):
+    folder = tmp_path / f"sales_ledger.{file_format}" / "dealernumber=A"
+    folder.mkdir(parents=True)
+    write, inputs = (pq if file_format == "parquet" else orc).write_table, Inputs(spark, tmp_path)
+    write(TEN_DOLLARS.drop_columns("dealernumber"), folder / "copy [1] of {a}")
+    known = inputs.check_new_files("sales_ledger", [])
+    assert len(known) == 1 and inputs.check_new_files("sales_ledger", known) == []
+
+    write(TEN_DOLLARS.drop_columns(["dealernumber", "units"]), folder / "copy [2]")
+    with pytest.raises(SchemaMismatch, match=r"^sales_ledger.units is missing in [^;]*copy \[2\]$"):
+        inputs.check_new_files("sales_ledger", known)
