@@ -65,6 +65,7 @@ from forecourt.plans.upkeep.month_end import month_end_run
 from forecourt.plans.upkeep.month_statistics import refresh_month_statistics
 from forecourt.plans.upkeep.part_totals import refresh_part_totals
 from forecourt.plans.upkeep.statistics import refresh_table_statistics
+from forecourt.plans.upkeep.withdrawals import withdraw_resent_uploads
 from forecourt.streaming.alerts import stream_objective_alerts
 from forecourt.streaming.incentives import stream_payout_accrual, stream_tire_leaderboard
 from forecourt.streaming.intake import stream_load_sales_extract, stream_month_close
@@ -117,6 +118,7 @@ JOBS = {
         month_end_run,
         bucket_sales_by_part,
         append_ledger_uploads,
+        withdraw_resent_uploads,
         refresh_part_totals,
         refresh_table_statistics,
         refresh_month_statistics,

@@ -11,7 +11,7 @@ from forecourt.plans.loading.extract import LOADED_SALES
 from forecourt.plans.loading.merges import MERGED_OBJECTIVES, MERGED_REGISTER, MergedTable
 from forecourt.plans.reports.incentives import TOTAL_INCENTIVE
 from forecourt.plans.reports.publishing import edition_folder, publish_missing
-from forecourt.plans.upkeep.ledger import catch_up, open_ledger
+from forecourt.plans.upkeep.ledger import catch_up, open_ledger, without_withdrawn
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import STORE_PREFIX, Inputs
@@ -77,4 +77,4 @@ def month_end_run(
     folder = edition_folder(f"{store.folder}/payouts", stored, programme)
     publish_missing(stored, folder, programme, [TOTAL_INCENTIVE])
     payout = read_csv(spark, f"{folder}/{TOTAL_INCENTIVE.name}", TOTAL_INCENTIVE.schema)
-    return overview(stored.ledger, store.read(LOADED_SALES), payout)
+    return overview(stored.ledger, without_withdrawn(store.snapshot(), store.read(LOADED_SALES)), payout)
