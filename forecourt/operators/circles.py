@@ -5,28 +5,36 @@ alone give its *cohesion*: the intersections of all its pairs of sets, divided b
 recommends its *usual* items, those that a quarter of its sets hold.
 
 The work grows in step with the rows, whatever the sets have in common. A set is counted once in each circle that it
-joins, and a circle has at most four times as many usual items as its sets have items on average.
+joins, and a circle has at most four times as many usual items as its sets have items on average. Sets go to their
+circles, and usual items back, in the packed form of :mod:`forecourt.operators.ballots`.
 """
 
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.ballots import PackedSets, pack, pack_ranks, packed_sets, ranks_in, single_votes, unpack_ranks
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_rows
-from forecourt.operators.similarity import with_items
 from forecourt.sources.workspace import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _USUAL_SHARE = 0.25
+# A circle whose sets hold more items than this between them is counted by many tasks.
+_TASK_ITEMS = 4_000_000
 
 
 def seats_in_circles(members: DataFrame, joined: int) -> DataFrame:
-    """The rows (id, circle): each set's ``joined`` rarest items among those that another set holds too.
+    """From (id, rank, holders), the rows (id, circle): each set's ``joined`` rarest items that another set holds too.
 
     Ties go to the lesser item, so that similar sets make the same choice.
     """
-    shared = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    rarest = top_rows(lookup(members, shared, ["item"]), ["id"], ["holders", "item"], joined)
-    return rarest.select("id", F.col("item").alias("circle"))
+    rarest = top_rows(members.where(F.col("holders") > 1), ["id"], ["holders", "rank"], joined)
+    return rarest.select("id", F.col("rank").alias("circle"))
 
 
 def cohesions(tallies: DataFrame) -> DataFrame:
@@ -42,22 +50,61 @@ def cohesions(tallies: DataFrame) -> DataFrame:
     return totals.where(F.col("sets") > 1).select("circle", "sets", F.try_divide("shared", either).alias("cohesion"))
 
 
-def circle_votes(members: DataFrame, joined: int, heard: int) -> DataFrame:
+def _tally(sets: list[bytes]) -> tuple[float, bytes, bytes]:
+    """One circle's cohesion as in :func:`cohesions`, its usual items and their holders."""
+    ranks, holders = np.unique(np.concatenate([unpack_ranks(items) for items in sets]), return_counts=True)
+    shared, usual = int((holders * (holders - 1)).sum()) // 2, holders >= len(sets) * _USUAL_SHARE
+    return shared / ((len(sets) - 1) * int(holders.sum()) - shared), pack_ranks(ranks[usual]), pack(holders[usual])
+
+
+def _small_circles(held: DataFrame) -> DataFrame:
+    """From the rows (circle, items), each circle's ``sets``, ``cohesion``, usual ``items`` and their ``holders``."""
+    gathered = held.repartition("circle").groupBy("circle").agg(F.collect_list("items").alias("held"))
+    tally = F.udf(_tally, "cohesion double, items binary, holders binary", useArrow=False)("held").alias("tally")
+    return gathered.select("circle", F.size("held").alias("sets"), tally).select("circle", "sets", "tally.*")
+
+
+def _large_circles(held: DataFrame) -> DataFrame:
+    """:func:`_small_circles` for circles that are too large for a task."""
+    rows = held.repartition("circle", "id").select("circle", F.explode(ranks_in("items")).alias("item"))
+    tallies = materialize(rows.groupBy("circle", "item").agg(F.count("*").alias("holders")))
+    usual = lookup(tallies, cohesions(tallies), ["circle"]).where(F.col("holders") >= F.col("sets") * _USUAL_SHARE)
+    listed = usual.groupBy("circle", "sets", "cohesion").agg(F.sort_array(F.collect_list(F.struct("item", "holders"))))
+    return listed.toDF("circle", "sets", "cohesion", "usual").select(
+        "circle",
+        "sets",
+        "cohesion",
+        F.udf(lambda ranks: pack_ranks(np.array(ranks)), "binary")("usual.item").alias("items"),
+        F.udf(lambda holders: pack(np.array(holders)), "binary")("usual.holders").alias("holders"),
+    )
+
+
+def circle_votes(members: DataFrame | PackedSets, joined: int, heard: int) -> DataFrame:
     """From the distinct rows (id, item), the rows (id, item, vote) of every circle that advises a set.
 
     A set joins ``joined`` circles and hears the ``heard`` most cohesive of them. A vote is the squared cohesion times
     the share of the circle's other sets that hold the item. Votes for a set's own items are returned too, but mean
-    nothing. A set that is alone in all its circles gets none.
+    nothing. A set that is alone in all its circles gets none. For packed sets the votes stay packed too, as ballots.
     """
     if not 0 < heard <= joined:
         raise ValueError("a set must hear at least one circle, and no more than it joins")
-    seats = materialize(seats_in_circles(members, joined))
-    held = with_items(seats, members, "id", "item")
-    tallies = materialize(held.groupBy("circle", "item").agg(F.count("*").alias("holders")))
-    circles = materialize(cohesions(tallies))
-
-    usual = lookup(tallies, circles, ["circle"]).where(F.col("holders") >= F.col("sets") * _USUAL_SHARE)
-    vote = F.col("cohesion") ** 2 * F.col("holders") / (F.col("sets") - 1)
-    offers = usual.select("circle", F.struct("item", vote.alias("vote")).alias("offer"))
-    listeners = top_rows(lookup(seats, circles, ["circle"]), ["id"], [F.desc("cohesion"), "circle"], heard)
-    return with_items(listeners.select("id", "circle"), offers, "circle", "offer").select("id", "offer.*")
+    if not isinstance(members, PackedSets):
+        packed = packed_sets(members)
+        return single_votes(circle_votes(packed, joined, heard), packed)
+
+    seats = materialize(seats_in_circles(members.members, joined).join(members.sets.select("id", "size"), "id"))
+    loads = seats.groupBy("circle").agg(F.count("*").alias("sets"), (F.sum("size") > _TASK_ITEMS).alias("large"))
+    loads = materialize(loads.where(F.col("sets") > 1))
+
+    def held_in(circles: DataFrame) -> DataFrame:
+        return lookup(seats, circles, ["circle"], "left_semi").join(members.sets, "id").select("circle", "id", "items")
+
+    circles = _small_circles(held_in(loads.where("NOT large")))
+    if not loads.where("large").isEmpty():
+        circles = circles.unionByName(_large_circles(held_in(loads.where("large"))))
+    circles = materialize(circles)
+
+    named = circles.select("circle", "cohesion").join(members.ranks.selectExpr("rank AS circle", "item"), "circle")
+    listeners = top_rows(lookup(seats, named, ["circle"]), ["id"], [F.desc("cohesion"), "item"], heard)
+    weight = (F.col("cohesion") ** 2 / (F.col("sets") - 1)).alias("weight")
+    return lookup(listeners.select("id", "circle"), circles, ["circle"]).select("id", "items", "holders", weight)

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.ballots import PackedSets, best_new_items, packed_sets
 from forecourt.operators.circles import circle_votes
 from forecourt.operators.joins import lookup, with_flag
-from forecourt.operators.ranking import top_rows, with_place
-from forecourt.operators.similarity import most_similar, with_items
+from forecourt.operators.similarity import most_similar
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.workspace import materialize
 
 _RANGE = ["dealer", "part_number"]
 
-# Ranks of the best-seller list are generated in blocks of this many per row.
-_RANK_BLOCK = 10_000
+# What the most widely sold product scores without any vote.
+_BEST_SELLER_SCORE = 0.1
 
 
 def closest_peers(
@@ -27,21 +27,10 @@ def closest_peers(
     return most_similar(members, min_similarity, peers, min_products, exact).withColumnRenamed("id", "dealer")
 
 
-def _best_sellers_for(ranges: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """For each dealer, enough of the most widely sold products for ``places`` of them to be new to it."""
-    first, last = F.col("first"), F.col("count") + places
-    sizes = ranges.groupBy("dealer").count()
-    blocks = sizes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANK_BLOCK))))
-    ranks = F.explode(F.sequence(first, F.least(first + _RANK_BLOCK - 1, last))).alias("rank")
-    # Stored, because Spark would take the list for as small as it was before it was unrolled.
-    wanted = materialize(blocks.hint("rebalance").select("dealer", ranks))
-    return lookup(wanted, popularity, ["rank"]).select(*_RANGE)
-
-
-def _votes_of_peers(ranges: DataFrame, advisers: int, min_similarity: float) -> DataFrame:
+def _votes_of_peers(ranges: DataFrame, packed: PackedSets, advisers: int, min_similarity: float) -> DataFrame:
     peers = materialize(closest_peers(ranges, advisers, min_similarity, min_products=1))
-    advised = with_items(peers, ranges.withColumnRenamed("dealer", "peer"), "peer", "part_number")
-    return advised.select(*_RANGE, (F.col("similarity") ** 2).alias("vote"))
+    advised = lookup(peers, packed.sets.withColumnRenamed("id", "peer"), ["peer"])
+    return advised.selectExpr("dealer AS id", "items", "binary(NULL) AS holders", "pow(similarity, 2) AS weight")
 
 
 def recommendations(
@@ -59,20 +48,12 @@ def recommendations(
     the more alike the more strongly. Every dealer can advise and be advised, however small its range. How widely a
     product is sold breaks ties, and decides alone for a dealer without advisers.
     """
-    sellers = ranges.groupBy("part_number").agg(F.count("*").alias("sellers"))
-    popularity = materialize(with_place(sellers, [], [F.desc("sellers"), "part_number"], "rank").drop("sellers"))
-
+    packed = packed_sets(ranges.select(*_RANGE).toDF("id", "item"))
     if by_peers:
-        votes = _votes_of_peers(ranges, advisers, min_similarity)
+        votes = _votes_of_peers(ranges, packed, advisers, min_similarity)
     else:
-        votes = circle_votes(ranges.select(*_RANGE).toDF("id", "item"), circles, advisers).toDF(*_RANGE, "vote")
-    fallback = _best_sellers_for(ranges, popularity, places).withColumn("vote", F.lit(0.0))
-    tally = votes.union(fallback).groupBy(*_RANGE).agg(F.sum("vote").alias("votes"))
-
-    new = lookup(tally.join(ranges, _RANGE, "left_anti"), popularity, ["part_number"])
-    scored = new.withColumn("score", F.round(F.col("votes") + 0.1 / F.sqrt("rank"), 9))
-    best = top_rows(scored, ["dealer"], [F.desc("score"), "rank"], places)
-    return best.select("dealer", "place", "part_number", "score")
+        votes = circle_votes(packed, circles, advisers)
+    return best_new_items(votes, packed, places, _BEST_SELLER_SCORE).toDF("dealer", "place", "part_number", "score")
 
 
 def similar_dealers(
