@@ -9,14 +9,27 @@ from forecourt.operators.joins import lookup
 from forecourt.sources.store import Months, Table, Update
 
 
+def summed_by_month(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up all other columns by ``keys``, in one shuffle that also gathers each month into few even partitions.
+
+    It is meant for keys with few rows each, where adding up before the shuffle would only fill the tasks' memory.
+    """
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    month_first = sorted(keys, key=lambda key: key != "month_start")
+    return rows.repartitionByRange(*month_first).groupBy(*keys).agg(*sums)
+
+
 def add_totals(
     update: Update, table: Table, additions: DataFrame, keys: Sequence[str], months: Months | None = None
 ) -> None:
     """Add a batch's totals to the stored ones with the same keys; all other columns must be sums.
 
-    ``months`` must hold every month of the batch. A total stays null until something is added to it.
+    ``months`` must hold every month of the batch. A total stays null until something is added to it. If the table
+    ``comes_arranged``, the batch may hold a key several times.
     """
-    if update.has(table):
+    if table.comes_arranged:
+        additions = summed_by_month(update.read(table, months).unionByName(additions), keys)
+    elif update.has(table):
         stored = update.read(table, months)
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
         additions = stored.union(additions.select(*stored.columns)).groupBy(*keys).agg(*sums)

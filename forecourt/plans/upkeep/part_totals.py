@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.periods import received_at
-from forecourt.operators.incremental import add_totals
-from forecourt.plans.base.sales import line_totals, sale_lines, sums_of
+from forecourt.operators.incremental import add_totals, summed_by_month
+from forecourt.plans.base.sales import sale_lines
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.store import Store, Table
 from forecourt.sources.workspace import materialize, scratch_scope
@@ -17,6 +17,7 @@ PART_TOTALS = Table(
     "dealer string, part_number string, month_start date, lines bigint, total_sales decimal(28,2), "
     "total_units bigint",
     by_month=True,
+    comes_arranged=True,
 )
 
 _KEYS = ["dealer", "part_number", "month_start"]
@@ -59,19 +60,23 @@ def catch_up(store: Store, ledger: DataFrame, first_batch_before: str) -> None:
     if not stale and not new:
         return
 
+    # Most keys have a single line, so each line is a total of its own until its month is written.
+    amounts = "bigint(1) AS lines", "value AS total_sales", "bigint(units) AS total_units"
+    singles = lines.selectExpr("batch", *_KEYS, *amounts)
+    first, later = ([delivery for delivery in new if (delivery[0] > 0) == is_late] for is_late in (False, True))
     with scratch_scope():
-        # One more pass over the ledger serves all that is outstanding.
-        outstanding = lines.where(_belongs_to([*redone, *new])).groupBy("batch", *_KEYS).agg(*line_totals())
-        totals = materialize(outstanding, partition_by=["batch"])
         if stale:
             with store.update(position=list(counted.items())) as update:
-                sums = sums_of("lines", "total_sales", "total_units")
-                update.replace(PART_TOTALS, totals.where(_belongs_to(redone)).groupBy(*_KEYS).agg(*sums), list(stale))
+                again = singles.where(_belongs_to(redone)).drop("batch")
+                update.replace(PART_TOTALS, summed_by_month(again, _KEYS), list(stale))
+        # The first batch is most of the ledger and is read where it lies. One more pass serves all the others.
+        waiting = materialize(singles.where(_belongs_to(later)), partition_by=["batch"]) if later else None
         for number in sorted({number for number, _ in new}):
             months = [month for other, month in new if other == number]
             counted |= {(number, month): present[number, month] for month in months}
+            arrived = waiting.where(F.col("batch") == number) if number else singles.where(_belongs_to(first))
             with store.update(position=list(counted.items())) as update:
-                add_totals(update, PART_TOTALS, totals.where(F.col("batch") == number), _KEYS, months)
+                add_totals(update, PART_TOTALS, arrived.drop("batch"), _KEYS, months)
 
 
 def refresh_part_totals(

@@ -39,6 +39,8 @@ class Table:
     by_month: bool = False
     # Within a month, rows are spread over files in ranges of these columns and sorted by them.
     order_by: tuple[str, ...] = ()
+    # Whether those who write it gather its months themselves, which saves the store a shuffle.
+    comes_arranged: bool = False
 
 
 def months_of(rows: DataFrame, column: str = "month_start") -> Months:
@@ -102,7 +104,8 @@ class Update(Snapshot):
         if not table.by_month:
             rows.write.parquet(write.path, "append")
             return [write.name]
-        _arranged_by_month(rows, table.order_by).write.parquet(write.path, "append", partitionBy="month_start")
+        arranged = rows if table.comes_arranged else _arranged_by_month(rows, table.order_by)
+        arranged.write.parquet(write.path, "append", partitionBy="month_start")
         return [f"{write.name}/{month}" for month in files.children(self.spark, write.path)]
 
 
