@@ -1,7 +1,7 @@
 """Rankings and payouts that follow the sales as they come in.
 
-Each batch is added to stored sums per dealer and month, so no line is read twice. Any change can reorder a
-month's ranking, so the months that a batch touched are then ranked anew from these sums.
+Each batch is added to stored sums per dealer and month, so no earlier batch is read again. Any change can
+reorder a month's ranking, so the months that a batch touched are then ranked anew from these sums.
 """
 
 from pyspark.sql import DataFrame, SparkSession
