@@ -14,6 +14,7 @@ from tests.traffic import shuffled
 
 JOBS_ON_WEIGHTED_SALES = [
     "dealer_month_split",
+    "late_sales_true_up",
     "publish_all_reports",
 ]
 
