@@ -15,6 +15,7 @@ from tests.traffic import shuffled
 JOBS_ON_WEIGHTED_SALES = [
     "dealer_month_split",
     "late_sales_true_up",
+    "settle_dealer_accounts",
     "publish_all_reports",
 ]
 
