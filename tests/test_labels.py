@@ -16,6 +16,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "dealer_month_split",
     "late_sales_true_up",
     "settle_dealer_accounts",
+    "objective_revision_true_up",
     "publish_all_reports",
 ]
 
