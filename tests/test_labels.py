@@ -17,6 +17,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "late_sales_true_up",
     "settle_dealer_accounts",
     "objective_revision_true_up",
+    "capped_incentive_totals",
     "publish_all_reports",
 ]
 
