@@ -18,6 +18,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "settle_dealer_accounts",
     "objective_revision_true_up",
     "capped_incentive_totals",
+    "corrected_payout",
     "publish_all_reports",
 ]
 
