@@ -19,6 +19,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "objective_revision_true_up",
     "capped_incentive_totals",
     "corrected_payout",
+    "bonus_winner_differences",
     "publish_all_reports",
 ]
 
