@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import whole_quotient
@@ -10,6 +10,9 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import Order, running_totals
 from forecourt.sources.workspace import materialize
 
+# A group with more rows than this is shared out by many tasks.
+_TASK_ROWS = 100_000
+
 
 def apportion(rows: DataFrame, amounts: DataFrame, by: Sequence[str], weight: Column, ties: Order) -> DataFrame:
     """Give each row a whole ``share`` of its group's whole ``amount``, by the largest remainder method.
@@ -18,14 +21,25 @@ def apportion(rows: DataFrame, amounts: DataFrame, by: Sequence[str], weight: Co
     left over go to the rows that lost most by that, in the order ``ties`` where they lost the same. The
     shares of a group add up to its amount. Groups that ``amounts`` lacks are left out.
     """
-    groups = rows.groupBy(*by).agg(F.sum(weight).alias("_weights")).join(amounts, list(by))
-    claim = F.col("amount") * weight
-    rounded_down = lookup(rows, materialize(groups), by).select(
-        *rows.columns,
-        "amount",
-        whole_quotient(claim, F.col("_weights")).alias("_floor"),
-        (claim % F.col("_weights")).alias("_lost"),
-    )
-    queue = running_totals(rounded_down, by, [F.desc("_lost"), *ties], place=F.lit(1), given=F.col("_floor"))
-    gets_extra = F.col("running_place") <= F.col("amount") - F.col("group_given")
-    return queue.select(*rows.columns, (F.col("_floor") + gets_extra.cast("int")).alias("share"))
+    is_large = (F.count("*") > _TASK_ROWS).alias("_large")
+    totals = materialize(rows.groupBy(*by).agg(F.sum(weight).alias("_weights"), is_large))
+    groups = materialize(totals.join(amounts, list(by)))
+    claim, most_lost_first = F.col("amount") * weight, [F.desc("_lost"), *ties]
+    rounded_down = {"_floor": whole_quotient(claim, F.col("_weights")), "_lost": claim % F.col("_weights")}
+
+    def shares(queue: DataFrame, place: Column, given: Column) -> DataFrame:
+        gets_extra = place <= F.col("amount") - given
+        return queue.select(*rows.columns, (F.col("_floor") + gets_extra.cast("int")).alias("share"))
+
+    # The join and the windows of the small groups share one shuffle. The large groups, which are few, stay out of it.
+    large_keys = F.broadcast(totals.where("_large").select(*by))
+    small = rows.join(large_keys, list(by), "left_anti").join(groups, list(by)).withColumns(rounded_down)
+    window = Window.partitionBy(*by).orderBy(*most_lost_first)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    result = shares(small, F.row_number().over(window), F.sum("_floor").over(whole))
+    if groups.where("_large").isEmpty():
+        return result
+
+    large = lookup(rows, F.broadcast(groups.where("_large")), by).withColumns(rounded_down)
+    queue = running_totals(large, by, most_lost_first, place=F.lit(1), given=F.col("_floor"))
+    return result.union(shares(queue, F.col("running_place"), F.col("group_given")))

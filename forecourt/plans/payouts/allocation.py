@@ -16,8 +16,11 @@ def commission_by_part(
     ledger: DataFrame, catalog: DataFrame, objectives: DataFrame, programme: Programme = STANDARD
 ) -> DataFrame:
     """Share each positive commission, rounded to cents, among the non-tire products with positive sales."""
+    # Ranges keep a dealer-month's products together, so that the sums over them below have next to nothing to shuffle.
     products = materialize(
         non_tire_lines(ledger, catalog, programme)
+        .select(*DEALER_MONTH, "part_number", "non_tire_weight", "value")
+        .repartitionByRange(*DEALER_MONTH, "part_number")
         .groupBy(*DEALER_MONTH, "part_number", "non_tire_weight")
         .agg(sum_value().alias("net_sales"))
     )

@@ -20,6 +20,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "capped_incentive_totals",
     "corrected_payout",
     "bonus_winner_differences",
+    "allocate_incentive_to_parts",
     "publish_all_reports",
 ]
 
