@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import or_zero, sum_value, sum_value_where
 from forecourt.operators.joins import lookup
+from forecourt.operators.labels import with_labels
 from forecourt.plans.base.catalog import part_listings
 from forecourt.plans.base.sales import DEALER_MONTH, sale_lines
 from forecourt.programme import STANDARD, Programme
@@ -18,7 +19,7 @@ def sales_by_listing(ledger: DataFrame, catalog: DataFrame, programme: Programme
     """
     non_tire, tire = F.col("non_tire_rows") > 0, F.col("tire_rows") > 0
     return (
-        lookup(sale_lines(ledger), part_listings(catalog, programme), ["part_number"], "left")
+        with_labels(sale_lines(ledger), part_listings(catalog, programme), "part_number", "left")
         .groupBy(*DEALER_MONTH)
         .agg(
             or_zero(sum_value()).alias("ledger_sales"),

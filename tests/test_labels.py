@@ -21,6 +21,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "corrected_payout",
     "bonus_winner_differences",
     "allocate_incentive_to_parts",
+    "catalog_fanout_audit",
     "publish_all_reports",
 ]
 
