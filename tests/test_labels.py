@@ -22,6 +22,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "bonus_winner_differences",
     "allocate_incentive_to_parts",
     "catalog_fanout_audit",
+    "budget_capped_payout",
     "publish_all_reports",
 ]
 
