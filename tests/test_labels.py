@@ -23,6 +23,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "allocate_incentive_to_parts",
     "catalog_fanout_audit",
     "budget_capped_payout",
+    "payout_rollup",
     "publish_all_reports",
     "month_end_run",
 ]
