@@ -24,6 +24,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "catalog_fanout_audit",
     "budget_capped_payout",
     "payout_rollup",
+    "sales_after_termination",
     "publish_all_reports",
     "month_end_run",
 ]
