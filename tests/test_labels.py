@@ -25,6 +25,7 @@ JOBS_ON_WEIGHTED_SALES = [
     "budget_capped_payout",
     "payout_rollup",
     "sales_after_termination",
+    "stream_payout_accrual",
     "publish_all_reports",
     "month_end_run",
 ]
