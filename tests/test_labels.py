@@ -7,6 +7,8 @@ from forecourt.jobs import JOBS
 from forecourt.operators import labels
 from forecourt.operators.labels import with_labels
 from forecourt.plans.base.sales import split_sales
+from forecourt.plans.models.attainment import mid_month_features
+from forecourt.sources.inputs import Inputs
 from forecourt.sources.workspace import materialize
 from tests.builders import bag, frame
 from tests.comparison import assert_matches_definition
@@ -78,3 +80,13 @@ def test_a_job_weighs_its_lines_in_place_and_equals_its_sql(spark, messy_dir, as
     pages, built = labels._pages, []
     monkeypatch.setattr(labels, "_pages", lambda entries: built.append(name) or pages(entries))
     assert assert_matches_definition(JOBS[name](spark, messy_dir), name, messy_dir) and built
+
+
+def test_mid_month_features_are_the_same_with_lines_weighed_in_place(spark, data_dir, configure, monkeypatch):
+    inputs = Inputs(spark, data_dir / "sf0.001")
+    tables = inputs.ledger, inputs.catalog, inputs.objectives
+    with_broadcast = bag(mid_month_features(*tables))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(labels, "_MANY_BYTES", 0)
+    features = mid_month_features(*tables)
+    assert bag(features) == with_broadcast and not any("part_catalog" in file for file in features.inputFiles())
