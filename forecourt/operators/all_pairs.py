@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.ballots import unpack_ranks
 from forecourt.operators.ranking import running_totals
 from forecourt.sources.workspace import materialize
 
@@ -38,13 +39,13 @@ def tiles_in_reach(sizes: Sequence[tuple[int, int]], threshold: Fraction) -> lis
     return [[bisect_left(greatest, low * threshold), bisect_right(least, high / threshold) - 1] for low, high in sizes]
 
 
-def best_pairs(members: DataFrame, n: int, tile_sets: int, threshold: Fraction) -> DataFrame:
-    """From the distinct rows (id, size, item), pairs that include each ``id``'s ``n`` most similar ``other`` sets.
+def best_pairs(sets: DataFrame, n: int, tile_sets: int, threshold: Fraction) -> DataFrame:
+    """From packed sets (id, size, items), pairs that include each ``id``'s ``n`` most similar ``other`` sets.
 
     A pair comes with its ``shared`` items and its ``sizes`` added up. Ties go to the lesser set. Pairs that are less
     similar than ``threshold`` may be left out.
     """
-    sets = materialize(members.groupBy("id", "size").agg(F.collect_list("item").alias("items")))
+    sets = sets.select("id", F.col("size").cast("bigint"), "items")
     no_pairs = sets.selectExpr("id", "id AS other", "size AS shared", "size AS sizes").limit(0)
     if sets.count() < 2:
         return no_pairs
@@ -66,11 +67,15 @@ def best_pairs(members: DataFrame, n: int, tile_sets: int, threshold: Fraction)
     return meetings.groupBy("low", "high").applyInArrow(compare, no_pairs.schema)
 
 
+def _unpacked(sets: pa.Table) -> pa.ListArray:
+    return pa.array([unpack_ranks(items) for items in sets["items"].to_pylist()], pa.list_(pa.int64()))
+
+
 def _compare_tiles(meeting: pa.Table, n: int) -> pa.Table:
     """For each set of either tile, its best ``n`` of the other. A tile also meets itself."""
     meeting = meeting.sort_by("id")
     low, high = (meeting.filter(pc.equal(meeting["tile"], meeting[side])) for side in ("low", "high"))
-    shared = shared_items(low["items"].combine_chunks(), high["items"].combine_chunks())
+    shared = shared_items(_unpacked(low), _unpacked(high))
     if meeting["low"][0] == meeting["high"][0]:
         np.fill_diagonal(shared, 0)
         return _best(low, high, shared, n)

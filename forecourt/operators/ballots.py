@@ -34,13 +34,13 @@ class PackedSets(NamedTuple):
     sets: DataFrame
 
 
-def pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray, width: int = 4) -> bytes:
     """Small whole numbers, compressed. Their bytes of like significance stand together, as most high ones are zero."""
-    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def unpack(packed: bytes, width: int = 4) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(width, -1).T.copy().view(f"<u{width}").ravel()
 
 
 def pack_ranks(rising: np.ndarray) -> bytes:

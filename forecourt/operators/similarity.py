@@ -4,29 +4,32 @@ Equal sets are searched as one, and every candidate pair's true similarity is co
 
 - Most pairs go through a prefix filter (Bayardo, Ma and Srikant, 2007; Wang, Li and Feng, 2012). With every set sorted
   from its rarest item to its commonest, two sets that must share ``k`` items meet well before their last ``k``. So
-  the join skips each set's commonest items and still misses no pair.
+  :mod:`forecourt.operators.prefixes` skips each set's commonest items and still misses no pair.
 - A set is *dense* if its crowded items alone could take it to the threshold. The filter would let nearly every pair of
   dense sets through, so :mod:`forecourt.operators.all_pairs` compares those. That work grows with the square of their
   number.
 
+In both, a set travels as one packed row.
+
 With ``exact=False`` the candidates come from :mod:`forecourt.operators.minhash` instead. Their number grows in step
 with the sets, but the more sets are alike, the more neighbours are missed.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.all_pairs import best_pairs
+from forecourt.operators.ballots import packed_sets, unpack_ranks
 from forecourt.operators.duplicates import copied_groups
-from forecourt.operators.joins import lookup, with_group_totals
+from forecourt.operators.joins import lookup
 from forecourt.operators.minhash import likely_pairs
-from forecourt.operators.ranking import running_totals, top_rows
+from forecourt.operators.prefixes import candidate_pairs, is_dense
+from forecourt.operators.ranking import top_rows, with_place
 from forecourt.sources.workspace import materialize
 
-# A candidate pair must show this share of its required overlap among its rarer items.
-_EVIDENCE = Fraction(1, 3)
 # An item in more sets than this is crowded. Dense sets are compared in tiles of about this many.
 _TILE_SETS = 1000
 # A set's items are joined to other rows in blocks of about this many.
@@ -41,14 +44,22 @@ def most_similar(members: DataFrame, threshold: float, n: int, min_items: int =
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sizes = materialize(members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items))
-    members = lookup(members, sizes, ["id"])
-    copies = copied_groups(members, [], "id", ["item"]).select("id", "original")
-    owners = lookup(sizes, copies, ["id"], "left").select("id", F.coalesce("original", "id").alias("original"))
+    least = Fraction(str(threshold))
+    if exact:
+        packed = packed_sets(members)
+        sizes = packed.sets.where(F.col("id").isNotNull() & (F.col("size") >= min_items))
+        copies = copied_groups(sizes, [], "id", ["items"]).select("id", "original")
+        pairs = _exact_pairs(lookup(sizes, copies, ["id"], "left_anti"), packed.ranks, least, n)
+    else:
+        sizes = materialize(members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items))
+        members = lookup(members, sizes, ["id"])
+        copies = copied_groups(members, [], "id", ["item"]).select("id", "original")
+        members = materialize(lookup(members, copies, ["id"], "left_anti"))
+        pairs = _overlaps(likely_pairs(members, float(least)), members)
 
-    pairs = _similar_pairs(lookup(members, copies, ["id"], "left_anti"), Fraction(str(threshold)), n, exact)
+    owners = lookup(sizes, copies, ["id"], "left").select("id", F.coalesce("original", "id").alias("original"))
     own = owners.where(F.col("id") == F.col("original")).select("original", "original", F.lit(1.0))
-    links = pairs.withColumnRenamed("id", "original").union(own)
+    links = _similar(pairs, least).withColumnRenamed("id", "original").union(own)
 
     # A set's first n + 1 owners are all that can reach anyone's top n, even after leaving out oneself.
     first_owners = top_rows(owners, ["original"], ["id"], n + 1).selectExpr("original AS other", "id AS peer")
@@ -58,10 +69,6 @@ def most_similar(members: DataFrame, threshold: float, n: int, min_items: int =
     return top_rows(others, ["id"], best_first, n).select("id", "peer", "similarity")
 
 
-def _times_rounded_up(count: Column, share: Fraction) -> Column:
-    return F.call_function("div", count * share.numerator + share.denominator - 1, F.lit(share.denominator))
-
-
 def with_items(rows: DataFrame, members: DataFrame, key: str, item: str) -> DataFrame:
     """Repeat each row for every ``item`` of the set that its ``key`` names.
 
@@ -73,20 +80,29 @@ def with_items(rows: DataFrame, members: DataFrame, key: str, item: str) -> Data
     return lookup(rows, items, [key, "block"]).drop("block", "blocks")
 
 
-def _similar_pairs(members: DataFrame, threshold: Fraction, n: int, exact: bool) -> DataFrame:
-    """Pairs of an ``id`` and an ``other`` set that reach the threshold and may be among its best ``n``."""
-    if exact:
-        counted = with_group_totals(materialize(members), ["item"], holders=F.count("*"))
-        commonest_first, crowded = [F.desc("holders"), "item"], (F.col("holders") > _TILE_SETS).cast("int")
-        ordered = running_totals(counted, ["id"], commonest_first, items=F.lit(1), crowded=crowded)
-        dense = F.col("group_crowded") >= _times_rounded_up(F.col("size"), threshold)
-        members = materialize(ordered.withColumn("dense", dense))
-        pairs = _overlaps(_candidates(members, threshold), members)
-        pairs = pairs.unionByName(best_pairs(members.where("dense"), n, _TILE_SETS, threshold))
-    else:
-        members = materialize(members)
-        pairs = _overlaps(likely_pairs(members, float(threshold)), members)
+def _exact_pairs(sets: DataFrame, ranks: DataFrame, threshold: Fraction, n: int) -> DataFrame:
+    """Among packed sets, all pairs of an ``id`` and an ``other`` that reach the threshold and are in its best ``n``.
 
+    Further pairs come with them, and each has its ``shared`` items and its ``sizes`` added up.
+    """
+    last_crowded = ranks.where(F.col("holders") > _TILE_SETS).count()
+    crowded = F.udf(lambda items: int((unpack_ranks(items) <= last_crowded).sum()), "int")("items")
+    sets = materialize(with_place(sets, [], ["size", "id"], "number").withColumn("crowded", crowded))
+
+    pairs = materialize(candidate_pairs(sets, threshold))
+    for side in ("small", "large"):
+        pairs = lookup(pairs, sets.select(F.col("number").alias(side), F.struct("*").alias(f"{side}_set")), [side])
+    shared = F.udf(lambda *both: len(np.intersect1d(*map(unpack_ranks, both), assume_unique=True)), "bigint")
+    sparse = pairs.select(
+        F.stack(F.lit(2), "small_set.id", "large_set.id", "large_set.id", "small_set.id").alias("id", "other"),
+        shared("small_set.items", "large_set.items").alias("shared"),
+        (F.col("small_set.size").cast("bigint") + F.col("large_set.size")).alias("sizes"),
+    )
+    return sparse.unionByName(best_pairs(sets.where(is_dense(threshold)), n, _TILE_SETS, threshold))
+
+
+def _similar(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of an ``id`` and an ``other`` set that reach the threshold, with their ``similarity``."""
     shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
     return similar.select("id", "other", (shared / either).alias("similarity"))
@@ -98,44 +114,3 @@ def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     in_both = of_small.join(members.selectExpr("id AS large", "item"), ["large", "item"], "left_semi")
     both_ways = F.stack(F.lit(2), "small", "large", "large", "small").alias("id", "other")
     return in_both.groupBy("small", "large", "sizes").count().select(both_ways, F.col("count").alias("shared"), "sizes")
-
-
-def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that could reach the threshold if they also shared all the items that the join skipped.
-
-    Pairs of two dense sets are left out. In any other pair one set skips all its crowded items, so none is joined.
-    """
-
-    def overlap_needed(sizes: Column) -> Column:
-        return _times_rounded_up(sizes, threshold / (1 + threshold))
-
-    def usually_skipped(overlap: Column) -> Column:
-        return overlap - _times_rounded_up(overlap, _EVIDENCE)
-
-    def side(name: str, least_overlap: Column) -> DataFrame:
-        """The items by which a set enters the join, if any partner must share ``least_overlap`` with it."""
-        # Crowded items are costly to join, so they are skipped too, as far as no pair can be missed by it.
-        skipped = F.greatest(usually_skipped(least_overlap), F.least("group_crowded", least_overlap - 1))
-        return (
-            ordered.withColumns({"position": F.col("running_items"), "skipped": skipped})
-            .where((F.col("position") > F.col("skipped")) & (F.col("holders") <= _TILE_SETS))
-            .select("item", F.struct("size", "id", "position", "skipped", "dense").alias(name))
-        )
-
-    small = side("a", overlap_needed(F.col("size") * 2))
-    large = side("b", _times_rounded_up(F.col("size"), threshold))
-
-    sizes = F.col("a.size") + F.col("b.size")
-    skipped = F.greatest(usually_skipped(overlap_needed(sizes)), "a.skipped", "b.skipped")
-    return (
-        small.join(large, "item")
-        .where("NOT (a.dense AND b.dense)")
-        .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
-        .where((F.col("a.size") >= overlap_needed(sizes)) & (F.least("a.position", "b.position") > skipped))
-        .select(F.col("a.id"), F.col("b.id"), sizes, skipped)
-        .toDF("small", "large", "sizes", "skipped")
-        .groupBy("small", "large", "sizes", "skipped")
-        .count()
-        .where(F.col("count") + F.col("skipped") >= overlap_needed(F.col("sizes")))
-        .select("small", "large", "sizes")
-    )

@@ -13,11 +13,12 @@ import pyarrow as pa
 import pytest
 
 import forecourt
-from forecourt.operators import similarity
+from forecourt.operators import prefixes, similarity
 from forecourt.operators.all_pairs import tiles_in_reach
 from forecourt.plans.models.peers import closest_peers, similar_dealers
 from tests.builders import bag, frame, sale, write_tables
 from tests.comparison import assert_matches_definition, run_sql
+from tests.traffic import shuffled
 
 WITHOUT_THE_PACKAGE_ON_EXECUTORS = """
 import sys
@@ -128,3 +129,26 @@ def test_tiles_of_distant_sizes_are_skipped_and_no_peer_is_lost(spark, monkeypat
     stocks = np.tri(60, dtype=bool)
     ranges = frame(spark, ranges_of(stocks), "dealer string, part_number string")
     assert bag(closest_peers(ranges, 50, 0.5, min_products=1)) == true_peers(stocks, 50, 0.5, 1)
+
+
+def test_dealers_that_share_products_by_chance_are_not_shuffled_in_pairs(spark):
+    # The ranges are made up for the test: 1,500 dealers sell 40 of 500 products, and the last 20 have a close peer.
+    stocks = np.random.default_rng(3).random((1_500, 500)) < 0.08
+    stocks[-20:] |= stocks[:20]
+    ranges = frame(spark, ranges_of(stocks), "dealer string, part_number string")
+    with shuffled(spark) as traffic:
+        found = bag(closest_peers(ranges))
+    assert found == true_peers(stocks, 5, 0.2, 20) and found.total() >= 40
+    assert traffic.rows < 5 * stocks.sum()
+
+
+@pytest.mark.parametrize("threshold", [0.1, 1 / 3])
+def test_no_peer_is_lost_when_votes_span_many_groups_steps_and_blocks(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "_TILE_SETS", 70)
+    for name, value in {"_GROUP_MEMBERS": 500, "_STEP_PAIRS": 300, "_BLOCK_SETS": 16}.items():
+        monkeypatch.setattr(prefixes, name, value)
+    chance = np.random.default_rng(4)
+    stocks = chance.random((200, 150)) < chance.random((200, 1)) ** 2 * np.linspace(1.5, 0, 150)
+    ranges = frame(spark, ranges_of(stocks), "dealer string, part_number string")
+    expected = true_peers(stocks, 150, threshold, 1)
+    assert bag(closest_peers(ranges, 150, threshold, min_products=1)) == expected
