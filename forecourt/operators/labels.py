@@ -20,6 +20,8 @@ _MAX_PAGES = 1 << 18
 _MAX_LABELS = 127
 # Fewer rows than this are shuffled sooner than their keys are gathered.
 _MANY_BYTES = 32 << 20
+# A cluster that allocates executors on demand may have next to no cores yet.
+_LEAST_TASKS = 8
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -34,6 +36,12 @@ def _is_worth_paging(rows: DataFrame, table: DataFrame) -> bool:
     return 0 <= limit < _estimated_bytes(table) and _estimated_bytes(rows) >= _MANY_BYTES
 
 
+def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every task sends each key that it meets. With one task per core, that grows with the keys and not the rows."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _LEAST_TASKS)
+    return rows.select(key).coalesce(tasks).distinct()
+
+
 def _mark(key: str) -> Column:
     return F.shiftright(F.xxhash64(key), 32).cast("int")
 
@@ -52,7 +60,7 @@ def with_labels(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     values = [name for name in table.columns if name != key]
     described = table.select(key, F.struct(*values).alias("_label"))
-    used = materialize(rows.select(key).distinct().join(described, key, "left"))
+    used = materialize(_distinct_keys(rows, key).join(described, key, "left"))
     counts = used.groupBy("_label").count().orderBy(F.desc("count")).limit(_MAX_LABELS)
     labels, keys = [row["_label"] for row in counts.collect()], used.count()
     if not keys:
@@ -67,7 +75,8 @@ def with_labels(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     paged = rows.select("*", page).join(F.broadcast(pages), "_page", "left")
     position = F.nullif(F.array_position("_marks", _mark(key)), F.lit(0)).cast("int")
-    paged = paged.withColumn("_number", F.try_element_at("_numbers", position))
+    # Behind a generator a page is searched once per row; Spark would copy a plain column into every filter and field.
+    paged = paged.select(*rows.columns, F.explode(F.array(F.try_element_at("_numbers", position))).alias("_number"))
     settled = paged.where(F.col("_number").isNotNull()).withColumn("_label", known[F.col("_number")])
     if how == "inner":
         settled = settled.where(F.col("_label").isNotNull())

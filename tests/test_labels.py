@@ -76,6 +76,18 @@ def test_the_lines_of_a_large_ledger_are_not_shuffled(spark, as_if_large):
     assert traffic.rows < 10_000
 
 
+def test_a_product_is_not_shuffled_once_more_for_every_further_file(spark, as_if_large):
+    table = spark.range(500).selectExpr("string(id) AS key", "id % 2 AS a")
+    tasks = max(spark.sparkContext.defaultParallelism, labels._LEAST_TASKS)
+    sent = []
+    for files in (tasks, 5 * tasks):
+        rows = spark.range(500 * files, numPartitions=files).selectExpr("string(id % 500) AS key")
+        with shuffled(spark) as traffic:
+            assert with_labels(rows, table, "key").agg(F.sum("a")).first()[0] == 250 * files
+        sent.append(traffic.rows)
+    assert sent[1] < 1.2 * sent[0]
+
+
 @pytest.mark.parametrize("name", JOBS_ON_WEIGHTED_SALES)
 def test_a_job_weighs_its_lines_in_place_and_equals_its_sql(spark, messy_dir, as_if_large, monkeypatch, name):
     pages, built = labels._pages, []
