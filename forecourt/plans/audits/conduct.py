@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import MONEY, or_zero, sum_value, sum_value_where
 from forecourt.functions.rules import attainment_tier
-from forecourt.operators.joins import lookup, with_flag
+from forecourt.operators.joins import lookup, possibly_in, with_flag
 from forecourt.plans.base.dealers import termination_dates
 from forecourt.plans.base.objectives import sales_targets
 from forecourt.plans.base.sales import DEALER_MONTH, non_tire_lines, sale_lines, split_sales
@@ -18,8 +18,9 @@ from forecourt.sources.workspace import materialize
 def sales_of_terminated(ledger: DataFrame, register: DataFrame, winners: DataFrame) -> DataFrame:
     """Per dealer and month, the lines dated after its termination, and whether it is among ``winners``."""
     ended = termination_dates(register).where(F.col("terminationdate").isNotNull())
+    # Few dealers are terminated, so most lines go before any shuffle.
     months = (
-        lookup(sale_lines(ledger), ended, ["dealer"])
+        lookup(possibly_in(sale_lines(ledger), ended, "dealer"), ended, ["dealer"])
         .where(F.col("calendardate") > F.col("terminationdate"))
         .groupBy(*DEALER_MONTH, "terminationdate")
         .agg(
