@@ -30,8 +30,12 @@ def sales_by_run(ledger: DataFrame, catalog: DataFrame, programme: Programme = S
     news = materialize(split_by_weights(ledger, part_weights(catalog, programme), first_run))
     # The calendar bounds these pairs of a month and a run.
     runs = F.broadcast(news.select("month_start", F.col("first_run").alias("run_date")).distinct())
-    known = lookup(news, runs, ["month_start"]).where("first_run <= run_date")
-    return known.groupBy(*DEALER_MONTH, "run_date").agg(*sums_of("non_tire_sales", "tire_units"))
+    # Sums are carried forward before they are repeated for each run, so that the repeats need no shuffle.
+    so_far = Window.partitionBy(*DEALER_MONTH).orderBy("first_run")
+    sums = {name: F.sum(name).over(so_far) for name in ("non_tire_sales", "tire_units")}
+    states = news.withColumns({**sums, "next_run": F.lead("first_run").over(so_far)})
+    is_current = "first_run <= run_date AND (next_run IS NULL OR run_date < next_run)"
+    return lookup(states, runs, ["month_start"]).where(is_current).select(*DEALER_MONTH, "run_date", *sums)
 
 
 def _change(amount: str, runs: WindowSpec) -> Column:
@@ -49,6 +53,8 @@ def settlements(payouts: DataFrame) -> DataFrame:
         payouts.groupBy(*DEALER_MONTH, "run_date")
         # One digit narrower than a payout, so that a difference keeps all seventeen places.
         .agg(or_zero(F.sum("total_incentive")).cast("decimal(37,17)").alias("earned"))
+        # One shuffle serves all the steps below. The calendar bounds a dealer's rows.
+        .repartition("dealer")
         .withColumn("news", _change("earned", of_month))
         .groupBy(F.col("dealer").alias("dealer_number"), "run_date")
         .agg(*sums_of("news"))
