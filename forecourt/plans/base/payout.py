@@ -100,7 +100,8 @@ def _with_wins(contenders: DataFrame, programme: Programme, variants: Sequence[s
     """Mark the bonus winners. Finding the few winners and joining them back avoids ranking everyone."""
     region_month = [*variants, *REGION_MONTH]
     best_sales = top_values(contenders, region_month, "non_tire_sales", programme.top_dealer_places)
-    best_sales = best_sales.withColumn("wins_top_dealer", F.lit(True))
+    # Unless they are stored, Spark learns how few these are only after it has shuffled all contenders to meet them.
+    best_sales = materialize(best_sales).withColumn("wins_top_dealer", F.lit(True))
     best_tires = top_rows(contenders, [*variants, "month_start"], tire_order(), programme.top_tire_places)
     best_tires = best_tires.select("row_id", F.lit(True).alias("wins_top_tire"))
 
