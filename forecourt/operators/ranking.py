@@ -24,10 +24,14 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Order, n: int, place: st
 def top_values(rows: DataFrame, by: Sequence[str], value: str, n: int) -> DataFrame:
     """The ``n`` highest distinct values of each group; null counts as the highest.
 
-    Joining these back finds all tied winners without gathering them in one task, as a dense rank would.
+    Joining these back finds all tied winners without gathering them in one task, as a dense rank would. For ``n`` up
+    to 1,000, only the rows with one of their own input partition's ``n`` highest values are shuffled.
     """
-    distinct = rows.select(*by, value).distinct()
-    return top_rows(distinct, by, [F.desc_nulls_first(value)], n).drop("place")
+    order = [F.desc_nulls_first(value)]
+    local_rank = F.dense_rank().over(Window.partitionBy(*by, "_origin").orderBy(*order))
+    ranked = rows.select(*by, value, F.spark_partition_id().alias("_origin")).withColumn("_rank", local_rank)
+    distinct = ranked.where(F.col("_rank") <= n).select(*by, value).distinct()
+    return top_rows(distinct, by, order, n).drop("place")
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, /, **amounts: Column) -> DataFrame:
