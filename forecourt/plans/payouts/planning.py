@@ -77,7 +77,8 @@ def fit_to_budget(payout: DataFrame, budget_share: float) -> DataFrame:
     left_over = budget_share * F.col("group_cost") - (F.col("running_cost") - earned)
     capped_dealers = F.col("group_dealers") - F.col("running_dealers") + 1
     caps = ascending.groupBy("month_start").agg(F.max(left_over / capped_dealers).alias("payout_cap"))
-    return lookup(earnings, caps, ["month_start"]).withColumn("capped", F.least(earned, "payout_cap"))
+    # The calendar bounds this broadcast. A shuffle by month would move all earnings into a few tasks.
+    return lookup(earnings, F.broadcast(caps), ["month_start"]).withColumn("capped", F.least(earned, "payout_cap"))
 
 
 def program_cost_scenarios(
