@@ -58,8 +58,11 @@ def funnel(
 def winner_differences(published: DataFrame, payout: DataFrame) -> DataFrame:
     """The dealer-months that win a ``bonus`` in only one of ``published_winners`` and the payout."""
     wins = F.create_map(F.lit("top_dealer"), "wins_top_dealer", F.lit("top_tire"), "wins_top_tire")
-    paid = payout.select(*DEALER_MONTH, F.explode(wins).alias("bonus", "won_payout"))
-    reported = published.dropna(subset=DEALER_MONTH).withColumn("won_report", F.lit(True))
+    reported = materialize(published.dropna(subset=DEALER_MONTH)).withColumn("won_report", F.lit(True))
+    # Nearly all payouts win in neither place, and those can go before the shuffle.
+    named = materialize(reported.select(*DEALER_MONTH, "won_report").distinct())
+    notable = lookup(payout, named, DEALER_MONTH, "left").where("won_report OR wins_top_dealer OR wins_top_tire")
+    paid = notable.select(*DEALER_MONTH, F.explode(wins).alias("bonus", "won_payout"))
     return (
         paid.unionByName(reported, allowMissingColumns=True)
         .groupBy("bonus", *DEALER_MONTH)
