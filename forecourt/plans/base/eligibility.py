@@ -13,8 +13,10 @@ from forecourt.operators.joins import lookup, with_group_totals
 from forecourt.plans.base.dealers import active_regions
 from forecourt.plans.base.sales import DEALER_MONTH
 from forecourt.programme import STANDARD, Programme
+from forecourt.sources.workspace import materialize
 
 _PARSED_FROM = {"month_start": "month", "score": "penetration"}
+_PEERS = ["dealer_region", "month"]
 
 
 def parsed_scores(penetration: DataFrame) -> DataFrame:
@@ -39,7 +41,12 @@ def paired_scores(penetration: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def scores_among_peers(penetration: DataFrame, active: DataFrame) -> DataFrame:
-    return with_peer_totals(paired_scores(penetration, active))
+    """:func:`with_peer_totals` of the :func:`paired_scores`, which are parsed and paired once, now."""
+    pairs = materialize(paired_scores(penetration, active).drop("raw_dealer"))
+    totals = [total.alias(name) for name, total in _peer_totals().items()]
+    # Unless they are stored, Spark learns how few these are only after it has shuffled all pairs to meet them.
+    peers = materialize(pairs.groupBy(*_PEERS).agg(*totals))
+    return lookup(pairs, peers, _PEERS, "left", nulls_match=True)
 
 
 def with_peer_totals(pairs: DataFrame) -> DataFrame:
@@ -48,14 +55,16 @@ def with_peer_totals(pairs: DataFrame) -> DataFrame:
     Each active row stands for ``listings`` rows of the register. Peers share a region and the month text
     as it was delivered. Malformed text fails the job on paired rows only.
     """
+    return with_group_totals(pairs, _PEERS, **_peer_totals())
+
+
+def _peer_totals() -> dict[str, Column]:
     # Inside the aggregate the check sees every pair, and no later filter can push it down to unpaired rows.
     checked = unless_malformed(F.col("score"), _PARSED_FROM)
-    return with_group_totals(
-        pairs,
-        ["dealer_region", "month"],
-        peer_total=F.sum(checked * F.col("listings")),
-        peer_count=F.sum(F.when(F.col("score").isNotNull(), F.col("listings"))),
-    )
+    return {
+        "peer_total": F.sum(checked * F.col("listings")),
+        "peer_count": F.sum(F.when(F.col("score").isNotNull(), F.col("listings"))),
+    }
 
 
 def clears_bar(share: Decimal) -> Column:
