@@ -11,7 +11,7 @@ from forecourt.plans.loading.extract import LOADED_SALES
 from forecourt.plans.loading.merges import MERGED_OBJECTIVES, MERGED_REGISTER, MergedTable
 from forecourt.plans.reports.incentives import TOTAL_INCENTIVE
 from forecourt.plans.reports.publishing import edition_folder, publish_missing
-from forecourt.plans.upkeep.ledger import catch_up, open_ledger, without_withdrawn
+from forecourt.plans.upkeep.ledger import open_and_catch_up, without_withdrawn
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.inputs import STORE_PREFIX, Inputs
@@ -35,8 +35,7 @@ def store_tables(inputs: Inputs, store: Store) -> None:
 
     Each is committed together with the rows that it sets aside.
     """
-    open_ledger(store, inputs)
-    catch_up(store, inputs.read("sales_extract"))
+    open_and_catch_up(store, inputs)
     _merge(MERGED_REGISTER, "dealer_entity", "entity_changes", inputs, store)
     _merge(MERGED_OBJECTIVES, "dealer_objectives", "objective_revisions", inputs, store)
 
