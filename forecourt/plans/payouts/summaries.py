@@ -9,7 +9,7 @@ from forecourt.plans.base.dealers import termination_dates
 from forecourt.plans.base.eligibility import monthly_eligibility
 from forecourt.plans.base.objectives import dated
 from forecourt.plans.base.payout import REGION_MONTH, payout_of
-from forecourt.plans.base.sales import DEALER_MONTH, sale_lines, split_sales
+from forecourt.plans.base.sales import DEALER_MONTH, sale_lines, split_sales, sums_of
 from forecourt.plans.reports.rankings import published_winners
 from forecourt.programme import STANDARD, Programme
 from forecourt.sources.inputs import Inputs
@@ -19,14 +19,22 @@ from forecourt.sources.workspace import materialize
 def rollup(payout: DataFrame) -> DataFrame:
     """Rows, dealers and cost at the ``level`` ``region_month``, ``region``, ``month`` and ``nation``."""
     levels = F.lit(["region_month", "region", "month", "nation"])
-    summary = payout.cube(*REGION_MONTH).agg(
+    summary = payout.rollup(*REGION_MONTH).agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
         F.count("*").alias("payout_rows"),
         F.count_if(F.col("total_incentive").isNull()).alias("null_payouts"),
         F.count_distinct("dealer").alias("dealers"),
         F.sum("total_incentive").alias("total_incentive"),
     )
-    return summary.select("level", *REGION_MONTH, "payout_rows", "null_payouts", "dealers", "total_incentive")
+    # A dealer is paid in one region a month, so a month is the sum of its regions and its dealers need no shuffle.
+    level = F.col("level")
+    counts_towards = F.when(level == "region_month", F.lit(["region_month", "month"])).otherwise(F.array(level))
+    return (
+        summary.withColumn("level", F.explode(counts_towards))
+        .withColumn("dealer_region", F.when(level != "month", F.col("dealer_region")))
+        .groupBy("level", *REGION_MONTH)
+        .agg(*sums_of("payout_rows", "null_payouts", "dealers", "total_incentive"))
+    )
 
 
 def funnel(
