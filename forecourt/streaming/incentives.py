@@ -7,6 +7,7 @@ reorder a month's ranking, so the months that a batch touched are then ranked an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.periods import parse_year_month
 from forecourt.operators.incremental import add_totals
 from forecourt.plans.base.catalog import part_weights
 from forecourt.plans.base.eligibility import monthly_eligibility
@@ -55,11 +56,15 @@ def stream_payout_accrual(
     """Keep the payout owed to each dealer current, rank bonuses included, as sales stream in."""
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     weights = materialize(part_weights(inputs.catalog, programme))
-    eligibility = materialize(monthly_eligibility(inputs.penetration, inputs.register, programme))
+    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = materialize(eligibility.where(F.col("eligible_rows") > 0))
 
     def fold(update: Update, lines: DataFrame) -> None:
         months = _add_to_split(update, lines, weights)
-        payout = payout_rows(update.read(RUNNING_SPLIT, months), eligibility, inputs.objectives, programme)
+        # Otherwise every batch, however small, would shuffle the eligibility and objectives of all history.
+        eligible = eligibility.where(F.col("month_start").cast("string").isin(months))
+        objectives = inputs.objectives.where(parse_year_month("month").cast("string").isin(months))
+        payout = payout_rows(update.read(RUNNING_SPLIT, months), eligible, objectives, programme)
         update.replace(ACCRUALS, accruals(payout), months)
 
     run_stream(inputs, "sales_ledger", store, fold, pace, lambda lines: lines.drop("received_at"))
