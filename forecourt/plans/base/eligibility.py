@@ -96,3 +96,9 @@ def monthly_eligibility(
     """One row per active dealer and month with a score; it qualifies if ``eligible_rows`` is positive."""
     scores = scores_among_peers(penetration, active_regions(register))
     return count_eligible(scores, clears_bar(programme.eligibility_ratio))
+
+
+def eligible_months(penetration: DataFrame, register: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """The rows of :func:`monthly_eligibility` that qualify. Scores that miss the bar go before the shuffle."""
+    scores = scores_among_peers(penetration, active_regions(register))
+    return count_eligible(scores.where(clears_bar(programme.eligibility_ratio)), F.lit(True))

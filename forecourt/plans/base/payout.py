@@ -10,7 +10,7 @@ from forecourt.functions.money import MONEY, or_zero
 from forecourt.operators.attrition import drop_unmatched, is_counting
 from forecourt.operators.joins import lookup, repeated
 from forecourt.operators.ranking import Order, top_rows, top_values
-from forecourt.plans.base.eligibility import monthly_eligibility
+from forecourt.plans.base.eligibility import eligible_months
 from forecourt.plans.base.objectives import ALL_OBJECTIVES, TIRE_OBJECTIVES, dated, with_checked
 from forecourt.plans.base.sales import DEALER_MONTH, split_of
 from forecourt.programme import STANDARD, Programme
@@ -35,7 +35,7 @@ def payout_rows(
 ) -> DataFrame:
     """One itemised payout per objectives row whose dealer-month is eligible and has catalogued sales.
 
-    ``split`` comes from ``split_sales`` and ``eligibility`` from ``monthly_eligibility``. Only these rows
+    ``split`` comes from ``split_sales`` and ``eligibility`` from ``eligible_months``. Only these rows
     compete for the bonuses, so the winners can differ from those of the published rankings.
 
     ``variants`` names extra columns of any of the three inputs that tell several versions of the payout
@@ -58,7 +58,7 @@ def payout_of(inputs: Inputs, programme: Programme = STANDARD, split: DataFrame
     """:func:`payout_rows` of the five input tables. Pass ``split`` if it is at hand already."""
     if split is None:
         split = split_of(inputs, programme)
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = eligible_months(inputs.penetration, inputs.register, programme)
     return payout_rows(split, eligibility, inputs.objectives, programme)
 
 

@@ -7,7 +7,7 @@ from forecourt.functions.money import MONEY, or_zero
 from forecourt.functions.periods import received_at
 from forecourt.operators.joins import lookup
 from forecourt.plans.base.catalog import part_weights
-from forecourt.plans.base.eligibility import monthly_eligibility
+from forecourt.plans.base.eligibility import eligible_months
 from forecourt.plans.base.payout import payout_rows
 from forecourt.plans.base.sales import DEALER_MONTH, split_by_weights, sums_of
 from forecourt.programme import STANDARD, Programme
@@ -80,7 +80,7 @@ def settle_dealer_accounts(
     afresh, so a bonus that was paid can be lost again.
     """
     inputs = Inputs(spark, input_dir)
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = eligible_months(inputs.penetration, inputs.register, programme)
     known = sales_by_run(inputs.ledger, inputs.catalog, programme)
     payouts = payout_rows(known, eligibility, inputs.objectives, programme, variants=["run_date"])
     return Store(spark, output_dir).save(SETTLEMENTS, settlements(payouts))

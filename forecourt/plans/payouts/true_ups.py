@@ -12,7 +12,7 @@ from forecourt.functions.periods import arrived_on_time
 from forecourt.operators.joins import with_flag
 from forecourt.plans.audits.double_counting import resent_uploads
 from forecourt.plans.base.catalog import part_weights
-from forecourt.plans.base.eligibility import monthly_eligibility
+from forecourt.plans.base.eligibility import eligible_months
 from forecourt.plans.base.payout import payout_rows
 from forecourt.plans.base.sales import DEALER_MONTH, split_by_weights, split_sales, sums_of
 from forecourt.plans.loading.merges import ENTITY_CHANGES, OBJECTIVE_REVISIONS
@@ -75,7 +75,7 @@ def late_sales_true_up(
     inputs = Inputs(spark, input_dir)
     on_time = arrived_on_time(programme.closing_day)
     split = _split_versions(inputs.ledger, inputs.catalog, programme, paid=on_time, due=F.lit(True))
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = eligible_months(inputs.penetration, inputs.register, programme)
     changes = adjustments(split, eligibility, inputs.objectives, programme)
     return Store(spark, output_dir).save(LATE_SALES_ADJUSTMENTS, changes)
 
@@ -88,7 +88,7 @@ def resent_upload_true_up(
     copies = resent_uploads(inputs.ledger).withColumnRenamed("dealer", "dealernumber")
     lines = with_flag(inputs.ledger, "resent", copies, ["dealernumber", "received_at"])
     split = _split_versions(lines, inputs.catalog, programme, paid=F.lit(True), due=~F.col("resent"))
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = eligible_months(inputs.penetration, inputs.register, programme)
     changes = adjustments(split, eligibility, inputs.objectives, programme)
     return Store(spark, output_dir).save(RESENT_UPLOAD_ADJUSTMENTS, changes)
 
@@ -99,7 +99,7 @@ def objective_revision_true_up(
     """Store the adjustments caused by objectives that were revised, added or withdrawn."""
     inputs = Inputs(spark, input_dir)
     split = split_sales(inputs.ledger, inputs.catalog, programme)
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
+    eligibility = eligible_months(inputs.penetration, inputs.register, programme)
     revised = OBJECTIVE_REVISIONS.merge(inputs.objectives, inputs.read("objective_revisions"))
     changes = adjustments(split, eligibility, _versions(paid=inputs.objectives, due=revised), programme)
     return Store(spark, output_dir).save(REVISION_ADJUSTMENTS, changes)
@@ -116,8 +116,8 @@ def register_change_true_up(
     split = split_sales(inputs.ledger, inputs.catalog, programme)
     merged = ENTITY_CHANGES.merge(inputs.register, inputs.read("entity_changes"))
     eligibility = _versions(
-        paid=monthly_eligibility(inputs.penetration, inputs.register, programme),
-        due=monthly_eligibility(inputs.penetration, merged, programme),
+        paid=eligible_months(inputs.penetration, inputs.register, programme),
+        due=eligible_months(inputs.penetration, merged, programme),
     )
     changes = adjustments(split, eligibility, inputs.objectives, programme)
     return Store(spark, output_dir).save(REGISTER_ADJUSTMENTS, changes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.periods import parse_year_month
 from forecourt.operators.incremental import add_totals
 from forecourt.plans.base.catalog import part_weights
-from forecourt.plans.base.eligibility import monthly_eligibility
+from forecourt.plans.base.eligibility import eligible_months
 from forecourt.plans.base.payout import payout_rows
 from forecourt.plans.base.sales import DEALER_MONTH, SPLIT_SCHEMA, split_by_weights
 from forecourt.plans.reports.rankings import top_tire_sellers
@@ -56,8 +56,7 @@ def stream_payout_accrual(
     """Keep the payout owed to each dealer current, rank bonuses included, as sales stream in."""
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     weights = materialize(part_weights(inputs.catalog, programme))
-    eligibility = monthly_eligibility(inputs.penetration, inputs.register, programme)
-    eligibility = materialize(eligibility.where(F.col("eligible_rows") > 0))
+    eligibility = materialize(eligible_months(inputs.penetration, inputs.register, programme))
 
     def fold(update: Update, lines: DataFrame) -> None:
         months = _add_to_split(update, lines, weights)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans.base.dealers import active_regions
-from forecourt.plans.base.eligibility import scores_among_peers
+from forecourt.plans.base.eligibility import eligible_months, monthly_eligibility, scores_among_peers
 from forecourt.sources.workspace import materialize
 from tests.traffic import shuffled
 
@@ -37,3 +37,13 @@ def test_scores_are_not_shuffled_to_meet_the_totals_of_their_peers(spark, networ
         found = scores.groupBy("peer_total", "peer_count").agg(F.count("dealer")).collect()
     assert found == [(180 * 10**13, DEALERS // 2, DEALERS * MONTHS)]
     assert traffic.rows < 1_000
+
+
+def test_scores_that_miss_the_bar_are_not_shuffled(spark, network, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    everyone, eligible = monthly_eligibility(*network), eligible_months(*network)
+    with shuffled(spark) as traffic:
+        found = eligible.collect()
+    assert len(found) == DEALERS * MONTHS // 10
+    assert set(found) == set(everyone.where("eligible_rows > 0").collect())
+    assert traffic.rows <= len(found)
